@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Collection
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -55,7 +55,15 @@ def is_one_of(day: str, days: Collection[date]) -> Column:
 
 def price_file_name(day: date) -> str:
     """The name of the CPI price file for a day."""
-    return f"daily_prices_{day:%Y%m%d}.csv"
+    return f"daily_prices_{day.year:04d}{day:%m%d}.csv"
+
+
+def is_price_file(name: str) -> bool:
+    """Whether ``price_file_date`` finds a day in a name, for choosing files before reading them."""
+    try:
+        return name == price_file_name(datetime.strptime(name, "daily_prices_%Y%m%d.csv"))
+    except ValueError:
+        return False
 
 
 def price_file_date(file_name: str) -> Column:

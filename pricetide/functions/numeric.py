@@ -96,7 +96,13 @@ def _whole_units(value: str, places: int) -> str:
 
 
 def _divide_half_even(numerator: str, denominator: str) -> str:
-    """An even quotient is split off exactly, so only a remainder below 2 meets floating point."""
-    twice = f"nullif(2 * CAST({denominator} AS decimal(20, 0)), 0)"
-    remainder = f"double({numerator} % {twice}) / ({denominator})"
-    return f"(2D * ({numerator} div {twice}) + rint({remainder}))"
+    """The quotient of two whole numbers, rounded exactly; null for a denominator of 0.
+
+    Below 2^52 a double division can't cross a half. Beyond that an even quotient is first split
+    off in slower decimal arithmetic, so that only a remainder below 2 meets floating point.
+    """
+    divisor = f"nullif({denominator}, 0)"
+    twice = f"(2 * CAST({divisor} AS decimal(20, 0)))"
+    direct = f"rint(double({numerator}) / {divisor})"
+    in_parts = f"2D * ({numerator} div {twice}) + rint(double({numerator} % {twice}) / {divisor})"
+    return f"if(abs({numerator}) < {2**52}, {direct}, {in_parts})"

@@ -89,8 +89,11 @@ def categories_from_names(
 
     vectorizer = _vectorizer(training, terms)
     indexer = StringIndexer(inputCol="known_category", outputCol="label").fit(training)
-    model = NaiveBayes(smoothing=NAME_SMOOTHING).fit(vectorizer.transform(indexer.transform(training)))
-    namer = IndexToString(inputCol="prediction", outputCol="predicted_category", labels=indexer.labels)
+    examples = vectorizer.transform(indexer.transform(training))
+    model = NaiveBayes(smoothing=NAME_SMOOTHING).fit(examples)
+    namer = IndexToString(
+        inputCol="prediction", outputCol="predicted_category", labels=indexer.labels
+    )
     return namer.transform(model.transform(vectorizer.transform(skus))).select(columns)
 
 
@@ -113,4 +116,5 @@ def _vectorizer(training: DataFrame, size: int) -> CountVectorizerModel:
         .orderBy(F.desc("count"), "term")
         .take(size)
     )
-    return CountVectorizerModel.from_vocabulary([row.term for row in commonest], "terms", "features")
+    vocabulary = [row.term for row in commonest]
+    return CountVectorizerModel.from_vocabulary(vocabulary, "terms", "features")

@@ -102,11 +102,11 @@ def forecast_cpi_categories(
 
     def determinant(replaced: str | None = None) -> str:
         columns = ["level" if name == replaced else name for name in terms]
-        (a, b, c), (d, e, f), (g, h, i) = ([f"{row}_{name}" for name in columns] for row in terms)
-        return f"{a} * ({e} * {i} - {f} * {h}) - {b} * ({d} * {i} - {f} * {g}) + {c} * ({d} * {h} - {e} * {g})"
+        return _determinant([[f"{row}_{column}" for column in columns] for row in terms])
 
     slopes = {
-        f"{name}_slope": F.expr(f"try_divide({determinant(name)}, {determinant()})") for name in terms
+        f"{name}_slope": F.expr(f"try_divide({determinant(name)}, {determinant()})")
+        for name in terms
     }
     effects = " + ".join(f"{name}_slope * ({value} - mean_{name})" for name, value in terms.items())
     return (
@@ -122,3 +122,14 @@ def forecast_cpi_categories(
             "training_days",
         )
     )
+
+
+def _determinant(matrix: list[list[str]]) -> str:
+    """SQL for the determinant of a small matrix of columns, expanded along its first row."""
+    if len(matrix) == 1:
+        return matrix[0][0]
+    cofactors = []
+    for at, entry in enumerate(matrix[0]):
+        minor = [row[:at] + row[at + 1 :] for row in matrix[1:]]
+        cofactors.append(f"{(-1) ** at} * {entry} * {_determinant(minor)}")
+    return f"({' + '.join(cofactors)})"

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pricetide.operators.skew import Groups, join_lookup, per_group, with_median
 from pricetide.runtime.scratch import materialize
-from pricetide.schemas import QUOTE_KEY
+from pricetide.schemas import QUOTE_KEY, SHOP_KEY
 
 TRIM_DEVIATIONS = 3
 TRIM_PASSES = 10
@@ -56,9 +56,10 @@ def trim_price_bands(
             )
         return levels
 
-    counted = valid.groupBy("sku_id", "price").count()
-    levels = counted.selectExpr(
-        "sku_id", "price", "ln(price) AS log_price", "count AS quotes", "count AS kept", "0 AS dropped_in"
+    levels = (
+        valid.groupBy("sku_id", "price")
+        .agg(F.expr("count(*) AS quotes"))
+        .selectExpr("*", "ln(price) AS log_price", "quotes AS kept", "0 AS dropped_in")
     )
     return (
         per_group(materialize(levels), ["sku_id"], trim)
@@ -90,7 +91,7 @@ def score_quotes(valid: DataFrame, review_score: float = REVIEW_SCORE) -> DataFr
         "ln(price) AS price_residual",
         "log1p(sales) AS sales_residual",
     )
-    features = quotes.select("sku_id", "day_kind", "shop", "price", "price_residual", "sales_residual")
+    features = quotes.drop("ingest_seq", "date", *SHOP_KEY, "sales")
     normal = materialize(
         with_median(features, ["sku_id"], "price", "median_price").where(
             f"price BETWEEN median_price / {_LEARNING_RANGE} AND median_price * {_LEARNING_RANGE}"
@@ -127,7 +128,9 @@ def _effects(normal: DataFrame, key: str, prior_quotes: int) -> DataFrame:
 
 
 def _subtract(quotes: DataFrame, effects: DataFrame, key: str) -> DataFrame:
-    residuals = {f"{name}_residual": F.expr(f"{name}_residual - {name}_effect") for name in _MEASURES}
+    residuals = {
+        f"{name}_residual": F.expr(f"{name}_residual - {name}_effect") for name in _MEASURES
+    }
     return join_lookup(quotes, effects, [key]).withColumns(residuals).select(quotes.columns)
 
 
@@ -138,7 +141,8 @@ def _spreads(normal: DataFrame) -> DataFrame:
 
     def spread(name: str) -> Column:
         pooled = skus.selectExpr(f"sum({name}_squares) / sum(quotes)").scalar()
-        variance = (F.col(f"{name}_squares") + _PRIOR_QUOTES * pooled) / (F.col("quotes") + _PRIOR_QUOTES)
+        with_prior = F.col(f"{name}_squares") + _PRIOR_QUOTES * pooled
+        variance = with_prior / (F.col("quotes") + _PRIOR_QUOTES)
         return F.greatest(F.sqrt(variance), F.lit(_LEAST_SPREAD)).alias(f"{name}_spread")
 
     return materialize(skus.select("sku_id", *map(spread, _MEASURES)))

@@ -96,8 +96,8 @@ def flash_index(
 
     The sample is the same on every day, so movements in the estimate are price movements.
     """
-    relatives = cpi.price_relatives(prices, sample_basket(basket, per_leaf, seed))
-    return cpi.overall_index(cpi.category_index(relatives)).withColumnsRenamed(
+    categories = cpi.category_index(prices, sample_basket(basket, per_leaf, seed))
+    return cpi.overall_index(categories).withColumnsRenamed(
         {"index": "flash_index", "price_count": "sampled_prices"}
     )
 

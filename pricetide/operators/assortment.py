@@ -81,7 +81,8 @@ def identity_groups(quotes: DataFrame) -> DataFrame:
     def count_members(rows: DataFrame, groups: Groups) -> DataFrame:
         return groups.with_totals(rows, group_size=F.count("*"))
 
-    codes = materialize(quotes.where("sku_id IS NOT NULL").select("sku_id", "product_id").distinct())
+    identified = quotes.where("sku_id IS NOT NULL")
+    codes = materialize(identified.select("sku_id", "product_id").distinct())
     links = per_group(codes.where("product_id != ''"), ["product_id"], link_to_first_sku)
     members = (
         codes.select("sku_id")

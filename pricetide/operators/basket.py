@@ -31,8 +31,8 @@ def leaf_products(
     categories: DataFrame, products: DataFrame, rules: BasketRules = BASKET_RULES
 ) -> DataFrame:
     """Each product's last master row among those in a leaf, with both of its weights."""
-    leaves = materialize(leaf_categories(categories, rules))
-    in_leaves = join_lookup(products.where("product_id IS NOT NULL"), leaves, ["category_id"])
+    leaves = leaf_categories(categories, rules)
+    in_leaves = products.where("product_id IS NOT NULL").join(leaves, "category_id")
     weight = F.coalesce(finite("weight"), F.lit(rules.default_product_weight))
     return keep_last(in_leaves, ["product_id"], "row_seq").select(
         "product_id", "category_id", weight.alias("product_weight"), "category_weight"
@@ -147,7 +147,9 @@ def category_ancestors(categories: DataFrame) -> DataFrame:
     )
     reached, reach = materialize(parents), 1
     while not (farthest := reached.where(f"steps = {reach}")).isEmpty():
-        onward = reached.selectExpr("category_id AS via", "ancestor_id", f"steps + {reach} AS steps")
+        onward = reached.selectExpr(
+            "category_id AS via", "ancestor_id", f"steps + {reach} AS steps"
+        )
         beyond = farthest.selectExpr("category_id", "ancestor_id AS via").join(onward, "via")
         reached = materialize(
             reached.unionByName(beyond.drop("via"))

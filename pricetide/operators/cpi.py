@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from pricetide.functions.dates import month_start, price_file_date
 from pricetide.functions.numeric import finite, per_weight, round2, weighted_mean
+from pricetide.operators.relational import evaluated_once
 from pricetide.operators.skew import join_lookup
 from pricetide.runtime.scratch import materialize
 from pricetide.settings import BASKET_RULES
@@ -25,27 +26,32 @@ TOTALS = ("weighted_relatives", "weight", "weight_magnitude", "price_count")
 
 
 def dated_prices(prices: DataFrame) -> DataFrame:
-    """Price rows with the ``date`` in their file's name. Rows of other files are left out."""
-    return prices.withColumn("date", price_file_date("file_name")).where("date IS NOT NULL")
+    """Rows with the ``date`` in their ``file_name``. Rows of other files are left out."""
+    file_date = evaluated_once(price_file_date("file_name"))
+    return prices.withColumn("date", file_date).where("date IS NOT NULL")
 
 
-def price_relatives(prices: DataFrame, basket: DataFrame) -> DataFrame:
-    """Dated prices of basket products, with the basket's columns and ``relative`` in percent."""
+def matched_prices(prices: DataFrame, basket: DataFrame) -> DataFrame:
+    """The prices of basket products, with the basket's columns and ``relative`` in percent."""
     return (
-        join_lookup(dated_prices(prices), basket, ["product_id"])
+        join_lookup(prices, basket, ["product_id"])
         .withColumn("price", finite("price"))
         .withColumn("relative", F.expr("try_divide(price, base_price) * 100"))
     )
 
 
-def category_totals(relatives: DataFrame, *further_keys: str) -> DataFrame:
-    """The sums behind each day's category indices."""
-    return relatives.groupBy(*TOTALS_KEY, *further_keys).agg(
-        F.expr("sum(relative * product_weight) AS weighted_relatives"),
-        F.expr("sum(product_weight) AS weight"),
-        F.expr("sum(abs(product_weight)) AS weight_magnitude"),
-        F.expr("count(*) AS price_count"),
-    )
+def price_relatives(prices: DataFrame, basket: DataFrame) -> DataFrame:
+    """``matched_prices`` of the dated files, with their ``date``."""
+    return dated_prices(matched_prices(prices, basket))
+
+
+def category_totals(prices: DataFrame, basket: DataFrame) -> DataFrame:
+    """The sums behind each day's category indices.
+
+    A day has exactly one file name, so rows are summed by name and only the sums are dated.
+    """
+    by_file = _sum_relatives(matched_prices(prices, basket), "file_name")
+    return dated_prices(by_file).select(*TOTALS_KEY, *TOTALS)
 
 
 def add_totals(totals: DataFrame, *further_sums: str) -> DataFrame:
@@ -60,9 +66,9 @@ def index_of_totals(totals: DataFrame, *kept: str) -> DataFrame:
     return totals.select("date", "category_id", index, "category_weight", "price_count", *kept)
 
 
-def category_index(relatives: DataFrame) -> DataFrame:
+def category_index(prices: DataFrame, basket: DataFrame) -> DataFrame:
     """The weighted mean relative per day and leaf category; null if the weights sum to 0."""
-    return index_of_totals(category_totals(relatives))
+    return index_of_totals(category_totals(prices, basket))
 
 
 def overall_index(categories: DataFrame) -> DataFrame:
@@ -76,7 +82,7 @@ def overall_index(categories: DataFrame) -> DataFrame:
 
 def index_series(prices: DataFrame, basket: DataFrame) -> DataFrame:
     """``date`` and unrounded ``index``, from price rows and a basket."""
-    return overall_index(category_index(price_relatives(prices, basket))).select("date", "index")
+    return overall_index(category_index(prices, basket)).select("date", "index")
 
 
 def published_series(prices: DataFrame, basket: DataFrame) -> DataFrame:
@@ -146,25 +152,26 @@ def basket_coverage(relatives: DataFrame, basket: DataFrame) -> DataFrame:
 
 
 def carry_forward_index(
-    relatives: DataFrame,
+    matched: DataFrame,
     base_date: date = BASKET_RULES.base_date,
     max_age_days: int = CARRY_FORWARD_DAYS,
 ) -> DataFrame:
-    """The index for every day from the base date on, with missing prices carried forward.
+    """The index of ``matched_prices`` for every day from the base date on, with gaps filled.
 
     A price stands until the product's next one, for at most ``max_age_days``. Prices that stand
     for the same days are added up before they are spread over those days.
     """
-    last_day = relatives.agg(F.max("date")).scalar()
+    last_day = dated_prices(matched.select("file_name").distinct()).agg(F.max("date")).scalar()
     next_day = F.lead("date").over(Window.partitionBy("product_id").orderBy("date"))
     spans = (
-        relatives.where(f"base_price > 0 AND price > 0 AND date >= DATE '{base_date}'")
+        dated_prices(matched.where("base_price > 0 AND price > 0"))
+        .where(F.col("date") >= base_date)
         .groupBy("product_id", "product_weight", *TOTALS_KEY)
         .agg(F.expr("max_by(relative, row_seq) AS relative"))
         .withColumn("until", F.least(F.date_sub(next_day, 1), F.date_add("date", max_age_days)))
     )
     standing = (
-        category_totals(spans, "until")
+        _sum_relatives(spans, "date", "until")
         .withColumns({"priced_on": F.col("date"), "until": F.least("until", last_day)})
         .withColumn("age", F.expr("explode(sequence(0, datediff(until, priced_on)))"))
         .withColumn("date", F.date_add("priced_on", "age"))
@@ -199,3 +206,12 @@ def chain_series(old: DataFrame, new: DataFrame, link_date: date) -> DataFrame:
             "if(basket = 'old', index, try_divide(old_link * index, new_link)) AS index",
         )
     )
+
+
+def _sum_relatives(relatives: DataFrame, *keys: str) -> DataFrame:
+    return relatives.groupBy(*keys, "category_id", "category_weight").agg(
+        F.expr("sum(relative * product_weight) AS weighted_relatives"),
+        F.expr("sum(product_weight) AS weight"),
+        F.expr("sum(abs(product_weight)) AS weight_magnitude"),
+        F.expr("count(*) AS price_count"),
+    )

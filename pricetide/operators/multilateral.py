@@ -41,9 +41,9 @@ def geks_index(clean: DataFrame) -> DataFrame:
             "value_b_log_b": ("1", "value * log_price"),
         },
     )
-    log_tornqvist = F.expr(
-        "((value_a_log_b - value_a_log_a) / value_a + (value_b_log_b - value_b_log_a) / value_b) / 2"
-    )
+    at_shares_of_a = "(value_a_log_b - value_a_log_a) / value_a"
+    at_shares_of_b = "(value_b_log_b - value_b_log_a) / value_b"
+    log_tornqvist = F.expr(f"({at_shares_of_a} + {at_shares_of_b}) / 2")
     # The Törnqvist index is reversible: from the first week to a is the inverse of a to the first.
     from_first = -F.expr("max(if(b = first_week, a_to_b, NULL))").over(
         Window.partitionBy("series", "a")

@@ -14,15 +14,21 @@ from pyspark.sql.types import NumericType
 
 from pricetide.functions import dates
 from pricetide.operators import cleaning
-from pricetide.schemas import REQUIRED_QUOTE_COLUMNS
+from pricetide.runtime.scratch import materialize
+from pricetide.schemas import DELIVERED_QUOTES, REQUIRED_QUOTE_COLUMNS
 from pricetide.settings import BASE_DATE, INDEX_PERIOD, Period
 
 MIN_SKU_COVERAGE = 0.8
 BASE_INDEX_TOLERANCE = 0.01
 
 
-def require_quote_columns(quotes: DataFrame) -> None:
-    """Raise ``ValueError`` if a required column is missing, or price or sales isn't numeric."""
+def conform_quotes(quotes: DataFrame) -> DataFrame:
+    """Give quotes the declared columns and types before a job relies on them.
+
+    Raises ``ValueError`` if a required column is missing, or price or sales isn't numeric. Quotes
+    without ``load_date`` count as on time, those without ``ingest_seq`` as arriving in the order
+    in which they are read, and other optional columns are null.
+    """
     missing = [name for name in REQUIRED_QUOTE_COLUMNS if name not in quotes.columns]
     if missing:
         raise ValueError(f"quotes lack required columns: {', '.join(missing)}")
@@ -30,6 +36,16 @@ def require_quote_columns(quotes: DataFrame) -> None:
         kind = quotes.schema[name].dataType
         if not isinstance(kind, NumericType):
             raise ValueError(f"{name} must be numeric, not {kind.simpleString()}")
+    if "load_date" not in quotes.columns:
+        quotes = quotes.withColumn("load_date", F.col("date"))
+    if "ingest_seq" not in quotes.columns:
+        quotes = materialize(quotes.withColumn("ingest_seq", F.monotonically_increasing_id()))
+    retyped = {
+        field.name: F.col(field.name).try_cast(field.dataType)
+        for field in DELIVERED_QUOTES
+        if field.name in quotes.columns and quotes.schema[field.name].dataType != field.dataType
+    }
+    return quotes.withColumns(retyped).to(DELIVERED_QUOTES)
 
 
 def unknown_domain_values(quotes: DataFrame, known: DataFrame) -> DataFrame:

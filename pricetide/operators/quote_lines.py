@@ -7,11 +7,12 @@ the lines of a file never have to meet in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricetide.functions import csv_text
 from pricetide.functions.dates import date_text, parse_date
+from pricetide.operators.relational import evaluated_once
 from pricetide.operators.skew import join_lookup
 from pricetide.runtime.scratch import materialize
 from pricetide.schemas import LABELS, REQUIRED_QUOTE_COLUMNS, SKU_SUMMARY_KEY
@@ -19,10 +20,8 @@ from pricetide.settings import INDEX_PERIOD, Period
 
 LOADED_COLUMNS = (*SKU_SUMMARY_KEY, "price", "sales")
 
-
-def is_quote_file() -> Column:
-    """True for finished CSV files, as opposed to uploads in progress and other strays."""
-    return F.expr("endswith(file_name, '.csv')")
+# Files that end otherwise, such as uploads in progress, are passed over.
+QUOTE_FILE_SUFFIX = ".csv"
 
 
 def scan_lines(lines: DataFrame) -> DataFrame:
@@ -106,7 +105,7 @@ def normalize_dates(lines: DataFrame, period: Period = INDEX_PERIOD) -> DataFram
 def _headers(lines: DataFrame) -> DataFrame:
     """Per file: where its header is, its width, and each column's position from 1 (0 if absent)."""
     first_lines = (
-        lines.where(is_quote_file())
+        lines.where(F.col("file_name").endswith(QUOTE_FILE_SUFFIX))
         .groupBy("file_name")
         .agg(F.expr("min(line_seq) AS header_seq"), F.expr("min_by(line_text, line_seq) AS header"))
         .withColumn("header", csv_text.strip_byte_order_mark("header"))
@@ -132,12 +131,10 @@ def _records(lines: DataFrame, headers: DataFrame) -> DataFrame:
         "price": csv_text.parse_decimal("price_text"),
         "sales": csv_text.parse_whole_number("sales_text"),
     }
-    # Filters can't be pushed below a generator, so each line is split once, not once per test.
-    fields = F.explode(F.array(csv_text.split_fields("line_text")))
     return (
         join_lookup(lines, headers, ["file_name"])
         .where("line_seq != header_seq AND line_text != ''")
-        .withColumn("fields", fields)
+        .withColumn("fields", evaluated_once(csv_text.split_fields("line_text")))
         .withColumns(texts)
         .withColumns(typed)
         .selectExpr(

@@ -43,6 +43,14 @@ def join_null_safe(
     return left.join(right.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
 
 
+def evaluated_once(costly: Column) -> Column:
+    """Keep the optimizer from copying a costly expression into each filter on its result.
+
+    Filters can't be pushed below a generator, and this one yields exactly the value.
+    """
+    return F.explode(F.array(costly))
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name, keeping repeats. Columns that a frame lacks are null."""
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)
@@ -58,4 +66,5 @@ def row_counts(datasets: Mapping[str, DataFrame]) -> DataFrame:
 
 def days_present(rows: DataFrame, period: Period) -> list[date]:
     """The days of a period that occur in ``date``, in order: a list no longer than the period."""
-    return sorted(row.date for row in rows.where(period.covers()).select("date").distinct().collect())
+    days = rows.where(period.covers()).select("date").distinct()
+    return sorted(row.date for row in days.collect())

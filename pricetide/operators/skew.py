@@ -206,7 +206,7 @@ class SplitGroups(Groups):
         return per_group(rows, (*self.keys, *keys), step)
 
     def _slice(self, rows: DataFrame, order: Sequence[str]) -> tuple[DataFrame, WholeGroups]:
-        """Number the slices in ``_slice``. They are stored so that all readers see the same cuts."""
+        """Number the slices in ``_slice``, and store them so that all readers see the same cuts."""
         slice_count = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         ranges = rows.repartitionByRange(slice_count, *self.keys, *order)
         sliced = materialize(ranges.withColumn("_slice", F.spark_partition_id()))

@@ -113,8 +113,9 @@ def expand_quotes(
     shop_number = quote.integer("shop", 1, market.shops_per_platform)
     noise = quote.uniform("price", 1 - market.price_noise, 1 + market.price_noise)
     time_of_day = F.make_dt_interval(secs=quote.integer("time", 0, 24 * 60 * 60 - 1))
+    day_numbers = F.expr(f"slice(sequence(0, {period.day_count}), 1, {period.day_count})")
     return (
-        catalog.selectExpr("*", f"posexplode(array_repeat(0, {period.day_count})) AS (day, is_promo)")
+        catalog.withColumn("day", F.explode(day_numbers))
         .withColumn("date", F.expr(f"date_add(DATE '{period.start}', day)"))
         .withColumn("offer", F.explode(offers))
         .withColumn("platform", quote.choice("platform", market.platforms))
@@ -123,6 +124,7 @@ def expand_quotes(
                 "shop_id": F.format_string("SHOP_%s_%04d", "platform", shop_number),
                 "price": F.col("base_price") * noise,
                 "sales": quote.integer("sales", *market.daily_sales).cast("long"),
+                "is_promo": F.lit(0),
                 "collect_time": F.col("date").cast("timestamp_ntz") + time_of_day,
             }
         )
@@ -160,14 +162,16 @@ def inject_faults(quotes: DataFrame, rate: float = DIRTY_RATE, seed: int = 0) ->
         rows = days.with_totals(rows, day_size=F.count("*"))
         rows = days.with_running_total(rows, ["lot", "ingest_seq"], F.lit(1), "turn")
         chosen = F.expr(f"turn <= greatest(1, bigint(day_size * {rate}D))")
-        return rows.select(*quotes.columns, F.when(chosen, draws.choice("fault", FAULTS)).alias("fault"))
+        fault = F.when(chosen, draws.choice("fault", FAULTS))
+        return rows.select(*quotes.columns, fault.alias("fault"))
 
     price = (
         F.when(F.expr("fault = 'negative_price'"), -F.abs("price"))
         .when(F.expr("fault = 'spike'"), F.col("price") * draws.uniform("spike", 10, 20))
         .otherwise(F.col("price"))
     )
-    return per_group(quotes.withColumn("lot", draws.bits("lot")), ["date"], choose_victims).withColumns(
+    with_lots = quotes.withColumn("lot", draws.bits("lot"))
+    return per_group(with_lots, ["date"], choose_victims).withColumns(
         {
             "price": price,
             "sales": F.expr("if(fault = 'negative_sales', -abs(sales), sales)"),
@@ -192,15 +196,19 @@ def generate_quotes(
     period: Period,
     seed: int = 0,
     dirty_rate: float = DIRTY_RATE,
+    repeat_rate: float = 0.0,
     market: Market = MARKET,
 ) -> DataFrame:
-    """A whole table of raw quotes: catalogue, daily offers, calendar effects and faults."""
+    """A whole table of raw quotes: daily offers with calendar effects, faults and repeats."""
     most_offers = market.quotes_per_day[1]
-    sku_day = f"datediff(date, DATE '{period.start}') * {sku_count}L + bigint(substr(sku_id, 4)) - 1"
-    quotes = expand_quotes(
-        draw_catalog(numbered_skus(spark, sku_count), seed, market), period, seed, market
-    ).selectExpr("*", f"({sku_day}) * {most_offers} + offer AS ingest_seq", "date AS load_date")
+    day, sku = f"datediff(date, DATE '{period.start}')", "bigint(substr(sku_id, 4)) - 1"
+    arrival = f"({day} * {sku_count}L + {sku}) * {most_offers} + offer"
+    catalog = draw_catalog(numbered_skus(spark, sku_count), seed, market)
+    quotes = expand_quotes(catalog, period, seed, market)
+    quotes = quotes.selectExpr("*", f"{arrival} AS ingest_seq", "date AS load_date")
     quotes = apply_calendar_effects(quotes, seed)
     if dirty_rate:
         quotes = inject_faults(quotes, dirty_rate, seed)
+    if repeat_rate:
+        quotes = repeat_quotes(quotes, repeat_rate, seed)
     return quotes.select(DELIVERED_QUOTES.names)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricetide.functions.dates import is_one_of
-from pricetide.operators.quality import require_quote_columns
+from pricetide.operators.quality import conform_quotes
 from pricetide.operators.relational import days_present, union_all
 from pricetide.plans.store import PriceStore
 from pricetide.schemas import DATE, INT, LONG, schema_of
@@ -43,7 +43,7 @@ def backfill(
     work on them, for instance to keep to a maintenance window. Whatever a stopped or failed step
     leaves behind is replaced by the next attempt.
     """
-    require_quote_columns(quotes)
+    quotes = conform_quotes(quotes)
     ledger = finished_days(store)
     finished = set(days_present(ledger.read(), store.period))
     pending = [day for day in store.days_to_replace(quotes, store.period) if day not in finished]

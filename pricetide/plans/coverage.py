@@ -18,6 +18,7 @@ def store_coverage_sketches(
     ``coverage_estimates`` derives any month from them, so quotes are read only once.
     """
     sketches = daily_coverage_sketches(valid_quotes(quotes, period))
-    table = VersionedTable(quotes.sparkSession, path, sketches.schema.toNullable(), ["date", "category"])
+    schema = sketches.schema.toNullable()
+    table = VersionedTable(quotes.sparkSession, path, schema, ["date", "category"])
     table.merge(sketches, deletes=table.read().where(period.covers()))
     return table.read()

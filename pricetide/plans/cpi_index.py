@@ -41,16 +41,17 @@ def run_cpi_index(
         lambda: cpi_files.read_master(spark, f"{input_folder}/{cpi_files.PRODUCTS_FILE}"),
         lambda: cpi_files.PriceFiles(spark, f"{input_folder}/{cpi_files.PRICES_FOLDER}"),
     )
-    skipped = sorted(row.file_name for row in files.skipped().collect())
-    for name in skipped:
+    for name in files.skipped:
         log.warning("skipped %s: its name has no valid date", name)
 
     with scratch_scope(spark):
-        base_file = files.read_in_order(price_file_name(rules.base_date))
-        series = published_series(files.read(), build_basket(categories, products, base_file, rules))
+        base_file = files.read(only_file=price_file_name(rules.base_date))
+        basket = build_basket(categories, products, base_file, rules)
+        series = published_series(files.read(), basket)
         formats.write_json_array(series.orderBy("date"), f"{root}/{SERIES_FILE}")
 
     published = formats.read_json_array(spark, f"{root}/{SERIES_FILE}", series.schema)
-    day_count, lowest, highest = published.selectExpr("count(*)", "min(index)", "max(index)").first()
+    extent = published.selectExpr("count(*)", "min(index)", "max(index)")
+    day_count, lowest, highest = extent.first()
     log.info("published %d days, lowest %s, highest %s", day_count, lowest, highest)
-    return CpiRun(published, day_count, lowest, highest, skipped)
+    return CpiRun(published, day_count, lowest, highest, files.skipped)

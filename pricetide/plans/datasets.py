@@ -31,10 +31,13 @@ class IndexDatasets:
     ``base`` supplies the base prices when the quotes don't include the base date.
     """
 
-    def __init__(self, clean: DataFrame, base_date: date = BASE_DATE, base: DataFrame | None = None):
+    def __init__(
+        self, clean: DataFrame, base_date: date = BASE_DATE, base: DataFrame | None = None
+    ):
         self.sku_daily_summary = materialize(summaries.sku_daily(clean))
-        self.base_date = base_date
-        self.base = sales_index.base_prices(self.sku_daily_summary, base_date) if base is None else base
+        if base is None:
+            base = sales_index.base_prices(self.sku_daily_summary, base_date)
+        self.base, self.base_date = base, base_date
 
     @cached_property
     def category_daily_summary(self) -> DataFrame:

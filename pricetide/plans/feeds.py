@@ -48,4 +48,5 @@ def publish_feeds(feeds: Mapping[str, DataFrame], root: str) -> dict[str, DataFr
 def publish_dashboard_feeds(datasets: IndexDatasets, root: str) -> dict[str, DataFrame]:
     """Replace the four narrow camelCase feeds that the dashboard reads."""
     full = index_feeds(datasets)
-    return publish_feeds({name: dashboard_records(name, full[name]) for name in DASHBOARD_FEEDS}, root)
+    narrow = {name: dashboard_records(name, full[name]) for name in DASHBOARD_FEEDS}
+    return publish_feeds(narrow, root)

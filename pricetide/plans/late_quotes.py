@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from pricetide.operators.quality import require_quote_columns
+from pricetide.operators.quality import conform_quotes
 from pricetide.operators.sales_index import overall_index
 from pricetide.plans.datasets import category_levels_of
 from pricetide.plans.store import PriceStore
@@ -29,7 +29,7 @@ def catch_up(store: PriceStore, quotes: DataFrame, through: date | None = None)
 
     A load date is taken once, so ``through`` should be the last one whose quotes are complete.
     """
-    require_quote_columns(quotes)
+    quotes = conform_quotes(quotes)
     ledger = catch_up_runs(store)
     runs, loaded_through = ledger.read().selectExpr("count(*)", "max(loaded_through)").first()
     arrivals = quotes
@@ -42,7 +42,7 @@ def catch_up(store: PriceStore, quotes: DataFrame, through: date | None = None)
     entry = arrivals.agg(
         F.lit(runs + 1).alias("run"),
         F.max("load_date").alias("loaded_through"),
-        F.sort_array(F.collect_set(F.when(store.period.covers(), F.col("date")))).alias("touched_days"),
+        F.collect_set(F.when(store.period.covers(), F.col("date"))).alias("touched_days"),
     )
     ledger.record(entry.where("loaded_through IS NOT NULL"))
     return touched

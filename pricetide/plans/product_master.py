@@ -8,7 +8,9 @@ from pricetide.operators import basket
 from pricetide.schemas import BASKET_REVISIONS, DOUBLE, LONG, TEXT, schema_of
 from pricetide.sources.versioned_table import VersionedTable
 
-_MASTER = schema_of(product_id=LONG, category_id=LONG, weight=DOUBLE, revision_seq=LONG, outcome=TEXT)
+_MASTER = schema_of(
+    product_id=LONG, category_id=LONG, weight=DOUBLE, revision_seq=LONG, outcome=TEXT
+)
 
 
 class ProductMaster:

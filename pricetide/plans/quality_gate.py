@@ -22,6 +22,7 @@ log = logging.getLogger(__name__)
 
 REPORT_FILE = "quality/checks.json"
 VERDICT_FILE = "quality/verdict.json"
+QUARANTINE_FOLDER = "quality/quarantine"
 
 
 @dataclass(frozen=True)
@@ -44,7 +45,7 @@ def run_quality_gate(
     base_date: date = BASE_DATE,
 ) -> Verdict:
     """Run every check, whether or not others fail, and store the report and the verdict."""
-    quality.require_quote_columns(quotes)
+    quotes = quality.conform_quotes(quotes)
     spark = quotes.sparkSession
     with scratch_scope(spark):
         clean = cleaning.clean_quotes(quotes, period)
@@ -74,9 +75,9 @@ def run_quality_gate(
     return verdict
 
 
-def quarantine_quotes(quotes: DataFrame, folder: str, period: Period = INDEX_PERIOD) -> DataFrame:
+def quarantine_quotes(quotes: DataFrame, root: str, period: Period = INDEX_PERIOD) -> DataFrame:
     """Replace the quarantine with every quote that cleaning removes, and return it as stored."""
-    quality.require_quote_columns(quotes)
-    rejected = cleaning.rejected_quotes(quotes, period)
-    rejected.write.parquet(folder, mode="overwrite")
+    rejected = cleaning.rejected_quotes(quality.conform_quotes(quotes), period)
+    folder = f"{root}/{QUARANTINE_FOLDER}"
+    formats.replace_output(rejected, folder, "parquet")
     return quotes.sparkSession.read.schema(rejected.schema).parquet(folder)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pricetide.functions.dates import is_one_of
 from pricetide.operators.cleaning import clean_quotes
-from pricetide.operators.quality import require_quote_columns
+from pricetide.operators.quality import conform_quotes
 from pricetide.operators.relational import days_present, keep_last
 from pricetide.operators.skew import join_lookup
 from pricetide.plans.store import PriceStore
@@ -26,7 +26,7 @@ def restate_days(store: PriceStore, redeliveries: DataFrame) -> DataFrame:
     Returns the stored record of the overall index before and after. Earlier records are kept as
     earlier versions of that table.
     """
-    require_quote_columns(redeliveries)
+    redeliveries = conform_quotes(redeliveries)
     before = store.overall_index()
     with scratch_scope(store.spark):
         delivered = redeliveries.where(store.period.covers())
@@ -34,8 +34,9 @@ def restate_days(store: PriceStore, redeliveries: DataFrame) -> DataFrame:
         days = days_present(latest, store.period)
         store.replace_days(join_lookup(delivered, latest, ["date", "load_date"]), days)
 
+    after = store.overall_index()
     old = before.selectExpr("date", "index AS old_index", "change_pct AS old_change_pct")
-    new = store.overall_index().selectExpr("date", "index AS new_index", "change_pct AS new_change_pct")
+    new = after.selectExpr("date", "index AS new_index", "change_pct AS new_change_pct")
     comparison = old.join(new, "date", "full").select(
         "date",
         is_one_of("date", days).alias("restated"),
@@ -44,14 +45,15 @@ def restate_days(store: PriceStore, redeliveries: DataFrame) -> DataFrame:
         "old_change_pct",
         "new_change_pct",
     )
-    record = VersionedTable(store.spark, f"{store.root}/ads/restatement", comparison.schema, ["date"])
+    path = f"{store.root}/ads/restatement"
+    record = VersionedTable(store.spark, path, comparison.schema, ["date"])
     record.replace(comparison)
     return record.read()
 
 
 def store_clean_quotes(quotes: DataFrame, path: str, period: Period = INDEX_PERIOD) -> DayTable:
     """Start a table of clean quotes that deliveries can be merged into."""
-    require_quote_columns(quotes)
+    quotes = conform_quotes(quotes)
     table = DayTable(quotes.sparkSession, path, MERGED_QUOTES)
     table.replace(clean_quotes(quotes, period).withColumn("outcome", F.lit("kept")), period.days())
     return table
@@ -63,7 +65,7 @@ def upsert_quotes(table: DayTable, redeliveries: DataFrame, period: Period = IND
     Each delivery is cleaned on its own and later deliveries win, so one merge of them all equals
     merging them in turn. ``outcome`` says how a row stands to the table as it was started.
     """
-    require_quote_columns(redeliveries)
+    redeliveries = conform_quotes(redeliveries)
     with scratch_scope(table.spark):
         cleaned = clean_quotes(redeliveries, period, separately=["load_date"])
         delivered = materialize(keep_last(cleaned, QUOTE_KEY, "load_date"))

@@ -18,7 +18,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from pricetide.operators.cleaning import clean_quotes
-from pricetide.operators.quality import require_quote_columns
+from pricetide.operators.quality import conform_quotes
 from pricetide.operators.relational import row_counts
 from pricetide.operators.sales_index import base_prices
 from pricetide.operators.summaries import sku_daily
@@ -57,9 +57,8 @@ def run_sales_index(
     The run replaces its days of the raw and clean quotes, and all summaries and feeds. To extend
     a history day by day instead, use ``pricetide.plans.store``.
     """
-    require_quote_columns(quotes)
     spark = quotes.sparkSession
-    quotes = quotes.to(QUOTES)
+    quotes = conform_quotes(quotes).select(QUOTES.names)
     raw = quotes.where(period.covers())
     with scratch_scope(spark):
         clean, _ = run_together(
@@ -95,7 +94,8 @@ def publish_summary(summary: DataFrame, path: str) -> DataFrame:
 
 
 def _base_prices_of(quotes: DataFrame, base_date: date) -> DataFrame:
-    return materialize(base_prices(sku_daily(clean_quotes(quotes, Period.of(base_date))), base_date))
+    base_day = sku_daily(clean_quotes(quotes, Period.of(base_date)))
+    return materialize(base_prices(base_day, base_date))
 
 
 def _publish_derived(datasets: IndexDatasets, root: str) -> dict[str, DataFrame]:

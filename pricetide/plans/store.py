@@ -16,7 +16,7 @@ from pricetide import schemas
 from pricetide.functions.dates import is_one_of
 from pricetide.operators import sales_index, summaries
 from pricetide.operators.cleaning import clean_quotes
-from pricetide.operators.quality import require_quote_columns
+from pricetide.operators.quality import conform_quotes
 from pricetide.operators.relational import days_present
 from pricetide.runtime.scratch import scratch_scope
 from pricetide.runtime.session import run_together
@@ -39,8 +39,12 @@ class PriceStore:
         self.raw = DayTable(spark, f"{root}/ods/quotes", schemas.DELIVERED_QUOTES)
         self.clean = DayTable(spark, f"{root}/dwd/quotes", schemas.DELIVERED_QUOTES)
         self.sku_days = DayTable(spark, f"{root}/dws/sku_days", schemas.SKU_DAILY)
-        self.category_days = DayTable(spark, f"{root}/dws/category_days", schemas.CATEGORY_DAILY)
-        self.overall_days = DayTable(spark, f"{root}/dws/overall_days", schemas.OVERALL_DAILY)
+        self.category_days = DayTable(
+            spark, f"{root}/dws/category_days", schemas.CATEGORY_DAILY, small_days=True
+        )
+        self.overall_days = DayTable(
+            spark, f"{root}/dws/overall_days", schemas.OVERALL_DAILY, small_days=True
+        )
 
         indices = f"{root}/ads/based_on_{base_date}"
         weighted_index = schemas.schema_of(schemas.CATEGORY_INDEX, total_sales=schemas.LONG)
@@ -62,13 +66,14 @@ class PriceStore:
 
         An invalid date raises ``ValueError``. A range with nothing to replace writes nothing.
         """
-        require_quote_columns(quotes)
+        quotes = conform_quotes(quotes)
         self.replace_days(quotes, self.days_to_replace(quotes, Period.of(start, end)))
 
     def days_to_replace(self, quotes: DataFrame, span: Period) -> list[date]:
         """The days of a span that have quotes, or have stored quotes that must give way."""
         span = Period(max(span.start, self.period.start), min(span.end, self.period.end))
-        return sorted({*days_present(quotes, span), *(day for day in self.raw.days() if day in span)})
+        stored = {day for day in self.raw.days() if day in span}
+        return sorted(stored.union(days_present(quotes, span)))
 
     def replace_days(self, quotes: DataFrame, days: Collection[date]) -> None:
         """Make the quotes of ``days`` those days' whole content in every layer."""
@@ -93,26 +98,42 @@ class PriceStore:
         """Derive the other layers of some days again from their stored raw quotes."""
         self._derive(self.raw.read(days), days)
 
-    def refresh_indices(self, days: Collection[date] | None = None) -> None:
-        """Bring the indices in line with the stored summaries of ``days``, or of all days."""
-        base = sales_index.base_prices(self.sku_days.read([self.base_date]), self.base_date)
-        if days is None or self.base_date in days or self._category_index.next_version() == 0:
-            levels = sales_index.category_levels(self.sku_days.read(), base)
-        else:
-            levels = sales_index.category_levels(self.sku_days.read(days), base)
-            other_days = self._category_index.read().where(~is_one_of("date", days))
-            levels = levels.union(other_days.select(levels.columns))
-        self._category_index.replace(sales_index.with_change(levels, ["category"], ["date"]))
-        self._overall_index.replace(sales_index.overall_index(self._category_index.read()))
+    def rebuild_indices(self) -> None:
+        """Work out the indices of all days from the stored summaries, say for a new base date."""
+        self._publish(self._levels(self.sku_days.read()))
 
     def _derive(self, raw: DataFrame, days: Collection[date]) -> None:
+        """The summary repeats the cleaning's one shuffle; from stored quotes it would need two."""
         with scratch_scope(self.spark):
-            self.clean.replace(clean_quotes(raw, self.period), days)
-        self.sku_days.replace(summaries.sku_daily(self.clean.read(days)), days)
+            clean = clean_quotes(raw, self.period)
+            run_together(
+                self.spark,
+                lambda: self.clean.replace(clean, days),
+                lambda: self._summarise(clean, days),
+            )
+
+    def _summarise(self, clean: DataFrame, days: Collection[date]) -> None:
+        self.sku_days.replace(summaries.sku_daily(clean), days)
         sku_days = self.sku_days.read(days)
         run_together(
             self.spark,
             lambda: self.category_days.replace(summaries.category_daily(sku_days), days),
             lambda: self.overall_days.replace(summaries.overall_daily(sku_days), days),
-            lambda: self.refresh_indices(days),
+            lambda: self._update_indices(sku_days, days),
         )
+
+    def _update_indices(self, sku_days: DataFrame, days: Collection[date]) -> None:
+        if self.base_date in days or self._category_index.next_version() == 0:
+            self.rebuild_indices()
+        else:
+            levels = self._levels(sku_days)
+            other_days = self._category_index.read().where(~is_one_of("date", days))
+            self._publish(levels.union(other_days.select(levels.columns)))
+
+    def _levels(self, sku_days: DataFrame) -> DataFrame:
+        base = sales_index.base_prices(self.sku_days.read([self.base_date]), self.base_date)
+        return sales_index.category_levels(sku_days, base)
+
+    def _publish(self, levels: DataFrame) -> None:
+        self._category_index.replace(sales_index.with_change(levels, ["category"], ["date"]))
+        self._overall_index.replace(sales_index.overall_index(self._category_index.read()))

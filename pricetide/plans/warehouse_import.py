@@ -20,6 +20,7 @@ from pricetide.runtime.scratch import materialize, scratch_scope
 from pricetide.runtime.session import run_together
 from pricetide.schemas import INT, LONG, TEXT, schema_of
 from pricetide.sources import quote_files
+from pricetide.sources.deliveries import Delivery
 from pricetide.sources.ledger import BatchLog, Ledger
 from pricetide.sources.warehouse import CLEAN, RAW, SKU_SUMMARY, Partition, Warehouse, months_in
 
@@ -35,7 +36,8 @@ _REJECTED_LINE = schema_of(file_name=TEXT, reject_reason=TEXT, rejected_text=TEX
 def import_folder(warehouse: Warehouse, folder: str, replace_months: bool = False) -> None:
     """Import a folder's CSV files. A rerun appends again, unless it is to replace their months."""
     with scratch_scope(warehouse.spark):
-        import_lines(warehouse, quote_files.read_lines(warehouse.spark, folder), replace_months)
+        files = quote_files.find_quote_files(warehouse.spark, folder)
+        import_lines(warehouse, quote_files.read_lines(files), replace_months)
 
 
 def import_lines(warehouse: Warehouse, lines: DataFrame, replace_months: bool = False) -> None:
@@ -65,7 +67,8 @@ def rebuild_months(warehouse: Warehouse, months: Collection[int]) -> None:
 
     in_months = F.col("ym").isin(list(months))
     warehouse.replace(CLEAN, light_clean(warehouse.read(RAW).where(in_months)), is_rebuilt)
-    warehouse.replace(SKU_SUMMARY, light_sku_daily(warehouse.read(CLEAN).where(in_months)), is_rebuilt)
+    summary = light_sku_daily(warehouse.read(CLEAN).where(in_months))
+    warehouse.replace(SKU_SUMMARY, summary, is_rebuilt)
 
 
 def import_new_files(
@@ -82,30 +85,22 @@ def import_new_files(
     """
     spark = warehouse.spark
     ledger = _ledger(warehouse)
-    files = quote_files.list_quote_files(spark, folder)
-    while True:
+    files = quote_files.find_quote_files(spark, folder)
+    unrecorded = files.catalogue().join(ledger.read(), "file_name", "left_anti")
+    pending = sorted({row.file_name for row in unrecorded.collect()})
+    for first in range(0, len(pending), files_per_load):
+        load = files.named(pending[first : first + files_per_load])
+        load_id = ledger.next_number("load_id")
         with scratch_scope(spark):
-            pending = files.join(ledger.read(), "file_name", "left_anti")
-            batch = materialize(pending.orderBy("file_name").limit(files_per_load))
-            names = [row.file_name for row in batch.collect()]
-            if not names:
-                return True
-
-            load_id = ledger.next_number("load_id")
-            scanned = materialize(scan_lines(quote_files.read_lines(spark, folder, names)))
+            scanned = materialize(scan_lines(quote_files.read_lines(load)))
             months = _land(warehouse, scanned, load_id)
             if should_stop(load_id):
                 log.info("stopped before recording load %d", load_id)
                 return False
             rebuild_months(warehouse, months)
-
-            rejected = rejected_lines(scanned).groupBy("file_name").count()
-            ledger.record(
-                batch.join(rejected, "file_name", "left").selectExpr(
-                    "file_name", f"{load_id} AS load_id", "coalesce(count, 0) AS rejected_rows"
-                )
-            )
-            log.info("load %d imported %d files", load_id, len(names))
+            ledger.record(_ledger_entries(load, scanned, load_id))
+        log.info("load %d imported %d files", load_id, len(load.names))
+    return True
 
 
 def imported_files(warehouse: Warehouse) -> DataFrame:
@@ -120,8 +115,10 @@ def imported_files(warehouse: Warehouse) -> DataFrame:
             F.expr("max(date) AS last_date"),
         )
     )
-    columns = ["file_name", "loaded_rows", "rejected_rows", "total_sales", "first_date", "last_date"]
-    return _ledger(warehouse).read().join(stored, "file_name", "left").fillna(0).select(columns)
+    files = _ledger(warehouse).read().join(stored, "file_name", "left").fillna(0)
+    return files.select(
+        "file_name", "loaded_rows", "rejected_rows", "total_sales", "first_date", "last_date"
+    )
 
 
 def rejects(warehouse: Warehouse) -> BatchLog:
@@ -144,5 +141,14 @@ def _land(warehouse: Warehouse, scanned: DataFrame, load_id: int) -> set[int]:
     return {partition["ym"] for partition in warehouse.partitions(RAW) if is_own(partition)}
 
 
+def _ledger_entries(load: Delivery, scanned: DataFrame, load_id: int) -> DataFrame:
+    """One entry per file, also for a file that has only a header."""
+    names = load.catalogue().select("file_name").distinct()
+    rejected = rejected_lines(scanned).groupBy("file_name").count()
+    return names.join(rejected, "file_name", "left").selectExpr(
+        "file_name", f"{load_id} AS load_id", "coalesce(count, 0) AS rejected_rows"
+    )
+
+
 def _ledger(warehouse: Warehouse) -> Ledger:
     return Ledger(warehouse.spark, f"{warehouse.location}/imports/ledger", _IMPORTED_FILE)

@@ -13,7 +13,7 @@ from pricetide.operators import rankings, series
 from pricetide.operators.quality import load_totals
 from pricetide.operators.relational import union_all
 from pricetide.plans.datasets import IndexDatasets
-from pricetide.runtime.scratch import materialize
+from pricetide.runtime.scratch import materialize, scratch_scope
 from pricetide.runtime.session import run_together
 from pricetide.settings import Period
 from pricetide.sources import formats
@@ -67,7 +67,9 @@ def canned_query(warehouse: Warehouse, name: str, period: Period | None = None)
     return answer(warehouse.read(table, period))
 
 
-def ask(warehouse: Warehouse, question: str, parameters: Mapping[str, Any] | None = None) -> DataFrame:
+def ask(
+    warehouse: Warehouse, question: str, parameters: Mapping[str, Any] | None = None
+) -> DataFrame:
     """Answer a canned query by its name, 'tables' with the inventory, or else a SQL query."""
     if question == "tables":
         return warehouse.inventory()
@@ -77,14 +79,20 @@ def ask(warehouse: Warehouse, question: str, parameters: Mapping[str, Any] | Non
 
 
 def export(answer: DataFrame, folder: str) -> DataFrame:
-    """Write an answer under ``tsv`` and ``json`` in a folder, and return the JSON as read back."""
-    answer.persist()
-    try:
-        formats.write_tsv(answer, f"{folder}/tsv")
-        formats.write_json_lines(answer, f"{folder}/json")
-    finally:
-        answer.unpersist()
-    return formats.read_json_lines(answer.sparkSession, f"{folder}/json", answer.schema)
+    """Write an answer under ``tsv`` and ``json`` in a folder, and return the JSON as read back.
+
+    The answer is computed once, so both exports hold the same rows in the same order.
+    """
+    spark = answer.sparkSession
+    with scratch_scope(spark):
+        numbered = materialize(answer.withColumn("_position", F.monotonically_increasing_id()))
+        in_order = numbered.orderBy("_position").drop("_position")
+        run_together(
+            spark,
+            lambda: formats.write_tsv(in_order, f"{folder}/tsv"),
+            lambda: formats.write_json_lines(in_order, f"{folder}/json"),
+        )
+    return formats.read_json_lines(spark, f"{folder}/json", answer.schema)
 
 
 def check_reloads(warehouse: Warehouse, loads: Mapping[str, DataFrame]) -> DataFrame:

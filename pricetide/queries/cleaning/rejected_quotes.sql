@@ -1,7 +1,8 @@
 -- The quotes that aren't clean, with the first rule they break.
 -- uses: clean_quotes
 SELECT ingest_seq, date, sku_id, platform, shop_id,
-       CASE WHEN date IS NULL OR date NOT BETWEEN DATE '2023-06-01' AND DATE '2026-05-31' THEN 'date'
+       CASE WHEN date IS NULL OR date NOT BETWEEN DATE '2023-06-01' AND DATE '2026-05-31'
+                THEN 'date'
             WHEN sku_id IS NULL THEN 'sku'
             WHEN price IS NULL OR NOT isfinite(price) OR price <= 0 THEN 'price'
             WHEN sales IS NULL OR sales < 0 THEN 'sales'

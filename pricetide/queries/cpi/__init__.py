@@ -25,7 +25,8 @@ def last_value_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def leaf_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The products in leaf categories, with their own and their category's weight."""
-    return basket.leaf_products(inputs.categories(spark, data_dir), inputs.products(spark, data_dir))
+    categories = inputs.categories(spark, data_dir)
+    return basket.leaf_products(categories, inputs.products(spark, data_dir))
 
 
 def cpi_basket(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,7 +68,7 @@ def cpi_monthly_inflation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cpi_carry_forward_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily index with missing prices carried forward for up to thirty days."""
-    return cpi.carry_forward_index(inputs.relatives(spark, data_dir))
+    return cpi.carry_forward_index(cpi.matched_prices(*inputs.prices_and_basket(spark, data_dir)))
 
 
 def cpi_reweighted_chain(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,10 +78,10 @@ def cpi_reweighted_chain(spark: SparkSession, data_dir: str) -> DataFrame:
     relinked = replace(BASKET_RULES, base_date=LINK_DATE)
     old, new = run_together(
         spark,
-        lambda: cpi.index_series(prices, basket.build_basket(categories, products, prices)),
-        lambda: cpi.index_series(prices, basket.build_basket(categories, revised, prices, relinked)),
+        lambda: basket.build_basket(categories, products, prices),
+        lambda: basket.build_basket(categories, revised, prices, relinked),
     )
-    return cpi.chain_series(old, new, LINK_DATE)
+    return cpi.chain_series(cpi.index_series(prices, old), cpi.index_series(prices, new), LINK_DATE)
 
 
 def cpi_basket_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,8 @@ WITH new_basket AS (
     FROM dated_prices JOIN new_basket USING (product_id)
     GROUP BY ALL
 ), new_series AS (
-    SELECT date, coalesce(sum(index * category_weight), 0) / nullif(sum(category_weight), 0) AS index
+    SELECT date,
+           coalesce(sum(index * category_weight), 0) / nullif(sum(category_weight), 0) AS index
     FROM new_categories GROUP BY date
 )
 SELECT date, 'old' AS basket, index FROM unrounded_cpi WHERE date <= DATE '2026-01-01'

@@ -33,7 +33,8 @@ def scan_quotes_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Restore the import folder from its archived lines, and read its loadable rows."""
     folder = new_path(spark, "import")
     quote_files.restore_files(inputs.lines(spark, data_dir), folder)
-    return quote_lines.accepted_rows(quote_lines.scan_lines(quote_files.read_lines(spark, folder)))
+    lines = quote_files.read_lines(quote_files.find_quote_files(spark, folder))
+    return quote_lines.accepted_rows(quote_lines.scan_lines(lines))
 
 
 def scan_master_gbk(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,7 +48,7 @@ def scan_dated_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the daily prices as GBK files, and read them back dated by their names."""
     folder = new_path(spark, "prices")
     cpi_files.write_price_files(inputs.prices(spark, data_dir), folder)
-    return dated_prices(cpi_files.PriceFiles(spark, folder).read())
+    return dated_prices(cpi_files.PriceFiles(spark, folder).read().drop("row_seq"))
 
 
 def sink_csv_by_day(spark: SparkSession, data_dir: str) -> DataFrame:

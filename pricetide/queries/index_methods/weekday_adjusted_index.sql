@@ -1,7 +1,8 @@
 -- Category indices over their weekday's mean ratio to a centred seven-day trend.
 -- uses: category_price_index
 WITH trends AS (
-    SELECT category, date, index, if(count(*) OVER around = 7, avg(index) OVER around, NULL) AS trend
+    SELECT category, date, index,
+           if(count(*) OVER around = 7, avg(index) OVER around, NULL) AS trend
     FROM category_price_index
     WHERE index > 0
     WINDOW around AS (

@@ -64,4 +64,4 @@ def relatives(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def leaf_indices(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cpi.category_index(relatives(spark, data_dir))
+    return cpi.category_index(*prices_and_basket(spark, data_dir))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,7 +32,8 @@ def layer_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish all ten datasets of the sales-weighted index, and return the rows in each."""
     run = run_sales_index(inputs.quotes(spark, data_dir), new_path(spark, "index"))
     counts = {**run.row_counts, "removed by cleaning": run.removed_by_cleaning}
-    return spark.createDataFrame(counts.items(), "dataset string, row_count bigint")
+    columns = {"dataset": list(counts), "row_count": list(counts.values())}
+    return spark.createDataFrame(pa.table(columns))
 
 
 def cpi_index_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,7 +45,8 @@ def cpi_index_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dashboard_feeds_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the four dashboard feeds, and return their records stacked."""
-    feeds = publish_dashboard_feeds(inputs.index_datasets(spark, data_dir), new_path(spark, "feeds"))
+    datasets = inputs.index_datasets(spark, data_dir)
+    feeds = publish_dashboard_feeds(datasets, new_path(spark, "feeds"))
     stacked = union_all(records.withColumn("feed", F.lit(name)) for name, records in feeds.items())
     return stacked.select("feed", "date", "category", "skuId", "productName", "index", "changePct")
 
@@ -59,7 +62,7 @@ def incremental_days_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def late_quote_catchup_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load quotes in three runs by arrival, and return each day's summary and how often it moved."""
+    """Load quotes in three runs by arrival, and return each day's summary and run count."""
     store, quotes = _new_store(spark), inputs.quotes(spark, data_dir)
     for through in (date(2023, 8, 31), date(2023, 9, 1), None):
         late_quotes.catch_up(store, quotes, through)
@@ -85,7 +88,8 @@ def backfill_resume_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quote_upsert_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the redelivered quotes into the stored clean quotes, and return the merged table."""
-    table = redeliveries.store_clean_quotes(inputs.quotes(spark, data_dir), new_path(spark, "clean"))
+    quotes = inputs.quotes(spark, data_dir)
+    table = redeliveries.store_clean_quotes(quotes, new_path(spark, "clean"))
     redeliveries.upsert_quotes(table, read_table(spark, data_dir, "quote_redeliveries"))
     return table.read().select(*QUOTE_KEY, "product_name", "price", "sales", "load_date", "outcome")
 

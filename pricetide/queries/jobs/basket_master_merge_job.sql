@@ -7,7 +7,8 @@ WITH deciding AS (
     QUALIFY revision_seq = max(revision_seq) OVER (PARTITION BY product_id)
 )
 SELECT product_id, category_id, weight, revision_seq,
-       if(product_id IN (SELECT product_id FROM last_value_per_key), 'updated', 'inserted') AS outcome
+       if(product_id IN (SELECT product_id FROM last_value_per_key), 'updated', 'inserted')
+           AS outcome
 FROM deciding
 WHERE change_kind = 'upsert'
 UNION ALL

@@ -4,7 +4,9 @@ WITH daily AS (
     SELECT sku_id, date, [product_name, category_l1, category_l2, brand] AS label
     FROM clean_quotes
     GROUP BY sku_id, date, product_name, category_l1, category_l2, brand
-    QUALIFY row_number() OVER (PARTITION BY sku_id, date ORDER BY count(*) DESC, min(ingest_seq)) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY sku_id, date ORDER BY count(*) DESC, min(ingest_seq)
+    ) = 1
 ), starts AS (
     SELECT * FROM daily
     QUALIFY label IS DISTINCT FROM lag(label) OVER (PARTITION BY sku_id ORDER BY date)

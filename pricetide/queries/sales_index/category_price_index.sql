@@ -1,6 +1,7 @@
 -- SKU indices weighted by units sold. SKUs without an index keep their weight.
 -- uses: sku_price_index
-SELECT *, coalesce(round_even((index / nullif(prev, 0) - 1) * 100 * 100, 0) / 100, 0) + 0 AS change_pct
+SELECT *, coalesce(round_even((index / nullif(prev, 0) - 1) * 100 * 100, 0) / 100, 0) + 0
+              AS change_pct
 FROM (
     SELECT *, lag(index) OVER (PARTITION BY category ORDER BY date) AS prev
     FROM (

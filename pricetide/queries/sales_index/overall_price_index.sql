@@ -1,6 +1,7 @@
 -- Category indices weighted by units sold.
 -- uses: category_price_index, category_daily_summary
-SELECT *, coalesce(round_even((index / nullif(prev, 0) - 1) * 100 * 100, 0) / 100, 0) + 0 AS change_pct
+SELECT *, coalesce(round_even((index / nullif(prev, 0) - 1) * 100 * 100, 0) / 100, 0) + 0
+              AS change_pct
 FROM (
     SELECT *, lag(index) OVER (ORDER BY date) AS prev
     FROM (

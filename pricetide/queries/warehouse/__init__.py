@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,8 +37,9 @@ def warehouse_import_resume_job(spark: SparkSession, data_dir: str) -> DataFrame
     next one finishes, and the last finds nothing to do.
     """
     warehouse, folder = _new_warehouse(spark), _import_folder(spark, data_dir)
-    half = quote_files.list_quote_files(spark, folder).count() // 2 + 1
-    warehouse_import.import_new_files(warehouse, folder, half, lambda load_id: load_id == 2)
+    file_count = len(quote_files.find_quote_files(spark, folder).names)
+    per_load, last_load = max(1, math.ceil(file_count / 2)), min(2, file_count)
+    warehouse_import.import_new_files(warehouse, folder, per_load, lambda load: load == last_load)
     warehouse_import.import_new_files(warehouse, folder)
     warehouse_import.import_new_files(warehouse, folder)
     return warehouse_import.imported_files(warehouse)

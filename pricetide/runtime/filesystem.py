@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from contextlib import closing
 
-from py4j.java_gateway import JavaObject
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
 _COPY_BUFFER_BYTES = 1 << 16
@@ -13,7 +13,7 @@ _COPY_BUFFER_BYTES = 1 << 16
 
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop ``FileSystem`` that serves a path, and the path as a Hadoop ``Path``."""
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    location = _hadoop_class(spark, "fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -22,26 +22,34 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
-def make_folder(spark: SparkSession, path: str) -> None:
-    system, location = locate(spark, path)
-    system.mkdirs(location)
-
-
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder, without those Spark hides. A missing folder has none."""
     system, location = locate(spark, folder)
     if not system.exists(location):
         return []
-    names = (entry.getPath().getName() for entry in system.listStatus(location))
-    return sorted(name for name in names if not name.startswith(("_", ".")))
+    return [name for (name,) in _visible(system.listStatus(location), depth=1)]
+
+
+def list_subfolders(spark: SparkSession, folder: str) -> dict[str, list[str]]:
+    """The sorted names in each subfolder of a folder that holds only subfolders."""
+    system, location = locate(spark, folder)
+    inner = _hadoop_class(spark, "fs.FileUtil").stat2Paths(system.listStatus(location))
+    subfolders: dict[str, list[str]] = {}
+    for subfolder, name in _visible(system.listStatus(inner), depth=2):
+        subfolders.setdefault(subfolder, []).append(name)
+    return subfolders
 
 
-def move(spark: SparkSession, source: str, target: str) -> None:
-    """Give a file or folder a new path, which must not be taken."""
-    system, origin = locate(spark, source)
-    _, destination = locate(spark, target)
-    if system.exists(destination) or not system.rename(origin, destination):
-        raise OSError(f"cannot move {source} to {target}")
+def move_within(spark: SparkSession, folder: str, moves: Mapping[str, str]) -> None:
+    """Give files or subfolders of a folder new relative paths, which must not be taken."""
+    system, _ = locate(spark, folder)
+    to_path = _hadoop_class(spark, "fs.Path")
+    for source, target in moves.items():
+        destination = to_path(f"{folder}/{target}")
+        if system.exists(destination):
+            raise FileExistsError(f"{folder}/{target}")
+        if not system.rename(to_path(f"{folder}/{source}"), destination):
+            raise OSError(f"cannot move {source} to {target} in {folder}")
 
 
 def concatenate(
@@ -51,7 +59,7 @@ def concatenate(
 
     ``tail`` is added at the end. Only one buffer is in memory at a time.
     """
-    copy_bytes = getattr(spark._jvm, "org.apache.hadoop.io.IOUtils").copyBytes
+    copy_bytes = _hadoop_class(spark, "io.IOUtils").copyBytes
     target_system, location = locate(spark, target)
     with closing(target_system.create(location, True)) as output:
         output.write(head)
@@ -64,3 +72,13 @@ def concatenate(
                     copy_bytes(source, output, _COPY_BUFFER_BYTES)
                 to_skip = 0
         output.write(tail)
+
+
+def _hadoop_class(spark: SparkSession, name: str) -> JavaClass:
+    return getattr(spark._jvm, f"org.apache.hadoop.{name}")
+
+
+def _visible(entries: Iterable[JavaObject], depth: int) -> list[list[str]]:
+    """The last ``depth`` path segments of each listed entry that Spark doesn't hide, sorted."""
+    ends = (entry.getPath().toString().split("/")[-depth:] for entry in entries)
+    return sorted(end for end in ends if not end[-1].startswith(("_", ".")))

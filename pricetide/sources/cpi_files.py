@@ -10,15 +10,16 @@ Columns are found by header name, and ids are read as text.
 from __future__ import annotations
 
 import csv
+from collections import defaultdict
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricetide.functions.dates import price_file_date
+from pricetide.functions.dates import is_price_file
 from pricetide.operators.relational import union_all
 from pricetide.runtime.session import empty_frame, run_together
 from pricetide.schemas import DOUBLE, LONG, TEXT, schema_of
-from pricetide.sources import deliveries
+from pricetide.sources.deliveries import ROW_POSITION, Delivery, write_delivery
 from pricetide.sources.formats import CSV_OPTIONS
 
 ENCODING = "GBK"
@@ -31,7 +32,9 @@ _PRICE_COLUMNS = ("product_id", "price")
 _NO_PRICES = schema_of(row_seq=LONG, file_name=TEXT, product_id=TEXT, price=DOUBLE)
 
 
-def write_folder(categories: DataFrame, products: DataFrame, prices: DataFrame, folder: str) -> None:
+def write_folder(
+    categories: DataFrame, products: DataFrame, prices: DataFrame, folder: str
+) -> None:
     """Lay the three tables out as a new input folder, each in the order of its ``row_seq``."""
     run_together(
         prices.sparkSession,
@@ -49,87 +52,69 @@ def write_master(master: DataFrame, path: str) -> None:
 def write_price_files(prices: DataFrame, folder: str) -> None:
     _allow_encoding(prices.sparkSession)
     columns = prices.select("file_name", "row_seq", *_PRICE_COLUMNS)
-    deliveries.write_delivery(columns, "row_seq", folder, "csv", **_OPTIONS)
+    write_delivery(columns, "row_seq", folder, "csv", **_OPTIONS)
 
 
 def read_master(spark: SparkSession, path: str) -> DataFrame:
-    """A master's columns, with ``weight`` and ``hierarchy`` as numbers and its order in ``row_seq``."""
+    """A master with its order in ``row_seq``, and ``weight`` and ``hierarchy`` as numbers."""
     _allow_encoding(spark)
     master = spark.read.options(**_OPTIONS).csv(path, enforceSchema=False)
     numbers = {
         "weight": F.expr("try_cast(weight AS double)"),
         "hierarchy": F.expr("try_cast(try_cast(hierarchy AS double) AS int)"),
     }
-    return master.select(deliveries.row_position().alias("row_seq"), "*").withColumns(
+    return master.selectExpr(f"{ROW_POSITION} AS row_seq", "*").withColumns(
         {name: number for name, number in numbers.items() if name in master.columns}
     )
 
 
 class PriceFiles:
-    """The daily price files in a folder. Files with the same header are read in one scan."""
+    """The daily price files in a folder. Files with the same header are read in one scan.
+
+    ``skipped`` names the files that aren't read because their name has no valid date.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         _allow_encoding(spark)
-        self.spark = spark
-        self.folder = folder
-        self._scans = [self._scan(layout.header, layout.paths) for layout in self._layouts()]
-
-    def read(self) -> DataFrame:
-        """``file_name``, ``product_id`` and ``price`` from every file whose name has a date."""
-        return self._stack(self._scans).drop("row_seq")
-
-    def read_in_order(self, file_name: str) -> DataFrame:
-        """The rows of one file, with their order in ``row_seq``. No other file is opened."""
-        only_file = F.col("file_name") == file_name
-        position = deliveries.row_position()
-        return self._stack([scan.where(only_file).withColumn("row_seq", position) for scan in self._scans])
-
-    def skipped(self) -> DataFrame:
-        """The ``file_name`` of each file that isn't read because its name has no valid date."""
-        files = deliveries.list_delivery(self.spark, self.folder)
-        return files.where(price_file_date("file_name").isNull()).select("file_name").distinct()
-
-    def _layouts(self) -> list[Row]:
-        """Each distinct header, with the paths that have it. There is one dated file per day."""
-        first_splits = (
-            deliveries.delivery_reader(self.spark)
-            .text(self.folder)
-            .withColumn("file_name", deliveries.delivered_name())
-            .where(price_file_date("file_name").isNotNull())
-            .where("_metadata.file_block_start = 0 AND value != ''")
-            .selectExpr("_metadata.file_path AS path", "monotonically_increasing_id() AS line", "value")
-        )
-        return (
-            first_splits.groupBy("path")
-            .agg(F.expr("binary(min_by(value, line)) AS header"))
-            .groupBy("header")
-            .agg(F.expr("collect_list(path) AS paths"))
-            .collect()
-        )
-
-    def _scan(self, header: bytes, paths: list[str]) -> DataFrame:
-        names = next(csv.reader([header.decode(ENCODING)]))
-        if missing := [name for name in _PRICE_COLUMNS if name not in names]:
-            raise ValueError(f"{paths[0]} lacks required columns: {', '.join(missing)}")
-        product_id, price = (f"field_{names.index(name)}" for name in _PRICE_COLUMNS)
-        return (
-            deliveries.delivery_reader(self.spark)
-            .options(**_OPTIONS)
-            .csv(self.folder, ", ".join(f"field_{at} string" for at in range(len(names))), multiLine=False)
-            .where(F.col("_metadata.file_path").isin(paths))
-            .withColumns(
-                {
-                    "file_name": deliveries.delivered_name(),
-                    "product_id": F.col(product_id),
-                    "price": F.expr(f"try_cast({price} AS double)"),
-                }
-            )
-        )
-
-    def _stack(self, scans: list[DataFrame]) -> DataFrame:
-        if not scans:
-            return empty_frame(self.spark, _NO_PRICES)
-        return union_all(scan.select([name for name in _NO_PRICES.names if name in scan.columns]) for scan in scans)
+        found = Delivery.find(spark, folder)
+        self.skipped = [name for name in found.names if not is_price_file(name)]
+        self._files = found.named(filter(is_price_file, found.names))
+        self._layouts = _group_by_header(self._files)
+
+    def read(self, only_file: str | None = None) -> DataFrame:
+        """``row_seq``, ``file_name``, ``product_id`` and ``price`` of all files, or of one."""
+        names = self._files.names if only_file is None else [only_file]
+        scans = [_scan_prices(files.named(names), header) for header, files in self._layouts]
+        return union_all(scans) if scans else empty_frame(self._files.spark, _NO_PRICES)
+
+
+def _group_by_header(files: Delivery) -> list[tuple[list[str], Delivery]]:
+    """Each distinct header with the files that have it. Only a file's first split is read."""
+    headers = (
+        files.scan("text", "value string", only="_metadata.file_block_start = 0")
+        .where("contains(value, 'product_id')")
+        .groupBy("path")
+        .agg(F.expr("binary(min_by(value, position)) AS header"))
+    )
+    header_at = dict(headers.collect())
+    paths_by_header = defaultdict(list)
+    for path, name in files.names_by_path.items():
+        header = tuple(next(csv.reader([header_at.get(path, b"").decode(ENCODING)])))
+        if not set(_PRICE_COLUMNS) <= set(header):
+            raise ValueError(f"{name} must have the columns {' and '.join(_PRICE_COLUMNS)}")
+        paths_by_header[header].append(path)
+    return [(list(header), files.at(paths)) for header, paths in paths_by_header.items()]
+
+
+def _scan_prices(files: Delivery, header: list[str]) -> DataFrame:
+    """Records are single lines here, so that Spark can split a large file between tasks."""
+    schema = ", ".join(f"field_{number} string" for number in range(len(header)))
+    return files.scan("csv", schema, **{**_OPTIONS, "multiLine": "false"}).selectExpr(
+        "position AS row_seq",
+        "file_name",
+        f"field_{header.index('product_id')} AS product_id",
+        f"try_cast(field_{header.index('price')} AS double) AS price",
+    )
 
 
 def _allow_encoding(spark: SparkSession) -> None:

@@ -13,19 +13,23 @@ from pyspark.sql.types import StructType
 from pricetide.operators.relational import join_null_safe
 from pricetide.runtime import filesystem
 from pricetide.runtime.session import empty_frame
-from pricetide.sources.formats import CSV_OPTIONS
+from pricetide.sources.formats import CSV_OPTIONS, replace_output
 
 _DAY_PREFIX = "dt="
 
 
 @dataclass(frozen=True)
 class DayTable:
-    """Rows with a non-null ``date``, as Parquet or CSV."""
+    """Rows with a non-null ``date``, as Parquet or CSV.
+
+    Set ``small_days`` for summaries that have only a few rows per day.
+    """
 
     spark: SparkSession
     path: str
     schema: StructType
     file_format: str = "parquet"
+    small_days: bool = False
 
     def days(self) -> set[date]:
         """The days that have a folder."""
@@ -47,7 +51,7 @@ class DayTable:
         self._writer(rows).save(self.path, mode="append")
 
     def append_new(self, rows: DataFrame, days: Collection[date], keys: Sequence[str]) -> None:
-        """Append the rows of ``days`` whose key isn't stored yet, so that a retry adds no copies."""
+        """Append the rows of ``days`` whose key isn't stored yet, so a retry adds no copies."""
         self.append(join_null_safe(rows, self.read(days).select(*keys), keys, "left_anti"))
 
     def replace(self, rows: DataFrame, days: Collection[date]) -> None:
@@ -60,8 +64,8 @@ class DayTable:
         self._writer(rows).save(self.path, mode="overwrite", partitionOverwriteMode="dynamic")
         for day, files in before.items():
             if self._files(day) == files:
-                nothing = empty_frame(self.spark, self.schema)
-                nothing.write.save(self._folder(day), self.file_format, "overwrite", **self._options)
+                no_rows = empty_frame(self.spark, self.schema)
+                replace_output(no_rows, self._folder(day), self.file_format, **self._options)
 
     @property
     def _options(self) -> dict[str, str]:
@@ -74,6 +78,13 @@ class DayTable:
         return filesystem.list_names(self.spark, self._folder(day))
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        """Rebalancing gives a small day one file and spreads a large day over many tasks."""
-        by_day = rows.to(self.schema).withColumn("dt", F.col("date")).hint("rebalance", "dt")
+        """Rebalancing gives an ordinary day one file and spreads a large day over many tasks.
+
+        It would leave all small days to one task, creating their files one after the other.
+        """
+        by_day = rows.to(self.schema).withColumn("dt", F.col("date"))
+        if self.small_days:
+            by_day = by_day.repartition(self.spark.sparkContext.defaultParallelism, "dt")
+        else:
+            by_day = by_day.hint("rebalance", "dt")
         return by_day.write.format(self.file_format).options(**self._options).partitionBy("dt")

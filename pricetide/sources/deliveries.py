@@ -8,15 +8,27 @@ The same form holds names that Spark would hide or couldn't use as a path. Reade
 from __future__ import annotations
 
 import re
+from collections.abc import Iterable, Mapping
+from dataclasses import dataclass, replace
+from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
+from pricetide.operators.skew import join_lookup
 from pricetide.runtime import filesystem
 
 _PARTS_PREFIX = "file_name="
+_GLOB_CHARACTER = re.compile(r"[][{}*?\\]")
+_STAGING = "_staging"
 _PLAIN_NAME = re.compile(r"[A-Za-z0-9][A-Za-z0-9_.-]*")
 
+# On a file scan, this sorts a file's rows in their order however Spark splits the file. Positions
+# compare within one pass over the files, but not between passes.
+ROW_POSITION = """struct(
+    _metadata.file_path, _metadata.file_block_start, monotonically_increasing_id() AS row_id)"""
+
 
 def write_delivery(
     rows: DataFrame, order: str, folder: str, file_format: str, **options: str
@@ -27,42 +39,72 @@ def write_delivery(
     """
     spark = rows.sparkSession
     ordered = rows.repartitionByRange("file_name", order).sortWithinPartitions("file_name", order)
-    ordered.drop(order).write.partitionBy("file_name").save(folder, file_format, **options)
-    for parts_folder in filesystem.list_names(spark, folder):
+    staging = f"{folder}/{_STAGING}"
+    ordered.drop(order).write.partitionBy("file_name").save(staging, file_format, **options)
+
+    moves = {}
+    for parts_folder, parts in filesystem.list_subfolders(spark, staging).items():
         name = parts_folder.removeprefix(_PARTS_PREFIX)
-        parts = filesystem.list_names(spark, f"{folder}/{parts_folder}")
         if len(parts) == 1 and _PLAIN_NAME.fullmatch(name):
-            filesystem.move(spark, f"{folder}/{parts_folder}/{parts[0]}", f"{folder}/{name}")
-
-
-def delivery_reader(spark: SparkSession) -> DataFrameReader:
-    """A reader that finds both plain files and folders of parts."""
-    return spark.read.option("recursiveFileLookup", "true")
-
-
-def list_delivery(spark: SparkSession, folder: str) -> DataFrame:
-    """``file_name`` and ``path`` of every non-empty file or part, without opening any."""
-    files = delivery_reader(spark).format("binaryFile").load(folder)
-    return files.select(delivered_name().alias("file_name"), F.expr("_metadata.file_path AS path"))
-
-
-def delivered_name() -> Column:
-    """On a file scan: the name under which the row's file was delivered."""
-    parent = "substring_index(substring_index(_metadata.file_path, '/', -2), '/', 1)"
-    parts_name = _unescape(_unescape(f"substr({parent}, {len(_PARTS_PREFIX) + 1})"))
-    plain_name = _unescape("_metadata.file_name")
-    return F.expr(f"if(startswith({parent}, '{_PARTS_PREFIX}'), {parts_name}, {plain_name})")
-
-
-def row_position() -> Column:
-    """On a file scan: a value that sorts a file's rows in their order, however the file is split.
-
-    Positions from one scan compare with each other, but not with those from another.
-    """
-    return F.expr(
-        "struct(_metadata.file_path, _metadata.file_block_start, monotonically_increasing_id() AS row)"
-    )
-
-
-def _unescape(text: str) -> str:
-    return f"if(contains({text}, '%'), url_decode(replace({text}, '+', '%2B')), {text})"
+            moves[f"{_STAGING}/{parts_folder}/{parts[0]}"] = name
+        else:
+            moves[f"{_STAGING}/{parts_folder}"] = parts_folder
+    filesystem.move_within(spark, folder, moves)
+
+
+@dataclass(frozen=True)
+class Delivery:
+    """The non-empty files found in a folder, or a selection of them."""
+
+    spark: SparkSession
+    folder: str
+    names_by_path: Mapping[str, str]
+    found_paths: frozenset[str]
+
+    @classmethod
+    def find(cls, spark: SparkSession, folder: str) -> Delivery:
+        """List a folder without opening any of its files."""
+        files = spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
+        paths = [row.file_path for row in files.select("_metadata.file_path").collect()]
+        return cls(spark, folder, {path: _delivered_name(path) for path in paths}, frozenset(paths))
+
+    @property
+    def names(self) -> list[str]:
+        return sorted(set(self.names_by_path.values()))
+
+    def named(self, names: Iterable[str]) -> Delivery:
+        wanted = set(names)
+        return self.at(path for path, name in self.names_by_path.items() if name in wanted)
+
+    def at(self, paths: Iterable[str]) -> Delivery:
+        return replace(self, names_by_path={path: self.names_by_path[path] for path in paths})
+
+    def catalogue(self) -> DataFrame:
+        """``path`` and ``file_name`` of each selected file or part."""
+        columns = [list(self.names_by_path), list(self.names_by_path.values())]
+        schema = pa.schema({"path": pa.string(), "file_name": pa.string()})
+        return self.spark.createDataFrame(pa.table(columns, schema=schema))
+
+    def scan(self, file_format: str, schema: str, only: str = "true", **options: str) -> DataFrame:
+        """The selected files' rows, with ``file_name``, ``path`` and ``position``.
+
+        No other file is opened. ``only`` is a further condition on ``_metadata``.
+        """
+        reader = self.spark.read.format(file_format).schema(schema).options(**options)
+        rows = self._load(reader).where(only)
+        located = rows.selectExpr("*", "_metadata.file_path AS path", f"{ROW_POSITION} AS position")
+        return join_lookup(located, self.catalogue(), ["path"])
+
+    def _load(self, reader: DataFrameReader) -> DataFrame:
+        """Spark looks up named paths one by one, so listing is cheaper for most of a folder."""
+        left_out = self.found_paths - self.names_by_path.keys()
+        if len(left_out) >= len(self.names_by_path):
+            paths = [_GLOB_CHARACTER.sub(r"\\\g<0>", unquote(path)) for path in self.names_by_path]
+            return reader.load(paths)
+        rows = reader.load(self.folder, recursiveFileLookup=True)
+        return rows.where(~F.col("_metadata.file_path").isin(sorted(left_out)))
+
+
+def _delivered_name(path: str) -> str:
+    parent, name = map(unquote, path.split("/")[-2:])
+    return unquote(parent.removeprefix(_PARTS_PREFIX)) if parent.startswith(_PARTS_PREFIX) else name

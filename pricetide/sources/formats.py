@@ -26,12 +26,25 @@ CSV_OPTIONS = {
 _JSON_OPTIONS = {"ignoreNullFields": "false"}
 
 
+def replace_output(rows: DataFrame, folder: str, file_format: str, **options: str) -> None:
+    """Write rows to a folder, in place of an earlier output if it holds one.
+
+    Spark's overwrite would clear any folder, so one with other files in it is refused.
+    """
+    for name in filesystem.list_names(rows.sparkSession, folder):
+        if not name.startswith("part-"):
+            raise FileExistsError(f"{folder} is not an earlier output: it holds {name}")
+    rows.write.save(folder, file_format, mode="overwrite", **options)
+
+
 def write_csv(rows: DataFrame, folder: str, separator: str = ",") -> None:
     """Replace a folder with UTF-8 CSV files that have headers."""
-    rows.write.options(**CSV_OPTIONS).csv(folder, mode="overwrite", sep=separator)
+    replace_output(rows, folder, "csv", sep=separator, **CSV_OPTIONS)
 
 
-def read_csv(spark: SparkSession, folder: str, schema: StructType, separator: str = ",") -> DataFrame:
+def read_csv(
+    spark: SparkSession, folder: str, schema: StructType, separator: str = ","
+) -> DataFrame:
     """Read what ``write_csv`` wrote. A header that doesn't match the schema is an error."""
     return spark.read.options(**CSV_OPTIONS).csv(folder, schema, sep=separator, enforceSchema=False)
 
@@ -47,7 +60,7 @@ def read_tsv(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
 
 def write_json_lines(rows: DataFrame, folder: str) -> None:
     """Replace a folder with files of one JSON object per line. This suits feeds of any size."""
-    _without_nan(rows).write.options(**_JSON_OPTIONS).json(folder, mode="overwrite")
+    replace_output(_without_nan(rows), folder, "json", **_JSON_OPTIONS)
 
 
 def read_json_lines(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:

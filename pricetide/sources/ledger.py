@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from pricetide.runtime import filesystem
 from pricetide.runtime.session import empty_frame
+from pricetide.sources.formats import replace_output
 
 
 @dataclass(frozen=True)
@@ -41,11 +42,11 @@ class BatchLog(_Log):
 
     def put(self, rows: DataFrame, batch: int) -> None:
         """Set the rows of a batch. A batch that is handled again replaces its earlier rows."""
-        self._write(rows, batch, "overwrite")
+        replace_output(rows.to(self.schema), self._folder(batch), "parquet")
 
     def extend(self, rows: DataFrame, batch: int) -> None:
         """Add rows to those that a batch already has."""
-        self._write(rows, batch, "append")
+        rows.to(self.schema).write.parquet(self._folder(batch), mode="append")
 
-    def _write(self, rows: DataFrame, batch: int, mode: str) -> None:
-        rows.to(self.schema).write.parquet(f"{self.path}/batch={batch}", mode)
+    def _folder(self, batch: int) -> str:
+        return f"{self.path}/batch={batch}"

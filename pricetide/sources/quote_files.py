@@ -2,40 +2,32 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from pricetide.operators.quote_lines import is_quote_file
+from pricetide.operators.quote_lines import QUOTE_FILE_SUFFIX
 from pricetide.runtime.scratch import materialize
-from pricetide.sources import deliveries
+from pricetide.sources.deliveries import Delivery, write_delivery
 
 
-def list_quote_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``file_name`` of each CSV file in the folder."""
-    files = deliveries.list_delivery(spark, folder)
-    return files.where(is_quote_file()).select("file_name").distinct()
+def find_quote_files(spark: SparkSession, folder: str) -> Delivery:
+    """The folder's finished CSV files."""
+    files = Delivery.find(spark, folder)
+    return files.named(name for name in files.names if name.endswith(QUOTE_FILE_SUFFIX))
 
 
-def read_lines(spark: SparkSession, folder: str, names: Collection[str] | None = None) -> DataFrame:
-    """``line_seq``, ``file_name`` and ``line_text`` of the folder's CSV files, or the named ones.
+def read_lines(files: Delivery) -> DataFrame:
+    """``line_seq``, ``file_name`` and ``line_text`` of the files, whose lines end in LF or CRLF.
 
-    Other files are never opened. The lines are stored, so that every later pass sees the same
-    lines at the same positions.
+    The lines are stored, so that every later pass sees the same lines at the same positions.
     """
-    files = (
-        deliveries.delivery_reader(spark)
-        .text(folder, lineSep="\n")
-        .withColumn("file_name", deliveries.delivered_name())
-        .where(is_quote_file() if names is None else F.col("file_name").isin(list(names)))
+    lines = files.scan("text", "value string", lineSep="\n").selectExpr(
+        "position AS line_seq",
+        "file_name",
+        r"if(endswith(value, '\r'), left(value, length(value) - 1), value) AS line_text",
     )
-    line_text = F.expr(r"if(endswith(value, '\r'), left(value, length(value) - 1), value)")
-    position = deliveries.row_position().alias("line_seq")
-    return materialize(files.select(position, "file_name", line_text.alias("line_text")))
+    return materialize(lines)
 
 
 def restore_files(lines: DataFrame, folder: str) -> None:
     """Write an archived table of lines back out as an import folder."""
-    columns = lines.select("file_name", "line_seq", "line_text")
-    deliveries.write_delivery(columns, "line_seq", folder, "text")
+    write_delivery(lines.select("file_name", "line_seq", "line_text"), "line_seq", folder, "text")

@@ -23,6 +23,10 @@ from pricetide.operators.relational import keep_first
 from pricetide.runtime import filesystem
 from pricetide.runtime.session import empty_frame
 from pricetide.schemas import LONG, schema_of
+from pricetide.sources.formats import replace_output
+
+# Asks for the ``_SUCCESS`` file even on a cluster that has turned it off.
+_MARK_COMPLETE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 
 @dataclass(frozen=True)
@@ -56,7 +60,7 @@ class VersionedTable:
     def merge(
         self, upserts: DataFrame, deletes: DataFrame | None = None, version: int | None = None
     ) -> None:
-        """Insert or update ``upserts``, and remove the keys of ``deletes`` that aren't among them."""
+        """Insert or update ``upserts``, and remove any other keys that ``deletes`` has."""
         upcoming = self.next_version()
         version = upcoming if version is None else version
         if version < upcoming:
@@ -64,7 +68,8 @@ class VersionedTable:
         folders = self._folders()
         changes = self._stamped(upserts, version)
         if deletes is not None:
-            changes = changes.union(self._stamped(deletes.select(*self.keys), version, deleted=True))
+            removals = self._stamped(deletes.select(*self.keys), version, deleted=True)
+            changes = changes.union(removals)
         if not folders:
             self.replace(upserts, version)
         elif len(folders) >= self.snapshot_every:
@@ -94,10 +99,11 @@ class VersionedTable:
         return latest.where("NOT _deleted").select(self.schema.names)
 
     def _stamped(self, rows: DataFrame, version: int, deleted: bool = False) -> DataFrame:
-        return rows.to(self.schema).selectExpr("*", f"{version}L AS _version", f"{deleted} AS _deleted")
+        stamps = f"{version}L AS _version", f"{deleted} AS _deleted"
+        return rows.to(self.schema).selectExpr("*", *stamps)
 
     def _write(self, entries: DataFrame, version: int, kind: str) -> None:
-        entries.write.parquet(f"{self.path}/{version:010d}-{kind}", mode="overwrite")
+        replace_output(entries, f"{self.path}/{version:010d}-{kind}", "parquet", **_MARK_COMPLETE)
 
 
 def _version_of(folder: str) -> int:

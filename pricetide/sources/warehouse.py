@@ -6,7 +6,9 @@ import re
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from functools import cached_property
+from threading import Lock
 from typing import Any
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -95,6 +97,9 @@ TABLES = {
 
 Partition = Mapping[str, int]
 
+# A session has one current database, which its threads have to take turns with.
+_CURRENT_DATABASE = Lock()
+
 
 class Warehouse:
     """The warehouse tables of one database in the session's catalog."""
@@ -120,7 +125,7 @@ class Warehouse:
 
     @cached_property
     def location(self) -> str:
-        return self.spark.catalog.getDatabase(self.database).locationUri
+        return unquote(self.spark.catalog.getDatabase(self.database).locationUri)
 
     def table_names(self) -> list[str]:
         listed = self.spark.sql(f"SHOW TABLES IN {self.database}").collect()
@@ -165,12 +170,13 @@ class Warehouse:
         It is run as a subquery, so a statement that would change a table fails to parse.
         """
         catalog = self.spark.catalog
-        previous = catalog.currentDatabase()
-        catalog.setCurrentDatabase(self.database)
-        try:
-            return self.spark.sql(f"SELECT * FROM (\n{text.strip().rstrip(';')}\n)", parameters)
-        finally:
-            catalog.setCurrentDatabase(previous)
+        with _CURRENT_DATABASE:
+            previous = catalog.currentDatabase()
+            catalog.setCurrentDatabase(self.database)
+            try:
+                return self.spark.sql(f"SELECT * FROM (\n{text.strip().rstrip(';')}\n)", parameters)
+            finally:
+                catalog.setCurrentDatabase(previous)
 
     def inventory(self) -> DataFrame:
         """Size and date span of each table that the catalog lists."""
@@ -196,7 +202,7 @@ class Warehouse:
         self.spark.sql(
             f"""CREATE TABLE IF NOT EXISTS {self.database}.{table} ({columns})
                 USING parquet OPTIONS (partitionOverwriteMode 'dynamic')
-                PARTITIONED BY ({", ".join(layout.partitioned_by)})
+                PARTITIONED BY ({', '.join(layout.partitioned_by)})
                 COMMENT '{layout.comment}' LOCATION :path""",
             {"path": path},
         )
@@ -204,7 +210,8 @@ class Warehouse:
             self.spark.catalog.recoverPartitions(f"{self.database}.{table}")
 
     def _files(self, table: str, partition: Partition) -> list[str]:
-        return filesystem.list_names(self.spark, f"{self.location}/{table}/{_spell(partition, '/')}")
+        folder = f"{self.location}/{table}/{_spell(partition, '/')}"
+        return filesystem.list_names(self.spark, folder)
 
     @staticmethod
     def _laid_out(table: str, rows: DataFrame) -> DataFrame:

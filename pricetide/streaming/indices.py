@@ -64,7 +64,7 @@ class LiveCpi(StreamingJob):
 
     def store_batch(self, batch: DataFrame, batch_id: int) -> None:
         totals = self._table("category_totals", _TOTALS, cpi.TOTALS_KEY)
-        arrived = cpi.category_totals(cpi.price_relatives(batch, self._basket.read()))
+        arrived = cpi.category_totals(batch, self._basket.read())
         earlier = totals.read(before=batch_id).join(arrived, "date", "left_semi")
         touched_days = materialize(cpi.add_totals(earlier.unionByName(arrived)))
         totals.merge(touched_days, version=batch_id)

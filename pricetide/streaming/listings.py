@@ -58,7 +58,8 @@ class PriceJumpAlerts(StreamingJob):
 
     def store_batch(self, batch: DataFrame, batch_id: int) -> None:
         last_prices = self._table("last_prices", _PRICE, LISTING_KEY)
-        remembered = last_prices.read(before=batch_id).join(batch, list(LISTING_KEY), "left_semi")
+        quoted = batch.select(*LISTING_KEY).distinct()
+        remembered = last_prices.read(before=batch_id).join(quoted, quoted.columns, "left_semi")
         self._alerts.put(price_jumps(batch, remembered), batch_id)
         last_prices.merge(keep_last(batch, LISTING_KEY, "ingest_seq"), version=batch_id)
 

@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-import importlib
-import inspect
+import io
 import math
-import pkgutil
-from collections.abc import Callable, Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager, redirect_stdout
 from datetime import date, datetime, time, timedelta
 from typing import Any
 
@@ -17,14 +15,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from pricetide import queries, schemas
+from pricetide import schemas
 from pricetide.functions.dates import price_file_name
 from pricetide.queries.definitions import definition
 from pricetide.settings import BASE_DATE, BASKET_RULES
 from pricetide.sources.tables import RAW_TABLES
 
 Record = dict[str, Any]
-Query = Callable[[SparkSession, str], DataFrame]
 
 
 def day(number: int) -> date:
@@ -121,21 +118,13 @@ def defined_result(name: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as database:
         for table in RAW_TABLES:
             database.execute(f"CREATE VIEW {table} AS FROM '{data_dir}/{table}.parquet'")
-        return database.execute(definition(name)).to_arrow_table()
+        return database.sql(definition(name)).to_arrow_table()
 
 
-def ready_made_queries() -> dict[str, Query]:
-    areas = [
-        importlib.import_module(module.name)
-        for module in pkgutil.iter_modules(queries.__path__, f"{queries.__name__}.")
-        if module.ispkg
-    ]
-    return {
-        name: function
-        for area in areas
-        for name, function in inspect.getmembers(area, inspect.isfunction)
-        if function.__module__ == area.__name__ and not name.startswith("_")
-    }
+def physical_plan(result: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain("formatted")
+    return printed.getvalue()
 
 
 @contextmanager
