@@ -34,11 +34,15 @@ class IndexDatasets:
     def __init__(
         self, clean: DataFrame, base_date: date = BASE_DATE, base: DataFrame | None = None
     ):
-        self.sku_daily_summary = materialize(summaries.sku_daily(clean))
+        self._label_days = materialize(summaries.label_daily(clean))
+        self.sku_daily_summary = summaries.fully_labelled(self._label_days)
         if base is None:
             base = sales_index.base_prices(self.sku_daily_summary, base_date)
         self.base, self.base_date = base, base_date
 
+    def count_clean_quotes(self) -> int:
+        return self._label_days.selectExpr("sum(record_count)").first()[0] or 0
+
     @cached_property
     def category_daily_summary(self) -> DataFrame:
         return summaries.category_daily(self.sku_daily_summary)

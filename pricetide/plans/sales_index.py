@@ -61,20 +61,17 @@ def run_sales_index(
     quotes = conform_quotes(quotes).select(QUOTES.names)
     raw = quotes.where(period.covers())
     with scratch_scope(spark):
-        clean, _ = run_together(
-            spark,
-            lambda: materialize(clean_quotes(raw, period)),
-            lambda: publish_quotes(raw, f"{root}/{RAW}", period),
-        )
+        clean = clean_quotes(raw, period)
         base = None if base_date in period else _base_prices_of(quotes, base_date)
-        derived, _ = run_together(
+        # The summary repeats the cleaning's one shuffle. From stored quotes it would need two.
+        _, _, (report, counts) = run_together(
             spark,
-            lambda: _publish_derived(IndexDatasets(clean, base_date, base), root),
+            lambda: publish_quotes(raw, f"{root}/{RAW}", period),
             lambda: publish_quotes(clean, f"{root}/{CLEAN}", period),
+            lambda: _publish_derived(IndexDatasets(clean, base_date, base), root),
         )
-        counts = dict(row_counts({RAW: raw, CLEAN: clean, **derived}).collect())
-    run = SalesIndexRun(derived["ads/daily_report"], counts)
-    for dataset, count in counts.items():
+    run = SalesIndexRun(report, {RAW: raw.count(), **counts})
+    for dataset, count in run.row_counts.items():
         log.info("%s: %d rows", dataset, count)
     log.info("cleaning removed %d rows", run.removed_by_cleaning)
     return run
@@ -98,8 +95,8 @@ def _base_prices_of(quotes: DataFrame, base_date: date) -> DataFrame:
     return materialize(base_prices(base_day, base_date))
 
 
-def _publish_derived(datasets: IndexDatasets, root: str) -> dict[str, DataFrame]:
-    """Write summaries and feeds, and return them as read back, by their path under the root."""
+def _publish_derived(datasets: IndexDatasets, root: str) -> tuple[DataFrame, dict[str, int]]:
+    """Write summaries and feeds. Returns the published daily report and the rows per dataset."""
     summaries = {
         "dws/sku_daily_summary": datasets.sku_daily_summary,
         "dws/category_daily_summary": datasets.category_daily_summary,
@@ -110,4 +107,9 @@ def _publish_derived(datasets: IndexDatasets, root: str) -> dict[str, DataFrame]
         lambda: publish_feeds(index_feeds(datasets), root),
         *(partial(publish_summary, rows, f"{root}/{path}") for path, rows in summaries.items()),
     )
-    return dict(zip(summaries, stored)) | {f"ads/{name}": feed for name, feed in feeds.items()}
+    published = dict(zip(summaries, stored)) | {f"ads/{name}": feed for name, feed in feeds.items()}
+    # The two large outputs are counted at their source, which saves parsing their text again.
+    published["dws/sku_daily_summary"] = datasets.sku_daily_summary
+    published["ads/sku_index"] = datasets.sku_index
+    counts = {CLEAN: datasets.count_clean_quotes(), **dict(row_counts(published).collect())}
+    return feeds["daily_report"], counts
