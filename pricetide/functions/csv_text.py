@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 from pricetide.functions.numeric import finite
 
 # Possessive quantifiers keep matching linear, and off the stack, however long a line is.
-_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^,"]*+)'
+_QUOTED_TEXT = r'[^"]*+(?:""[^"]*+)*+'
+_FIELD = rf'(?:"{_QUOTED_TEXT}"|[^,"]*+)'
+_FIELD_CONTENT = rf'"?+((?<="){_QUOTED_TEXT}|[^,]*+)"?+,'
 _LINE = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
 _DECIMAL_NUMBER = r"\A[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z"
 _WHOLE_NUMBER = r"\A[+-]?\d++\z"
@@ -23,18 +25,20 @@ def strip_byte_order_mark(line: str) -> Column:
 
 
 def split_fields(line: str) -> Column:
-    """The fields of a line, still in their quotes; null if the quoting is broken."""
+    """A line's fields without their outer quotes; null if its quoting is broken.
+
+    Most lines have no quotes, and are split without any pattern matching.
+    """
     return F.expr(
         f"""CASE WHEN NOT contains({line}, '"') THEN split({line}, ',')
                  WHEN {line} RLIKE r'{_LINE}'
-                 THEN regexp_extract_all(concat({line}, ','), r'({_FIELD}),') END"""
+                 THEN regexp_extract_all(concat({line}, ','), r'{_FIELD_CONTENT}') END"""
     )
 
 
-def unquote(field: Column) -> Column:
-    """The text of one element of ``split_fields``."""
-    inner = F.regexp_replace(field, r'\A"|"\z', "")
-    return F.when(field.startswith('"'), F.regexp_replace(inner, '""', '"')).otherwise(field)
+def field_text(fields: str, position: str) -> Column:
+    """The text of one of ``split_fields``, counted from 1; null if there is no such field."""
+    return F.expr(f"""replace(get({fields}, {position} - 1), '""', '"')""")
 
 
 def parse_decimal(text: str) -> Column:

@@ -40,26 +40,32 @@ def trim_price_bands(
     """
 
     def trim(levels: DataFrame, skus: Groups) -> DataFrame:
+        # ``offset`` is the log price minus the last mean, which keeps the sum of squares precise.
+        levels = skus.with_totals(levels, centre=F.avg("offset"))
+        levels = levels.withColumn("offset", F.expr("offset - centre"))
+        sums = {
+            "n": F.sum("kept"),
+            "total": F.expr("sum(kept * offset)"),
+            "squares": F.expr("sum(kept * offset * offset)"),
+        }
+        deviation = "sqrt(greatest(squares / n - pow(total / n, 2), 0))"
+        too_far = f"abs(offset - total / n) > {deviations} * {deviation} + {_TRIM_SLACK}"
         for number in range(1, passes + 1):
-            levels = skus.with_totals(
-                levels, kept_quotes=F.sum("kept"), log_total=F.expr("sum(kept * log_price)")
-            ).withColumn("distance", F.expr("abs(log_price - log_total / kept_quotes)"))
-            levels = skus.with_totals(levels, squares=F.expr("sum(kept * distance * distance)"))
-            too_far = f"distance > {deviations} * sqrt(squares / kept_quotes) + {_TRIM_SLACK}"
-            levels = levels.selectExpr(
+            trimmed = skus.with_totals(levels, **sums).selectExpr(
                 "sku_id",
                 "price",
-                "log_price",
                 "quotes",
+                "offset - total / n AS offset",
                 f"if({too_far}, 0, kept) AS kept",
                 f"if({too_far} AND kept > 0, {number}, dropped_in) AS dropped_in",
             )
+            levels = skus.end_pass(trimmed)
         return levels
 
     levels = (
         valid.groupBy("sku_id", "price")
         .agg(F.expr("count(*) AS quotes"))
-        .selectExpr("*", "ln(price) AS log_price", "quotes AS kept", "0 AS dropped_in")
+        .selectExpr("*", "ln(price) AS offset", "quotes AS kept", "0 AS dropped_in")
     )
     return (
         per_group(materialize(levels), ["sku_id"], trim)

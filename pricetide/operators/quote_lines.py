@@ -109,7 +109,7 @@ def _headers(lines: DataFrame) -> DataFrame:
         .groupBy("file_name")
         .agg(F.expr("min(line_seq) AS header_seq"), F.expr("min_by(line_text, line_seq) AS header"))
         .withColumn("header", csv_text.strip_byte_order_mark("header"))
-        .withColumn("names", F.transform(csv_text.split_fields("header"), csv_text.unquote))
+        .withColumn("names", csv_text.split_fields("header"))
     )
     positions = (
         f"int(coalesce(array_position(names, '{name}'), 0)) AS {name}_at"
@@ -122,10 +122,7 @@ def _headers(lines: DataFrame) -> DataFrame:
 
 def _records(lines: DataFrame, headers: DataFrame) -> DataFrame:
     """The non-empty lines after each header, with their fields as text and, if valid, typed."""
-    texts = {
-        f"{name}_text": csv_text.unquote(F.expr(f"get(fields, {name}_at - 1)"))
-        for name in LOADED_COLUMNS
-    }
+    texts = {f"{name}_text": csv_text.field_text("fields", f"{name}_at") for name in LOADED_COLUMNS}
     typed = {
         "date": parse_date("date_text"),
         "price": csv_text.parse_decimal("price_text"),

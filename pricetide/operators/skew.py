@@ -123,6 +123,10 @@ class Groups(ABC):
     def per_subgroup(self, rows: DataFrame, keys: Sequence[str], step: Step) -> DataFrame:
         """Apply a step to the finer groups that the additional ``keys`` make."""
 
+    @abstractmethod
+    def end_pass(self, rows: DataFrame) -> DataFrame:
+        """Close one pass of an iteration, so that later passes don't compute it again."""
+
 
 class WholeGroups(Groups):
     """Groups that fit a task. Successive calculations reuse one shuffle."""
@@ -147,6 +151,9 @@ class WholeGroups(Groups):
     def per_subgroup(self, rows: DataFrame, keys: Sequence[str], step: Step) -> DataFrame:
         return step(rows, WholeGroups((*self.keys, *keys)))
 
+    def end_pass(self, rows: DataFrame) -> DataFrame:
+        return rows
+
 
 class SplitGroups(Groups):
     """A bounded number of groups of any size.
@@ -157,32 +164,32 @@ class SplitGroups(Groups):
 
     def with_totals(self, rows: DataFrame, **aggregates: Column) -> DataFrame:
         named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
-        return _attach(rows, rows.groupBy(*self.keys).agg(*named), self.keys)
+        return _attach(rows, materialize(rows.groupBy(*self.keys).agg(*named)), self.keys)
 
     def with_median(self, rows: DataFrame, value: str, name: str) -> DataFrame:
         levels = rows.groupBy(*self.keys, value).agg(F.count(value).alias("_count"))
-        levels = self.with_running_total(levels, [value], F.col("_count"), "_through")
-        levels = self.with_totals(levels, _size=F.sum("_count"))
-        lower = f"min({value}) FILTER (WHERE 2 * _through >= _size)"
-        upper = f"min({value}) FILTER (WHERE 2 * _through > _size)"
+        sliced, slices = self._slice(levels, [value])
+        in_the_middle = (
+            self._slice_totals(sliced, F.col("_count"))
+            .withColumn("_size", F.sum("_total").over(self._window))
+            .where("_size BETWEEN 2 * _before AND 2 * (_before + _total)")
+        )
+        levels = _attach(sliced, in_the_middle, slices.keys)
+        levels = slices.with_running_total(levels, [value], F.col("_count"), "_through")
+        lower = f"min({value}) FILTER (WHERE 2 * (_before + _through) >= _size)"
+        upper = f"min({value}) FILTER (WHERE 2 * (_before + _through) > _size)"
         medians = levels.groupBy(*self.keys).agg(F.expr(f"{lower} / 2 + {upper} / 2").alias(name))
-        return _attach(rows, medians, self.keys)
+        return _attach(rows, materialize(medians), self.keys)
 
     def with_running_total(
         self, rows: DataFrame, order: Sequence[str], amount: Column, name: str
     ) -> DataFrame:
         sliced, slices = self._slice(rows, order)
-        earlier = self._window.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-        offsets = (
-            sliced.groupBy(*slices.keys)
-            .agg(F.sum(amount).alias("_offset"))
-            .withColumn("_offset", F.sum("_offset").over(earlier))
-        )
         local = slices.with_running_total(sliced, order, amount, name)
         return (
-            _attach(local, offsets, slices.keys)
-            .withColumn(name, F.expr(f"{name} + coalesce(_offset, 0)"))
-            .drop("_slice", "_offset")
+            _attach(local, self._slice_totals(sliced, amount), slices.keys)
+            .withColumn(name, F.expr(f"_before + {name}"))
+            .drop("_slice", "_total", "_before")
         )
 
     def with_previous(
@@ -205,6 +212,9 @@ class SplitGroups(Groups):
     def per_subgroup(self, rows: DataFrame, keys: Sequence[str], step: Step) -> DataFrame:
         return per_group(rows, (*self.keys, *keys), step)
 
+    def end_pass(self, rows: DataFrame) -> DataFrame:
+        return materialize(rows)
+
     def _slice(self, rows: DataFrame, order: Sequence[str]) -> tuple[DataFrame, WholeGroups]:
         """Number the slices in ``_slice``, and store them so that all readers see the same cuts."""
         slice_count = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -212,9 +222,15 @@ class SplitGroups(Groups):
         sliced = materialize(ranges.withColumn("_slice", F.spark_partition_id()))
         return sliced, WholeGroups((*self.keys, "_slice"))
 
+    def _slice_totals(self, sliced: DataFrame, amount: Column) -> DataFrame:
+        """Per group and slice, its own ``_total`` and that of the slices ``_before`` it."""
+        so_far = F.sum("_total").over(self._window.orderBy("_slice"))
+        totals = sliced.groupBy(*self.keys, "_slice").agg(F.sum(amount).alias("_total"))
+        return totals.withColumn("_before", so_far - F.col("_total"))
+
 
 def _attach(rows: DataFrame, figures: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return join_null_safe(rows, F.broadcast(materialize(figures)), keys)
+    return join_null_safe(rows, F.broadcast(figures), keys)
 
 
 def _setting(rows: DataFrame, name: str) -> int:

@@ -9,7 +9,6 @@ from fractions import Fraction
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from pricetide.functions import csv_text, dates, numeric
 from pricetide.settings import Period
@@ -108,5 +107,7 @@ def test_fields_survive_standard_csv_quoting(spark):
     ]
     text = io.StringIO()
     csv.writer(text).writerows(records)
-    fields = F.transform(csv_text.split_fields("x"), csv_text.unquote)
-    assert evaluate(spark, fields, text.getvalue().splitlines(), "string") == records
+    lines = frame(spark, zip(text.getvalue().splitlines()), "line string")
+    split = lines.select(csv_text.split_fields("line").alias("fields"))
+    fields = split.select([csv_text.field_text("fields", position) for position in "123"])
+    assert rows(fields) == sorted(map(tuple, records))
