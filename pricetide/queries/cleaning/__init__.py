@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pricetide.operators import cleaning, rankings
+from pricetide.operators.relational import union_all
 from pricetide.operators.skew import with_median
 from pricetide.plans.quality_gate import quarantine_quotes
 from pricetide.queries import inputs
 from pricetide.runtime.scratch import new_path
 from pricetide.schemas import QUOTE_KEY, QUOTES, SKU_DAY_KEY
+from pricetide.sources.tables import read_table
 
 
 def clean_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,6 +66,12 @@ def dedup_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.drop_repeats(inputs.quotes(spark, data_dir))
 
 
+def union_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Everything that was received: first deliveries and redeliveries, repeats included."""
+    redelivered = read_table(spark, data_dir, "quote_redeliveries")
+    return union_all([inputs.quotes(spark, data_dir), redelivered])
+
+
 def head_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fifty clean quotes that arrived first."""
     return rankings.first_arrivals(clean_quotes(spark, data_dir))

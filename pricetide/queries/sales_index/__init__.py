@@ -51,6 +51,11 @@ def category_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales_index.category_index(inputs.category_levels(spark, data_dir))
 
 
+def join_category_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each category's daily index with its sales: its weight in the overall index."""
+    return inputs.category_levels(spark, data_dir)
+
+
 def overall_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily index of the whole market, with its change."""
     return sales_index.overall_index(inputs.category_levels(spark, data_dir))
