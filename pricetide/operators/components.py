@@ -2,7 +2,7 @@
 
 This is the alternating large-star and small-star method of Kiveris et al., "Connected
 Components in MapReduce and Beyond" (2014). The number of passes grows with the logarithm of a
-chain's length, edges never multiply, and a node's neighbours are only ever reduced with ``min``.
+chain's length, edges never multiply, and the neighbours of a hub are spread over many tasks.
 """
 
 from __future__ import annotations
@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pricetide.operators.skew import Groups, per_group
 from pricetide.runtime.scratch import materialize
 
 
@@ -18,33 +19,29 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     The least node of each component, and nodes without an edge, get no row.
     """
-    links = materialize(_ordered(edges).distinct())
+    ordered = edges.where("a != b").selectExpr("greatest(a, b) AS high", "least(a, b) AS low")
+    links = materialize(ordered.distinct())
     while not _are_stars(links):
-        links = materialize(_small_star(materialize(_large_star(links))))
+        both_ways = links.selectExpr("stack(2, high, low, low, high) AS (node, neighbour)")
+        links = materialize(per_group(both_ways, ["node"], _large_star))
+        links = materialize(per_group(links, ["high"], _small_star).distinct())
     return links.selectExpr("high AS node", "low AS component")
 
 
-def _ordered(edges: DataFrame) -> DataFrame:
-    return edges.where("a != b").selectExpr("greatest(a, b) AS high", "least(a, b) AS low")
-
-
-def _least_neighbours(links: DataFrame) -> DataFrame:
-    return links.groupBy("high").agg(F.expr("min(low) AS least_neighbour"))
-
-
-def _large_star(links: DataFrame) -> DataFrame:
+def _large_star(neighbours: DataFrame, nodes: Groups) -> DataFrame:
     """Attach each node's larger neighbours to the least node around it."""
-    around = _least_neighbours(links).withColumnRenamed("high", "low")
-    moved = links.join(around, "low", "left")
-    return moved.selectExpr("high", "coalesce(least_neighbour, low) AS low")
+    return (
+        nodes.with_totals(neighbours, least_neighbour=F.min("neighbour"))
+        .where("neighbour > node")
+        .selectExpr("neighbour AS high", "least(node, least_neighbour) AS low")
+    )
 
 
-def _small_star(links: DataFrame) -> DataFrame:
+def _small_star(links: DataFrame, nodes: Groups) -> DataFrame:
     """Attach each node and its smaller neighbours to the least of them."""
-    moved = links.join(_least_neighbours(links), "high")
-    return moved.selectExpr(
+    return nodes.with_totals(links, least_neighbour=F.min("low")).selectExpr(
         "if(low = least_neighbour, high, low) AS high", "least_neighbour AS low"
-    ).distinct()
+    )
 
 
 def _are_stars(links: DataFrame) -> bool:

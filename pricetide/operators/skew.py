@@ -56,7 +56,7 @@ def with_median(rows: DataFrame, keys: Sequence[str], value: str, name: str) ->
 def join_lookup(
     facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Inner or left-sided join to a narrow, stored table that has one row per key.
+    """Inner or left-sided join to a narrow table that has one row per key and is cheap to read.
 
     A lookup counted to be small is broadcast, and the facts stay where they are. A larger one
     is joined by shuffle, except for the facts' hot keys, whose few lookup rows are broadcast.

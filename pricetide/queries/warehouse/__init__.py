@@ -7,7 +7,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pricetide.operators import quote_lines, rankings
+from pricetide.operators import cleaning, quote_lines, rankings, summaries
 from pricetide.plans import warehouse_import, warehouse_serving
 from pricetide.queries import inputs
 from pricetide.runtime.scratch import materialize, new_path
@@ -77,8 +77,9 @@ def warehouse_sql_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_sku_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten best-selling SKU-days among the imported quotes."""
-    return warehouse_serving.canned_query(_import(_new_warehouse(spark), data_dir), "top_sku")
+    """The ten best-selling SKU-days in the quote files, as the warehouse summarises them."""
+    imported = quote_lines.accepted_rows(quote_lines.scan_lines(inputs.lines(spark, data_dir)))
+    return rankings.top_sku_days(summaries.light_sku_daily(cleaning.light_clean(imported)))
 
 
 def index_trend(spark: SparkSession, data_dir: str) -> DataFrame:
