@@ -90,6 +90,24 @@ def published_series(prices: DataFrame, basket: DataFrame) -> DataFrame:
     return index_series(prices, basket).withColumn("index", round2("index"))
 
 
+def contributions(categories: DataFrame) -> DataFrame:
+    """Split each day's distance of the index from 100 into points per leaf category.
+
+    A leaf without an index keeps its weight in the overall index, so it counts as 0 here too.
+    """
+    day = Window.partitionBy("date")
+    totals = {
+        "weight": F.sum("category_weight").over(day),
+        "weight_magnitude": F.sum(F.abs("category_weight")).over(day),
+    }
+    points = "weight_share * (coalesce(index, 0) - 100) + 0D AS points"
+    return (
+        categories.withColumns(totals)
+        .withColumn("weight_share", per_weight("category_weight", "weight", "weight_magnitude"))
+        .selectExpr("date", "category_id", "index", "weight_share", points)
+    )
+
+
 def hierarchy_index(leaves: DataFrame, ancestors: DataFrame) -> DataFrame:
     """Roll ``category_index`` rows up to every ancestor, using the leaves' own weights."""
     return (

@@ -9,7 +9,7 @@ from pricetide.operators.relational import keep_first
 from pricetide.operators.skew import Groups, per_group
 from pricetide.operators.summaries import categorised, daily_price_and_units
 from pricetide.runtime.scratch import materialize
-from pricetide.schemas import LISTING_KEY, QUOTE_KEY, SKU_DAY_KEY
+from pricetide.schemas import LISTING_KEY, QUOTE_KEY, SHOP_KEY, SKU_DAY_KEY
 
 REGULAR_PRICE_DAYS = 30
 
@@ -53,6 +53,33 @@ def price_dispersion(clean: DataFrame) -> DataFrame:
     )
 
 
+def shop_price_levels(clean: DataFrame) -> DataFrame:
+    """How dear each shop is against its rivals for the same SKU on the same day.
+
+    ``price_level`` is 100 times the geometric mean ratio of the shop's price to the geometric mean
+    of the other offers. Leaving the shop itself out keeps thinly quoted SKUs from pulling every
+    shop towards 100.
+    """
+
+    def compare_with_rivals(offers: DataFrame, sku_days: Groups) -> DataFrame:
+        return sku_days.with_totals(
+            offers, offers=F.count("*"), log_total=F.sum(F.ln("price")), low=F.min("price")
+        )
+
+    identified = materialize(clean.dropna(subset=SHOP_KEY).select(*QUOTE_KEY, "price"))
+    log_ratio = "ln(price) - (log_total - ln(price)) / (offers - 1)"
+    return (
+        per_group(identified, SKU_DAY_KEY, compare_with_rivals)
+        .where("offers > 1")
+        .groupBy(*SHOP_KEY)
+        .agg(
+            F.expr("count(*) AS compared_quotes"),
+            F.expr(f"100 * exp(avg({log_ratio})) AS price_level"),
+            F.expr("count_if(price = low) / count(*) AS cheapest_share"),
+        )
+    )
+
+
 def promotion_effect(clean: DataFrame) -> DataFrame:
     """Per category, promoted over regular price and sales, for SKUs that were quoted both ways."""
     return (

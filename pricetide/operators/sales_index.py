@@ -13,7 +13,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricetide.functions.numeric import change_pct, round2, rounded_weighted_mean
+from pricetide.functions.numeric import change_pct, round2, rounded_mean, rounded_weighted_mean
 from pricetide.operators.relational import union_all
 from pricetide.operators.skew import join_lookup
 from pricetide.runtime.scratch import materialize
@@ -27,6 +27,21 @@ def base_prices(sku_days: DataFrame, base_date: date = BASE_DATE) -> DataFrame:
     return on_base_date.selectExpr("sku_id", "avg_price AS base_price")
 
 
+def inherit_base_prices(base: DataFrame, identities: DataFrame) -> DataFrame:
+    """Base prices that also cover relaunched SKUs, which would otherwise pull the index down.
+
+    A SKU without a base price gets the mean of those in its ``group_id``, if there are any.
+    """
+    of_group = (
+        base.join(identities, "sku_id")
+        .groupBy("group_id")
+        .agg(rounded_mean("base_price", places=2).alias("base_price"))
+    )
+    heirs = identities.join(base, "sku_id", "left_anti")
+    inherited = join_lookup(heirs, materialize(of_group), ["group_id"])
+    return base.unionByName(inherited.select(base.columns))
+
+
 def with_base_price(sku_days: DataFrame, base: DataFrame) -> DataFrame:
     """Pair each summary row with every base row of its SKU, or with a null base price."""
     added = [name for name in base.columns if name != "sku_id"]

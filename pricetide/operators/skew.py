@@ -230,6 +230,7 @@ class SplitGroups(Groups):
 
 
 def _attach(rows: DataFrame, figures: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``figures`` has at most ``_MAX_HOT_GROUPS`` rows, plus one for each cut between slices."""
     return join_null_safe(rows, F.broadcast(figures), keys)
 
 

@@ -30,6 +30,7 @@ FILES_PER_LOAD = 1000
 
 _PLAIN_IMPORT = 0
 _IMPORTED_FILE = schema_of(file_name=TEXT, load_id=INT, rejected_rows=LONG)
+_DERIVED_THROUGH = schema_of(load_id=INT)
 _REJECTED_LINE = schema_of(file_name=TEXT, reject_reason=TEXT, rejected_text=TEXT)
 
 
@@ -93,13 +94,13 @@ def import_new_files(
         load_id = ledger.next_number("load_id")
         with scratch_scope(spark):
             scanned = materialize(scan_lines(quote_files.read_lines(load)))
-            months = _land(warehouse, scanned, load_id)
+            _land(warehouse, scanned, load_id)
             if should_stop(load_id):
                 log.info("stopped before recording load %d", load_id)
                 return False
-            rebuild_months(warehouse, months)
             ledger.record(_ledger_entries(load, scanned, load_id))
         log.info("load %d imported %d files", load_id, len(load.names))
+    _derive_new_loads(warehouse)
     return True
 
 
@@ -126,19 +127,23 @@ def rejects(warehouse: Warehouse) -> BatchLog:
     return BatchLog(warehouse.spark, f"{warehouse.location}/imports/rejects", _REJECTED_LINE)
 
 
-def _land(warehouse: Warehouse, scanned: DataFrame, load_id: int) -> set[int]:
-    """Write a load's raw rows and rejects. Returns the months it, or its leftovers, touched."""
-
-    def is_own(partition: Partition) -> bool:
-        return partition["load_id"] == load_id
-
+def _land(warehouse: Warehouse, scanned: DataFrame, load_id: int) -> None:
     rows = accepted_rows(scanned).withColumn("load_id", F.lit(load_id))
     run_together(
         warehouse.spark,
-        lambda: warehouse.replace(RAW, rows, is_own),
+        lambda: warehouse.replace(RAW, rows, lambda partition: partition["load_id"] == load_id),
         lambda: rejects(warehouse).put(rejected_lines(scanned), load_id),
     )
-    return {partition["ym"] for partition in warehouse.partitions(RAW) if is_own(partition)}
+
+
+def _derive_new_loads(warehouse: Warehouse) -> None:
+    """Rebuild each month once for all loads since the last rebuild that is known to have ended."""
+    derived = Ledger(warehouse.spark, f"{warehouse.location}/imports/derived", _DERIVED_THROUGH)
+    first_new = derived.next_number("load_id")
+    new = [part for part in warehouse.partitions(RAW) if part["load_id"] >= first_new]
+    if new:
+        rebuild_months(warehouse, {partition["ym"] for partition in new})
+        derived.record(_ledger(warehouse).read().selectExpr("max(load_id) AS load_id"))
 
 
 def _ledger_entries(load: Delivery, scanned: DataFrame, load_id: int) -> DataFrame:

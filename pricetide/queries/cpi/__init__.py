@@ -51,6 +51,11 @@ def cpi_overall_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return cpi.published_series(*inputs.prices_and_basket(spark, data_dir))
 
 
+def cpi_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The points by which each leaf category moves the daily index away from 100."""
+    return cpi.contributions(inputs.leaf_indices(spark, data_dir))
+
+
 def cpi_hierarchy_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily index of every group and division above the leaves."""
     leaves, ancestors = run_together(

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pricetide.operators import cpi, index_formulas, multilateral, sales_index, series
+from pricetide.operators import assortment, cpi, index_formulas, multilateral, sales_index, series
 from pricetide.operators.relational import union_all
 from pricetide.plans.late_quotes import late_revisions
 from pricetide.queries import inputs
+from pricetide.runtime.scratch import materialize
 from pricetide.settings import Period
 
 REBASING_PERIOD = Period.of("2023-07-01", "2023-07-31")
@@ -19,6 +20,15 @@ def matched_sales_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales_index.matched_index(sku_days, sales_index.base_prices(sku_days))
 
 
+def relaunch_linked_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The overall index with relaunched SKUs measured against their predecessors' base prices."""
+    sku_days = inputs.sku_days(spark, data_dir)
+    identities = assortment.identity_groups(inputs.quotes(spark, data_dir))
+    own_base = materialize(sales_index.base_prices(sku_days))
+    base = sales_index.inherit_base_prices(own_base, identities)
+    return sales_index.overall_index(sales_index.category_levels(sku_days, base))
+
+
 def drilldown_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily sales-weighted indices by platform, subcategory and brand."""
     return index_formulas.drilldown_index(inputs.clean(spark, data_dir))

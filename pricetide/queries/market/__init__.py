@@ -20,6 +20,11 @@ def price_dispersion(spark: SparkSession, data_dir: str) -> DataFrame:
     return market.price_dispersion(inputs.clean(spark, data_dir))
 
 
+def shop_price_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each shop's price level against rival offers, and how often it is the cheapest."""
+    return market.shop_price_levels(inputs.clean(spark, data_dir))
+
+
 def promotion_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far promotions cut prices and lift sales in each category."""
     return market.promotion_effect(inputs.clean(spark, data_dir))

@@ -84,7 +84,8 @@ class DayTable:
         """
         by_day = rows.to(self.schema).withColumn("dt", F.col("date"))
         if self.small_days:
-            by_day = by_day.repartition(self.spark.sparkContext.defaultParallelism, "dt")
+            tasks = self.spark.sparkContext.defaultParallelism
+            by_day = by_day.repartition(tasks, F.unix_date("dt"))
         else:
             by_day = by_day.hint("rebalance", "dt")
         return by_day.write.format(self.file_format).options(**self._options).partitionBy("dt")

@@ -10,7 +10,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, replace
-from urllib.parse import unquote
+from urllib.parse import unquote, urlsplit
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
@@ -54,7 +54,10 @@ def write_delivery(
 
 @dataclass(frozen=True)
 class Delivery:
-    """The non-empty files found in a folder, or a selection of them."""
+    """The non-empty files found in a folder, or a selection of them.
+
+    A file's name is its path below the folder, so namesakes in two subfolders are two files.
+    """
 
     spark: SparkSession
     folder: str
@@ -66,7 +69,9 @@ class Delivery:
         """List a folder without opening any of its files."""
         files = spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
         paths = [row.file_path for row in files.select("_metadata.file_path").collect()]
-        return cls(spark, folder, {path: _delivered_name(path) for path in paths}, frozenset(paths))
+        root = filesystem.absolute_path(spark, folder)
+        names = {path: _delivered_name(path, root) for path in paths}
+        return cls(spark, folder, names, frozenset(paths))
 
     @property
     def names(self) -> list[str]:
@@ -105,6 +110,8 @@ class Delivery:
         return rows.where(~F.col("_metadata.file_path").isin(sorted(left_out)))
 
 
-def _delivered_name(path: str) -> str:
-    parent, name = map(unquote, path.split("/")[-2:])
-    return unquote(parent.removeprefix(_PARTS_PREFIX)) if parent.startswith(_PARTS_PREFIX) else name
+def _delivered_name(uri: str, root: str) -> str:
+    name = unquote(urlsplit(uri).path).removeprefix(f"{root.rstrip('/')}/")
+    if name.startswith(_PARTS_PREFIX) and "/" in name:
+        return unquote(name.removeprefix(_PARTS_PREFIX).partition("/")[0])
+    return name

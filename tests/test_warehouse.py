@@ -33,7 +33,7 @@ def imported(spark, warehouse):
 
 
 def deliver(folder, files):
-    folder.mkdir(exist_ok=True)
+    folder.mkdir(parents=True, exist_ok=True)
     for name, lines in files.items():
         (folder / name).write_text("\n".join(lines))
     return str(folder)
@@ -89,6 +89,29 @@ def test_each_file_is_imported_once_across_a_stop_and_later_arrivals(warehouse,
     assert warehouse_import.rejects(warehouse).read().count() == 1
 
 
+def test_namesakes_in_different_subfolders_are_different_files(warehouse, tmp_path):
+    for month in ("june", "july"):
+        deliver(tmp_path / "import" / month, {"quotes.csv": FILES[f"{month}.csv"]})
+        warehouse_import.import_new_files(warehouse, f"{tmp_path}/import/")
+    report = warehouse_import.imported_files(warehouse)
+    assert rows(report, "file_name") == [("july/quotes.csv",), ("june/quotes.csv",)]
+    assert warehouse.read(SKU_SUMMARY).count() == 3
+
+
+def test_a_rerun_finishes_the_tables_that_a_failed_import_left_behind(
+    warehouse, tmp_path, monkeypatch
+):
+    def fail(*arguments):
+        raise RuntimeError("lost after recording the files")
+
+    folder = deliver(tmp_path / "import", FILES)
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError):
+        patch.setattr(warehouse_import, "rebuild_months", fail)
+        warehouse_import.import_new_files(warehouse, folder)
+    warehouse_import.import_new_files(warehouse, folder)
+    assert warehouse.read(RAW).count() == warehouse.read(SKU_SUMMARY).count() == 3
+
+
 def test_serving_twice_leaves_the_same_rows_for_the_canned_queries(spark, imported):
     datasets = IndexDatasets(quotes_frame(spark, [{}, {"date": day(2), "price": 15.0}]))
     for _ in range(2):
