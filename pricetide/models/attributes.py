@@ -6,26 +6,23 @@ so that the result shows how well it does on SKUs it hasn't seen.
 
 from __future__ import annotations
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizerModel, IndexToString, StringIndexer
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricetide.operators.relational import keep_last
+from pricetide.operators.relational import keep_first, keep_last
 from pricetide.operators.skew import join_lookup, with_median
 from pricetide.runtime.scratch import materialize
 from pricetide.schemas import LABELS
 
 # With so few terms the regression is solved in one pass, from its normal equations.
 PRICE_TERMS = 1000
-CATEGORY_TERMS = 50_000
 
 # The ridge penalty weighs as much as this many SKUs on which a term had no effect.
 RIDGE_PENALTY = 1.0
-NAME_SMOOTHING = 0.1
 
-# Every SKU has this term, so a vocabulary is never empty.
+# Every SKU has this term, so even a blank or wholly unseen name gets a prediction.
 _CONSTANT_TERM = "*"
 
 
@@ -60,12 +57,12 @@ def hedonic_prices(clean: DataFrame, terms: int = PRICE_TERMS) -> DataFrame:
     return predicted.select(*columns, F.exp(within_known_range).alias("predicted_price"))
 
 
-def categories_from_names(
-    clean: DataFrame, known_domains: DataFrame, terms: int = CATEGORY_TERMS
-) -> DataFrame:
+def categories_from_names(clean: DataFrame, known_domains: DataFrame) -> DataFrame:
     """Each SKU's listed category, if it has one, and the category that its name suggests.
 
-    The model is naive Bayes on character pairs, which needs no word boundaries.
+    The model is a decision list over character pairs, which need no word boundaries: the pair
+    that points most surely to one category decides. Brands and colours, which occur in every
+    category, thus can't outvote the kind of goods.
     """
     listed = known_domains.where("field_name = 'category_l1'").selectExpr(
         "known_value AS category_l1", "known_value AS known_category"
@@ -81,20 +78,29 @@ def categories_from_names(
         )
     )
     skus = join_lookup(latest, materialize(listed.distinct()), ["category_l1"], "left")
-    skus = skus.withColumn("subset", subset)
-    columns = ["sku_id", "subset", "known_category", "predicted_category"]
-    training = skus.where("subset = 'train'")
-    if training.isEmpty():
-        return skus.withColumn("predicted_category", F.expr("string(NULL)")).select(columns)
+    terms = skus.select(
+        "sku_id", subset.alias("subset"), "known_category", F.explode("terms").alias("term")
+    )
+    rules = _decision_list(terms.where("subset = 'train'"))
+    candidates = join_lookup(terms, rules, ["term"], "left")
+    decided = keep_first(candidates, ["sku_id"], F.desc("confidence"), "predicted_category")
+    return decided.select("sku_id", "subset", "known_category", "predicted_category")
 
-    vectorizer = _vectorizer(training, terms)
-    indexer = StringIndexer(inputCol="known_category", outputCol="label").fit(training)
-    examples = vectorizer.transform(indexer.transform(training))
-    model = NaiveBayes(smoothing=NAME_SMOOTHING).fit(examples)
-    namer = IndexToString(
-        inputCol="prediction", outputCol="predicted_category", labels=indexer.labels
+
+def _decision_list(examples: DataFrame) -> DataFrame:
+    """Each term's commonest category. Its ``confidence`` allows for one unseen counterexample.
+
+    The term that all names have gives the default rule, which yields to any other.
+    """
+    uses = F.sum("count").over(Window.partitionBy("term"))
+    rules = (
+        examples.groupBy("term", F.expr("known_category AS predicted_category"))
+        .count()
+        .select("term", "predicted_category", (F.col("count") / (uses + 1)).alias("confidence"))
     )
-    return namer.transform(model.transform(vectorizer.transform(skus))).select(columns)
+    best = keep_first(rules, ["term"], F.desc("confidence"), "predicted_category")
+    default_last = F.expr(f"if(term = '{_CONSTANT_TERM}', 0, confidence)")
+    return materialize(best.withColumn("confidence", default_last))
 
 
 def _is_held_out() -> Column:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from pricetide.functions.numeric import is_positive
 from pricetide.operators.relational import keep_first
-from pricetide.operators.skew import Groups, per_group
+from pricetide.operators.skew import Groups, Step, per_group
 from pricetide.schemas import QUOTE_KEY, SHOP_KEY, SKU_DAY_KEY
 from pricetide.settings import INDEX_PERIOD, SPIKE_FACTOR, Period
 
@@ -80,8 +80,7 @@ def clean_quotes(
     Rows that differ in the ``separately`` columns, such as two deliveries of a day, don't affect
     each other. Median, repeats and any later grouping by day and SKU share one shuffle.
     """
-    cleaned = _clean(valid_quotes(quotes, period), SKU_DAY_KEY, spike_factor, separately)
-    return cleaned.drop("median_price")
+    return _clean(quotes, period, SKU_DAY_KEY, spike_factor, separately).drop("median_price")
 
 
 def clean_against_history(
@@ -91,11 +90,13 @@ def clean_against_history(
 
     A daily median can't expose a spike among one or two quotes; this one can.
     """
-    return _clean(valid_quotes(quotes, period), ["sku_id"], spike_factor, ())
+    return _clean(quotes, period, ["sku_id"], spike_factor)
 
 
-def judge_valid_quotes(valid: DataFrame, spike_factor: float = SPIKE_FACTOR) -> DataFrame:
-    """Add ``reason`` to valid quotes: 'spike', 'repeat', or null for those that cleaning keeps."""
+def judge_valid_quotes(
+    quotes: DataFrame, period: Period = INDEX_PERIOD, spike_factor: float = SPIKE_FACTOR
+) -> DataFrame:
+    """The valid quotes with a ``reason``: 'spike', 'repeat', or null if cleaning keeps them."""
 
     def judge_shop(rows: DataFrame, shops: Groups) -> DataFrame:
         spike = is_spike(spike_factor)
@@ -107,14 +108,14 @@ def judge_valid_quotes(valid: DataFrame, spike_factor: float = SPIKE_FACTOR) ->
         rows = sku_days.with_median(rows, "price", "median_price")
         return sku_days.per_subgroup(rows, SHOP_KEY, judge_shop)
 
-    return per_group(valid, SKU_DAY_KEY, judge_sku_day)
+    return _per_valid_group(quotes, period, SKU_DAY_KEY, judge_sku_day)
 
 
 def rejected_quotes(
     quotes: DataFrame, period: Period = INDEX_PERIOD, spike_factor: float = SPIKE_FACTOR
 ) -> DataFrame:
     """Every quote that ``clean_quotes`` drops, in full, with the first ``reason`` that applies."""
-    judged = judge_valid_quotes(valid_quotes(quotes, period), spike_factor)
+    judged = judge_valid_quotes(quotes, period, spike_factor)
     return invalid_quotes(quotes, period).unionByName(judged.where("reason IS NOT NULL"))
 
 
@@ -122,7 +123,7 @@ def reconcile_cleaning(
     quotes: DataFrame, period: Period = INDEX_PERIOD, spike_factor: float = SPIKE_FACTOR
 ) -> DataFrame:
     """Per day, the rows, sales and mean price after light and after full cleaning."""
-    judged = judge_valid_quotes(valid_quotes(quotes, period), spike_factor)
+    judged = judge_valid_quotes(quotes, period, spike_factor)
     return judged.groupBy("date").agg(
         F.expr("count(*) AS light_rows"),
         F.expr("count_if(reason IS NULL) AS full_rows"),
@@ -146,10 +147,22 @@ def _validity_rules(period: Period) -> dict[str, Column]:
 
 
 def _clean(
-    valid: DataFrame, median_keys: Sequence[str], spike_factor: float, separately: Sequence[str]
+    quotes: DataFrame,
+    period: Period,
+    median_keys: Sequence[str],
+    spike_factor: float,
+    separately: Sequence[str] = (),
 ) -> DataFrame:
     def clean_groups(rows: DataFrame, groups: Groups) -> DataFrame:
         rows = groups.with_median(rows, "price", "median_price")
         return drop_repeats(rows.where(~is_spike(spike_factor)), separately)
 
-    return per_group(valid, (*median_keys, *separately), clean_groups)
+    return _per_valid_group(quotes, period, (*median_keys, *separately), clean_groups)
+
+
+def _per_valid_group(
+    quotes: DataFrame, period: Period, keys: Sequence[str], step: Step
+) -> DataFrame:
+    """Groups are sized with their invalid quotes, so that sizing reads only the key columns."""
+    keyed = quotes.where(period.covers()).where("sku_id IS NOT NULL")
+    return per_group(valid_quotes(quotes, period), keys, step, sized_by=keyed)

@@ -34,8 +34,10 @@ def drilldown_index(
     clean: DataFrame, base_date: date = BASE_DATE, dimensions: Sequence[str] = DRILLDOWN_DIMENSIONS
 ) -> DataFrame:
     """A daily sales-weighted index of matched SKUs for each value of each dimension."""
-    measures = ["date", "sku_id", "price", "sales"]
-    by_dimension = clean.unpivot(measures, list(dimensions), "dimension", "dimension_value")
+    # Unlike ``unpivot``, ``stack`` keeps the cleaning's partitioning for the grouping that follows.
+    pairs = ", ".join(f"'{name}', {name}" for name in dimensions)
+    stacked = f"stack({len(dimensions)}, {pairs}) AS (dimension, dimension_value)"
+    by_dimension = clean.selectExpr("date", "sku_id", "price", "sales", stacked)
     labelled = by_dimension.where("dimension_value IS NOT NULL")
     return (
         matched_to_base(labelled, base_date, "dimension", "dimension_value")

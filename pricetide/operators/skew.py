@@ -36,12 +36,15 @@ _PROBE_ROWS_PER_HOT_GROUP = 200
 Step = Callable[[DataFrame, "Groups"], DataFrame]
 
 
-def per_group(rows: DataFrame, keys: Sequence[str], step: Step) -> DataFrame:
+def per_group(
+    rows: DataFrame, keys: Sequence[str], step: Step, sized_by: DataFrame | None = None
+) -> DataFrame:
     """Apply ``step(rows, groups)`` to the ordinary and the hot groups and unite the results.
 
     Sizing the groups reads the key columns once more, so ``rows`` should be cheap to scan.
+    ``sized_by`` can name a superset of them that is cheaper still.
     """
-    is_hot = hot_key_test(rows, keys)
+    is_hot = hot_key_test(rows if sized_by is None else sized_by, keys)
     if is_hot is None:
         return step(rows, WholeGroups(keys))
     ordinary = step(rows.where(~is_hot), WholeGroups(keys))

@@ -17,6 +17,12 @@ def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path with its scheme and host, resolved as Spark's readers and writers would."""
+    system, location = locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def absolute_path(spark: SparkSession, path: str) -> str:
     """A path from the root of its file system, without scheme or host."""
     system, location = locate(spark, path)

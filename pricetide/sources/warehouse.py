@@ -117,8 +117,11 @@ class Warehouse:
         Data already under ``location`` is attached, so a catalog needn't outlive its session.
         """
         warehouse = cls(spark, database)
-        placement = " LOCATION :location" if location else ""
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}{placement}", {"location": location})
+        statement = f"CREATE DATABASE IF NOT EXISTS {database}"
+        if location:
+            spark.sql(f"{statement} LOCATION ?", [filesystem.qualified(spark, location)])
+        else:
+            spark.sql(statement)
         for table in TABLES.keys() - warehouse.table_names():
             warehouse._create_table(table)
         return warehouse

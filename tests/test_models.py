@@ -153,6 +153,14 @@ def test_names_predict_held_out_categories(spark, large_dir):
     assert (tested.known_category == tested.predicted_category).mean() >= 0.75
 
 
+def test_names_beat_the_commonest_category_with_few_examples(spark, medium_dir):
+    skus = models.category_from_name(spark, medium_dir).toPandas()
+    commonest = skus[skus.subset == "train"].known_category.mode()[0]
+    tested = skus[skus.subset == "test"]
+    right = (tested.known_category == tested.predicted_category).sum()
+    assert right > (tested.known_category == commonest).sum()
+
+
 def test_every_name_gets_one_of_the_training_categories(spark):
     skus = [("K1", "无线耳机", "c1"), ("K2", "头戴耳机", "c1"), ("K3", "燕麦饼干", "c2")]
     skus += [("K4", "即食燕麦", "unlisted"), ("K5", "耳机", "c3"), ("K6", " ", None)]
@@ -166,6 +174,8 @@ def test_every_name_gets_one_of_the_training_categories(spark):
     ]
     one_category = attributes.categories_from_names(clean.where("sku_id != 'K3'"), known)
     assert rows(one_category, "predicted_category") == [("c1",)] * 5
+    untrained = attributes.categories_from_names(clean.where("sku_id = 'K5'"), known)
+    assert rows(untrained) == [("K5", "test", "c3", None)]
 
 
 def test_the_sales_forecast_beats_the_mean_without_seeing_the_future(clean):
