@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 from pricetide.operators.relational import join_null_safe
 from pricetide.runtime import filesystem
 from pricetide.runtime.session import empty_frame
-from pricetide.sources.formats import CSV_OPTIONS, replace_output
+from pricetide.sources.formats import CSV_OPTIONS, appending, replace_output
 
 _DAY_PREFIX = "dt="
 
@@ -48,7 +48,7 @@ class DayTable:
         return self.spark.read.load(folders, self.file_format, self.schema, **self._options)
 
     def append(self, rows: DataFrame) -> None:
-        self._writer(rows).save(self.path, mode="append")
+        appending(self._writer(rows)).save(self.path)
 
     def append_new(self, rows: DataFrame, days: Collection[date], keys: Sequence[str]) -> None:
         """Append the rows of ``days`` whose key isn't stored yet, so a retry adds no copies."""

@@ -6,7 +6,9 @@ as null, never as NaN and never left out.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import secrets
+
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -37,6 +39,16 @@ def replace_output(rows: DataFrame, folder: str, file_format: str, **options: st
     rows.write.save(folder, file_format, mode="overwrite", **options)
 
 
+def appending(writer: DataFrameWriter) -> DataFrameWriter:
+    """Make a writer append its own rows and no others.
+
+    Hadoop's committer publishes every finished task that it finds under the job's attempt number.
+    That is always 0 unless set, so the retry of a killed job would publish both jobs' rows.
+    """
+    attempt = 1 + secrets.randbelow(2**31 - 1)
+    return writer.mode("append").option("mapreduce.job.application.attempt.id", attempt)
+
+
 def write_csv(rows: DataFrame, folder: str, separator: str = ",") -> None:
     """Replace a folder with UTF-8 CSV files that have headers."""
     replace_output(rows, folder, "csv", sep=separator, **CSV_OPTIONS)

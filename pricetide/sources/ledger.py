@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from pricetide.runtime import filesystem
 from pricetide.runtime.session import empty_frame
-from pricetide.sources.formats import replace_output
+from pricetide.sources.formats import appending, replace_output
 
 
 @dataclass(frozen=True)
@@ -30,7 +30,7 @@ class Ledger(_Log):
 
     def record(self, entries: DataFrame) -> None:
         """Add the few entries of one step as one file, so that they all appear at once."""
-        entries.to(self.schema).repartition(1).write.parquet(self.path, mode="append")
+        appending(entries.to(self.schema).repartition(1).write).parquet(self.path)
 
     def next_number(self, column: str) -> int:
         """One more than the highest number recorded in a column, starting from 1."""
@@ -46,7 +46,7 @@ class BatchLog(_Log):
 
     def extend(self, rows: DataFrame, batch: int) -> None:
         """Add rows to those that a batch already has."""
-        rows.to(self.schema).write.parquet(self._folder(batch), mode="append")
+        appending(rows.to(self.schema).write).parquet(self._folder(batch))
 
     def _folder(self, batch: int) -> str:
         return f"{self.path}/batch={batch}"

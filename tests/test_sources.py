@@ -3,6 +3,7 @@
 import csv
 import json
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -11,10 +12,11 @@ from pricetide import schemas
 from pricetide.operators.quote_lines import accepted_rows, scan_lines
 from pricetide.sources import formats, quote_files
 from pricetide.sources.day_table import DayTable
+from pricetide.sources.ledger import Ledger
 from pricetide.sources.quotes import read_quotes
 from pricetide.sources.versioned_table import VersionedTable
 from tests.awkward_data import AWKWARD_NAMES
-from tests.support import day, frame, lines_frame, rows, session_settings
+from tests.support import arrow_table, day, frame, lines_frame, rows, session_settings
 
 PAIRS = schemas.schema_of(key=schemas.TEXT, value=schemas.LONG)
 DATED = schemas.schema_of(date=schemas.DATE, key=schemas.TEXT)
@@ -105,6 +107,19 @@ def test_appending_new_rows_twice_adds_them_once(spark, tmp_path):
     assert rows(table.read(), "key") == [(None,), ("a",)]
 
 
+def test_an_append_does_not_publish_what_a_killed_job_left_uncommitted(spark, tmp_path):
+    for folder in ("days/_temporary/0/task_1/dt=2023-06-01", "ledger/_temporary/0/task_1"):
+        (tmp_path / folder).mkdir(parents=True)
+        pq.write_table(arrow_table([(day(1), "a")], DATED), tmp_path / folder / "part-0.parquet")
+    table = DayTable(spark, f"{tmp_path}/days", DATED)
+    ledger = Ledger(spark, f"{tmp_path}/ledger", DATED)
+
+    retried = frame(spark, [(day(1), "a")], DATED)
+    table.append_new(retried, [day(1)], DATED.names)
+    ledger.record(retried)
+    assert rows(table.read()) == rows(ledger.read()) == [(day(1), "a")]
+
+
 def test_a_versioned_table_follows_its_changes_across_snapshots(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path), PAIRS, ["key"], snapshot_every=2)
     steps = [
