@@ -12,7 +12,7 @@ nothing. That is what a streaming sink needs when a batch is replayed.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -44,10 +44,18 @@ class VersionedTable:
         folders = self._folders()
         return _version_of(folders[-1]) + 1 if folders else 0
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The current rows, or the rows as they were before the given step."""
+    def read(
+        self,
+        before: int | None = None,
+        narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> DataFrame:
+        """The current rows, or the rows as they were before the given step.
+
+        ``narrow`` selects rows before their versions are resolved, so that only those are
+        shuffled. If it keeps one version of a row, it must keep all later ones.
+        """
         folders = self._folders(before)
-        entries = self._entries(folders)
+        entries = narrow(self._entries(folders))
         return self._current(entries) if len(folders) > 1 else entries.select(self.schema.names)
 
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
@@ -60,7 +68,7 @@ class VersionedTable:
     def merge(
         self, upserts: DataFrame, deletes: DataFrame | None = None, version: int | None = None
     ) -> None:
-        """Insert or update ``upserts``, and remove any other keys that ``deletes`` has."""
+        """Remove the rows ``deletes``, then insert or update ``upserts``, as one step."""
         upcoming = self.next_version()
         version = upcoming if version is None else version
         if version < upcoming:
@@ -68,8 +76,7 @@ class VersionedTable:
         folders = self._folders()
         changes = self._stamped(upserts, version)
         if deletes is not None:
-            removals = self._stamped(deletes.select(*self.keys), version, deleted=True)
-            changes = changes.union(removals)
+            changes = changes.union(self._stamped(deletes, version, deleted=True))
         if not folders:
             self.replace(upserts, version)
         elif len(folders) >= self.snapshot_every:

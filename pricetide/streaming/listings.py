@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pricetide.operators.cleaning import valid_quotes
 from pricetide.operators.relational import keep_last
-from pricetide.operators.skew import Groups, per_group
+from pricetide.operators.skew import Groups, join_lookup, per_group
 from pricetide.runtime.scratch import materialize
 from pricetide.schemas import DATE, DOUBLE, LISTING_KEY, LONG, TEXT, TIMESTAMP, schema_of
 from pricetide.settings import Period
@@ -58,10 +58,14 @@ class PriceJumpAlerts(StreamingJob):
 
     def store_batch(self, batch: DataFrame, batch_id: int) -> None:
         last_prices = self._table("last_prices", _PRICE, LISTING_KEY)
-        quoted = batch.select(*LISTING_KEY).distinct()
-        remembered = last_prices.read(before=batch_id).join(quoted, quoted.columns, "left_semi")
+        newest = materialize(keep_last(batch, LISTING_KEY, "ingest_seq"))
+
+        def quoted_again(stored: DataFrame) -> DataFrame:
+            return join_lookup(stored, newest.select(*LISTING_KEY), LISTING_KEY, "left_semi")
+
+        remembered = last_prices.read(before=batch_id, narrow=quoted_again)
         self._alerts.put(price_jumps(batch, remembered), batch_id)
-        last_prices.merge(keep_last(batch, LISTING_KEY, "ingest_seq"), version=batch_id)
+        last_prices.merge(newest, version=batch_id)
 
     def result(self) -> DataFrame:
         return self._alerts.read()

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricetide.operators.cleaning import is_valid
+from pricetide.operators.skew import join_lookup
 from pricetide.runtime.scratch import materialize
 from pricetide.schemas import LONG, SHOP_KEY, TEXT, TIMESTAMP, schema_of
 from pricetide.sources.versioned_table import VersionedTable
@@ -67,12 +68,13 @@ class CrawlSessions(StreamingJob):
             F.expr(f"min(session_start) - INTERVAL {SESSION_GAP} AS reach_from"),
             F.expr(f"max(session_end) + INTERVAL {SESSION_GAP} AS reach_to"),
         )
-        reopened = materialize(
-            self._sessions.read(before=batch_id)
-            .join(reach, list(SHOP_KEY))
-            .where("session_end >= reach_from AND session_start <= reach_to")
-            .select(_SESSION.names)
-        )
+
+        def within_reach(stored: DataFrame) -> DataFrame:
+            """A session only ever grows, so once within reach it stays there."""
+            near = "session_end >= reach_from AND session_start <= reach_to"
+            return join_lookup(stored, reach, SHOP_KEY).where(near)
+
+        reopened = materialize(self._sessions.read(before=batch_id, narrow=within_reach))
         sessions = join_pieces(reopened.unionByName(arrived))
         self._sessions.merge(sessions, deletes=reopened, version=batch_id)
 

@@ -66,6 +66,7 @@ def test_ancestors_of_a_deep_chain_and_of_a_cycle(spark):
     assert rows(ancestors) == chain + cycle
 
 
+# Made-up masters with awkward names. In GBK, the second byte of 淺 is a backslash.
 MASTER_FILES = {
     "categories.csv": '名称,weight,hierarchy,category_id\n"蛋,\n奶",0.6,3.0,10\n粮,0.4,3,20\n',
     "products.csv": "product_id,名称,category_id,weight\n1,淺,20,1\n2,米,20,1\n1,淺,10,1\n",

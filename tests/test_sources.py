@@ -60,6 +60,7 @@ def test_a_json_array_is_ordered_unescaped_and_free_of_nan(spark, tmp_path):
 def test_a_file_split_between_tasks_keeps_its_header_and_order(spark, tmp_path):
     lines = ["sales,date", *(f"{number},2023-06-01" for number in range(3000))]
     (tmp_path / "a b+[c].csv").write_text("\r\n".join(lines), encoding="utf-8-sig", newline="")
+    # A made-up, corrupt archive.
     (tmp_path / "not gzip.csv.gz").write_text("would fail if it were opened")
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": 4000}):
         read = quote_files.read_lines(quote_files.find_quote_files(spark, str(tmp_path)))

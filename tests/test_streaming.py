@@ -63,6 +63,20 @@ def test_a_replayed_batch_of_prices_counts_once(spark, awkward_dir, tmp_path, mo
     assert_same_rows(result, defined_result("stream_cpi_index", awkward_dir))
 
 
+@pytest.mark.parametrize(
+    ("name", "job_class"),
+    [("stream_crawl_sessions", CrawlSessions), ("stream_latest_prices", LatestPrices)],
+)
+def test_many_batches_in_no_order_give_the_same_result(
+    spark, awkward_dir, tmp_path, name, job_class
+):
+    inputs.quotes(spark, awkward_dir).repartition(12).write.parquet(f"{tmp_path}/inbox")
+    job = job_class(spark, str(tmp_path))
+    job.start(f"{tmp_path}/inbox", files_per_batch=1).awaitTermination()
+    assert len(list(tmp_path.glob("*/*-snapshot"))) == 2
+    assert_same_rows(job.result(), defined_result(name, awkward_dir))
+
+
 def test_an_invalid_quote_is_quarantined_and_does_not_block_a_later_one(spark, tmp_path):
     quotes = quotes_frame(spark, [{"shop_id": None, "price": price} for price in (-1.0, 2.0, 3.0)])
     job = QuoteIngest(spark, str(tmp_path))

@@ -14,6 +14,7 @@ from pricetide.sources import formats
 from pricetide.sources.warehouse import CLEAN, INDICES, RAW, SKU_SUMMARY, TABLES, Warehouse
 from tests.support import assert_same_rows, day, lines_frame, physical_plan, quotes_frame, rows
 
+# Made-up files, one of them with a line that has no date.
 HEADER = "date,sku_id,product_name,price,sales"
 FILES = {
     "june.csv": [HEADER, "2023-06-02,B,b,20,1", "2023-06-01,A,a,10,2", "soon,A,a,10,2"],
