@@ -6,7 +6,7 @@ writes a new folder, which counts only once Spark has marked it complete::
     0000000000-snapshot/    every row
     0000000001-changes/     the rows inserted, updated or deleted by step 1
 
-A failed step therefore leaves the earlier content readable, and repeating a finished step does
+A failed step therefore leaves the earlier content readable, and repeating the last step does
 nothing. That is what a streaming sink needs when a batch is replayed.
 """
 
@@ -60,18 +60,16 @@ class VersionedTable:
 
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
         """Make ``rows`` the table's whole content."""
-        upcoming = self.next_version()
-        version = upcoming if version is None else version
-        if version >= upcoming:
+        version = self._unfinished(version)
+        if version is not None:
             self._write(self._stamped(rows, version), version, "snapshot")
 
     def merge(
         self, upserts: DataFrame, deletes: DataFrame | None = None, version: int | None = None
     ) -> None:
         """Remove the rows ``deletes``, then insert or update ``upserts``, as one step."""
-        upcoming = self.next_version()
-        version = upcoming if version is None else version
-        if version < upcoming:
+        version = self._unfinished(version)
+        if version is None:
             return
         folders = self._folders()
         changes = self._stamped(upserts, version)
@@ -84,6 +82,15 @@ class VersionedTable:
         else:
             self._write(changes, version, "changes")
 
+    def _unfinished(self, version: int | None) -> int | None:
+        """The number of the step to write, or None if it only repeats the last one."""
+        upcoming = self.next_version()
+        if version is None:
+            return upcoming
+        if version < upcoming - 1:
+            raise ValueError(f"{self.path} is past step {version}; was a checkpoint reset?")
+        return version if version >= upcoming else None
+
     def _folders(self, before: int | None = None) -> list[str]:
         """The latest complete snapshot and the complete changes after it."""
         folders: list[str] = []

@@ -149,3 +149,5 @@ def test_a_failed_or_repeated_step_changes_nothing(spark, tmp_path):
 
     table.merge(frame(spark, [("a", 2)], PAIRS))
     assert rows(table.read()) == [("a", 2)]
+    with pytest.raises(ValueError, match="past step 0"):
+        table.merge(frame(spark, [("a", 9)], PAIRS), version=0)
