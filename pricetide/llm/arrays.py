@@ -9,6 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 # A kernel's working arrays are some tens of times the size of the text it is given.
 BLOCK_BYTES = 1 << 20
@@ -19,7 +20,7 @@ _MIXERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 
 
 def text_function(
-    kernel: Callable[[pa.Array], pa.Array], returns: str, block_bytes: int = BLOCK_BYTES
+    kernel: Callable[[pa.Array], pa.Array], returns: DataType | str, block_bytes: int = BLOCK_BYTES
 ) -> Callable[[Column | str], Column]:
     """A column function that hands ``kernel`` whole texts, about ``block_bytes`` at a time."""
 
@@ -118,3 +119,8 @@ class SortedKeys:
         places = np.minimum(np.searchsorted(self.keys, wanted), len(self.keys) - 1)
         found = self.keys[places] == wanted
         return likely[found], places[found]
+
+    def contains(self, probes: np.ndarray) -> np.ndarray:
+        flags = np.zeros(probes.shape, bool)
+        flags.ravel()[self.find(probes.ravel())[0]] = True
+        return flags

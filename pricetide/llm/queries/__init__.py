@@ -8,16 +8,44 @@ from __future__ import annotations
 
 from pathlib import Path
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricetide.llm import decontamination, jaccard_join, substring_dedup
+from pricetide.llm import (
+    decontamination,
+    jaccard_join,
+    licences,
+    quality,
+    sentence_pieces,
+    style_tree,
+    substring_dedup,
+    url_filter,
+    warc,
+)
+from pricetide.llm.piece_model import load_model
+from pricetide.runtime import filesystem
+from pricetide.runtime.scratch import new_path
+
+# The crawl's rules, as verdict, host and path.
+URL_RULES = [
+    ("block", "net", "/"),
+    ("allow", "example.net", "/en/"),
+    ("block", "example.com", "/de/"),
+    ("allow", "org", "/fr/"),
+]
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def read_reviews(spark: SparkSession, data_dir: str) -> DataFrame | None:
+    """The hand-made ``labels`` of some documents, if the folder has any."""
+    has_labels = filesystem.exists(spark, f"{data_dir}/labels.parquet")
+    return read_table(spark, data_dir, "labels") if has_labels else None
+
+
 def definition(name: str) -> str:
     """The SQL that computes the named query's result."""
     return Path(__file__).with_name(f"{name}.sql").read_text(encoding="utf-8")
@@ -50,3 +78,56 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
         "n_removed",
         F.sha2(F.coalesce(kept_words, F.lit("")), 256).alias("kept_sha256"),
     )
+
+
+def licence_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, where the four commonest notices stand, all licences found, and their terms."""
+    is_base = F.filter("notices", lambda notice: notice["phrase"].isin(*licences.BASE_NOTICES))
+    found = licences.scan_licences(read_table(spark, data_dir, "documents"))
+    return found.withColumn("base", is_base).selectExpr(
+        "doc_id",
+        "n_words",
+        "CAST(size(base) AS BIGINT) AS n_base",
+        "array_min(base.word) AS first_word",
+        "array_max(base.word) AS last_word",
+        "array_join(sort_array(array_distinct(base.label)), ',') AS base_labels",
+        "array_join(labels, ',') AS labels",
+        "score",
+        "terms",
+    )
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per page, the rule that fits its URL and whether it is allowed, by that or by its aliases."""
+    rules = spark.createDataFrame(pa.table(list(zip(*URL_RULES)), ["verdict", "host", "path"]))
+    return url_filter.judge_urls(read_table(spark, data_dir, "pages"), rules)
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its quality and toxicity by a classifier trained on the corpus itself."""
+    docs = read_table(spark, data_dir, "documents")
+    return quality.train_classifier(docs, read_reviews(spark, data_dir)).score(docs)
+
+
+def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per page, the text of its article."""
+    return style_tree.extract_main_text(read_table(spark, data_dir, "pages"))
+
+
+def token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its SentencePiece ids and whether they decode to its text."""
+    return sentence_pieces.encode_documents(read_table(spark, data_dir, "documents"), load_model())
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the pages to WARC archives, read these back, and describe each page's record."""
+    folder = new_path(spark, "archives")
+    warc.write_warc(read_table(spark, data_dir, "pages"), folder)
+    return warc.capture_index(warc.read_warc(spark, folder, with_payload=False)).selectExpr(
+        "page_id",
+        "payload_bytes",
+        "substring_index(payload_digest, ':', -1) AS payload_digest",
+        "record_type",
+        "refers_to",
+        "problem",
+    )
