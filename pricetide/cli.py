@@ -9,7 +9,6 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pricetide.operators import synthetic
 from pricetide.operators.cleaning import clean_quotes
 from pricetide.plans import warehouse_import, warehouse_serving
 from pricetide.plans.backfill import backfill
@@ -50,14 +49,6 @@ def main(arguments: Sequence[str] | None = None) -> int:
     return args.command(SparkSession.getActiveSession() or build_session(), args) or 0
 
 
-def _generate(spark: SparkSession, args: Namespace) -> None:
-    """Write a new Parquet table of synthetic quotes."""
-    quotes = synthetic.generate_quotes(
-        spark, args.skus, _period(args), args.seed, args.dirty_rate, args.repeat_rate
-    )
-    quotes.write.parquet(args.output)
-
-
 def _sales_index(spark: SparkSession, args: Namespace) -> None:
     """Publish raw and clean quotes, daily summaries, indices, movers and the daily report."""
     run_sales_index(_quotes(spark, args), args.output, _period(args), args.base_date)
@@ -162,15 +153,14 @@ def _warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
 
 
 def _parser() -> ArgumentParser:
-    source, output, period, index, quotes, store, warehouse = (
-        ArgumentParser(add_help=False) for _ in range(7)
+    source, output, index, quotes, store, warehouse = (
+        ArgumentParser(add_help=False) for _ in range(6)
     )
     source.add_argument("--input", required=True, help="folder to read")
     output.add_argument("--output", required=True, help="folder to publish under")
-    for options in (period, index, store):
+    for options in (index, store):
         options.add_argument("--start-date", type=parse_day, default=INDEX_PERIOD.start)
         options.add_argument("--end-date", type=parse_day, default=INDEX_PERIOD.end)
-    for options in (index, store):
         options.add_argument("--base-date", type=parse_day, default=BASE_DATE)
     quotes.add_argument("--quotes", required=True, help="file or folder of raw quotes")
     quotes.add_argument("--format", choices=["parquet", "csv"], default="parquet")
@@ -187,12 +177,6 @@ def _parser() -> ArgumentParser:
         options.set_defaults(command=command)
         return options
 
-    options = add("generate", _generate, output, period)
-    options.add_argument("--skus", type=int, default=2000)
-    options.add_argument("--seed", type=int, default=0)
-    options.add_argument("--dirty-rate", type=float, default=synthetic.DIRTY_RATE)
-    options.add_argument("--repeat-rate", type=float, default=0.0)
-
     options = add("sales-index", _sales_index, quotes, output, index)
     options.add_argument("--date", type=parse_day, help="run this day instead of the range")
     add("dashboard", _dashboard, quotes, output, index)

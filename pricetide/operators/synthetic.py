@@ -1,4 +1,4 @@
-"""Synthetic quotes of any size, for load tests and for rehearsing the cleaning rules.
+"""Planting known faults in real quotes, to rehearse the cleaning rules and data checks.
 
 Every draw is a hash of the seed, the row's key and the purpose of the draw. The same seed thus
 gives the same table whatever the partitioning, and a retried task rebuilds the same rows.
@@ -6,57 +6,17 @@ gives the same table whatever the partitioning, and a retried task rebuilds the
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricetide.functions.dates import is_promotion_day, is_weekend
-from pricetide.functions.numeric import round2
 from pricetide.operators.skew import Groups, per_group
-from pricetide.schemas import DELIVERED_QUOTES
-from pricetide.settings import Period
-
-# The default market: its platforms, its categories with their base price ranges, and its brands.
-PLATFORMS = ("淘宝", "京东", "拼多多")
-CATEGORY_PRICE_RANGES = {
-    "手机数码": (500, 8500),
-    "电脑办公": (300, 15000),
-    "家用电器": (200, 5200),
-    "食品饮料": (5, 200),
-    "服饰鞋包": (50, 1500),
-    "美妆个护": (30, 800),
-    "运动户外": (80, 3000),
-    "日用百货": (10, 500),
-}
-OTHER_CATEGORY_PRICE_RANGE = (100, 1100)
-BRANDS = tuple(f"品牌{number:02d}" for number in range(1, 19))
 
 DIRTY_RATE = 0.02
 FAULTS = ("negative_price", "negative_sales", "empty_name", "spike")
 
 
-@dataclass(frozen=True)
-class Market:
-    """The shape of a synthetic market."""
-
-    platforms: Sequence[str] = PLATFORMS
-    categories: Sequence[str] = tuple(CATEGORY_PRICE_RANGES)
-    brands: Sequence[str] = BRANDS
-    price_ranges: Mapping[str, tuple[float, float]] = field(
-        default_factory=CATEGORY_PRICE_RANGES.copy
-    )
-    subcategories: int = 3
-    shops_per_platform: int = 500
-    quotes_per_day: tuple[int, int] = (2, 5)
-    daily_sales: tuple[int, int] = (50, 250)
-    price_noise: float = 0.05
-
-
-MARKET = Market()
-
-
 class _Draws:
     """Repeatable random values for the rows that ``keys`` identify."""
 
@@ -76,81 +36,6 @@ class _Draws:
         return F.get(F.lit(list(values)), self.integer(purpose, 0, len(values) - 1))
 
 
-def numbered_skus(spark: SparkSession, count: int) -> DataFrame:
-    """``sku_id`` and ``product_id`` for ``count`` SKUs."""
-    return spark.range(1, count + 1).selectExpr(
-        "format_string('SKU%04d', id) AS sku_id", "format_string('PROD%04d', id) AS product_id"
-    )
-
-
-def draw_catalog(skus: DataFrame, seed: int = 0, market: Market = MARKET) -> DataFrame:
-    """Give each ``sku_id`` a name, category, subcategory, brand and base price."""
-    draws = _Draws(seed, "sku_id")
-    ranges = [
-        [float(bound) for bound in market.price_ranges.get(category, OTHER_CATEGORY_PRICE_RANGE)]
-        for category in market.categories
-    ]
-    category = draws.integer("category", 0, len(market.categories) - 1)
-    price_range = F.get(F.lit(ranges), category)
-    subcategory = draws.integer("subcategory", 1, market.subcategories)
-    return (
-        skus.withColumn("category_l1", F.get(F.lit(list(market.categories)), category))
-        .withColumn("category_l2", F.format_string("%s子类%d", "category_l1", subcategory))
-        .withColumn("brand", draws.choice("brand", market.brands))
-        .withColumn("product_name", F.concat("brand", "category_l1", "sku_id"))
-        .withColumn("base_price", draws.uniform("base price", price_range[0], price_range[1]))
-        .withColumn("base_price", round2("base_price"))
-    )
-
-
-def expand_quotes(
-    catalog: DataFrame, period: Period, seed: int = 0, market: Market = MARKET
-) -> DataFrame:
-    """A few regular quotes for each catalogue SKU and day, numbered in ``offer``."""
-    sku_day = _Draws(seed, "sku_id", "date")
-    quote = _Draws(seed, "sku_id", "date", "offer")
-    offers = F.sequence(F.lit(1), sku_day.integer("offers", *market.quotes_per_day))
-    shop_number = quote.integer("shop", 1, market.shops_per_platform)
-    noise = quote.uniform("price", 1 - market.price_noise, 1 + market.price_noise)
-    time_of_day = F.make_dt_interval(secs=quote.integer("time", 0, 24 * 60 * 60 - 1))
-    day_numbers = F.expr(f"slice(sequence(0, {period.day_count}), 1, {period.day_count})")
-    return (
-        catalog.withColumn("day", F.explode(day_numbers))
-        .withColumn("date", F.expr(f"date_add(DATE '{period.start}', day)"))
-        .withColumn("offer", F.explode(offers))
-        .withColumn("platform", quote.choice("platform", market.platforms))
-        .withColumns(
-            {
-                "shop_id": F.format_string("SHOP_%s_%04d", "platform", shop_number),
-                "price": F.col("base_price") * noise,
-                "sales": quote.integer("sales", *market.daily_sales).cast("long"),
-                "is_promo": F.lit(0),
-                "collect_time": F.col("date").cast("timestamp_ntz") + time_of_day,
-            }
-        )
-        .withColumn("price", round2("price"))
-        .drop("day", "base_price")
-    )
-
-
-def apply_calendar_effects(quotes: DataFrame, seed: int = 0) -> DataFrame:
-    """Promotion days cut prices by 10-30% and multiply sales by 2-5. Weekends add 20% of sales."""
-    draws = _Draws(seed, "ingest_seq")
-    promoted = is_promotion_day("date")
-    sales = (
-        F.when(promoted, F.col("sales") * draws.integer("uplift", 2, 5))
-        .when(is_weekend("date"), F.expr("bigint(sales * 1.2D)"))
-        .otherwise(F.col("sales"))
-    )
-    effects = {
-        "price": F.when(promoted, round2("price * discount")).otherwise(F.col("price")),
-        "sales": sales,
-        "is_promo": F.when(promoted, 1).otherwise(0),
-    }
-    discounted = quotes.withColumn("discount", draws.uniform("discount", 0.7, 0.9))
-    return discounted.withColumns(effects).drop("discount")
-
-
 def inject_faults(quotes: DataFrame, rate: float = DIRTY_RATE, seed: int = 0) -> DataFrame:
     """Corrupt exactly ``rate`` of each day's quotes, rounded down but at least one.
 
@@ -188,27 +73,3 @@ def repeat_quotes(quotes: DataFrame, rate: float, seed: int = 0) -> DataFrame:
         .withColumn("ingest_seq", F.expr("2 * ingest_seq + copy"))
         .drop("copy")
     )
-
-
-def generate_quotes(
-    spark: SparkSession,
-    sku_count: int,
-    period: Period,
-    seed: int = 0,
-    dirty_rate: float = DIRTY_RATE,
-    repeat_rate: float = 0.0,
-    market: Market = MARKET,
-) -> DataFrame:
-    """A whole table of raw quotes: daily offers with calendar effects, faults and repeats."""
-    most_offers = market.quotes_per_day[1]
-    day, sku = f"datediff(date, DATE '{period.start}')", "bigint(substr(sku_id, 4)) - 1"
-    arrival = f"({day} * {sku_count}L + {sku}) * {most_offers} + offer"
-    catalog = draw_catalog(numbered_skus(spark, sku_count), seed, market)
-    quotes = expand_quotes(catalog, period, seed, market)
-    quotes = quotes.selectExpr("*", f"{arrival} AS ingest_seq", "date AS load_date")
-    quotes = apply_calendar_effects(quotes, seed)
-    if dirty_rate:
-        quotes = inject_faults(quotes, dirty_rate, seed)
-    if repeat_rate:
-        quotes = repeat_quotes(quotes, repeat_rate, seed)
-    return quotes.select(DELIVERED_QUOTES.names)

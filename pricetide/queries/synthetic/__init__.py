@@ -1,4 +1,4 @@
-"""Synthetic counterparts of the collected quotes, for load tests and rehearsals."""
+"""The collected quotes with planted faults, for rehearsing the cleaning rules."""
 
 from __future__ import annotations
 
@@ -6,25 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pricetide.operators import synthetic
 from pricetide.queries import inputs
-from pricetide.settings import Period
-
-REHEARSAL_PERIOD = Period.of("2023-06-01", "2023-06-30")
-
-
-def synth_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A stand-in catalogue: every quoted SKU with a drawn name, category, brand and base price."""
-    skus = inputs.quotes(spark, data_dir).where("sku_id IS NOT NULL").select("sku_id").distinct()
-    return synthetic.draw_catalog(skus)
-
-
-def expand_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A month of regular quotes for the stand-in catalogue."""
-    return synthetic.expand_quotes(synth_catalog(spark, data_dir), REHEARSAL_PERIOD)
-
-
-def apply_calendar_effects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The valid quotes as they would be if every shop joined every promotion day."""
-    return synthetic.apply_calendar_effects(inputs.valid(spark, data_dir))
 
 
 def inject_dirty(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,9 @@ import pytest
 from pricetide.cli import main
 from pricetide.plans.sales_index import RAW
 from pricetide.plans.store import PriceStore
-from tests.support import rows
+from pricetide.queries import inputs
+from pricetide.settings import Period
+from tests.support import day, rows
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -18,9 +20,10 @@ def run(command):
 
 
 @pytest.fixture(scope="module")
-def published(spark, tmp_path_factory):
+def published(spark, small_dir, tmp_path_factory):
     root = tmp_path_factory.mktemp("published")
-    run(f"generate --output {root}/quotes --skus 20 --end-date 2023-06-03")
+    first_days = inputs.quotes(spark, small_dir).where(Period(day(1), day(3)).covers())
+    first_days.write.parquet(f"{root}/quotes")
     run(f"sales-index --quotes {root}/quotes --output {root}")
     return root
 

@@ -1,8 +1,8 @@
-"""Synthetic quotes have the stated shape, and the index jobs accept them."""
+"""Planted faults have the stated shape, and cleaning copes with them."""
 
 import pytest
+from pyspark.sql import functions as F
 
-from pricetide import schemas
 from pricetide.operators import quality, synthetic
 from pricetide.operators.cleaning import clean_quotes
 from pricetide.operators.relational import union_all
@@ -11,61 +11,28 @@ from pricetide.plans.datasets import IndexDatasets
 from pricetide.queries import inputs
 from pricetide.queries import synthetic as rehearsals
 from pricetide.runtime.scratch import materialize
-from pricetide.settings import Period
-from tests.support import assert_same_rows, day, frame, quotes_frame, rows, session_settings
+from pricetide.settings import INDEX_PERIOD
+from tests.support import assert_same_rows, quotes_frame, rows, session_settings
 
 
-def test_generated_quotes_pass_the_checks_and_start_the_index_at_100(spark):
-    period = Period(day(1), day(3))
-    quotes = materialize(synthetic.generate_quotes(spark, 2000, period, seed=42, repeat_rate=0.03))
-    assert quotes.schema.toNullable() == schemas.DELIVERED_QUOTES
+def test_sample_quotes_with_planted_faults_pass_the_checks_once_cleaned(spark, small_dir):
+    one_label = {"product_name": "name", "category_l2": "kind", "brand": "brand"}
+    sound = inputs.clean(spark, small_dir).withColumn("category_l1", F.right("sku_id", F.lit(1)))
+    sound = materialize(sound.withColumns({k: F.lit(v) for k, v in one_label.items()}).dropna())
+    quotes = materialize(synthetic.repeat_quotes(synthetic.inject_faults(sound), rate=0.03))
     assert quotes.select("ingest_seq").distinct().count() == quotes.count()
-    originals = quotes.drop("ingest_seq").distinct()
-    assert quotes.count() / originals.count() == pytest.approx(1.03, abs=0.01)
+    assert quotes.count() / sound.count() == pytest.approx(1.03, abs=0.01)
 
-    listed = [(name, "category_l1") for name in synthetic.MARKET.categories]
-    listed += [(name, "platform") for name in synthetic.MARKET.platforms]
     clean = clean_quotes(quotes)
     datasets = IndexDatasets(clean)
     checks = [
-        quality.check_keys(quotes, period),
-        quality.check_domains(quotes, frame(spark, listed, schemas.KNOWN_DOMAINS)),
+        quality.check_keys(quotes, INDEX_PERIOD),
         quality.check_clean(clean),
         quality.check_sku_coverage(quotes, clean),
         quality.check_base_index(datasets.overall_index),
     ]
     assert rows(union_all(checks).where("NOT passed")) == []
-    assert datasets.daily_report.count() == 3
-
-
-def test_base_prices_lie_in_their_categorys_range(spark):
-    market = synthetic.Market(categories=["食品饮料", "unlisted"])
-    catalog = synthetic.draw_catalog(synthetic.numbered_skus(spark, 500), market=market).toPandas()
-    prices = catalog.groupby("category_l1").base_price
-    assert prices.get_group("食品饮料").between(5, 200).all()
-    assert prices.get_group("unlisted").between(100, 1100).all()
-    assert (catalog.category_l2.nunique(), catalog.brand.nunique()) == (6, 18)
-
-
-def test_every_sku_gets_two_to_five_quotes_a_day_near_its_base_price(spark, awkward_dir):
-    catalog = rehearsals.synth_catalog(spark, awkward_dir)
-    base_prices = dict(rows(catalog, "sku_id", "base_price"))
-    quotes = rehearsals.expand_quotes(spark, awkward_dir).toPandas()
-    offers = quotes.groupby(["sku_id", "date"]).size()
-    assert len(offers) == 30 * len(base_prices) and set(offers) == {2, 3, 4, 5}
-    assert (quotes.price / quotes.sku_id.map(base_prices)).between(0.949, 1.051).all()
-    assert quotes.sales.between(50, 250).all()
-    assert (quotes.collect_time.dt.date == quotes.date).all()
-    assert synthetic.expand_quotes(catalog, Period(day(2), day(1))).collect() == []
-
-
-def test_calendar_effects(spark):
-    week = quotes_frame(spark, [{"date": day(n), "price": 100.0, "sales": 54} for n in range(1, 5)])
-    effects = rows(synthetic.apply_calendar_effects(week), "date", "price", "sales", "is_promo")
-    thursday, friday, saturday, sunday = (row[1:] for row in effects)
-    assert thursday == (100.0, 54, 0)
-    assert 70 <= friday[0] <= 90 and friday[1] in (108, 162, 216, 270) and friday[2] == 1
-    assert saturday == sunday == (100.0, 64, 0)
+    assert datasets.daily_report.count() == sound.select("date").distinct().count()
 
 
 def test_exactly_the_stated_share_of_each_day_is_corrupted(spark, awkward_dir):
