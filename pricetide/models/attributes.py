@@ -6,7 +6,7 @@ so that the result shows how well it does on SKUs it hasn't seen.
 
 from __future__ import annotations
 
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,8 +16,10 @@ from pricetide.operators.skew import join_lookup, with_median
 from pricetide.runtime.scratch import materialize
 from pricetide.schemas import LABELS
 
-# With so few terms the regression is solved in one pass, from its normal equations.
-PRICE_TERMS = 1000
+# Terms are hashed into this many buckets each, so that few share a weight. Beyond the most buckets
+# that the solver should hold, more of them share one. No term is ever left out.
+_BUCKETS_PER_TERM = 64
+_MAX_BUCKETS = 1 << 22
 
 # The ridge penalty weighs as much as this many SKUs on which a term had no effect.
 RIDGE_PENALTY = 1.0
@@ -26,7 +28,7 @@ RIDGE_PENALTY = 1.0
 _CONSTANT_TERM = "*"
 
 
-def hedonic_prices(clean: DataFrame, terms: int = PRICE_TERMS) -> DataFrame:
+def hedonic_prices(clean: DataFrame) -> DataFrame:
     """Each SKU's median price, and the price that its name, categories and brand predict.
 
     The model is a ridge regression of log price on those labels and the name's character pairs.
@@ -49,8 +51,10 @@ def hedonic_prices(clean: DataFrame, terms: int = PRICE_TERMS) -> DataFrame:
     if lowest == highest:
         return skus.select(*columns, F.exp(F.lit(lowest)).alias("predicted_price"))
 
-    vectorizer = _vectorizer(training, terms)
-    regression = LinearRegression(regParam=RIDGE_PENALTY / count, standardization=False)
+    vectorizer = _vectorizer(training)
+    regression = LinearRegression(
+        regParam=RIDGE_PENALTY / count, standardization=False, solver="l-bfgs", maxIter=500, tol=1e-14
+    )
     model = regression.fit(vectorizer.transform(training))
     within_known_range = F.least(F.greatest("prediction", F.lit(lowest)), F.lit(highest))
     predicted = model.transform(vectorizer.transform(skus))
@@ -113,14 +117,8 @@ def _name_terms() -> Column:
     return F.expr(f"array_union({pairs}, array('{_CONSTANT_TERM}'))")
 
 
-def _vectorizer(training: DataFrame, size: int) -> CountVectorizerModel:
-    """Encodes the commonest terms. Ties go by the term, so that a refit gives the same model."""
-    commonest = (
-        training.selectExpr("explode(terms) AS term")
-        .groupBy("term")
-        .count()
-        .orderBy(F.desc("count"), "term")
-        .take(size)
-    )
-    vocabulary = [row.term for row in commonest]
-    return CountVectorizerModel.from_vocabulary(vocabulary, "terms", "features")
+def _vectorizer(training: DataFrame) -> HashingTF:
+    """Encodes all terms without a vocabulary, in a space that grows with their number."""
+    terms = training.selectExpr("explode(terms) AS term").distinct().count()
+    buckets = min(1 << (terms * _BUCKETS_PER_TERM).bit_length(), _MAX_BUCKETS)
+    return HashingTF(numFeatures=buckets, binary=True, inputCol="terms", outputCol="features")

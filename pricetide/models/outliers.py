@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricetide.operators.skew import Groups, join_lookup, per_group, with_median
@@ -85,7 +85,8 @@ def score_quotes(valid: DataFrame, review_score: float = REVIEW_SCORE) -> DataFr
 
     Log price and log sales are modelled as a SKU level plus a weekday-and-promotion effect plus
     a shop effect. ``price_z`` and ``sales_z`` are the residuals in units of the SKU's own spread,
-    and ``anomaly_score`` is the larger in size.
+    and ``anomaly_score`` is the larger in size. A SKU, day or shop without one normal quote has no
+    effect of its own, so its quotes are measured against everyone else's.
     """
     quotes = valid.selectExpr(
         "ingest_seq",
@@ -108,7 +109,7 @@ def score_quotes(valid: DataFrame, review_score: float = REVIEW_SCORE) -> DataFr
         normal, quotes = _subtract(normal, effects, key), _subtract(quotes, effects, key)
 
     return (
-        join_lookup(quotes, _spreads(normal), ["sku_id"])
+        _with_spreads(quotes, normal)
         .selectExpr(
             "ingest_seq",
             *QUOTE_KEY,
@@ -135,20 +136,21 @@ def _effects(normal: DataFrame, key: str, prior_quotes: int) -> DataFrame:
 
 def _subtract(quotes: DataFrame, effects: DataFrame, key: str) -> DataFrame:
     residuals = {
-        f"{name}_residual": F.expr(f"{name}_residual - {name}_effect") for name in _MEASURES
+        f"{name}_residual": F.expr(f"{name}_residual - coalesce({name}_effect, 0)")
+        for name in _MEASURES
     }
-    return join_lookup(quotes, effects, [key]).withColumns(residuals).select(quotes.columns)
+    return join_lookup(quotes, effects, [key], "left").withColumns(residuals).select(quotes.columns)
 
 
-def _spreads(normal: DataFrame) -> DataFrame:
-    """Each SKU's residual standard deviations, pulled towards those of all SKUs."""
+def _with_spreads(quotes: DataFrame, normal: DataFrame) -> DataFrame:
+    """Add each SKU's residual standard deviations, pulled towards those of all SKUs."""
     squares = (F.expr(f"sum(pow({name}_residual, 2)) AS {name}_squares") for name in _MEASURES)
     skus = materialize(normal.groupBy("sku_id").agg(F.expr("count(*) AS quotes"), *squares))
-
-    def spread(name: str) -> Column:
-        pooled = skus.selectExpr(f"sum({name}_squares) / sum(quotes)").scalar()
-        with_prior = F.col(f"{name}_squares") + _PRIOR_QUOTES * pooled
-        variance = with_prior / (F.col("quotes") + _PRIOR_QUOTES)
-        return F.greatest(F.sqrt(variance), F.lit(_LEAST_SPREAD)).alias(f"{name}_spread")
-
-    return materialize(skus.select("sku_id", *map(spread, _MEASURES)))
+    pooled = skus.selectExpr(*(f"sum({name}_squares) / sum(quotes)" for name in _MEASURES)).first()
+
+    spreads = {}
+    for name, variance in zip(_MEASURES, pooled):
+        with_prior = F.zeroifnull(f"{name}_squares") + _PRIOR_QUOTES * (variance or 0.0)
+        deviation = F.sqrt(with_prior / (F.zeroifnull("quotes") + _PRIOR_QUOTES))
+        spreads[f"{name}_spread"] = F.greatest(deviation, F.lit(_LEAST_SPREAD))
+    return join_lookup(quotes, skus, ["sku_id"], "left").withColumns(spreads)

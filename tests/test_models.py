@@ -70,6 +70,17 @@ def test_anomaly_scores_single_out_planted_faults(spark):
     assert rows(scores.where("needs_review"), "ingest_seq") == [(101,), (301,), (501,)]
 
 
+def test_a_shop_with_only_bad_prices_is_scored_and_flagged(spark):
+    quotes = [
+        {"date": day(number), "shop_id": shop, "price": price, "is_promo": int(shop == "cents")}
+        for number in range(1, 8)
+        for shop, price in (("a", 100.0), ("b", 101.0), ("c", 99.0), ("cents", 1.0))
+    ]
+    scores = outliers.score_quotes(quotes_frame(spark, quotes))
+    assert scores.where("anomaly_score >= 0").count() == 28
+    assert rows(scores.where("needs_review"), "shop_id") == [("cents",)] * 7
+
+
 def test_elasticity_recovers_planted_coefficients_or_declines(spark):
     quotes = [
         {"shop_id": shop, "price": price, "is_promo": promo, "sales": int(size / price**2) << promo}
@@ -148,6 +159,19 @@ def test_the_price_model_with_little_to_go_on(spark, skus, expected):
     assert [price for (price,) in rows(model, "predicted_price")] == pytest.approx(expected)
 
 
+def test_thousands_of_brands_all_reach_the_price_model(spark):
+    draw = random.Random(6)
+    levels = [math.exp(draw.gauss(4, 1)) for _ in range(3000)]
+    quotes = [
+        {"sku_id": f"K{brand}-{item}", "brand": f"B{brand}", "price": level * draw.uniform(0.9, 1.1)}
+        for brand, level in enumerate(levels)
+        for item in range(5)
+    ]
+    model = attributes.hedonic_prices(quotes_frame(spark, quotes)).where("held_out").toPandas()
+    actual, predicted = np.log(model.actual_price), np.log(model.predicted_price)
+    assert root_mean_square(actual - predicted) < 0.3 * root_mean_square(actual - actual.mean())
+
+
 def test_names_predict_held_out_categories(spark, large_dir):
     tested = models.category_from_name(spark, large_dir).where("subset = 'test'").toPandas()
     assert (tested.known_category == tested.predicted_category).mean() >= 0.75
