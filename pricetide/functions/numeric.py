@@ -47,7 +47,8 @@ def change_pct(value: str, previous: str) -> Column:
 def rounded_mean(price: str, places: int = PRICE_PLACES) -> Column:
     """Aggregate: the exact mean of prices read as ``places``-place decimals, to 2 places.
 
-    A group with a price too large to count in whole units gets its floating-point mean.
+    Spark has no wider number than 28 digits to add exactly, so a group with a price of 10^22 or
+    more gets its floating-point mean instead of failing the job.
     """
     units = _whole_units(price, places)
     cents = _divide_half_even(f"sum({units})", f"count({price}) * {10 ** (places - 2)}")
@@ -61,9 +62,10 @@ def rounded_weighted_mean(index: str, weight: str) -> Column:
     A null index adds nothing but keeps its weight. Without any weight or index the mean is 0.
     """
     units = _whole_units(index, 2)
-    hundredths = _divide_half_even(f"sum({units} * {weight})", f"sum({weight})")
+    weighted = f"try_multiply({units}, {weight})"
+    hundredths = _divide_half_even(f"sum({weighted})", f"sum({weight})")
     approximate = _round2(f"try_divide(sum({index} * {weight}), sum({weight}))")
-    mean = f"if(count({units}) = count({index}), {hundredths} / 100, {approximate})"
+    mean = f"if(count({weighted}) = count({index} * {weight}), {hundredths} / 100, {approximate})"
     return F.expr(f"coalesce({mean}, 0D)")
 
 
@@ -92,7 +94,10 @@ def _round2(value: str) -> str:
 
 
 def _whole_units(value: str, places: int) -> str:
-    return f"CAST(try_cast(rint({value} * 1e{places}) AS bigint) AS decimal(20, 0))"
+    """Casting by way of a bigint is much faster, and gives the same wherever doubles are whole."""
+    units = f"rint({value} * 1e{places})"
+    small, large = f"CAST(bigint({units}) AS decimal(28, 0))", f"try_cast({units} AS decimal(28, 0))"
+    return f"if(abs({units}) < {2**53}, {small}, {large})"
 
 
 def _divide_half_even(numerator: str, denominator: str) -> str:
@@ -104,5 +109,6 @@ def _divide_half_even(numerator: str, denominator: str) -> str:
     divisor = f"nullif({denominator}, 0)"
     twice = f"(2 * CAST({divisor} AS decimal(20, 0)))"
     direct = f"rint(double({numerator}) / {divisor})"
-    in_parts = f"2D * ({numerator} div {twice}) + rint(double({numerator} % {twice}) / {divisor})"
+    rest = f"{numerator} % {twice}"
+    in_parts = f"double(({numerator} - {rest}) / {divisor}) + rint(double({rest}) / {divisor})"
     return f"if(abs({numerator}) < {2**52}, {direct}, {in_parts})"

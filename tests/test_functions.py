@@ -48,6 +48,14 @@ def test_rounded_mean_is_exact_however_rows_are_partitioned(spark):
         assert rows(means) == expected
 
 
+def test_a_huge_price_leaves_the_mean_independent_of_row_order(spark):
+    prices = [2e13] + [0.07] * 999
+    expected = [(round(Fraction(2 * 10**15 + 7 * 999, 1000)) / 100,)]
+    for ordered in (prices, prices[::-1]):
+        group = frame(spark, [(price,) for price in ordered], "price double").coalesce(1)
+        assert rows(group.agg(numeric.rounded_mean("price"))) == expected
+
+
 def test_an_absurd_price_does_not_fail_the_mean(spark):
     prices = frame(spark, [(1e300,), (1.0,)], "price double")
     assert rows(prices.agg(numeric.rounded_mean("price"))) == [(pytest.approx(5e299),)]
