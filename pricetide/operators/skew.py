@@ -17,6 +17,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, DateType, NumericType
 
 from pricetide.operators.relational import join_null_safe
 from pricetide.runtime.scratch import materialize
@@ -24,7 +25,8 @@ from pricetide.runtime.scratch import materialize
 # Session settings: the size from which a group is hot, and the largest lookup to broadcast.
 HOT_GROUP_ROWS = "spark.pricetide.hotGroupRows"
 BROADCAST_ROWS = "spark.pricetide.broadcastRows"
-_DEFAULTS = {HOT_GROUP_ROWS: 100_000, BROADCAST_ROWS: 1_000_000}
+BROADCAST_BYTES = "spark.pricetide.broadcastBytes"
+_DEFAULTS = {HOT_GROUP_ROWS: 100_000, BROADCAST_ROWS: 1_000_000, BROADCAST_BYTES: 64 << 20}
 
 # Bounds what the split route broadcasts. Any further group holds under 1/10,000 of the rows, a
 # fair share for one task, and takes the ordinary route.
@@ -61,13 +63,13 @@ def join_lookup(
 ) -> DataFrame:
     """Inner or left-sided join to a narrow table that has one row per key and is cheap to read.
 
-    A lookup counted to be small is broadcast, and the facts stay where they are. A larger one
+    A lookup measured to be small is broadcast, and the facts stay where they are. A larger one
     is joined by shuffle, except for the facts' hot keys, whose few lookup rows are broadcast.
     """
     keys = list(keys)
     if facts.select(keys).dtypes != lookup.select(keys).dtypes:
         raise TypeError(f"{keys} must have the same types on both sides of a lookup")
-    if lookup.count() <= _setting(facts, BROADCAST_ROWS):
+    if fits_broadcast(lookup):
         return facts.join(F.broadcast(lookup), keys, how)
     is_hot = hot_key_test(facts, keys)
     if is_hot is None:
@@ -76,9 +78,23 @@ def join_lookup(
     return facts.where(~is_hot).join(lookup, keys, how).unionByName(hot)
 
 
-def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+def fits_broadcast(lookup: DataFrame) -> bool:
+    """Whether a table is within the session's limits for a broadcast, in rows and in bytes."""
+    varying = (
+        f"coalesce(octet_length(CAST(`{field.name}` AS STRING)), 0)"
+        for field in lookup.schema
+        if not isinstance(field.dataType, (NumericType, DateType, BooleanType))
+    )
+    row_bytes = " + ".join([f"{8 * len(lookup.columns)}L", *varying])
+    count, size = lookup.selectExpr("count(*)", f"coalesce(sum({row_bytes}), 0)").first()
+    return count <= _setting(lookup, BROADCAST_ROWS) and size <= _setting(lookup, BROADCAST_BYTES)
+
+
+def hot_key_test(
+    rows: DataFrame, keys: Sequence[str], hot_size: int | None = None
+) -> Column | None:
     """A condition that holds for the rows of hot groups, or None if there are no such groups."""
-    hot_size = _setting(rows, HOT_GROUP_ROWS)
+    hot_size = hot_size or _setting(rows, HOT_GROUP_ROWS)
     probed_share = min(1.0, _PROBE_ROWS_PER_HOT_GROUP / hot_size)
     key_hash = f"xxhash64({', '.join(keys)})"
     largest = (

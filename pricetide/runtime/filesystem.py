@@ -2,13 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
-from contextlib import closing
+import json
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import closing, contextmanager
+from typing import Any
+from uuid import uuid4
 
 from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
 _COPY_BUFFER_BYTES = 1 << 16
+_LINE_BYTES = 256
+_PARALLEL_REQUESTS = 16
+_HIDDEN = ("_", ".")
 
 
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
@@ -56,24 +63,64 @@ def move_within(spark: SparkSession, folder: str, moves: Mapping[str, str]) -> N
     """Give files or subfolders of a folder new relative paths, which must not be taken."""
     system, _ = locate(spark, folder)
     to_path = _hadoop_class(spark, "fs.Path")
-    for source, target in moves.items():
+
+    def move(source: str, target: str) -> None:
         destination = to_path(f"{folder}/{target}")
         if system.exists(destination):
             raise FileExistsError(f"{folder}/{target}")
         if not system.rename(to_path(f"{folder}/{source}"), destination):
             raise OSError(f"cannot move {source} to {target} in {folder}")
 
+    with ThreadPoolExecutor(_PARALLEL_REQUESTS) as pool:
+        list(pool.map(move, moves.keys(), moves.values()))
+
+
+def file_sizes(spark: SparkSession, folder: str) -> list[int]:
+    """The size of each file in a folder that Spark doesn't hide."""
+    system, location = locate(spark, folder)
+    entries = system.listStatus(location) if system.exists(location) else []
+    return [one.getLen() for one in entries if not one.getPath().getName().startswith(_HIDDEN)]
+
+
+def first_lines(spark: SparkSession, paths: Sequence[str], skip_blank: bool = False) -> list[bytes]:
+    """The first line of each of some files on one file system, without reading on."""
+    if not paths:
+        return []
+    system, _ = locate(spark, paths[0])
+    to_path = _hadoop_class(spark, "fs.Path")
+
+    def first_line(path: str) -> bytes:
+        start = b""
+        with closing(system.open(to_path(path))) as source:
+            while b"\n" not in start and (chunk := source.readNBytes(max(_LINE_BYTES, len(start)))):
+                start = (start + chunk).lstrip(b"\r\n" * skip_blank)
+        return start.partition(b"\n")[0].removesuffix(b"\r")
+
+    with ThreadPoolExecutor(_PARALLEL_REQUESTS) as pool:
+        return list(pool.map(first_line, paths))
+
+
+def read_json(spark: SparkSession, path: str) -> Any:
+    system, location = locate(spark, path)
+    with closing(system.open(location)) as source:
+        return json.loads(source.readAllBytes())
+
+
+def write_json(spark: SparkSession, path: str, value: Any) -> None:
+    """Store a small value, all or nothing."""
+    with _replacing(spark, path) as output:
+        output.write(json.dumps(value).encode())
+
 
 def concatenate(
     spark: SparkSession, parts: Sequence[str], target: str, head: bytes, tail: bytes
 ) -> None:
-    """Stream the parts into one file whose first bytes give way to ``head``.
+    """Stream the parts into one file whose first bytes give way to ``head``, all or nothing.
 
     ``tail`` is added at the end. Only one buffer is in memory at a time.
     """
     copy_bytes = _hadoop_class(spark, "io.IOUtils").copyBytes
-    target_system, location = locate(spark, target)
-    with closing(target_system.create(location, True)) as output:
+    with _replacing(spark, target) as output:
         output.write(head)
         to_skip = len(head)
         for part in parts:
@@ -86,6 +133,25 @@ def concatenate(
         output.write(tail)
 
 
+@contextmanager
+def _replacing(spark: SparkSession, target: str) -> Iterator[JavaObject]:
+    """A stream to a hidden draft beside the target, which takes its place only once complete."""
+    system, location = locate(spark, target)
+    _, draft = locate(spark, f"{location.getParent().toString()}/.draft-{uuid4().hex}")
+    try:
+        with closing(system.create(draft, False)) as output:
+            yield output
+        if not system.rename(draft, location):
+            # Some file systems only rename onto an existing file when told to.
+            rename_option = _hadoop_class(spark, "fs.Options$Rename")
+            options = spark.sparkContext._gateway.new_array(rename_option, 1)
+            options[0] = rename_option.OVERWRITE
+            context = _hadoop_class(spark, "fs.FileContext")
+            context.getFileContext(system.getUri(), system.getConf()).rename(draft, location, options)
+    finally:
+        system.delete(draft, False)
+
+
 def _hadoop_class(spark: SparkSession, name: str) -> JavaClass:
     return getattr(spark._jvm, f"org.apache.hadoop.{name}")
 
@@ -93,4 +159,4 @@ def _hadoop_class(spark: SparkSession, name: str) -> JavaClass:
 def _visible(entries: Iterable[JavaObject], depth: int) -> list[list[str]]:
     """The last ``depth`` path segments of each listed entry that Spark doesn't hide, sorted."""
     ends = (entry.getPath().toString().split("/")[-depth:] for entry in entries)
-    return sorted(end for end in ends if not end[-1].startswith(("_", ".")))
+    return sorted(end for end in ends if not end[-1].startswith(_HIDDEN))
