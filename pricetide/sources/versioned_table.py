@@ -1,4 +1,4 @@
-"""A keyed Parquet table that changes in numbered, all-or-nothing steps.
+"""Keyed Parquet tables that change in numbered, all-or-nothing steps.
 
 Plain Parquet can't be updated in place, and a failed overwrite loses the old rows. Here each step
 writes a new folder, which counts only once Spark has marked it complete::
@@ -12,7 +12,8 @@ nothing. That is what a streaming sink needs when a batch is replayed.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from abc import ABC, abstractmethod
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,18 +21,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructType
 
 from pricetide.operators.relational import keep_first
+from pricetide.operators.skew import join_lookup
 from pricetide.runtime import filesystem
+from pricetide.runtime.scratch import materialize
 from pricetide.runtime.session import empty_frame
 from pricetide.schemas import LONG, schema_of
 from pricetide.sources.formats import replace_output
 
 # Asks for the ``_SUCCESS`` file even on a cluster that has turned it off.
 _MARK_COMPLETE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+_MANIFEST = "_manifest.json"
 
 
 @dataclass(frozen=True)
-class VersionedTable:
-    """One row per key. Every ``snapshot_every`` steps the changes are folded into a snapshot."""
+class _SteppedTable(ABC):
+    """One row per key, resolved from entries that are stamped with the step that wrote them."""
 
     spark: SparkSession
     path: str
@@ -39,23 +43,49 @@ class VersionedTable:
     keys: Sequence[str]
     snapshot_every: int = 10
 
+    @abstractmethod
     def next_version(self) -> int:
         """The number of the next step: 0 for a table that has never been written."""
+
+    def _unfinished(self, version: int | None) -> int | None:
+        """The number of the step to write, or None if it only repeats the last one."""
+        upcoming = self.next_version()
+        if version is None:
+            return upcoming
+        if version < upcoming - 1:
+            raise ValueError(f"{self.path} is past step {version}; was a checkpoint reset?")
+        return version if version >= upcoming else None
+
+    def _entries(self, folders: Sequence[str]) -> DataFrame:
+        schema = schema_of(self.schema, _version=LONG, _deleted=BooleanType())
+        if not folders:
+            return empty_frame(self.spark, schema)
+        return self.spark.read.schema(schema).parquet(*(f"{self.path}/{name}" for name in folders))
+
+    def _current(self, entries: DataFrame) -> DataFrame:
+        latest = keep_first(entries, self.keys, F.desc("_version"), "_deleted")
+        return latest.where("NOT _deleted").select(self.schema.names)
+
+    def _changes(self, upserts: DataFrame, deletes: DataFrame | None, version: int) -> DataFrame:
+        changes = self._stamped(upserts, version)
+        return changes if deletes is None else changes.union(self._stamped(deletes, version, True))
+
+    def _stamped(self, rows: DataFrame, version: int, deleted: bool = False) -> DataFrame:
+        stamps = f"{version}L AS _version", f"{deleted} AS _deleted"
+        return rows.to(self.schema).selectExpr("*", *stamps)
+
+
+class VersionedTable(_SteppedTable):
+    """A table that is read whole. Every ``snapshot_every`` steps its changes are folded together."""
+
+    def next_version(self) -> int:
         folders = self._folders()
         return _version_of(folders[-1]) + 1 if folders else 0
 
-    def read(
-        self,
-        before: int | None = None,
-        narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows,
-    ) -> DataFrame:
-        """The current rows, or the rows as they were before the given step.
-
-        ``narrow`` selects rows before their versions are resolved, so that only those are
-        shuffled. If it keeps one version of a row, it must keep all later ones.
-        """
+    def read(self, before: int | None = None) -> DataFrame:
+        """The current rows, or the rows as they were before the given step."""
         folders = self._folders(before)
-        entries = narrow(self._entries(folders))
+        entries = self._entries(folders)
         return self._current(entries) if len(folders) > 1 else entries.select(self.schema.names)
 
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
@@ -72,9 +102,7 @@ class VersionedTable:
         if version is None:
             return
         folders = self._folders()
-        changes = self._stamped(upserts, version)
-        if deletes is not None:
-            changes = changes.union(self._stamped(deletes, version, deleted=True))
+        changes = self._changes(upserts, deletes, version)
         if not folders:
             self.replace(upserts, version)
         elif len(folders) >= self.snapshot_every:
@@ -82,15 +110,6 @@ class VersionedTable:
         else:
             self._write(changes, version, "changes")
 
-    def _unfinished(self, version: int | None) -> int | None:
-        """The number of the step to write, or None if it only repeats the last one."""
-        upcoming = self.next_version()
-        if version is None:
-            return upcoming
-        if version < upcoming - 1:
-            raise ValueError(f"{self.path} is past step {version}; was a checkpoint reset?")
-        return version if version >= upcoming else None
-
     def _folders(self, before: int | None = None) -> list[str]:
         """The latest complete snapshot and the complete changes after it."""
         folders: list[str] = []
@@ -102,22 +121,77 @@ class VersionedTable:
                     break
         return folders
 
-    def _entries(self, folders: Sequence[str]) -> DataFrame:
-        schema = schema_of(self.schema, _version=LONG, _deleted=BooleanType())
-        if not folders:
-            return empty_frame(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(*(f"{self.path}/{name}" for name in folders))
+    def _write(self, entries: DataFrame, version: int, kind: str) -> None:
+        replace_output(entries, f"{self.path}/{version:010d}-{kind}", "parquet", **_MARK_COMPLETE)
 
-    def _current(self, entries: DataFrame) -> DataFrame:
-        latest = keep_first(entries, self.keys, F.desc("_version"), "_deleted")
-        return latest.where("NOT _deleted").select(self.schema.names)
 
-    def _stamped(self, rows: DataFrame, version: int, deleted: bool = False) -> DataFrame:
-        stamps = f"{version}L AS _version", f"{deleted} AS _deleted"
-        return rows.to(self.schema).selectExpr("*", *stamps)
+@dataclass(frozen=True, kw_only=True)
+class PartitionedTable(_SteppedTable):
+    """A large table of which a step reads, writes and compacts only the partitions it touches.
 
-    def _write(self, entries: DataFrame, version: int, kind: str) -> None:
-        replace_output(entries, f"{self.path}/{version:010d}-{kind}", "parquet", **_MARK_COMPLETE)
+    ``partition`` is a SQL expression that gives a whole number from the keys. Each step ends by
+    writing a manifest of the steps that hold entries of each partition, and counts only then.
+    """
+
+    partition: str
+
+    def next_version(self) -> int:
+        latest = self._latest()
+        return 0 if latest is None else int(latest) + 1
+
+    def partitions_of(self, rows: DataFrame) -> set[int]:
+        return {number for (number,) in rows.selectExpr(self.partition).distinct().collect()}
+
+    def read(self, before: int | None = None, touched_by: DataFrame | None = None) -> DataFrame:
+        """The current rows, or the rows as they were before the given step.
+
+        ``touched_by`` has distinct rows of some key columns, enough to tell their partitions. Only
+        those partitions are opened, and only the rows that match are shuffled and returned.
+        """
+        manifest = self._manifest(before)
+        if touched_by is None:
+            return self._current(self._entries_in(manifest, manifest))
+        entries = self._entries_in(manifest, self.partitions_of(touched_by))
+        return self._current(join_lookup(entries, touched_by, touched_by.columns, "left_semi"))
+
+    def merge(
+        self, upserts: DataFrame, deletes: DataFrame | None = None, version: int | None = None
+    ) -> None:
+        """Remove the rows ``deletes``, then insert or update ``upserts``, as one step."""
+        version = self._unfinished(version)
+        if version is None:
+            return
+        changes, manifest = materialize(self._changes(upserts, deletes, version)), self._manifest()
+        due = {number for number, steps in manifest.items() if len(steps) >= self.snapshot_every}
+        due = due and due & self.partitions_of(changes)
+        if due:
+            is_due = F.expr(self.partition).isin(sorted(due))
+            folded = self._current(self._entries_in(manifest, due).union(changes.where(is_due)))
+            changes = changes.where(~is_due).union(self._stamped(folded, version))
+
+        folder = f"{self.path}/{version:010d}"
+        by_partition = changes.withColumn("part", F.expr(self.partition)).hint("rebalance", "part")
+        by_partition.write.parquet(folder, "overwrite", "part")
+        manifest = {number: steps for number, steps in manifest.items() if number not in due}
+        for name in filesystem.list_names(self.spark, folder):
+            manifest.setdefault(int(name.removeprefix("part=")), []).append(version)
+        filesystem.write_json(self.spark, f"{folder}/{_MANIFEST}", list(manifest.items()))
+
+    def _latest(self, before: int | None = None) -> str | None:
+        """The folder of the last complete step."""
+        for name in reversed(filesystem.list_names(self.spark, self.path)):
+            in_time = before is None or int(name) < before
+            if in_time and filesystem.exists(self.spark, f"{self.path}/{name}/{_MANIFEST}"):
+                return name
+        return None
+
+    def _manifest(self, before: int | None = None) -> dict[int, list[int]]:
+        latest = self._latest(before)
+        return dict(filesystem.read_json(self.spark, f"{self.path}/{latest}/{_MANIFEST}")) if latest else {}
+
+    def _entries_in(self, manifest: Mapping[int, list[int]], partitions: Iterable[int]) -> DataFrame:
+        steps = ((number, step) for number in partitions for step in manifest.get(number, []))
+        return self._entries([f"{step:010d}/part={number}" for number, step in steps])
 
 
 def _version_of(folder: str) -> int:

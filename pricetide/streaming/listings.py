@@ -2,20 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from pricetide.operators.cleaning import valid_quotes
 from pricetide.operators.relational import keep_last
-from pricetide.operators.skew import Groups, join_lookup, per_group
+from pricetide.operators.skew import Groups, per_group
 from pricetide.runtime.scratch import materialize
-from pricetide.schemas import DATE, DOUBLE, LISTING_KEY, LONG, TEXT, TIMESTAMP, schema_of
-from pricetide.settings import Period
+from pricetide.schemas import DATE, DOUBLE, LISTING_KEY, LONG, SHOP_KEY, TEXT, TIMESTAMP, schema_of
+from pricetide.settings import INDEX_PERIOD, Period
 from pricetide.sources.ledger import BatchLog
-from pricetide.sources.versioned_table import VersionedTable
+from pricetide.sources.versioned_table import PartitionedTable
 from pricetide.streaming.runner import StreamingJob
 
 JUMP_FACTOR = 2
+LISTING_BUCKETS = 32
 
 _LISTING = schema_of(**dict.fromkeys(LISTING_KEY, TEXT))
 _LATEST_PRICE = schema_of(
@@ -25,46 +27,49 @@ _PRICE = schema_of(schema_of(ingest_seq=LONG, date=DATE), _LISTING, price=DOUBLE
 _ALERT = schema_of(_PRICE, previous_price=DOUBLE, direction=TEXT)
 
 
-class LatestPrices(StreamingJob):
-    """Each listing's newest price. A late quote for an older day never overwrites a newer one."""
+class _ListingJob(StreamingJob):
+    """Keeps a row per listing in ``buckets`` partitions, whose number must stay as it first was."""
+
+    def __init__(
+        self, spark: SparkSession, root: str, period: Period = INDEX_PERIOD, buckets: int = LISTING_BUCKETS
+    ):
+        super().__init__(spark, root, period)
+        self._bucket = f"pmod(xxhash64({', '.join(LISTING_KEY)}), {buckets})"
 
     def transform(self, arrivals: DataFrame) -> DataFrame:
-        return (
-            _listed_quotes(arrivals, self.period)
-            .groupBy(*LISTING_KEY)
-            .agg(
-                F.expr("max(struct(date, collect_time, ingest_seq, price)) AS newest"),
-                F.expr("count(*) AS quote_count"),
-            )
-            .select(*LISTING_KEY, "newest.*", "quote_count")
-        )
+        return valid_quotes(arrivals, self.period).dropna(subset=SHOP_KEY)
+
+    def _listing_table(self, name: str, schema: StructType) -> PartitionedTable:
+        return self._large_table(name, schema, LISTING_KEY, self._bucket)
+
+
+class LatestPrices(_ListingJob):
+    """Each listing's newest price. A late quote for an older day never overwrites a newer one.
+
+    The stored table is the job's only state.
+    """
 
     def store_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self._listings.merge(materialize(batch), version=batch_id)
+        arrived = materialize(_newest(batch.withColumn("quote_count", F.lit(1))))
+        stored = self._listings.read(batch_id, touched_by=arrived.select(*LISTING_KEY))
+        self._listings.merge(_newest(stored.unionByName(arrived)), version=batch_id)
 
     def result(self) -> DataFrame:
         return self._listings.read()
 
     @property
-    def _listings(self) -> VersionedTable:
-        return self._table("listings", _LATEST_PRICE, LISTING_KEY)
+    def _listings(self) -> PartitionedTable:
+        return self._listing_table("listings", _LATEST_PRICE)
 
 
-class PriceJumpAlerts(StreamingJob):
+class PriceJumpAlerts(_ListingJob):
     """Logs each quote that doubles or halves its listing's previous price, in arrival order."""
 
-    def transform(self, arrivals: DataFrame) -> DataFrame:
-        return _listed_quotes(arrivals, self.period).select(_PRICE.names)
-
     def store_batch(self, batch: DataFrame, batch_id: int) -> None:
-        last_prices = self._table("last_prices", _PRICE, LISTING_KEY)
-        newest = materialize(keep_last(batch, LISTING_KEY, "ingest_seq"))
-
-        def quoted_again(stored: DataFrame) -> DataFrame:
-            return join_lookup(stored, newest.select(*LISTING_KEY), LISTING_KEY, "left_semi")
-
-        remembered = last_prices.read(before=batch_id, narrow=quoted_again)
-        self._alerts.put(price_jumps(batch, remembered), batch_id)
+        quotes, last_prices = batch.select(_PRICE.names), self._listing_table("last_prices", _PRICE)
+        newest = materialize(keep_last(quotes, LISTING_KEY, "ingest_seq"))
+        remembered = last_prices.read(batch_id, touched_by=newest.select(*LISTING_KEY))
+        self._alerts.put(price_jumps(quotes, remembered), batch_id)
         last_prices.merge(newest, version=batch_id)
 
     def result(self) -> DataFrame:
@@ -95,5 +100,12 @@ def price_jumps(quotes: DataFrame, remembered: DataFrame, factor: float = JUMP_F
     )
 
 
-def _listed_quotes(quotes: DataFrame, period: Period) -> DataFrame:
-    return valid_quotes(quotes, period).where("platform IS NOT NULL AND shop_id IS NOT NULL")
+def _newest(quotes: DataFrame) -> DataFrame:
+    return (
+        quotes.groupBy(*LISTING_KEY)
+        .agg(
+            F.expr("max(struct(date, collect_time, ingest_seq, price)) AS newest"),
+            F.expr("sum(quote_count) AS quote_count"),
+        )
+        .select(*LISTING_KEY, "newest.*", "quote_count")
+    )

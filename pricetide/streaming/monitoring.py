@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricetide.operators.cleaning import is_valid
-from pricetide.operators.skew import join_lookup
 from pricetide.runtime.scratch import materialize
-from pricetide.schemas import LONG, SHOP_KEY, TEXT, TIMESTAMP, schema_of
-from pricetide.sources.versioned_table import VersionedTable
+from pricetide.schemas import DATE, LONG, SHOP_KEY, TEXT, TIMESTAMP, schema_of
+from pricetide.sources.versioned_table import PartitionedTable, VersionedTable
 from pricetide.streaming.runner import StreamingJob
 
 SESSION_GAP = "30 minutes"
@@ -23,8 +24,14 @@ _HOURLY_TOTALS = schema_of(
     valid_sales=LONG,
 )
 _SESSION = schema_of(
-    platform=TEXT, shop_id=TEXT, session_start=TIMESTAMP, session_end=TIMESTAMP, quote_count=LONG
+    platform=TEXT,
+    shop_id=TEXT,
+    day=DATE,
+    session_start=TIMESTAMP,
+    session_end=TIMESTAMP,
+    quote_count=LONG,
 )
+_SHOP_DAY = (*SHOP_KEY, "day")
 
 
 class HourlyFeedHealth(StreamingJob):
@@ -58,32 +65,24 @@ class HourlyFeedHealth(StreamingJob):
 class CrawlSessions(StreamingJob):
     """Each shop's runs of quotes with no pause above ``SESSION_GAP``, open ones included.
 
-    Spark's ``session_window`` emits a session only once a watermark has closed it. Here a batch
-    reopens the stored sessions near its own quotes, so a late quote can still unite two.
+    Spark's ``session_window`` emits a session only once a watermark has closed it. Here sessions
+    are stored by day, and a batch reopens those of the shops and days that it has quotes for, so a
+    late quote can still unite two. ``result`` joins up the sessions that run past midnight.
     """
 
     def store_batch(self, batch: DataFrame, batch_id: int) -> None:
         arrived = materialize(session_pieces(batch))
-        reach = arrived.groupBy(*SHOP_KEY).agg(
-            F.expr(f"min(session_start) - INTERVAL {SESSION_GAP} AS reach_from"),
-            F.expr(f"max(session_end) + INTERVAL {SESSION_GAP} AS reach_to"),
-        )
-
-        def within_reach(stored: DataFrame) -> DataFrame:
-            """A session only ever grows, so once within reach it stays there."""
-            near = "session_end >= reach_from AND session_start <= reach_to"
-            return join_lookup(stored, reach, SHOP_KEY).where(near)
-
-        reopened = materialize(self._sessions.read(before=batch_id, narrow=within_reach))
-        sessions = join_pieces(reopened.unionByName(arrived))
+        shop_days = arrived.select(*_SHOP_DAY).distinct()
+        reopened = materialize(self._sessions.read(batch_id, touched_by=shop_days))
+        sessions = join_pieces(reopened.unionByName(arrived), _SHOP_DAY)
         self._sessions.merge(sessions, deletes=reopened, version=batch_id)
 
     def result(self) -> DataFrame:
-        return self._sessions.read()
+        return join_pieces(self._sessions.read(), SHOP_KEY)
 
     @property
-    def _sessions(self) -> VersionedTable:
-        return self._table("sessions", _SESSION, [*SHOP_KEY, "session_start"])
+    def _sessions(self) -> PartitionedTable:
+        return self._large_table("sessions", _SESSION, [*_SHOP_DAY, "session_start"], "unix_date(day)")
 
 
 def session_pieces(quotes: DataFrame, gap: str = SESSION_GAP) -> DataFrame:
@@ -94,7 +93,7 @@ def session_pieces(quotes: DataFrame, gap: str = SESSION_GAP) -> DataFrame:
     """
     return (
         quotes.dropna(subset=SHOP_KEY)
-        .groupBy(*SHOP_KEY, F.window("collect_time", gap))
+        .groupBy(*SHOP_KEY, F.expr("date(collect_time) AS day"), F.window("collect_time", gap))
         .agg(
             F.expr("min(collect_time) AS session_start"),
             F.expr("max(collect_time) AS session_end"),
@@ -104,15 +103,15 @@ def session_pieces(quotes: DataFrame, gap: str = SESSION_GAP) -> DataFrame:
     )
 
 
-def join_pieces(pieces: DataFrame, gap: str = SESSION_GAP) -> DataFrame:
-    """Unite a shop's pieces and sessions wherever they overlap or are at most ``gap`` apart."""
-    in_order = Window.partitionBy(*SHOP_KEY).orderBy("session_start")
+def join_pieces(pieces: DataFrame, keys: Sequence[str], gap: str = SESSION_GAP) -> DataFrame:
+    """Unite the pieces with equal keys wherever they overlap or are at most ``gap`` apart."""
+    in_order = Window.partitionBy(*keys).orderBy("session_start")
     reached = F.max("session_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     pauses = F.expr(f"count_if(session_start > reached + INTERVAL {gap})").over(in_order)
     return (
         pieces.withColumn("reached", reached)
         .withColumn("session_number", pauses)
-        .groupBy(*SHOP_KEY, "session_number")
+        .groupBy(*keys, "session_number")
         .agg(
             F.expr("min(session_start) AS session_start"),
             F.expr("max(session_end) AS session_end"),

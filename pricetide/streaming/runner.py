@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 from pricetide.runtime.scratch import scratch_scope
 from pricetide.schemas import DELIVERED_QUOTES
 from pricetide.settings import INDEX_PERIOD, Period
-from pricetide.sources.versioned_table import VersionedTable
+from pricetide.sources.versioned_table import PartitionedTable, VersionedTable
 
 
 class StreamingJob(ABC):
@@ -82,3 +82,8 @@ class StreamingJob(ABC):
 
     def _table(self, name: str, schema: StructType, keys: Sequence[str]) -> VersionedTable:
         return VersionedTable(self.spark, f"{self.root}/{name}", schema, keys)
+
+    def _large_table(
+        self, name: str, schema: StructType, keys: Sequence[str], partition: str
+    ) -> PartitionedTable:
+        return PartitionedTable(self.spark, f"{self.root}/{name}", schema, keys, partition=partition)

@@ -1,6 +1,8 @@
 """Streaming jobs under failures and out-of-order arrivals."""
 
+from collections import Counter
 from datetime import datetime, timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -73,7 +75,8 @@ def test_many_batches_in_no_order_give_the_same_result(
     inputs.quotes(spark, awkward_dir).repartition(12).write.parquet(f"{tmp_path}/inbox")
     job = job_class(spark, str(tmp_path))
     job.start(f"{tmp_path}/inbox", files_per_batch=1).awaitTermination()
-    assert len(list(tmp_path.glob("*/*-snapshot"))) == 2
+    folders = {Path(file).parent for file in job.result().inputFiles()}
+    assert max(Counter(folder.name for folder in folders).values()) <= 10
     assert_same_rows(job.result(), defined_result(name, awkward_dir))
 
 
@@ -92,12 +95,26 @@ def test_a_late_quote_for_an_older_day_does_not_overwrite_the_price(spark, tmp_p
     assert rows(latest, "price", "quote_count") == [(3.0, 3)]
 
 
-def test_a_late_quote_unites_sessions_across_exactly_thirty_minutes(spark, tmp_path):
-    noon = datetime(2023, 6, 1, 12)
-    times = [noon + timedelta(minutes=minutes) for minutes in (0, 60, 90.001, 30)]
+@pytest.mark.parametrize("start", [datetime(2023, 6, 1, 12), datetime(2023, 6, 1, 23, 15)])
+def test_a_late_quote_unites_sessions_across_exactly_thirty_minutes(spark, tmp_path, start):
+    times = [start + timedelta(minutes=minutes) for minutes in (0, 60, 90.001, 30)]
     quotes = quotes_frame(spark, [{"shop_id": "S", "collect_time": time} for time in times])
     sessions = CrawlSessions(spark, str(tmp_path)).replay(quotes, "ingest_seq")
     assert rows(sessions, "session_start", "session_end", "quote_count") == [
         (times[0], times[1], 3),
         (times[2], times[2], 1),
     ]
+
+
+@pytest.mark.parametrize("job_class", [CrawlSessions, LatestPrices, PriceJumpAlerts])
+def test_a_small_batch_opens_and_writes_one_partition(spark, tmp_path, job_class):
+    job, history = job_class(spark, str(tmp_path)), [{"date": day(n)} for n in range(1, 7)]
+    job.store_batch(quotes_frame(spark, history[:1]), 0)
+    (own,) = tmp_path.glob("*/0000000000/part=*")
+    job.store_batch(quotes_frame(spark, history), 1)
+    others = [file for file in tmp_path.glob("*/*/part=*/part-*") if file.parent.name != own.name]
+    for file in others:
+        file.write_text("made-up damage, which fails any read")
+
+    job.store_batch(quotes_frame(spark, history[:1]), 2)
+    assert others and [path.name for path in tmp_path.glob("*/0000000002/part=*")] == [own.name]
