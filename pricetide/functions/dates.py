@@ -58,10 +58,15 @@ def price_file_name(day: date) -> str:
     return f"daily_prices_{day.year:04d}{day:%m%d}.csv"
 
 
+def price_file_day(name: str) -> date:
+    """The day that a CPI price file is named for."""
+    return datetime.strptime(name, "daily_prices_%Y%m%d.csv").date()
+
+
 def is_price_file(name: str) -> bool:
     """Whether ``price_file_date`` finds a day in a name, for choosing files before reading them."""
     try:
-        return name == price_file_name(datetime.strptime(name, "daily_prices_%Y%m%d.csv"))
+        return name == price_file_name(price_file_day(name))
     except ValueError:
         return False
 

@@ -11,7 +11,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricetide.functions.dates import month_start, price_file_date
+from pricetide.functions.dates import month_start, price_file_date, price_file_name
 from pricetide.functions.numeric import finite, per_weight, round2, weighted_mean
 from pricetide.operators.relational import evaluated_once
 from pricetide.operators.skew import join_lookup
@@ -203,6 +203,16 @@ def carry_forward_index(
     )
 
 
+def relinked_index(
+    prices: DataFrame, old_basket: DataFrame, new_basket: DataFrame, link_date: date
+) -> DataFrame:
+    """``chain_series`` of two baskets. File names sort by date, so each reads only its own side."""
+    link_file = price_file_name(link_date)
+    old = index_series(prices.where(F.col("file_name") <= link_file), old_basket)
+    new = index_series(prices.where(F.col("file_name") >= link_file), new_basket)
+    return chain_series(old, new, link_date)
+
+
 def chain_series(old: DataFrame, new: DataFrame, link_date: date) -> DataFrame:
     """Follow ``old`` through the link date, then ``new`` scaled to meet it there."""
     link = f"DATE '{link_date}'"

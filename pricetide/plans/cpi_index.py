@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pricetide.functions.dates import price_file_name
 from pricetide.operators.basket import build_basket
 from pricetide.operators.cpi import published_series
-from pricetide.runtime.scratch import scratch_scope
+from pricetide.operators.skew import fits_broadcast
+from pricetide.runtime.scratch import materialize, scratch_scope
 from pricetide.runtime.session import run_together
 from pricetide.settings import BASKET_RULES, BasketRules
 from pricetide.sources import cpi_files, formats
@@ -20,6 +21,10 @@ log = logging.getLogger(__name__)
 SERIES_FILE = "real/overall_index.json"
 
 
+class MissingBaseDay(ValueError):
+    """Without the base date's prices there is no basket, and so no index."""
+
+
 @dataclass(frozen=True)
 class CpiRun:
     """The series as read back from its feed, its extent, and the files that were passed over."""
@@ -34,24 +39,49 @@ class CpiRun:
 def run_cpi_index(
     spark: SparkSession, input_folder: str, root: str, rules: BasketRules = BASKET_RULES
 ) -> CpiRun:
-    """Build the basket, index every dated price file against it, and publish the series."""
+    """Build the basket, index every dated price file against it, and publish the series.
+
+    Raises ``MissingBaseDay``, before any write, if there are price files but none for the base date.
+    """
+    categories, products, files = open_delivery(spark, input_folder)
+    if files.names:
+        require_base_day(files, rules)
+    with scratch_scope(spark):
+        base_file = files.read(only_file=price_file_name(rules.base_date))
+        basket = build_basket(categories, products, base_file, rules)
+        prices = files.read().drop("row_seq")
+        # A join by shuffle looks at the prices more than once, and the files are parsed only once.
+        prices = prices if fits_broadcast(basket) else materialize(prices)
+        return publish_series(prices, basket, root, files.skipped)
+
+
+def open_delivery(
+    spark: SparkSession, folder: str
+) -> tuple[DataFrame, DataFrame, cpi_files.PriceFiles]:
+    """The category master, product master and price files of an input folder."""
     categories, products, files = run_together(
         spark,
-        lambda: cpi_files.read_master(spark, f"{input_folder}/{cpi_files.CATEGORIES_FILE}"),
-        lambda: cpi_files.read_master(spark, f"{input_folder}/{cpi_files.PRODUCTS_FILE}"),
-        lambda: cpi_files.PriceFiles(spark, f"{input_folder}/{cpi_files.PRICES_FOLDER}"),
+        lambda: cpi_files.read_master(spark, f"{folder}/{cpi_files.CATEGORIES_FILE}"),
+        lambda: cpi_files.read_master(spark, f"{folder}/{cpi_files.PRODUCTS_FILE}"),
+        lambda: cpi_files.PriceFiles(spark, f"{folder}/{cpi_files.PRICES_FOLDER}"),
     )
     for name in files.skipped:
         log.warning("skipped %s: its name has no valid date", name)
+    return categories, products, files
 
-    with scratch_scope(spark):
-        base_file = files.read(only_file=price_file_name(rules.base_date))
-        basket = build_basket(categories, products, base_file, rules)
-        series = published_series(files.read(), basket)
-        formats.write_json_array(series.orderBy("date"), f"{root}/{SERIES_FILE}")
 
+def require_base_day(files: cpi_files.PriceFiles, rules: BasketRules) -> None:
+    if price_file_name(rules.base_date) not in files.names:
+        raise MissingBaseDay(f"{price_file_name(rules.base_date)}, the base date's file, is missing")
+
+
+def publish_series(
+    prices: DataFrame, basket: DataFrame, root: str, skipped_files: list[str]
+) -> CpiRun:
+    spark, series = prices.sparkSession, published_series(prices, basket)
+    formats.write_json_array(series.orderBy("date"), f"{root}/{SERIES_FILE}")
     published = formats.read_json_array(spark, f"{root}/{SERIES_FILE}", series.schema)
     extent = published.selectExpr("count(*)", "min(index)", "max(index)")
     day_count, lowest, highest = extent.first()
     log.info("published %d days, lowest %s, highest %s", day_count, lowest, highest)
-    return CpiRun(published, day_count, lowest, highest, files.skipped)
+    return CpiRun(published, day_count, lowest, highest, skipped_files)

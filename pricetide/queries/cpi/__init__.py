@@ -86,7 +86,7 @@ def cpi_reweighted_chain(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda: basket.build_basket(categories, products, prices),
         lambda: basket.build_basket(categories, revised, prices, relinked),
     )
-    return cpi.chain_series(cpi.index_series(prices, old), cpi.index_series(prices, new), LINK_DATE)
+    return cpi.relinked_index(prices, old, new, LINK_DATE)
 
 
 def cpi_basket_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

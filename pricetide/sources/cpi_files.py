@@ -4,15 +4,18 @@
     products.csv
     daily_price/daily_prices_YYYYMMDD.csv
 
-Columns are found by header name, and ids are read as text.
+Columns are found by header name. Ids are read as text, but whole numbers in one spelling, so that
+``10.0`` in one file matches ``10`` in another.
 """
 
 from __future__ import annotations
 
 import csv
+from codecs import BOM_UTF8
 from collections import defaultdict
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricetide.functions.dates import is_price_file
@@ -27,7 +30,10 @@ CATEGORIES_FILE = "categories.csv"
 PRODUCTS_FILE = "products.csv"
 PRICES_FOLDER = "daily_price"
 
-_OPTIONS = {**CSV_OPTIONS, "encoding": ENCODING}
+# Records are single lines unless a file proves otherwise, so Spark can split it between tasks.
+_OPTIONS = {**CSV_OPTIONS, "encoding": ENCODING, "multiLine": "false"}
+_ENDS_INSIDE_QUOTES = r'''^(?:(?:"(?:[^"]++|"")*+"|(?!"))[^,]*+,)*+"(?:[^"]++|"")*+\z'''
+
 _PRICE_COLUMNS = ("product_id", "price")
 _NO_PRICES = schema_of(row_seq=LONG, file_name=TEXT, product_id=TEXT, price=DOUBLE)
 
@@ -49,22 +55,26 @@ def write_master(master: DataFrame, path: str) -> None:
     master.orderBy("row_seq").drop("row_seq").write.options(**_OPTIONS).csv(path)
 
 
-def write_price_files(prices: DataFrame, folder: str) -> None:
+def write_price_files(prices: DataFrame, folder: str, header: Sequence[str] = _PRICE_COLUMNS) -> None:
     _allow_encoding(prices.sparkSession)
-    columns = prices.select("file_name", "row_seq", *_PRICE_COLUMNS)
-    write_delivery(columns, "row_seq", folder, "csv", **_OPTIONS)
+    write_delivery(prices.select("file_name", "row_seq", *header), "row_seq", folder, "csv", **_OPTIONS)
 
 
 def read_master(spark: SparkSession, path: str) -> DataFrame:
-    """A master with its order in ``row_seq``, and ``weight`` and ``hierarchy`` as numbers."""
+    """A master with its order in ``row_seq``, and ``weight`` and ``hierarchy`` as numbers.
+
+    Only a master with line breaks inside quoted fields has to be parsed one whole file per task.
+    """
     _allow_encoding(spark)
-    master = spark.read.options(**_OPTIONS).csv(path, enforceSchema=False)
-    numbers = {
+    spans_lines = not spark.read.text(path).where(F.col("value").rlike(_ENDS_INSIDE_QUOTES)).isEmpty()
+    master = spark.read.options(**_OPTIONS).csv(path, enforceSchema=False, multiLine=spans_lines)
+    typed = {
+        **{name: _plain_id(name) for name in ("product_id", "category_id", "parent_id")},
         "weight": F.expr("try_cast(weight AS double)"),
-        "hierarchy": F.expr("try_cast(try_cast(hierarchy AS double) AS int)"),
+        "hierarchy": _plain_id("hierarchy").try_cast("int"),
     }
     return master.selectExpr(f"{ROW_POSITION} AS row_seq", "*").withColumns(
-        {name: number for name, number in numbers.items() if name in master.columns}
+        {name: value for name, value in typed.items() if name in master.columns}
     )
 
 
@@ -81,6 +91,10 @@ class PriceFiles:
         self._files = found.named(filter(is_price_file, found.names))
         self._layouts = _group_by_header(self._files)
 
+    @property
+    def names(self) -> list[str]:
+        return self._files.names
+
     def read(self, only_file: str | None = None) -> DataFrame:
         """``row_seq``, ``file_name``, ``product_id`` and ``price`` of all files, or of one."""
         names = self._files.names if only_file is None else [only_file]
@@ -89,31 +103,34 @@ class PriceFiles:
 
 
 def _group_by_header(files: Delivery) -> list[tuple[list[str], Delivery]]:
-    """Each distinct header with the files that have it. Only a file's first split is read."""
-    headers = (
-        files.scan("text", "value string", only="_metadata.file_block_start = 0")
-        .where("contains(value, 'product_id')")
-        .groupBy("path")
-        .agg(F.expr("binary(min_by(value, position)) AS header"))
-    )
-    header_at = dict(headers.collect())
+    """Each distinct header with the files that have it."""
     paths_by_header = defaultdict(list)
-    for path, name in files.names_by_path.items():
-        header = tuple(next(csv.reader([header_at.get(path, b"").decode(ENCODING)])))
+    for path, line in files.first_lines(skip_blank=True).items():
+        text = line.removeprefix(BOM_UTF8).partition(b"\r")[0].decode(ENCODING, "replace")
+        header = tuple(next(csv.reader([text])))
         if not set(_PRICE_COLUMNS) <= set(header):
+            name = files.names_by_path[path]
             raise ValueError(f"{name} must have the columns {' and '.join(_PRICE_COLUMNS)}")
         paths_by_header[header].append(path)
     return [(list(header), files.at(paths)) for header, paths in paths_by_header.items()]
 
 
 def _scan_prices(files: Delivery, header: list[str]) -> DataFrame:
-    """Records are single lines here, so that Spark can split a large file between tasks."""
     schema = ", ".join(f"field_{number} string" for number in range(len(header)))
-    return files.scan("csv", schema, **{**_OPTIONS, "multiLine": "false"}).selectExpr(
-        "position AS row_seq",
+    return files.scan("csv", schema, **_OPTIONS).select(
+        F.col("position").alias("row_seq"),
         "file_name",
-        f"field_{header.index('product_id')} AS product_id",
-        f"try_cast(field_{header.index('price')} AS double) AS price",
+        _plain_id(f"field_{header.index('product_id')}").alias("product_id"),
+        F.expr(f"try_cast(field_{header.index('price')} AS double) AS price"),
+    )
+
+
+def _plain_id(text: str) -> Column:
+    """A whole number in plain digits however it is written, and any other text as it is."""
+    number = f"try_cast({text} AS decimal(38, 12))"
+    return F.expr(
+        f"""CASE WHEN {text} RLIKE '^[1-9][0-9]*$' THEN {text}
+                 WHEN {number} % 1 = 0 THEN string(floor({number})) ELSE {text} END"""
     )
 
 

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from pricetide.operators.skew import join_lookup
 from pricetide.runtime import filesystem
+from pricetide.schemas import LONG, TEXT, schema_of
 
 _PARTS_PREFIX = "file_name="
 _GLOB_CHARACTER = re.compile(r"[][{}*?\\]")
@@ -28,6 +29,7 @@ _PLAIN_NAME = re.compile(r"[A-Za-z0-9][A-Za-z0-9_.-]*")
 # compare within one pass over the files, but not between passes.
 ROW_POSITION = """struct(
     _metadata.file_path, _metadata.file_block_start, monotonically_increasing_id() AS row_id)"""
+POSITION = schema_of(file_path=TEXT, file_block_start=LONG, row_id=LONG)
 
 
 def write_delivery(
@@ -90,13 +92,18 @@ class Delivery:
         schema = pa.schema({"path": pa.string(), "file_name": pa.string()})
         return self.spark.createDataFrame(pa.table(columns, schema=schema))
 
-    def scan(self, file_format: str, schema: str, only: str = "true", **options: str) -> DataFrame:
+    def first_lines(self, skip_blank: bool = False) -> dict[str, bytes]:
+        """The first line at each path. Only that much of a file is read."""
+        paths = [unquote(path) for path in self.names_by_path]
+        return dict(zip(self.names_by_path, filesystem.first_lines(self.spark, paths, skip_blank)))
+
+    def scan(self, file_format: str, schema: str, **options: str) -> DataFrame:
         """The selected files' rows, with ``file_name``, ``path`` and ``position``.
 
-        No other file is opened. ``only`` is a further condition on ``_metadata``.
+        No other file is opened.
         """
         reader = self.spark.read.format(file_format).schema(schema).options(**options)
-        rows = self._load(reader).where(only)
+        rows = self._load(reader)
         located = rows.selectExpr("*", "_metadata.file_path AS path", f"{ROW_POSITION} AS position")
         return join_lookup(located, self.catalogue(), ["path"])
 

@@ -6,8 +6,11 @@ import pytest
 
 from pricetide import schemas
 from pricetide.operators import basket, cpi
-from pricetide.plans.cpi_index import SERIES_FILE, run_cpi_index
-from tests.support import cpi_day, frame, prices_frame, rows
+from pricetide.operators.skew import BROADCAST_ROWS
+from pricetide.plans.cpi_index import SERIES_FILE, MissingBaseDay, run_cpi_index
+from pricetide.plans.cpi_store import CpiStore
+from pricetide.sources.cpi_files import read_master
+from tests.support import cpi_day, frame, prices_frame, rows, session_settings
 
 # Categories as (id, level, weight), products as (id, category, weight), prices by day and product.
 CATEGORIES = [(10, 3, 0.6), (20, 3, 0.4), (30, 3, None), (1, 1, 1.0)]
@@ -96,3 +99,50 @@ def test_the_job_refuses_a_price_file_without_its_columns(spark, tmp_path):
     files = MASTER_FILES | {"daily_price/daily_prices_20250517.csv": "product_id,cost\n1,10\n"}
     with pytest.raises(ValueError, match="daily_prices_20250517.csv"):
         run_cpi_index(spark, write_gbk(tmp_path / "in", files), f"{tmp_path}/out")
+
+
+RESPELLED_FILES = {
+    "categories.csv": "category_id,hierarchy,weight\n10,3.0,1\n",
+    "products.csv": "product_id,category_id,weight\n1.0,10.0,1\n9007199254740993.0,1e1,1\nx7,10,2\n,10,1\n",
+    "daily_price/daily_prices_20250517.csv": "product_id,price\n1,10\n9007199254740993,10\nx7,10\n",
+    "daily_price/daily_prices_20250518.csv": "price,product_id\n20,01\n40,9007199254740993\n10,x7\n99,1.5\n",
+}
+
+
+@pytest.mark.parametrize("broadcast_rows", [100, 0])
+def test_ids_match_as_exact_whole_numbers_however_they_are_written(spark, tmp_path, broadcast_rows):
+    with session_settings(spark, {BROADCAST_ROWS: broadcast_rows}):
+        run = run_cpi_index(spark, write_gbk(tmp_path / "in", RESPELLED_FILES), f"{tmp_path}/out")
+    assert rows(run.series) == [(cpi_day(1), 100.0), (cpi_day(2), 200.0)]
+
+
+def test_a_delivery_without_its_base_day_is_refused_before_any_write(spark, tmp_path):
+    files = {name: text for name, text in RESPELLED_FILES.items() if "0517" not in name}
+    folder = write_gbk(tmp_path / "in", files)
+    with pytest.raises(MissingBaseDay):
+        run_cpi_index(spark, folder, f"{tmp_path}/out")
+    with pytest.raises(MissingBaseDay):
+        CpiStore(spark, f"{tmp_path}/out").import_delivery(folder)
+    assert not (tmp_path / "out").exists()
+
+
+def test_a_later_delivery_replaces_the_masters_and_its_own_days_only(spark, tmp_path):
+    store = CpiStore(spark, f"{tmp_path}/store")
+    store.import_delivery(write_gbk(tmp_path / "first", RESPELLED_FILES))
+    corrected = {
+        "categories.csv": RESPELLED_FILES["categories.csv"],
+        "products.csv": "product_id,category_id,weight\n1,99,1\n1,10,1\n",
+        "daily_price/daily_prices_20250517.csv": "product_id,price\n1,5\n",
+    }
+    run = store.import_delivery(write_gbk(tmp_path / "second", corrected))
+    assert rows(run.series) == [(cpi_day(1), 100.0), (cpi_day(2), 400.0)]
+    assert rows(store.control_totals()) == [(cpi_day(1), 1, 1, 1, 5, 5), (cpi_day(2), 4, 1, 1, 20, 5)]
+
+
+def test_a_large_master_is_split_between_tasks_and_keeps_its_order(spark, tmp_path):
+    lines = [f'{number},"淺 ""{number}"", 米",10,1' for number in range(1, 2001)]
+    folder = write_gbk(tmp_path, {"products.csv": "\n".join(["product_id,名称,category_id,weight", *lines])})
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": 4000}):
+        master = sorted(read_master(spark, f"{folder}/products.csv").collect())
+    assert len({row.row_seq.file_block_start for row in master}) > 10
+    assert [row[1:3] for row in master] == [(str(n), f'淺 "{n}", 米') for n in range(1, 2001)]
