@@ -2,19 +2,21 @@
 
 from __future__ import annotations
 
+import csv
 import logging
+import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pricetide.operators.cleaning import clean_quotes
-from pricetide.plans import warehouse_import, warehouse_serving
+from pricetide.plans import warehouse_compaction, warehouse_import, warehouse_serving
 from pricetide.plans.backfill import backfill
 from pricetide.plans.cpi_index import run_cpi_index
-from pricetide.plans.datasets import IndexDatasets
-from pricetide.plans.feeds import publish_dashboard_feeds
+from pricetide.plans.cpi_store import CpiStore
+from pricetide.plans.datasets import publishable_datasets
+from pricetide.plans.feeds import run_dashboard
 from pricetide.plans.late_quotes import catch_up
 from pricetide.plans.quality_gate import run_quality_gate
 from pricetide.plans.redeliveries import restate_days
@@ -32,6 +34,8 @@ from pricetide.streaming.monitoring import CrawlSessions, HourlyFeedHealth
 
 Command = Callable[[SparkSession, Namespace], int | None]
 
+PRINTED_ROWS = 10_000
+
 _STREAMS = {
     "ingest": QuoteIngest,
     "latest-prices": LatestPrices,
@@ -56,7 +60,7 @@ def _sales_index(spark: SparkSession, args: Namespace) -> None:
 
 def _dashboard(spark: SparkSession, args: Namespace) -> None:
     """Publish the dashboard's four JSON feeds."""
-    publish_dashboard_feeds(_datasets(spark, args), args.output)
+    run_dashboard(_quotes(spark, args), args.output, _period(args), args.base_date)
 
 
 def _quality(spark: SparkSession, args: Namespace) -> int:
@@ -71,6 +75,12 @@ def _cpi(spark: SparkSession, args: Namespace) -> None:
     run_cpi_index(spark, args.input, args.output, replace(BASKET_RULES, base_date=args.base_date))
 
 
+def _cpi_import(spark: SparkSession, args: Namespace) -> None:
+    """Add a delivery of masters and price files to typed tables, and publish all stored days."""
+    rules = replace(BASKET_RULES, base_date=args.base_date)
+    CpiStore(spark, args.store, rules).import_delivery(args.input)
+
+
 def _update_days(spark: SparkSession, args: Namespace) -> None:
     """Replace one day, or a range of days, in a store."""
     _store(spark, args).process(_quotes(spark, args), args.first_day, args.last_day)
@@ -88,7 +98,7 @@ def _catch_up(spark: SparkSession, args: Namespace) -> None:
 
 def _restate(spark: SparkSession, args: Namespace) -> None:
     """Replace days of a store with redelivered quotes."""
-    restate_days(_store(spark, args), _quotes(spark, args)).where("restated").show()
+    _print(restate_days(_store(spark, args), _quotes(spark, args)).where("restated"))
 
 
 def _import(spark: SparkSession, args: Namespace) -> None:
@@ -101,16 +111,23 @@ def _import(spark: SparkSession, args: Namespace) -> None:
 
 def _serve(spark: SparkSession, args: Namespace) -> None:
     """Fill the warehouse's category, overall and index tables."""
-    warehouse_serving.load_serving_tables(_warehouse(spark, args), _datasets(spark, args))
+    datasets = publishable_datasets(_quotes(spark, args), _period(args), args.base_date)
+    warehouse_serving.load_serving_tables(_warehouse(spark, args), datasets, _period(args))
+
+
+def _compact(spark: SparkSession, args: Namespace) -> None:
+    """Merge the small files of the warehouse's raw and clean tables."""
+    warehouse_compaction.compact(_warehouse(spark, args), args.file_mb << 20)
 
 
 def _ask(spark: SparkSession, args: Namespace) -> None:
     """Answer a canned query or a SQL query from the warehouse."""
-    answer = warehouse_serving.ask(_warehouse(spark, args), args.question)
+    warehouse = _warehouse(spark, args)
+    answer = warehouse_serving.ask(warehouse, args.question, day=args.date, category=args.category)
     if args.output:
         warehouse_serving.export(answer, args.output)
     else:
-        answer.show(truncate=False)
+        _print(answer)
 
 
 def _stream(spark: SparkSession, args: Namespace) -> None:
@@ -128,7 +145,15 @@ def _query(spark: SparkSession, args: Namespace) -> None:
     if args.output:
         result.write.parquet(args.output)
     else:
-        result.show(truncate=False)
+        _print(result)
+
+
+def _print(answer: DataFrame) -> None:
+    """Print all rows as tab-separated text, or none if they are too many for a terminal."""
+    rows = answer.take(PRINTED_ROWS + 1)
+    if len(rows) > PRINTED_ROWS:
+        raise SystemExit(f"the answer has over {PRINTED_ROWS} rows; write it out with --output")
+    csv.writer(sys.stdout, delimiter="\t", lineterminator="\n").writerows([answer.columns, *rows])
 
 
 def _period(args: Namespace) -> Period:
@@ -140,10 +165,6 @@ def _quotes(spark: SparkSession, args: Namespace) -> DataFrame:
     return read_quotes(spark, args.quotes, args.format)
 
 
-def _datasets(spark: SparkSession, args: Namespace) -> IndexDatasets:
-    return IndexDatasets(clean_quotes(_quotes(spark, args), _period(args)), args.base_date)
-
-
 def _store(spark: SparkSession, args: Namespace) -> PriceStore:
     return PriceStore(spark, args.store, _period(args), args.base_date)
 
@@ -184,6 +205,9 @@ def _parser() -> ArgumentParser:
     options.add_argument("--known-domains", required=True, help="Parquet table of listed values")
     options = add("cpi", _cpi, source, output)
     options.add_argument("--base-date", type=parse_day, default=BASKET_RULES.base_date)
+    options = add("cpi-import", _cpi_import, source)
+    options.add_argument("--store", required=True, help="root folder of the stored tables")
+    options.add_argument("--base-date", type=parse_day, default=BASKET_RULES.base_date)
 
     options = add("update-days", _update_days, quotes, store)
     options.add_argument("first_day", type=parse_day)
@@ -197,10 +221,14 @@ def _parser() -> ArgumentParser:
     rerun.add_argument("--replace-months", action="store_true", help="replace instead of append")
     rerun.add_argument("--new-files-only", action="store_true", help="load each file exactly once")
     add("fill-serving", _serve, quotes, warehouse, index)
+    options = add("compact", _compact, warehouse)
+    options.add_argument("--file-mb", type=int, default=warehouse_compaction.TARGET_FILE_BYTES >> 20)
     options = add("ask", _ask, warehouse)
-    canned = ", ".join([*warehouse_serving.CANNED_QUERIES, "tables"])
+    canned = ", ".join([*warehouse_serving.CANNED_QUERIES, "briefing", "tables", "inventory"])
     options.add_argument("question", nargs="?", default="overview", help=f"SQL, or one of {canned}")
-    options.add_argument("--output", help="export here instead of showing the first rows")
+    options.add_argument("--date", type=parse_day, help="only this day; :date in SQL")
+    options.add_argument("--category", help="only this category; :category in SQL")
+    options.add_argument("--output", help="export here instead of printing")
 
     options = add("stream", _stream, source, store)
     options.add_argument("job", choices=["index", *_STREAMS])
@@ -208,5 +236,5 @@ def _parser() -> ArgumentParser:
 
     options = add("query", _query, source)
     options.add_argument("name", choices=sorted(ready_made_queries()), metavar="NAME")
-    options.add_argument("--output", help="write Parquet here instead of showing the first rows")
+    options.add_argument("--output", help="write Parquet here instead of printing")
     return parser

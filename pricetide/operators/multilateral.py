@@ -9,6 +9,7 @@ many items it holds.
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
+from datetime import timedelta
 
 import numpy as np
 import pandas as pd
@@ -19,6 +20,8 @@ from pricetide.functions.dates import month_start, week_start
 from pricetide.operators.price_history import usable_prices
 from pricetide.operators.summaries import categorised
 
+GEKS_WINDOW_WEEKS = 13
+
 # A panel has one row per ``series``, ``item`` and ``period``, with any measures.
 _PANEL_KEY = ("series", "item", "period")
 
@@ -29,27 +32,12 @@ def geks_index(clean: DataFrame) -> DataFrame:
     A week is compared with the first through every week that shares SKUs with both, and
     ``link_weeks`` counts those.
     """
-    panel = _weekly_sales(clean).withColumn("log_price", F.expr("ln(value / units)"))
-    shared = period_products(
-        panel,
-        {
-            "value_a": ("value", "1"),
-            "value_a_log_a": ("value * log_price", "1"),
-            "value_a_log_b": ("value", "log_price"),
-            "value_b": ("1", "value"),
-            "value_b_log_a": ("log_price", "value"),
-            "value_b_log_b": ("1", "value * log_price"),
-        },
-    )
-    at_shares_of_a = "(value_a_log_b - value_a_log_a) / value_a"
-    at_shares_of_b = "(value_b_log_b - value_b_log_a) / value_b"
-    log_tornqvist = F.expr(f"({at_shares_of_a} + {at_shares_of_b}) / 2")
     # The Törnqvist index is reversible: from the first week to a is the inverse of a to the first.
     from_first = -F.expr("max(if(b = first_week, a_to_b, NULL))").over(
         Window.partitionBy("series", "a")
     )
     return (
-        shared.withColumn("a_to_b", log_tornqvist)
+        _weekly_comparisons(clean)
         .withColumn("first_week", F.min("a").over(Window.partitionBy("series")))
         .withColumn("first_to_a", from_first)
         .groupBy(F.expr("series AS category"), F.expr("b AS week"))
@@ -60,6 +48,38 @@ def geks_index(clean: DataFrame) -> DataFrame:
     )
 
 
+def rolling_geks_index(clean: DataFrame, window_weeks: int = GEKS_WINDOW_WEEKS) -> DataFrame:
+    """GEKS-Törnqvist over a moving window, spliced so that no published week is ever revised.
+
+    A week is linked to each earlier week of its window by that window's GEKS comparison, and its
+    index is the geometric mean of what those ``splice_weeks`` imply.
+    """
+
+    def splice(cells: pd.DataFrame) -> pd.DataFrame:
+        weeks = pd.Index(sorted(set(cells["a"])))
+        logs = np.full((len(weeks), len(weeks)), np.nan)
+        logs[weeks.get_indexer(cells["a"]), weeks.get_indexer(cells["b"])] = cells["a_to_b"]
+        firsts = weeks.searchsorted([week - timedelta(weeks=window_weeks - 1) for week in weeks])
+        levels, splices = np.zeros(len(weeks)), np.zeros(len(weeks), np.int64)
+        for now, first in enumerate(firsts[1:], 1):
+            routes = logs[first:now, first : now + 1] + logs[first : now + 1, now]
+            implied = pd.DataFrame(routes).mean(axis=1) + levels[first:now]
+            levels[now], splices[now] = implied.mean(), implied.count()
+        return pd.DataFrame(
+            {
+                "category": cells["series"].iloc[0],
+                "week": weeks,
+                "window_weeks": np.arange(len(weeks)) - firsts + 1,
+                "splice_weeks": splices,
+                "index": 100 * np.exp(levels),
+            }
+        )
+
+    within_a_window = _weekly_comparisons(clean).where(f"abs(datediff(a, b)) < {7 * window_weeks}")
+    schema = "category string, week date, window_weeks bigint, splice_weeks bigint, index double"
+    return within_a_window.groupBy("series").applyInPandas(splice, schema)
+
+
 def geary_khamis_index(clean: DataFrame) -> DataFrame:
     """The weekly Geary-Khamis index per category, with its first week at 100.
 
@@ -144,6 +164,26 @@ def period_products(panel: DataFrame, products: Mapping[str, tuple[str, str]]) -
     )
 
 
+def _weekly_comparisons(clean: DataFrame) -> DataFrame:
+    """The log Törnqvist index ``a_to_b`` for the weeks of a category that share SKUs."""
+    panel = _weekly_sales(clean).withColumn("log_price", F.expr("ln(value / units)"))
+    shared = period_products(
+        panel,
+        {
+            "value_a": ("value", "1"),
+            "value_a_log_a": ("value * log_price", "1"),
+            "value_a_log_b": ("value", "log_price"),
+            "value_b": ("1", "value"),
+            "value_b_log_a": ("log_price", "value"),
+            "value_b_log_b": ("1", "value * log_price"),
+        },
+    )
+    at_shares_of_a = "(value_a_log_b - value_a_log_a) / value_a"
+    at_shares_of_b = "(value_b_log_b - value_b_log_a) / value_b"
+    log_tornqvist = F.expr(f"({at_shares_of_a} + {at_shares_of_b}) / 2")
+    return shared.select("series", "a", "b", log_tornqvist.alias("a_to_b"))
+
+
 def _weekly_sales(clean: DataFrame) -> DataFrame:
     """The panel of each SKU's sales ``value`` and ``units`` per category and week."""
     return (

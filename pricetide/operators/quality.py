@@ -27,7 +27,7 @@ def conform_quotes(quotes: DataFrame) -> DataFrame:
 
     Raises ``ValueError`` if a required column is missing, or price or sales isn't numeric. Quotes
     without ``load_date`` count as on time, those without ``ingest_seq`` as arriving in the order
-    in which they are read, and other optional columns are null.
+    in which they are read, and other optional columns are null. ``is_assumed`` remembers the two.
     """
     missing = [name for name in REQUIRED_QUOTE_COLUMNS if name not in quotes.columns]
     if missing:
@@ -37,9 +37,9 @@ def conform_quotes(quotes: DataFrame) -> DataFrame:
         if not isinstance(kind, NumericType):
             raise ValueError(f"{name} must be numeric, not {kind.simpleString()}")
     if "load_date" not in quotes.columns:
-        quotes = quotes.withColumn("load_date", F.col("date"))
+        quotes = quotes.select("*", assumed(F.col("date").try_cast("date"), "load_date"))
     if "ingest_seq" not in quotes.columns:
-        quotes = materialize(quotes.withColumn("ingest_seq", F.monotonically_increasing_id()))
+        quotes = materialize(quotes.select("*", assumed(F.monotonically_increasing_id(), "ingest_seq")))
     retyped = {
         field.name: F.col(field.name).try_cast(field.dataType)
         for field in DELIVERED_QUOTES
@@ -48,6 +48,15 @@ def conform_quotes(quotes: DataFrame) -> DataFrame:
     return quotes.withColumns(retyped).to(DELIVERED_QUOTES)
 
 
+def assumed(value: Column, name: str) -> Column:
+    """A column that stands in for one the delivery lacks, and holds only within that delivery."""
+    return value.alias(name, metadata={"assumed": True})
+
+
+def is_assumed(quotes: DataFrame, name: str) -> bool:
+    return quotes.schema[name].metadata.get("assumed", False)
+
+
 def unknown_domain_values(quotes: DataFrame, known: DataFrame) -> DataFrame:
     """The categories and platforms in the quotes that ``known`` doesn't list, with their use."""
     listed = known.selectExpr("field_name", "known_value AS found_value")

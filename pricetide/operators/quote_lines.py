@@ -29,26 +29,24 @@ def scan_lines(lines: DataFrame) -> DataFrame:
 
     A column that the file lacks is empty text or 0, while an empty field is null.
     """
-    reason = F.expr(
-        """CASE WHEN malformed THEN 'malformed' WHEN date IS NULL THEN 'date'
-                WHEN bad_price THEN 'price' WHEN bad_sales THEN 'sales' END"""
-    )
-    values = {
-        "date": "date",
-        **{name: f"if({name}_at = 0, '', nullif({name}_text, ''))" for name in ("sku_id", *LABELS)},
-        **{name: f"if({name}_at = 0, 0, {name})" for name in ("price", "sales")},
-    }
-    return (
-        _records(lines, _headers(lines))
-        .withColumn("reject_reason", reason)
-        .selectExpr(
-            "line_seq",
-            "file_name",
-            *(f"if(reject_reason IS NULL, {sql}, NULL) AS {name}" for name, sql in values.items()),
-            "reject_reason",
-            "if(reject_reason IS NULL, NULL, line_text) AS rejected_text",
-        )
+    return _typed_records(lines, _headers(lines))
+
+
+def scan_lines_once(lines: DataFrame, first_lines: DataFrame) -> DataFrame:
+    """``scan_lines`` in one pass and as a stored table, given each ``file_name``'s ``header``.
+
+    A header never passes for a record, so it is the first of its file's rejected lines.
+    """
+    headers = _layouts(first_lines.withColumn("header_seq", F.lit(None).cast(lines.schema["line_seq"].dataType)))
+    scanned = materialize(_typed_records(lines, headers))
+    header_lines = (
+        scanned.where("reject_reason IS NOT NULL")
+        .groupBy("file_name")
+        .agg(F.min("line_seq").alias("line_seq"))
+        .join(first_lines.where("header NOT IN ('', '\ufeff')"), "file_name", "left_semi")
     )
+    rejected = scanned.where("reject_reason IS NOT NULL").join(header_lines, ["file_name", "line_seq"], "left_anti")
+    return scanned.where("reject_reason IS NULL").unionByName(rejected)
 
 
 def accepted_rows(scanned: DataFrame) -> DataFrame:
@@ -102,21 +100,48 @@ def normalize_dates(lines: DataFrame, period: Period = INDEX_PERIOD) -> DataFram
     )
 
 
+def _typed_records(lines: DataFrame, headers: DataFrame) -> DataFrame:
+    reason = F.expr(
+        """CASE WHEN malformed THEN 'malformed' WHEN date IS NULL THEN 'date'
+                WHEN bad_price THEN 'price' WHEN bad_sales THEN 'sales' END"""
+    )
+    values = {
+        "date": "date",
+        **{name: f"if({name}_at = 0, '', nullif({name}_text, ''))" for name in ("sku_id", *LABELS)},
+        **{name: f"if({name}_at = 0, 0, {name})" for name in ("price", "sales")},
+    }
+    return (
+        _records(lines, headers)
+        .withColumn("reject_reason", reason)
+        .selectExpr(
+            "line_seq",
+            "file_name",
+            *(f"if(reject_reason IS NULL, {sql}, NULL) AS {name}" for name, sql in values.items()),
+            "reject_reason",
+            "if(reject_reason IS NULL, NULL, line_text) AS rejected_text",
+        )
+    )
+
+
 def _headers(lines: DataFrame) -> DataFrame:
     """Per file: where its header is, its width, and each column's position from 1 (0 if absent)."""
     first_lines = (
         lines.where(F.col("file_name").endswith(QUOTE_FILE_SUFFIX))
         .groupBy("file_name")
         .agg(F.expr("min(line_seq) AS header_seq"), F.expr("min_by(line_text, line_seq) AS header"))
-        .withColumn("header", csv_text.strip_byte_order_mark("header"))
-        .withColumn("names", csv_text.split_fields("header"))
     )
+    return materialize(_layouts(first_lines))
+
+
+def _layouts(first_lines: DataFrame) -> DataFrame:
     positions = (
         f"int(coalesce(array_position(names, '{name}'), 0)) AS {name}_at"
         for name in REQUIRED_QUOTE_COLUMNS
     )
-    return materialize(
-        first_lines.selectExpr("file_name", "header_seq", "array_size(names) AS width", *positions)
+    return (
+        first_lines.withColumn("header", csv_text.strip_byte_order_mark("header"))
+        .withColumn("names", csv_text.split_fields("header"))
+        .selectExpr("file_name", "header_seq", "array_size(names) AS width", *positions)
     )
 
 
@@ -130,7 +155,7 @@ def _records(lines: DataFrame, headers: DataFrame) -> DataFrame:
     }
     return (
         join_lookup(lines, headers, ["file_name"])
-        .where("line_seq != header_seq AND line_text != ''")
+        .where("line_seq IS DISTINCT FROM header_seq AND line_text != ''")
         .withColumn("fields", evaluated_once(csv_text.split_fields("line_text")))
         .withColumns(texts)
         .withColumns(typed)

@@ -10,16 +10,26 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricetide.functions.numeric import change_pct, round2, rounded_mean, rounded_weighted_mean
-from pricetide.operators.relational import union_all
-from pricetide.operators.skew import join_lookup
+from pricetide.operators.relational import keep_first, union_all
+from pricetide.operators.skew import (
+    Groups,
+    WholeGroups,
+    fits_broadcast,
+    hot_key_test,
+    join_lookup,
+    per_group,
+)
 from pricetide.runtime.scratch import materialize
 from pricetide.schemas import LABELS
 from pricetide.settings import BASE_DATE
 
+# A SKU with more labels than this on the base date multiplies its rows too much for one task.
+_MANY_BASE_ROWS = 16
+
 
 def base_prices(sku_days: DataFrame, base_date: date = BASE_DATE) -> DataFrame:
     """``sku_id`` and ``base_price`` for each summary row of the base date."""
@@ -44,8 +54,7 @@ def inherit_base_prices(base: DataFrame, identities: DataFrame) -> DataFrame:
 
 def with_base_price(sku_days: DataFrame, base: DataFrame) -> DataFrame:
     """Pair each summary row with every base row of its SKU, or with a null base price."""
-    added = [name for name in base.columns if name != "sku_id"]
-    return sku_days.join(base, "sku_id", "left").select(*sku_days.columns, *added)
+    return _paired(sku_days, base).select(*sku_days.columns, "base_price")
 
 
 def with_change(series: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -57,9 +66,25 @@ def with_change(series: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     return series.withColumn("prev", previous).withColumn("change_pct", change_pct("index", "prev"))
 
 
-def sku_index(sku_days: DataFrame, base: DataFrame) -> DataFrame:
-    """Each summary row with its base price, its index and the change from its previous row."""
-    return with_change(_indexed(sku_days, base), ["sku_id"], ["date", *LABELS, "base_price"])
+def sku_index(sku_days: DataFrame, base: DataFrame, sized_by: DataFrame | None = None) -> DataFrame:
+    """Each summary row with its base price, its index and the change from its previous row.
+
+    Rows follow each other by date, label and base price. So the previous index is that of the same
+    price against the next lower base price, or else of the previous price against the highest,
+    and no window has to hold the paired rows. ``sized_by`` is as in ``per_group``.
+    """
+
+    def look_back(rows: DataFrame, skus: Groups) -> DataFrame:
+        return skus.with_previous(rows, ["date", *LABELS], "avg_price", "previous_price")
+
+    previous = F.when(F.isnull("lower_base"), _index("previous_price", "highest_base")).otherwise(
+        _index("avg_price", "lower_base")
+    )
+    return (
+        _indexed(per_group(sku_days, ["sku_id"], look_back, sized_by), base)
+        .select(*sku_days.columns, "base_price", "index", previous.alias("prev"))
+        .withColumn("change_pct", change_pct("index", "prev"))
+    )
 
 
 def category_levels(sku_days: DataFrame, base: DataFrame) -> DataFrame:
@@ -68,13 +93,12 @@ def category_levels(sku_days: DataFrame, base: DataFrame) -> DataFrame:
     Given the base prices, days are independent here, so a store can refresh only some of them.
     A SKU with several base prices enters the index once for each, but its sales count once.
     """
-    base_number = F.row_number().over(Window.partitionBy("sku_id").orderBy("base_price"))
     return (
-        _indexed(sku_days, base.withColumn("base_number", base_number))
+        _indexed(sku_days, base)
         .groupBy("date", F.expr("category_l1 AS category"))
         .agg(
             rounded_weighted_mean("index", "total_sales").alias("index"),
-            F.expr("sum(if(base_number > 1, 0, total_sales)) AS total_sales"),
+            F.expr("sum(if(lower_base IS NULL, total_sales, 0)) AS total_sales"),
         )
     )
 
@@ -91,11 +115,14 @@ def overall_index(levels: DataFrame) -> DataFrame:
 
 
 def stack_indices(overall: DataFrame, categories: DataFrame, skus: DataFrame) -> DataFrame:
-    """All three levels as one long table, told apart by ``index_type``."""
+    """All three levels as one long table, told apart by ``index_type``.
+
+    ``labels`` tells apart, and puts in order, the rows that a SKU has on one day.
+    """
     levels = [
-        (overall, "overall", "'ALL'", "100D"),
-        (categories, "category", "category", "100D"),
-        (skus, "sku", "sku_id", "base_price"),
+        (overall, "overall", "'ALL'", "100D", "NULL"),
+        (categories, "category", "category", "100D", "NULL"),
+        (skus, "sku", "sku_id", "base_price", f"array({', '.join(LABELS)})"),
     ]
     return union_all(
         series.selectExpr(
@@ -105,11 +132,25 @@ def stack_indices(overall: DataFrame, categories: DataFrame, skus: DataFrame) ->
             "index AS index_value",
             "change_pct",
             f"{base_value} AS base_value",
+            f"CAST({labels} AS array<string>) AS labels",
         )
-        for series, index_type, dimension, base_value in levels
+        for series, index_type, dimension, base_value, labels in levels
     )
 
 
+def continue_series(indices: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Add to stacked indices the ``linked_change`` that they have when they follow ``earlier``."""
+    series, order = ["index_type", "dimension_value"], ["date", "labels", "base_value"]
+    last_rows = keep_first(earlier, series, *map(F.desc, order)).select(indices.columns)
+    both = indices.withColumn("is_own", F.lit(True)).union(last_rows.withColumn("is_own", F.lit(False)))
+
+    def look_back(rows: DataFrame, groups: Groups) -> DataFrame:
+        return groups.with_previous(rows, order, "index_value", "prev")
+
+    linked = per_group(materialize(both), series, look_back).where("is_own")
+    return linked.select(*indices.columns, change_pct("index_value", "prev").alias("linked_change"))
+
+
 def sku_sales_shares(sku_days: DataFrame) -> DataFrame:
     """Add ``sales_share``: the row's part of its category's sales that day, null without sales."""
     keys = ["date", "category_l1"]
@@ -152,5 +193,29 @@ def matched_index(sku_days: DataFrame, base: DataFrame) -> DataFrame:
 
 
 def _indexed(sku_days: DataFrame, base: DataFrame) -> DataFrame:
-    index = round2("try_divide(avg_price, base_price) * 100")
-    return with_base_price(sku_days, base).withColumn("index", index)
+    return _paired(sku_days, base).withColumn("index", _index("avg_price", "base_price"))
+
+
+def _index(price: str, base_price: str) -> Column:
+    return round2(f"try_divide({price}, {base_price}) * 100")
+
+
+def _paired(sku_days: DataFrame, base: DataFrame) -> DataFrame:
+    """Join each ``base_price`` of a SKU, with the next ``lower_base`` and the ``highest_base``.
+
+    The rows of a SKU with many base prices are dealt out over all tasks before they multiply.
+    """
+
+    def rank(prices: DataFrame, skus: Groups) -> DataFrame:
+        prices = skus.with_previous(prices, ["base_price"], "base_price", "lower_base")
+        return skus.with_totals(prices, highest_base=F.max("base_price"))
+
+    base, whole_skus = materialize(base), WholeGroups(["sku_id"])
+    has_many = hot_key_test(base, ["sku_id"], _MANY_BASE_ROWS)
+    if has_many is None:
+        return sku_days.join(rank(base, whole_skus), "sku_id", "left")
+    ordinary = sku_days.where(~has_many).join(rank(base.where(~has_many), whole_skus), "sku_id", "left")
+    many = materialize(per_group(base.where(has_many), ["sku_id"], rank))
+    tasks = int(base.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = sku_days.where(has_many).repartition(tasks)
+    return ordinary.unionByName(dealt.join(F.broadcast(many) if fits_broadcast(many) else many, "sku_id"))

@@ -14,12 +14,7 @@ def sku_daily(clean: DataFrame) -> DataFrame:
 
     Quotes with an incomplete label are left out, and a SKU quoted under two labels has two rows.
     """
-    return fully_labelled(label_daily(clean))
-
-
-def label_daily(clean: DataFrame) -> DataFrame:
-    """``sku_daily`` with rows for the incomplete labels too, so that it covers every quote."""
-    return clean.groupBy(*SKU_SUMMARY_KEY).agg(
+    return clean.dropna(subset=SKU_SUMMARY_KEY).groupBy(*SKU_SUMMARY_KEY).agg(
         rounded_mean("price").alias("avg_price"),
         F.expr("sum(sales) AS total_sales"),
         F.expr("count(DISTINCT shop_id) AS shop_count"),
@@ -29,10 +24,6 @@ def label_daily(clean: DataFrame) -> DataFrame:
     )
 
 
-def fully_labelled(rows: DataFrame) -> DataFrame:
-    return rows.dropna(subset=SKU_SUMMARY_KEY)
-
-
 def category_daily(sku_days: DataFrame) -> DataFrame:
     """Roll ``sku_daily`` up to categories. The price is the mean of SKU means, not of quotes."""
     by_category = sku_days.withColumnRenamed("category_l1", "category")

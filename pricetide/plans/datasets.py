@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pricetide.operators import rankings, reports, sales_index, summaries
 from pricetide.operators.cleaning import clean_quotes
 from pricetide.runtime.scratch import materialize
+from pricetide.runtime.session import run_together
 from pricetide.settings import BASE_DATE, INDEX_PERIOD, Period
 
 
@@ -18,12 +19,32 @@ def category_levels_of(
 ) -> DataFrame:
     """Category levels straight from raw quotes, for jobs that need nothing else.
 
-    Nothing is stored: the base prices come from a second scan that reads only the base date.
+    Only the base prices are stored. They come from a second scan that reads just the base date.
     """
     sku_days = summaries.sku_daily(clean_quotes(quotes, period))
     return sales_index.category_levels(sku_days, sales_index.base_prices(sku_days, base_date))
 
 
+def base_prices_outside(quotes: DataFrame, period: Period, base_date: date) -> DataFrame | None:
+    """The base prices from raw quotes, or None if a run over the period has them anyway."""
+    if base_date in period:
+        return None
+    base_day = summaries.sku_daily(clean_quotes(quotes, Period.of(base_date)))
+    return materialize(sales_index.base_prices(base_day, base_date))
+
+
+def publishable_datasets(quotes: DataFrame, period: Period, base_date: date) -> IndexDatasets:
+    """The datasets of a period, wherever the base date lies.
+
+    Raises ``ValueError`` if there are quotes but no base prices, as every index would then be 0.
+    """
+    base = base_prices_outside(quotes, period, base_date)
+    datasets = IndexDatasets(clean_quotes(quotes, period), base_date, base)
+    if datasets.base.isEmpty() and not datasets.sku_daily_summary.isEmpty():
+        raise ValueError(f"the quotes have no usable price on the base date {base_date}")
+    return datasets
+
+
 class IndexDatasets:
     """Summaries, indices and reports that share one pass over the clean quotes.
 
@@ -34,14 +55,15 @@ class IndexDatasets:
     def __init__(
         self, clean: DataFrame, base_date: date = BASE_DATE, base: DataFrame | None = None
     ):
-        self._label_days = materialize(summaries.label_daily(clean))
-        self.sku_daily_summary = summaries.fully_labelled(self._label_days)
+        self.sku_daily_summary = materialize(summaries.sku_daily(clean))
         if base is None:
             base = sales_index.base_prices(self.sku_daily_summary, base_date)
         self.base, self.base_date = base, base_date
 
-    def count_clean_quotes(self) -> int:
-        return self._label_days.selectExpr("sum(record_count)").first()[0] or 0
+    def compute_indices(self) -> None:
+        """Store the SKU and category indices side by side, instead of each when first asked for."""
+        spark = self.sku_daily_summary.sparkSession
+        run_together(spark, lambda: self.sku_index, lambda: self._category_levels)
 
     @cached_property
     def category_daily_summary(self) -> DataFrame:
@@ -53,7 +75,7 @@ class IndexDatasets:
 
     @cached_property
     def sku_index(self) -> DataFrame:
-        return sales_index.sku_index(self.sku_daily_summary, self.base)
+        return materialize(sales_index.sku_index(self.sku_daily_summary, self.base))
 
     @cached_property
     def category_index(self) -> DataFrame:
@@ -65,6 +87,7 @@ class IndexDatasets:
 
     @cached_property
     def all_indices(self) -> DataFrame:
+        self.compute_indices()
         return sales_index.stack_indices(self.overall_index, self.category_index, self.sku_index)
 
     @cached_property

@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricetide.operators.reports import DASHBOARD_FEEDS, dashboard_records
-from pricetide.plans.datasets import IndexDatasets
+from pricetide.plans.datasets import IndexDatasets, publishable_datasets
 from pricetide.runtime.session import run_together
+from pricetide.settings import BASE_DATE, INDEX_PERIOD, Period
 from pricetide.sources import formats
 
 # This feed grows with the catalogue, so it is a folder of JSON lines instead of one array.
@@ -19,6 +21,7 @@ _LINES_FEED = "sku_index"
 
 def index_feeds(datasets: IndexDatasets) -> dict[str, DataFrame]:
     """The five full feeds by name, each in the order in which it is published."""
+    datasets.compute_indices()
     return {
         "overall_index": datasets.overall_index.drop("prev").orderBy("date"),
         "category_index": datasets.category_index.orderBy("date", "category"),
@@ -45,8 +48,22 @@ def publish_feeds(feeds: Mapping[str, DataFrame], root: str) -> dict[str, DataFr
     return dict(zip(feeds, run_together(spark, *writes)))
 
 
-def publish_dashboard_feeds(datasets: IndexDatasets, root: str) -> dict[str, DataFrame]:
-    """Replace the four narrow camelCase feeds that the dashboard reads."""
-    full = index_feeds(datasets)
-    narrow = {name: dashboard_records(name, full[name]) for name in DASHBOARD_FEEDS}
+def publish_dashboard_feeds(
+    datasets: IndexDatasets, root: str, period: Period | None = None
+) -> dict[str, DataFrame]:
+    """Replace the four narrow camelCase feeds that the dashboard reads, for all days or a period."""
+    full, shown = index_feeds(datasets), period.covers() if period else F.lit(True)
+    narrow = {name: dashboard_records(name, full[name].where(shown)) for name in DASHBOARD_FEEDS}
     return publish_feeds(narrow, root)
+
+
+def run_dashboard(
+    quotes: DataFrame, root: str, period: Period = INDEX_PERIOD, base_date: date = BASE_DATE
+) -> dict[str, DataFrame]:
+    """Publish the dashboard's view of a period from raw quotes.
+
+    The series are worked out from the base date on, since a first change in the period may look
+    back any number of days.
+    """
+    history = Period(min(period.start, base_date), period.end)
+    return publish_dashboard_feeds(publishable_datasets(quotes, history, base_date), root, period)

@@ -8,15 +8,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from pricetide.operators.quality import conform_quotes
+from pricetide.operators.quality import conform_quotes, is_assumed
+from pricetide.operators.relational import days_present
 from pricetide.operators.sales_index import overall_index
 from pricetide.plans.datasets import category_levels_of
 from pricetide.plans.store import PriceStore
+from pricetide.runtime.scratch import materialize, scratch_scope
 from pricetide.schemas import DATE, INT, schema_of
 from pricetide.settings import BASE_DATE, INDEX_PERIOD, Period
 from pricetide.sources.ledger import Ledger
 
 _RUN = schema_of(run=INT, loaded_through=DATE, touched_days=ArrayType(DATE))
+_REOPENED_DAY = schema_of(run=INT, date=DATE)
 
 
 def catch_up_runs(store: PriceStore) -> Ledger:
@@ -27,24 +30,29 @@ def catch_up_runs(store: PriceStore) -> Ledger:
 def catch_up(store: PriceStore, quotes: DataFrame, through: date | None = None) -> list[date]:
     """Load the quotes that arrived since the last run, and return the days they reopened.
 
-    A load date is taken once, so ``through`` should be the last one whose quotes are complete.
+    The last load date is read again, since more of its quotes may have come, and so are all quotes
+    that have none. Only those that aren't stored yet are added, and only their days are touched.
     """
-    quotes = conform_quotes(quotes)
     ledger = catch_up_runs(store)
     runs, loaded_through = ledger.read().selectExpr("count(*)", "max(loaded_through)").first()
-    arrivals = quotes
-    if loaded_through is not None:
-        arrivals = arrivals.where(F.col("load_date") > loaded_through)
-    if through is not None:
-        arrivals = arrivals.where(F.col("load_date") <= through)
-
-    touched = store.add_arrivals(arrivals)
-    entry = arrivals.agg(
-        F.lit(runs + 1).alias("run"),
-        F.max("load_date").alias("loaded_through"),
-        F.collect_set(F.when(store.period.covers(), F.col("date"))).alias("touched_days"),
-    )
-    ledger.record(entry.where("loaded_through IS NOT NULL"))
+    with scratch_scope(store.spark):
+        arrivals = conform_quotes(quotes)
+        load_date = F.lit(None).cast("date") if is_assumed(arrivals, "load_date") else F.col("load_date")
+        if loaded_through is not None:
+            arrivals = arrivals.where(load_date.isNull() | (load_date >= loaded_through))
+        if through is not None:
+            arrivals = arrivals.where(F.isnull("load_date") | (F.col("load_date") <= through))
+        new = materialize(store.not_yet_stored(arrivals, days_present(arrivals, store.period)))
+
+        # The days are noted before their quotes are added: a retry would no longer find them new.
+        attempts = Ledger(store.spark, f"{store.root}/ledger/catch_up_days", _REOPENED_DAY)
+        attempts.record(new.select(F.lit(runs + 1).alias("run"), "date").distinct())
+        touched = days_present(attempts.read().where(f"run = {runs + 1}"), store.period)
+        if touched:
+            store.raw.append(new)
+            store.rebuild_days(touched)
+            entry = arrivals.agg(F.lit(runs + 1), F.max(load_date), F.lit(touched))
+            ledger.record(entry.toDF(*_RUN.names))
     return touched
 
 

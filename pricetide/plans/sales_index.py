@@ -15,16 +15,15 @@ from dataclasses import dataclass
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
 from pricetide.operators.cleaning import clean_quotes
 from pricetide.operators.quality import conform_quotes
 from pricetide.operators.relational import row_counts
-from pricetide.operators.sales_index import base_prices
-from pricetide.operators.summaries import sku_daily
-from pricetide.plans.datasets import IndexDatasets
+from pricetide.plans.datasets import IndexDatasets, base_prices_outside
 from pricetide.plans.feeds import index_feeds, publish_feeds
-from pricetide.runtime.scratch import materialize, scratch_scope
+from pricetide.runtime.scratch import computed_once, scratch_scope
 from pricetide.runtime.session import run_together
 from pricetide.schemas import QUOTES
 from pricetide.settings import BASE_DATE, INDEX_PERIOD, Period
@@ -60,17 +59,15 @@ def run_sales_index(
     spark = quotes.sparkSession
     quotes = conform_quotes(quotes).select(QUOTES.names)
     raw = quotes.where(period.covers())
-    with scratch_scope(spark):
-        clean = clean_quotes(raw, period)
-        base = None if base_date in period else _base_prices_of(quotes, base_date)
-        # The summary repeats the cleaning's one shuffle. From stored quotes it would need two.
-        _, _, (report, counts) = run_together(
+    with scratch_scope(spark), computed_once(clean_quotes(raw, period)) as clean:
+        base = base_prices_outside(quotes, period, base_date)
+        raw_count, clean_count, (report, counts) = run_together(
             spark,
-            lambda: publish_quotes(raw, f"{root}/{RAW}", period),
-            lambda: publish_quotes(clean, f"{root}/{CLEAN}", period),
+            lambda: _publish_and_count(raw, f"{root}/{RAW}", period),
+            lambda: _publish_and_count(clean, f"{root}/{CLEAN}", period),
             lambda: _publish_derived(IndexDatasets(clean, base_date, base), root),
         )
-    run = SalesIndexRun(report, {RAW: raw.count(), **counts})
+    run = SalesIndexRun(report, {RAW: raw_count, CLEAN: clean_count, **counts})
     for dataset, count in run.row_counts.items():
         log.info("%s: %d rows", dataset, count)
     log.info("cleaning removed %d rows", run.removed_by_cleaning)
@@ -90,9 +87,11 @@ def publish_summary(summary: DataFrame, path: str) -> DataFrame:
     return formats.read_csv(summary.sparkSession, path, summary.schema)
 
 
-def _base_prices_of(quotes: DataFrame, base_date: date) -> DataFrame:
-    base_day = sku_daily(clean_quotes(quotes, Period.of(base_date)))
-    return materialize(base_prices(base_day, base_date))
+def _publish_and_count(quotes: DataFrame, path: str, period: Period) -> int:
+    """The rows are counted as they are written. A write that Spark knows to be empty counts none."""
+    written = Observation()
+    publish_quotes(quotes.observe(written, F.count("*").alias("rows")), path, period)
+    return written.get.get("rows", 0)
 
 
 def _publish_derived(datasets: IndexDatasets, root: str) -> tuple[DataFrame, dict[str, int]]:
@@ -108,8 +107,7 @@ def _publish_derived(datasets: IndexDatasets, root: str) -> tuple[DataFrame, dic
         *(partial(publish_summary, rows, f"{root}/{path}") for path, rows in summaries.items()),
     )
     published = dict(zip(summaries, stored)) | {f"ads/{name}": feed for name, feed in feeds.items()}
-    # The two large outputs are counted at their source, which saves parsing their text again.
+    # The two large outputs are counted from their Parquet sources' footers, not from their text.
     published["dws/sku_daily_summary"] = datasets.sku_daily_summary
     published["ads/sku_index"] = datasets.sku_index
-    counts = {CLEAN: datasets.count_clean_quotes(), **dict(row_counts(published).collect())}
-    return feeds["daily_report"], counts
+    return feeds["daily_report"], dict(row_counts(published).collect())

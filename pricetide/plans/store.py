@@ -11,14 +11,15 @@ from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pricetide import schemas
 from pricetide.functions.dates import is_one_of
 from pricetide.operators import sales_index, summaries
 from pricetide.operators.cleaning import clean_quotes
-from pricetide.operators.quality import conform_quotes
-from pricetide.operators.relational import days_present
-from pricetide.runtime.scratch import scratch_scope
+from pricetide.operators.quality import conform_quotes, is_assumed
+from pricetide.operators.relational import days_present, join_null_safe
+from pricetide.runtime.scratch import computed_once, materialize, scratch_scope
 from pricetide.runtime.session import run_together
 from pricetide.settings import BASE_DATE, INDEX_PERIOD, Period
 from pricetide.sources.day_table import DayTable
@@ -64,14 +65,17 @@ class PriceStore:
     def process(self, quotes: DataFrame, start: date | str, end: date | str | None = None) -> None:
         """Replace one day, or an inclusive range, with what ``quotes`` holds for it.
 
-        An invalid date raises ``ValueError``. A range with nothing to replace writes nothing.
+        An invalid date, or one outside the store's period, raises ``ValueError``. A range with
+        nothing to replace writes nothing.
         """
+        span = Period.of(start, end)
+        if span.day_count and not (span.start in self.period and span.end in self.period):
+            raise ValueError(f"the store only holds {self.period.start} through {self.period.end}")
         quotes = conform_quotes(quotes)
-        self.replace_days(quotes, self.days_to_replace(quotes, Period.of(start, end)))
+        self.replace_days(quotes, self.days_to_replace(quotes, span))
 
     def days_to_replace(self, quotes: DataFrame, span: Period) -> list[date]:
         """The days of a span that have quotes, or have stored quotes that must give way."""
-        span = Period(max(span.start, self.period.start), min(span.end, self.period.end))
         stored = {day for day in self.raw.days() if day in span}
         return sorted(stored.union(days_present(quotes, span)))
 
@@ -90,10 +94,25 @@ class PriceStore:
         """
         days = days_present(quotes, self.period)
         if days:
-            self.raw.append_new(quotes.where(self.period.covers()), days, ["ingest_seq"])
+            self.raw.append(self.not_yet_stored(quotes, days))
             self.rebuild_days(days)
         return days
 
+    def not_yet_stored(self, quotes: DataFrame, days: Collection[date]) -> DataFrame:
+        """The quotes of ``days`` that the raw layer lacks, ready to be added to it.
+
+        A quote is known by its key and arrival number. One that came without a number is known by
+        all its values instead, and is numbered after the stored quotes.
+        """
+        quotes, stored = quotes.where(is_one_of("date", days)), self.raw.read(days)
+        identity = ["ingest_seq", *schemas.QUOTE_KEY]
+        if is_assumed(quotes, "ingest_seq") or not quotes.where("ingest_seq IS NULL").isEmpty():
+            identity = [name for name in stored.columns if name != "ingest_seq"]
+            last_stored = stored.agg(F.max("ingest_seq")).first()[0] or 0
+            position = F.coalesce("ingest_seq", F.monotonically_increasing_id())
+            quotes = materialize(quotes.withColumn("ingest_seq", position + last_stored + 1))
+        return join_null_safe(quotes, stored.select(identity), identity, "left_anti")
+
     def rebuild_days(self, days: Collection[date]) -> None:
         """Derive the other layers of some days again from their stored raw quotes."""
         self._derive(self.raw.read(days), days)
@@ -103,9 +122,7 @@ class PriceStore:
         self._publish(self._levels(self.sku_days.read()))
 
     def _derive(self, raw: DataFrame, days: Collection[date]) -> None:
-        """The summary repeats the cleaning's one shuffle; from stored quotes it would need two."""
-        with scratch_scope(self.spark):
-            clean = clean_quotes(raw, self.period)
+        with scratch_scope(self.spark), computed_once(clean_quotes(raw, self.period)) as clean:
             run_together(
                 self.spark,
                 lambda: self.clean.replace(clean, days),

@@ -1,8 +1,8 @@
 """Importing quote files into the warehouse's raw, clean and SKU summary tables.
 
 ``import_folder`` loads whatever a folder holds. ``import_new_files`` keeps a ledger and loads
-each file exactly once, across failures and reruns. Both rebuild the clean and summary tables
-from the raw table, for the months they load only.
+each file exactly once, across failures and reruns. Every load has partitions of its own in the raw
+and the clean table, and only the days that it has rows for are summarised again.
 """
 
 from __future__ import annotations
@@ -13,24 +13,27 @@ from collections.abc import Callable, Collection
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pricetide.functions.dates import is_one_of
 from pricetide.operators.cleaning import light_clean
 from pricetide.operators.quote_lines import accepted_rows, rejected_lines, scan_lines
 from pricetide.operators.summaries import light_sku_daily
 from pricetide.runtime.scratch import materialize, scratch_scope
 from pricetide.runtime.session import run_together
 from pricetide.schemas import INT, LONG, TEXT, schema_of
-from pricetide.sources import quote_files
+from pricetide.sources import compaction, quote_files
 from pricetide.sources.deliveries import Delivery
 from pricetide.sources.ledger import BatchLog, Ledger
-from pricetide.sources.warehouse import CLEAN, RAW, SKU_SUMMARY, Partition, Warehouse, months_in
+from pricetide.sources.warehouse import CLEAN, RAW, SKU_SUMMARY, Warehouse, in_months, months_in
 
 log = logging.getLogger(__name__)
 
 FILES_PER_LOAD = 1000
 
-_PLAIN_IMPORT = 0
+# All imports without the ledger set their rejected lines aside in this one batch.
+_PLAIN_IMPORTS = 0
+
 _IMPORTED_FILE = schema_of(file_name=TEXT, load_id=INT, rejected_rows=LONG)
-_DERIVED_THROUGH = schema_of(load_id=INT)
+_DERIVED_LOAD = schema_of(load_id=INT)
 _REJECTED_LINE = schema_of(file_name=TEXT, reject_reason=TEXT, rejected_text=TEXT)
 
 
@@ -38,38 +41,60 @@ def import_folder(warehouse: Warehouse, folder: str, replace_months: bool = Fals
     """Import a folder's CSV files. A rerun appends again, unless it is to replace their months."""
     with scratch_scope(warehouse.spark):
         files = quote_files.find_quote_files(warehouse.spark, folder)
-        import_lines(warehouse, quote_files.read_lines(files), replace_months)
+        replaced = _load(warehouse, quote_files.scan_files(files), replace_months)
+    derive_loads(warehouse, replaced)
 
 
 def import_lines(warehouse: Warehouse, lines: DataFrame, replace_months: bool = False) -> None:
     """``import_folder`` for files that are already a table of lines."""
-    rebuild_months(warehouse, load_raw(warehouse, lines, replace_months))
+    derive_loads(warehouse, load_raw(warehouse, lines, replace_months))
 
 
 def load_raw(warehouse: Warehouse, lines: DataFrame, replace_months: bool = False) -> set[int]:
-    """Put accepted lines in the raw table and set the rest aside. Returns the months loaded."""
+    """Put accepted lines in the raw table and set the rest aside. Returns the months replaced."""
+    with scratch_scope(warehouse.spark):
+        return _load(warehouse, materialize(scan_lines(lines)), replace_months)
+
+
+def derive_loads(warehouse: Warehouse, replaced_months: Collection[int] = ()) -> None:
+    """Clean and summarise all complete loads for which this isn't known to have been done."""
+    derived, unrecorded = derived_loads(warehouse), _ledger(warehouse).next_number("load_id")
+    pending = [
+        partition
+        for partition in warehouse.partitions(RAW)
+        if partition["load_id"] not in derived and partition["load_id"] < unrecorded
+    ]
+    if not pending:
+        return
+    loads, months = ({partition[name] for partition in pending} for name in ("load_id", "ym"))
+    is_pending = F.col("load_id").isin(sorted(loads))
+    warehouse.replace(
+        CLEAN,
+        light_clean(warehouse.read(RAW).where(is_pending)),
+        lambda partition: partition["load_id"] in loads or partition["ym"] in replaced_months,
+    )
+    clean = warehouse.read(CLEAN).where(in_months(months))
+    days = [row.date for row in clean.where(is_pending).select("date").distinct().collect()]
+    touched = is_one_of("date", days) | in_months(replaced_months)
     with scratch_scope(warehouse.spark):
-        scanned = materialize(scan_lines(lines))
-        rows = accepted_rows(scanned).withColumn("load_id", F.lit(_PLAIN_IMPORT))
-        months = months_in(rows)
-        if replace_months:
-            warehouse.replace(RAW, rows, lambda partition: partition["ym"] in months)
-        else:
-            warehouse.append(RAW, rows)
-        rejects(warehouse).extend(rejected_lines(scanned), _PLAIN_IMPORT)
-    return months
+        warehouse.replace_rows(SKU_SUMMARY, light_sku_daily(clean.where(touched)), months, touched)
+    record_derived(warehouse, loads)
 
 
-def rebuild_months(warehouse: Warehouse, months: Collection[int]) -> None:
-    """Fill some months of the clean table from the raw one, and of the summary from the clean."""
+def derived_loads(warehouse: Warehouse) -> set[int]:
+    """The loads whose rows the clean and summary tables account for."""
+    return {row.load_id for row in _derived_ledger(warehouse).read().collect()}
 
-    def is_rebuilt(partition: Partition) -> bool:
-        return partition["ym"] in months
 
-    in_months = F.col("ym").isin(list(months))
-    warehouse.replace(CLEAN, light_clean(warehouse.read(RAW).where(in_months)), is_rebuilt)
-    summary = light_sku_daily(warehouse.read(CLEAN).where(in_months))
-    warehouse.replace(SKU_SUMMARY, summary, is_rebuilt)
+def record_derived(warehouse: Warehouse, loads: Collection[int]) -> None:
+    listed = F.explode(F.lit(sorted(loads))).alias("load_id")
+    _derived_ledger(warehouse).record(warehouse.spark.range(0, 1, 1, 1).select(listed))
+
+
+def next_plain_load(warehouse: Warehouse) -> int:
+    """A number that no load has had. It counts down, to stay clear of the ledger's numbers."""
+    landed = (partition["load_id"] for partition in warehouse.partitions(RAW))
+    return min([1, *landed, *derived_loads(warehouse)]) - 1
 
 
 def import_new_files(
@@ -85,6 +110,7 @@ def import_new_files(
     ``should_stop`` is asked, with the load's number, once its raw rows have landed.
     """
     spark = warehouse.spark
+    compaction.finish_swaps(warehouse)
     ledger = _ledger(warehouse)
     files = quote_files.find_quote_files(spark, folder)
     unrecorded = files.catalogue().join(ledger.read(), "file_name", "left_anti")
@@ -93,14 +119,14 @@ def import_new_files(
         load = files.named(pending[first : first + files_per_load])
         load_id = ledger.next_number("load_id")
         with scratch_scope(spark):
-            scanned = materialize(scan_lines(quote_files.read_lines(load)))
+            scanned = quote_files.scan_files(load)
             _land(warehouse, scanned, load_id)
             if should_stop(load_id):
                 log.info("stopped before recording load %d", load_id)
                 return False
             ledger.record(_ledger_entries(load, scanned, load_id))
         log.info("load %d imported %d files", load_id, len(load.names))
-    _derive_new_loads(warehouse)
+    derive_loads(warehouse)
     return True
 
 
@@ -136,14 +162,25 @@ def _land(warehouse: Warehouse, scanned: DataFrame, load_id: int) -> None:
     )
 
 
-def _derive_new_loads(warehouse: Warehouse) -> None:
-    """Rebuild each month once for all loads since the last rebuild that is known to have ended."""
-    derived = Ledger(warehouse.spark, f"{warehouse.location}/imports/derived", _DERIVED_THROUGH)
-    first_new = derived.next_number("load_id")
-    new = [part for part in warehouse.partitions(RAW) if part["load_id"] >= first_new]
-    if new:
-        rebuild_months(warehouse, {partition["ym"] for partition in new})
-        derived.record(_ledger(warehouse).read().selectExpr("max(load_id) AS load_id"))
+def _load(warehouse: Warehouse, scanned: DataFrame, replace_months: bool) -> set[int]:
+    compaction.finish_swaps(warehouse)
+    rows = accepted_rows(scanned).withColumn("load_id", F.lit(next_plain_load(warehouse)))
+    replaced = months_in(rows) if replace_months else set()
+    run_together(
+        warehouse.spark,
+        lambda: warehouse.replace(RAW, rows, lambda partition: partition["ym"] in replaced),
+        lambda: _set_aside(rejects(warehouse), scanned, replace_months),
+    )
+    return replaced
+
+
+def _set_aside(log_of_rejects: BatchLog, scanned: DataFrame, replace_files: bool) -> None:
+    if replace_files:
+        earlier, files = log_of_rejects.read_batch(_PLAIN_IMPORTS), scanned.select("file_name").distinct()
+        of_other_files = materialize(earlier.join(files, "file_name", "left_anti"))
+        log_of_rejects.put(of_other_files.unionByName(rejected_lines(scanned)), _PLAIN_IMPORTS)
+    else:
+        log_of_rejects.extend(rejected_lines(scanned), _PLAIN_IMPORTS)
 
 
 def _ledger_entries(load: Delivery, scanned: DataFrame, load_id: int) -> DataFrame:
@@ -157,3 +194,7 @@ def _ledger_entries(load: Delivery, scanned: DataFrame, load_id: int) -> DataFra
 
 def _ledger(warehouse: Warehouse) -> Ledger:
     return Ledger(warehouse.spark, f"{warehouse.location}/imports/ledger", _IMPORTED_FILE)
+
+
+def _derived_ledger(warehouse: Warehouse) -> Ledger:
+    return Ledger(warehouse.spark, f"{warehouse.location}/imports/derived", _DERIVED_LOAD)

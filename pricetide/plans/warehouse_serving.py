@@ -3,27 +3,29 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
-from typing import Any
+from datetime import date
+from typing import Any, NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricetide.operators import rankings, series
+from pricetide.functions.dates import year_month
+from pricetide.operators import rankings, sales_index, series
 from pricetide.operators.quality import load_totals
 from pricetide.operators.relational import union_all
 from pricetide.plans.datasets import IndexDatasets
 from pricetide.runtime.scratch import materialize, scratch_scope
 from pricetide.runtime.session import run_together
-from pricetide.settings import Period
+from pricetide.settings import INDEX_PERIOD, Period
 from pricetide.sources import formats
 from pricetide.sources.warehouse import (
     CATEGORY_SUMMARY,
     INDICES,
     OVERALL_SUMMARY,
     SKU_SUMMARY,
-    Partition,
     Warehouse,
+    in_months,
     months_in,
 )
 
@@ -34,48 +36,112 @@ def _category_ranking(indices: DataFrame) -> DataFrame:
     return rankings.category_ranking(categories.withColumnsRenamed(names))
 
 
-# Each canned query: the table it reads, and what it makes of that table's rows.
-CANNED_QUERIES: dict[str, tuple[str, Callable[[DataFrame], DataFrame]]] = {
-    "overview": (OVERALL_SUMMARY, rankings.first_days),
-    "category": (CATEGORY_SUMMARY, rankings.first_category_days),
-    "top_sku": (SKU_SUMMARY, rankings.top_sku_days),
-    "best_sellers": (SKU_SUMMARY, rankings.category_best_sellers),
-    "trend": (INDICES, series.overall_trend),
-    "category_ranking": (INDICES, _category_ranking),
-    "series": (INDICES, series.summarise_series),
+class Canned(NamedTuple):
+    """The table that a canned query reads, what it makes of the rows, and their category column."""
+
+    table: str
+    answer: Callable[[DataFrame], DataFrame]
+    category_column: str | None = None
+
+
+CANNED_QUERIES = {
+    "overview": Canned(OVERALL_SUMMARY, rankings.first_days),
+    "category": Canned(CATEGORY_SUMMARY, rankings.first_category_days, "category"),
+    "top_sku": Canned(SKU_SUMMARY, rankings.top_sku_days, "category_l1"),
+    "best_sellers": Canned(SKU_SUMMARY, rankings.category_best_sellers, "category_l1"),
+    "trend": Canned(INDICES, series.overall_trend),
+    "category_ranking": Canned(INDICES, _category_ranking, "dimension_value"),
+    "series": Canned(INDICES, series.summarise_series, "dimension_value"),
 }
 
 
-def load_serving_tables(warehouse: Warehouse, datasets: IndexDatasets) -> None:
-    """Replace the datasets' months of the category, overall and index tables."""
+def load_serving_tables(
+    warehouse: Warehouse, datasets: IndexDatasets, period: Period = INDEX_PERIOD
+) -> None:
+    """In the datasets' months, replace the period's days of the category, overall and index tables.
+
+    Other stored days stay, and each series' changes are linked up across both ends of the new
+    rows, so loading a history in pieces gives the same tables as loading it at once.
+    """
     months = months_in(datasets.sku_daily_summary)
+    if not months:
+        return
+    categories, overall = datasets.category_daily_summary, datasets.overall_daily_summary
+    indices = datasets.all_indices
+    with scratch_scope(warehouse.spark):
+        run_together(
+            warehouse.spark,
+            lambda: warehouse.replace_rows(CATEGORY_SUMMARY, categories, months, period.covers()),
+            lambda: warehouse.replace_rows(OVERALL_SUMMARY, overall, months, period.covers()),
+            lambda: _splice_indices(warehouse, indices, months, period),
+        )
 
-    def is_loaded(partition: Partition) -> bool:
-        return partition["ym"] in months
 
-    run_together(
-        warehouse.spark,
-        lambda: warehouse.replace(CATEGORY_SUMMARY, datasets.category_daily_summary, is_loaded),
-        lambda: warehouse.replace(OVERALL_SUMMARY, datasets.overall_daily_summary, is_loaded),
-        lambda: warehouse.replace(INDICES, datasets.all_indices, is_loaded),
-    )
+def _splice_indices(warehouse: Warehouse, indices: DataFrame, months: set[int], period: Period) -> None:
+    """A later month is rewritten only if one of its changes has to be corrected."""
+    staying = warehouse.read(INDICES).where(~(in_months(months) & period.covers()))
+    if not staying.isEmpty():
+        is_earlier = F.col("ym") < min(months)
+        onwards = indices.unionByName(staying.where(~is_earlier).drop("ym"))
+        linked = materialize(sales_index.continue_series(onwards, staying.where(is_earlier)))
+        months = months | months_in(linked.where("linked_change != change_pct"))
+        indices = linked.withColumns({"change_pct": F.col("linked_change"), "ym": year_month("date")})
+        indices = indices.where(in_months(months))
+    warehouse.replace(INDICES, indices, lambda partition: partition["ym"] in months)
 
 
-def canned_query(warehouse: Warehouse, name: str, period: Period | None = None) -> DataFrame:
-    """Answer one of ``CANNED_QUERIES``, over all dates or only a period."""
-    table, answer = CANNED_QUERIES[name]
-    return answer(warehouse.read(table, period))
+def canned_query(
+    warehouse: Warehouse, name: str, period: Period | None = None, category: str | None = None
+) -> DataFrame:
+    """Answer one of ``CANNED_QUERIES``, for all dates and categories or only those given."""
+    table, answer, category_column = CANNED_QUERIES[name]
+    rows = warehouse.read(table, period)
+    if category is None:
+        return answer(rows)
+    if category_column is None:
+        raise ValueError(f"{name} is about the whole market and takes no category")
+    selected = F.col(category_column) == category
+    # A category's place among the others must not depend on which one is asked for.
+    return answer(rows).where(selected) if answer is _category_ranking else answer(rows.where(selected))
+
+
+def briefing(warehouse: Warehouse, day: date | None = None, category: str | None = None) -> DataFrame:
+    """The categories that rose most on a day, or on every day, each with its best sellers.
+
+    A category without sellers has one row, with the ``sku_place`` 0.
+    """
+    period = day and Period.of(day)
+    risers = canned_query(warehouse, "category_ranking", period, category).withColumnsRenamed(
+        {"dimension_value": "category", "place": "category_place"}
+    )
+    sellers = canned_query(warehouse, "best_sellers", period, category)
+    return (
+        risers.join(sellers.withColumnRenamed("place", "sku_place"), ["date", "category"], "left")
+        .fillna({"sku_place": 0})
+        .orderBy("date", "category_place", "sku_place")
+    )
 
 
 def ask(
-    warehouse: Warehouse, question: str, parameters: Mapping[str, Any] | None = None
+    warehouse: Warehouse,
+    question: str,
+    parameters: Mapping[str, Any] | None = None,
+    day: date | None = None,
+    category: str | None = None,
 ) -> DataFrame:
-    """Answer a canned query by its name, 'tables' with the inventory, or else a SQL query."""
+    """Answer 'tables', 'inventory', 'briefing' or a canned query by its name, or else a SQL query.
+
+    ``day`` and ``category`` narrow a named answer. SQL can use them as ``:date`` and ``:category``.
+    """
     if question == "tables":
+        return warehouse.listing()
+    if question == "inventory":
         return warehouse.inventory()
+    if question == "briefing":
+        return briefing(warehouse, day, category)
     if question in CANNED_QUERIES:
-        return canned_query(warehouse, question)
-    return warehouse.query(question, parameters)
+        return canned_query(warehouse, question, day and Period.of(day), category)
+    return warehouse.query(question, {"date": day, "category": category, **(parameters or {})})
 
 
 def export(answer: DataFrame, folder: str) -> DataFrame:

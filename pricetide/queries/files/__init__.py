@@ -33,8 +33,8 @@ def scan_quotes_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Restore the import folder from its archived lines, and read its loadable rows."""
     folder = new_path(spark, "import")
     quote_files.restore_files(inputs.lines(spark, data_dir), folder)
-    lines = quote_files.read_lines(quote_files.find_quote_files(spark, folder))
-    return quote_lines.accepted_rows(quote_lines.scan_lines(lines))
+    files = quote_files.find_quote_files(spark, folder)
+    return quote_lines.accepted_rows(quote_files.scan_files(files))
 
 
 def scan_master_gbk(spark: SparkSession, data_dir: str) -> DataFrame:

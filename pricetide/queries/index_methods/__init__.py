@@ -49,6 +49,11 @@ def geks_weekly_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return multilateral.geks_index(inputs.clean(spark, data_dir))
 
 
+def rolling_geks_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The weekly GEKS-Törnqvist index over a moving 13-week window, never revised."""
+    return multilateral.rolling_geks_index(inputs.clean(spark, data_dir))
+
+
 def geary_khamis_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weekly Geary-Khamis index per category."""
     return multilateral.geary_khamis_index(inputs.clean(spark, data_dir))

@@ -43,7 +43,8 @@ def sku_sales_share(spark: SparkSession, data_dir: str) -> DataFrame:
 def sku_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each SKU's daily mean price against its base price, with the change from its last row."""
     sku_days = inputs.sku_days(spark, data_dir)
-    return sales_index.sku_index(sku_days, sales_index.base_prices(sku_days))
+    base = sales_index.base_prices(sku_days)
+    return sales_index.sku_index(sku_days, base, sized_by=inputs.quotes(spark, data_dir))
 
 
 def category_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,7 +64,7 @@ def overall_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def index_long_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The overall, category and SKU indices stacked in one table."""
-    return inputs.index_datasets(spark, data_dir).all_indices
+    return inputs.index_datasets(spark, data_dir).all_indices.drop("labels")
 
 
 def daily_report(spark: SparkSession, data_dir: str) -> DataFrame:

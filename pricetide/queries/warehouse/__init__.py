@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import math
+from datetime import date
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pricetide.operators import cleaning, quote_lines, rankings, summaries
-from pricetide.plans import warehouse_import, warehouse_serving
+from pricetide.operators.relational import union_all
+from pricetide.plans import warehouse_compaction, warehouse_import, warehouse_serving
 from pricetide.queries import inputs
 from pricetide.runtime.scratch import materialize, new_path
 from pricetide.runtime.session import run_together
@@ -22,6 +25,13 @@ MONTHLY_BRAND_TURNOVER = """
     GROUP BY ym, brand
 """
 
+# The standing briefings, each with the day and the category that it is narrowed to.
+BRIEFINGS = {
+    "all": (None, None),
+    "day": (date(2023, 6, 30), None),
+    "day_category": (date(2023, 6, 30), "通讯影音"),
+}
+
 
 def warehouse_import_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Import the folder of quote files, and return the stored SKU summary."""
@@ -54,19 +64,55 @@ def load_raw_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_quotes_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     """Import the quote files, and return the warehouse's lightly cleaned table."""
-    return _import(_new_warehouse(spark), data_dir).read(CLEAN).drop("ym")
+    return _import(_new_warehouse(spark), data_dir).read(CLEAN).drop("ym", "load_id")
 
 
 def warehouse_serving_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill the category, overall and index tables, and return the stored index table."""
-    return _serve(_new_warehouse(spark), data_dir).read(INDICES).drop("ym")
+    return _serve(_new_warehouse(spark), data_dir).read(INDICES).drop("labels", "ym")
 
 
 def warehouse_table_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all six tables, and list them with their size and date span."""
-    warehouse = _new_warehouse(spark)
-    run_together(spark, lambda: _import(warehouse, data_dir), lambda: _serve(warehouse, data_dir))
-    return warehouse.inventory()
+    return _full_warehouse(spark, data_dir).inventory()
+
+
+def warehouse_briefing_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deliver which categories rose most and what sold best in them, and read the answers back."""
+    warehouse, answers = _full_warehouse(spark, data_dir), []
+    for request, (day, category) in BRIEFINGS.items():
+        answer = warehouse_serving.briefing(warehouse, day, category)
+        delivered = warehouse_serving.export(answer, new_path(spark, request))
+        answers.append(delivered.select(F.lit(request).alias("request"), "*"))
+    return union_all(answers)
+
+
+def warehouse_compaction_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Import the quote files in three loads, compact the tables, and measure each stored month."""
+    warehouse, lines = _new_warehouse(spark), inputs.lines(spark, data_dir)
+    listed = lines.select("file_name").distinct().collect()
+    names = sorted(name for (name,) in listed if name.endswith(quote_lines.QUOTE_FILE_SUFFIX))
+    for turn in range(3):
+        warehouse_import.import_lines(warehouse, lines.where(F.col("file_name").isin(names[turn::3])))
+
+    def files_in_month(table: str) -> Column:
+        counts = warehouse_compaction.file_counts(warehouse, table) or {0: 0}
+        return F.map_from_arrays(F.lit(list(counts)), F.lit(list(counts.values())))[F.col("ym")].cast("long")
+
+    files_before = {table: files_in_month(table) for table in warehouse_compaction.COMPACTED_TABLES}
+    warehouse_compaction.compact(warehouse)
+    return union_all(
+        warehouse.read(table)
+        .groupBy(F.lit(table).alias("table_name"), "ym")
+        .agg(
+            F.expr("count(*) AS row_count"),
+            F.expr("count(DISTINCT sku_id) AS sku_count"),
+            F.expr("coalesce(sum(sales), 0) AS total_sales"),
+        )
+        .withColumns({"files_before": before, "files_after": files_in_month(table)})
+        .withColumnRenamed("ym", "year_month")
+        for table, before in files_before.items()
+    )
 
 
 def warehouse_sql_export(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,6 +148,12 @@ def _new_warehouse(spark: SparkSession) -> Warehouse:
     return Warehouse.create(spark, f"prices_{uuid4().hex}", new_path(spark, "warehouse"))
 
 
+def _full_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
+    warehouse = _new_warehouse(spark)
+    run_together(spark, lambda: _import(warehouse, data_dir), lambda: _serve(warehouse, data_dir))
+    return warehouse
+
+
 def _import_folder(spark: SparkSession, data_dir: str) -> str:
     folder = new_path(spark, "import")
     quote_files.restore_files(inputs.lines(spark, data_dir), folder)

@@ -34,6 +34,8 @@ class Ledger(_Log):
 
     def next_number(self, column: str) -> int:
         """One more than the highest number recorded in a column, starting from 1."""
+        if not filesystem.exists(self.spark, self.path):
+            return 1
         return (self.read().agg(F.max(column)).first()[0] or 0) + 1
 
 
@@ -48,5 +50,8 @@ class BatchLog(_Log):
         """Add rows to those that a batch already has."""
         appending(rows.to(self.schema).write).parquet(self._folder(batch))
 
+    def read_batch(self, batch: int) -> DataFrame:
+        return _Log(self.spark, self._folder(batch), self.schema).read()
+
     def _folder(self, batch: int) -> str:
         return f"{self.path}/batch={batch}"

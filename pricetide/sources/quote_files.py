@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from pricetide.operators.quote_lines import QUOTE_FILE_SUFFIX
-from pricetide.runtime.scratch import materialize
+from pricetide.operators.quote_lines import QUOTE_FILE_SUFFIX, scan_lines_once
 from pricetide.sources.deliveries import Delivery, write_delivery
 
 
@@ -18,14 +18,24 @@ def find_quote_files(spark: SparkSession, folder: str) -> Delivery:
 def read_lines(files: Delivery) -> DataFrame:
     """``line_seq``, ``file_name`` and ``line_text`` of the files, whose lines end in LF or CRLF.
 
-    The lines are stored, so that every later pass sees the same lines at the same positions.
+    Positions compare only within one pass over the lines.
     """
-    lines = files.scan("text", "value string", lineSep="\n").selectExpr(
+    return files.scan("text", "value string", lineSep="\n").selectExpr(
         "position AS line_seq",
         "file_name",
         r"if(endswith(value, '\r'), left(value, length(value) - 1), value) AS line_text",
     )
-    return materialize(lines)
+
+
+def scan_files(files: Delivery) -> DataFrame:
+    """``scan_lines`` of the files as a stored table, from one pass over them."""
+    first_parts = {name: path for path, name in sorted(files.names_by_path.items(), reverse=True)}
+    headers = files.at(first_parts.values()).first_lines()
+    columns = {
+        "file_name": pa.array(list(first_parts), pa.string()),
+        "header": pa.array([line.decode(errors="replace") for line in headers.values()], pa.string()),
+    }
+    return scan_lines_once(read_lines(files), files.spark.createDataFrame(pa.table(columns)))
 
 
 def restore_files(lines: DataFrame, folder: str) -> None:

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType, StructField
 
-from pricetide.operators.quality import conform_quotes
+from pricetide.operators.quality import assumed, conform_quotes
 from pricetide.operators.skew import join_lookup
 from pricetide.runtime.scratch import materialize
 from pricetide.schemas import DELIVERED_QUOTES
@@ -20,14 +23,36 @@ def read_quotes(spark: SparkSession, path: str, file_format: str = "parquet") ->
 
 
 def _read_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Columns are bound by header name. A value that doesn't fit its type becomes null."""
+    """Columns are bound by header name. Apart from price and sales, unfit values become null."""
     texts = spark.read.options(**CSV_OPTIONS).csv(
         path, enforceSchema=False, recursiveFileLookup=True
     )
     if "ingest_seq" not in texts.columns:
         texts = _number_in_file_order(texts)
     present = (field for field in DELIVERED_QUOTES if field.name in texts.columns)
-    return texts.select([F.col(field.name).try_cast(field.dataType) for field in present])
+    typed = {field.name: _typed(texts, field) for field in present}
+    _refuse_words(texts, {name: typed[name] for name in ("price", "sales") if name in typed})
+    return texts.select(*typed.values())
+
+
+def _typed(texts: DataFrame, field: StructField) -> Column:
+    """A column with gaps is often written as floats, so ``10.0`` is a whole number too."""
+    value = F.col(field.name)
+    if texts.schema[field.name].dataType == field.dataType:
+        return value
+    if isinstance(field.dataType, IntegralType):
+        value = F.regexp_replace(value, r"(?<=[0-9])\.0*$", "")
+    return value.try_cast(field.dataType).alias(field.name)
+
+
+def _refuse_words(texts: DataFrame, numbers: Mapping[str, Column]) -> None:
+    """Raise ``ValueError`` if a field that isn't blank can't be read as its number."""
+    unfit = {name: (F.trim(name) != "") & number.isNull() for name, number in numbers.items()}
+    counts = texts.select(F.count("*"), *(F.count_if(test) for test in unfit.values())).first()
+    for name, count in zip(unfit, counts[1:]):
+        if count:
+            example = texts.where(unfit[name]).first()[name]
+            raise ValueError(f"{name} must be numeric, but {count} values aren't, as {example!r}")
 
 
 def _number_in_file_order(scan: DataFrame) -> DataFrame:
@@ -38,4 +63,5 @@ def _number_in_file_order(scan: DataFrame) -> DataFrame:
     files = rows.groupBy("_path").agg(F.expr("count(*) AS size"), F.expr("max(_id) AS last_id"))
     shift = F.sum("size").over(Window.orderBy("_path")) - F.col("last_id")
     shifts = materialize(files.select("_path", shift.alias("_shift")))
-    return join_lookup(rows, shifts, ["_path"]).withColumn("ingest_seq", F.expr("_id + _shift"))
+    number = assumed(F.expr("_id + _shift"), "ingest_seq")
+    return join_lookup(rows, shifts, ["_path"]).select("*", number)

@@ -3,18 +3,20 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass
 from functools import cached_property
 from threading import Lock
 from typing import Any
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pricetide.functions.dates import year_month
 from pricetide.operators.relational import union_all
 from pricetide.runtime import filesystem
+from pricetide.runtime.scratch import materialize
 from pricetide.schemas import SKU_DAY_KEY, SKU_SUMMARY_KEY
 from pricetide.settings import Period
 
@@ -47,8 +49,9 @@ COLUMNS = {
     "index_value": ("double", "Price index"),
     "change_pct": ("double", "Percentage change from the previous row of the series"),
     "base_value": ("double", "Base price for a SKU, otherwise 100"),
+    "labels": ("array<string>", "Name, categories and brand of a SKU, which order its rows in a day"),
     "file_name": ("string", "File that the row was imported from"),
-    "load_id": ("int", "Number of the load in the import ledger, or 0 for a plain import"),
+    "load_id": ("int", "Number of the load: from 1 up in the import ledger, otherwise from 0 down"),
     "ym": ("int", "Month of the date, as year * 100 + month"),
 }
 
@@ -72,6 +75,7 @@ TABLES = {
         "Imported quotes with a valid price, sales and name",
         (*SKU_SUMMARY_KEY, "price", "sales"),
         SKU_DAY_KEY,
+        ("ym", "load_id"),
     ),
     SKU_SUMMARY: TableLayout(
         "Daily summary per SKU",
@@ -90,7 +94,7 @@ TABLES = {
     ),
     INDICES: TableLayout(
         "Daily price indices at all levels",
-        ("date", "index_type", "dimension_value", "index_value", "change_pct", "base_value"),
+        ("date", "index_type", "dimension_value", "index_value", "change_pct", "base_value", "labels"),
         ("date", "index_type", "dimension_value"),
     ),
 }
@@ -137,7 +141,7 @@ class Warehouse:
     def partitions(self, table: str) -> list[Partition]:
         listed = self.spark.sql(f"SHOW PARTITIONS {self.database}.{table}").collect()
         return [
-            {name: int(value) for name, value in re.findall(r"(\w+)=(\d+)", row.partition)}
+            {name: int(value) for name, value in re.findall(r"(\w+)=(-?\d+)", row.partition)}
             for row in listed
         ]
 
@@ -149,23 +153,45 @@ class Warehouse:
         months = f"ym BETWEEN {period.start:%Y%m} AND {period.end:%Y%m}"
         return rows.where(months).where(period.covers())
 
-    def append(self, table: str, rows: DataFrame) -> None:
-        self._laid_out(table, rows).write.insertInto(f"{self.database}.{table}")
-
     def replace(self, table: str, rows: DataFrame, where: Callable[[Partition], bool]) -> None:
         """Make ``rows`` the whole content of the partitions that ``where`` selects.
 
-        The overwrite is dynamic, so it only replaces partitions that get rows. A selected one
-        whose files stay in place has no rows any more, and is overwritten with none.
+        The overwrite is dynamic, so it is staged apart from what any killed job has left, and only
+        replaces partitions that get rows. A selected one whose files stay in place is cleared.
         """
         selected = filter(where, self.partitions(table))
         before = [(partition, self._files(table, partition)) for partition in selected]
         self._laid_out(table, rows).write.insertInto(f"{self.database}.{table}", overwrite=True)
-        nulls = ", ".join("NULL" for _ in TABLES[table].columns)
         for partition, files in before:
             if files and self._files(table, partition) == files:
-                target = f"{self.database}.{table} PARTITION ({_spell(partition, ', ')})"
-                self.spark.sql(f"INSERT OVERWRITE {target} SELECT {nulls} LIMIT 0")
+                self.clear(table, partition)
+
+    def replace_rows(self, table: str, rows: DataFrame, months: Collection[int], where: Column) -> None:
+        """Put ``rows`` in the place of those that ``where`` selects in some months. Others stay."""
+        if any(partition["ym"] in months for partition in self.partitions(table)):
+            others = self.read(table).where(in_months(months) & ~where)
+            columns = TABLES[table].columns
+            rows = rows.select(*columns).union(materialize(others.select(*columns)))
+        self.replace(table, rows, lambda partition: partition["ym"] in months)
+
+    def clear(self, table: str, partition: Partition) -> None:
+        """Overwrite a partition with no rows, and take it out of the catalog."""
+        name, spec = f"{self.database}.{table}", f"PARTITION ({_spell(partition, ', ')})"
+        nulls = ", ".join("NULL" for _ in TABLES[table].columns)
+        self.spark.sql(f"INSERT OVERWRITE {name} {spec} SELECT {nulls} LIMIT 0")
+        self.spark.sql(f"ALTER TABLE {name} DROP IF EXISTS {spec}")
+
+    def adopt(self, table: str, partition: Partition, folder: str) -> None:
+        """Move the data files of a folder, given relative to the warehouse, into a partition."""
+        name, home = f"{self.database}.{table}", f"{table}/{_spell(partition, '/')}"
+        self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS PARTITION ({_spell(partition, ', ')})")
+        files = filesystem.list_names(self.spark, f"{self.location}/{folder}")
+        moves = {f"{folder}/{file}": f"{home}/{file}" for file in files}
+        filesystem.move_within(self.spark, self.location, moves)
+        self.spark.catalog.refreshTable(name)
+
+    def file_sizes(self, table: str, partition: Partition) -> list[int]:
+        return filesystem.file_sizes(self.spark, f"{self.location}/{table}/{_spell(partition, '/')}")
 
     def query(self, text: str, parameters: Mapping[str, Any] | None = None) -> DataFrame:
         """Run a SQL query that names the tables without their database.
@@ -181,6 +207,12 @@ class Warehouse:
             finally:
                 catalog.setCurrentDatabase(previous)
 
+    def listing(self) -> DataFrame:
+        """Name and comment of each table, from the catalog alone."""
+        listed = [table for table in self.spark.catalog.listTables(self.database) if not table.isTemporary]
+        rows = sorted((table.name, table.description) for table in listed)
+        return self.spark.createDataFrame(rows, "table_name string, comment string")
+
     def inventory(self) -> DataFrame:
         """Size and date span of each table that the catalog lists."""
         return union_all(
@@ -233,5 +265,9 @@ def months_in(rows: DataFrame) -> set[int]:
     return {row.ym for row in rows.select(year_month("date").alias("ym")).distinct().collect()}
 
 
+def in_months(months: Collection[int]) -> Column:
+    return F.col("ym").isin(sorted(months))
+
+
 def _spell(partition: Partition, separator: str) -> str:
     return separator.join(f"{name}={value}" for name, value in partition.items())

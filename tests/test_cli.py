@@ -5,7 +5,7 @@ from uuid import uuid4
 
 import pytest
 
-from pricetide.cli import main
+from pricetide.cli import PRINTED_ROWS, main
 from pricetide.plans.sales_index import RAW
 from pricetide.plans.store import PriceStore
 from pricetide.queries import inputs
@@ -41,7 +41,7 @@ def test_published_csv_can_be_imported_and_queried(published, tmp_path, capsys):
     settings.write_text(f"--database=test_{uuid4().hex}\n--location={tmp_path}/warehouse")
     run(f"import --input {published}/{RAW} @{settings} --new-files-only")
     main(["ask", f"@{settings}", "SELECT count(DISTINCT date) AS days FROM dwd_clean_prices"])
-    assert "|3   |" in capsys.readouterr().out
+    assert capsys.readouterr().out == "days\n3\n"
 
 
 def test_the_quality_command_fails_on_faulty_quotes(awkward_dir, tmp_path):
@@ -58,3 +58,11 @@ def test_a_ready_made_query_by_name(spark, small_dir, tmp_path):
 def test_an_invalid_date_is_refused(tmp_path):
     with pytest.raises(SystemExit):
         run(f"sales-index --quotes unread --output {tmp_path} --date 2023-06-31")
+
+
+def test_an_answer_is_printed_in_full_or_not_at_all(tmp_path, capsys):
+    ask = ["ask", f"--database=test_{uuid4().hex}", f"--location={tmp_path}"]
+    main([*ask, "SELECT id FROM range(500)"])
+    assert capsys.readouterr().out.split() == ["id", *map(str, range(500))]
+    with pytest.raises(SystemExit, match="--output"):
+        main([*ask, f"SELECT id FROM range({PRINTED_ROWS + 1})"])

@@ -19,6 +19,7 @@ SKEW_SENSITIVE = [
     "clean_quotes",
     "rejected_quotes",
     "history_median_cleaning",
+    "sku_price_index",
     "price_dispersion",
     "price_elasticity",
     "sku_identity_groups",

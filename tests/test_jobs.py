@@ -9,12 +9,13 @@ from pricetide import schemas
 from pricetide.operators import sales_index
 from pricetide.plans import backfill, late_quotes, redeliveries
 from pricetide.plans.datasets import IndexDatasets, category_levels_of
-from pricetide.plans.feeds import publish_dashboard_feeds
+from pricetide.plans.feeds import publish_dashboard_feeds, run_dashboard
 from pricetide.plans.product_master import ProductMaster
 from pricetide.plans.quality_gate import VERDICT_FILE, run_quality_gate
 from pricetide.plans.sales_index import RAW, run_sales_index
 from pricetide.plans.store import PriceStore
 from pricetide.settings import Period
+from pricetide.sources.quotes import read_quotes
 from tests.support import assert_same_rows, day, frame, quotes_frame, rows
 
 THREE_DAYS = [
@@ -79,6 +80,13 @@ def test_dashboard_feeds_have_only_their_own_fields_and_explicit_nulls(spark, tm
     assert movers == [sku | {"changePct": 0.0}] * 2
 
 
+def test_a_dashboard_for_later_days_holds_their_true_indices_and_changes(quotes, tmp_path):
+    feeds = run_dashboard(quotes, str(tmp_path), Period.of(day(3)))
+    assert rows(feeds["overall_index"]) == [("2023-06-03", 220.0, 100.0)]
+    with pytest.raises(ValueError, match="base date"):
+        run_dashboard(quotes.where(f"date > '{day(1)}'"), str(tmp_path), Period.of(day(3)))
+
+
 def test_the_gate_runs_every_check_and_records_its_verdict(spark, quotes, tmp_path):
     known = frame(spark, [("c1", "category_l1"), ("web", "platform")], schemas.KNOWN_DOMAINS)
     assert run_quality_gate(quotes, known, str(tmp_path)).publishable
@@ -111,6 +119,8 @@ def test_days_can_be_processed_in_any_order_without_touching_others(store, quote
 def test_invalid_and_empty_ranges_write_nothing(store, quotes, tmp_path):
     with pytest.raises(ValueError):
         store.process(quotes, "2023-06-31")
+    with pytest.raises(ValueError, match="only holds"):
+        store.process(quotes, day(1), "2026-06-15")
     store.process(quotes, day(3), day(1))
     store.process(quotes, day(10), day(20))
     assert list(tmp_path.iterdir()) == []
@@ -128,6 +138,33 @@ def test_a_late_quote_turns_an_earlier_one_into_a_spike(spark, store):
     assert rows(late_quotes.runs_touching(store)) == [(day(1), 2)]
 
 
+@pytest.mark.parametrize("file_format", ["parquet", "csv"])
+def test_deliveries_without_numbers_or_load_dates_are_each_stored_once(spark, store, tmp_path, file_format):
+    first = [{"shop_id": "A"}, {"shop_id": "B"}, {"shop_id": "A", "date": day(2)}]
+    late = [{"shop_id": "A", "price": 12.0}, {"shop_id": "C"}, {"shop_id": "D"}]
+    touched = []
+    for number, delivery in enumerate([first, late, late + first]):
+        bare = quotes_frame(spark, delivery).drop("ingest_seq", "load_date").coalesce(1)
+        bare.write.save(f"{tmp_path}/delivery{number}", file_format, header=True)
+        touched.append(late_quotes.catch_up(store, read_quotes(spark, f"{tmp_path}/delivery{number}", file_format)))
+
+    assert touched == [[day(1), day(2)], [day(1)], []]
+    assert store.raw.read().count() == 6
+    assert rows(store.clean.read([day(1)]), "shop_id", "price") == [(shop, 10.0) for shop in "ABCD"]
+
+
+def test_a_second_arrival_on_one_load_date_is_loaded_even_after_a_failure(spark, store, monkeypatch):
+    late_quotes.catch_up(store, quotes_frame(spark, [{"date": day(2)}]))
+    later = quotes_frame(spark, [{"date": day(2)}, {"date": day(1), "load_date": day(2)}])
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(store, "rebuild_days", lambda days: 1 / 0)
+        late_quotes.catch_up(store, later)
+
+    assert late_quotes.catch_up(store, later) == [day(1)]
+    assert rows(store.raw.read(), "ingest_seq") == rows(store.clean.read(), "ingest_seq") == [(1,), (2,)]
+    assert rows(late_quotes.runs_touching(store)) == [(day(1), 1), (day(2), 1)]
+
+
 def test_a_restarted_backfill_skips_finished_days_and_replaces_leftovers(store, quotes, tmp_path):
     assert not backfill.backfill(store, quotes, 1, should_stop=lambda days: day(2) in days)
     assert store.raw.days() == {day(1), day(2)} and store.clean.days() == {day(1)}

@@ -1,5 +1,7 @@
 """Multilateral indices against direct, slow solutions of their defining equations."""
 
+from statistics import geometric_mean
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -77,3 +79,34 @@ def test_the_sums_do_not_depend_on_how_items_are_batched(spark, awkward_dir):
     together = index_methods.geks_weekly_index(spark, awkward_dir).toArrow()
     with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 2}):
         assert_same_rows(index_methods.geks_weekly_index(spark, awkward_dir), together)
+
+
+def splice_rolling_geks(sales, window_weeks):
+    totals = sales.groupby(["week", "sku_id"])[["value", "sales"]].sum()
+    weeks, tornqvist = sorted(set(sales.week)), {}
+    for a in weeks:
+        for b in weeks:
+            shared = totals.loc[a].join(totals.loc[b], how="inner", rsuffix="_b")
+            shares = (shared.value / shared.value.sum() + shared.value_b / shared.value_b.sum()) / 2
+            ratios = shared.value_b / shared.sales_b / (shared.value / shared.sales)
+            tornqvist[a, b] = (ratios**shares).prod() if len(shared) else 0
+    index = {}
+    for now in weeks:
+        window = [week for week in weeks if 0 <= (now - week).days < 7 * window_weeks]
+        routes = {a: [tornqvist[a, k] * tornqvist[k, now] for k in window] for a in window[:-1]}
+        implied = [index[a] * geometric_mean(filter(None, by)) for a, by in routes.items() if index[a] and any(by)]
+        index[now] = 100 if now == weeks[0] else geometric_mean(implied) if implied else None
+        yield now, len(window), len(implied), pytest.approx(index[now])
+
+
+@pytest.mark.parametrize("window_weeks", [13, 4])
+def test_rolling_geks_follows_its_definition_week_by_week(spark, awkward_dir, window_weeks):
+    clean = inputs.clean(spark, awkward_dir)
+    sales = clean.where("sales > 0").toPandas()
+    sales["week"] = [quoted - pd.Timedelta(days=quoted.weekday()) for quoted in sales.date]
+    sales["value"] = sales.price * sales.sales
+    assert rows(multilateral.rolling_geks_index(clean, window_weeks)) == [
+        (category, *week)
+        for category, group in sales.groupby("category_l1")
+        for week in splice_rolling_geks(group, window_weeks)
+    ]

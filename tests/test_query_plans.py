@@ -4,7 +4,9 @@ import re
 
 import pytest
 
+from pricetide.operators.summaries import sku_daily
 from pricetide.queries import cleaning, cpi, files, index_methods, market, sales_index
+from pricetide.runtime.scratch import computed_once
 from tests.support import physical_plan, session_settings
 
 
@@ -56,3 +58,17 @@ def test_top_lists_are_cut_before_their_shuffle(spark, small_dir, query, limit):
 def test_no_python_and_no_join_of_everything_with_everything(spark, small_dir, query):
     plan = physical_plan(query(spark, small_dir))
     assert not re.search("EvalPython|InPandas|CartesianProduct|NestedLoopJoin", plan)
+
+
+def test_each_side_of_the_cpi_chain_reads_only_its_own_files(spark, small_dir):
+    pushed = re.findall("PushedFilters: .*", physical_plan(cpi.cpi_reweighted_chain(spark, small_dir)))
+    for side in ("Less", "Greater"):
+        assert any(f"{side}ThanOrEqual(file_name,daily_prices_20260101.csv)" in line for line in pushed)
+
+
+def test_a_summary_of_quotes_that_were_cleaned_once_needs_no_further_shuffle(spark, small_dir):
+    with computed_once(cleaning.clean_quotes(spark, small_dir)) as clean:
+        summary = sku_daily(clean)
+        summary.collect()
+        above_the_kept_rows, found, _ = physical_plan(summary).partition("InMemoryTableScan")
+    assert found and "Exchange" not in above_the_kept_rows

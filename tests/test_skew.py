@@ -7,10 +7,13 @@ from itertools import accumulate, groupby
 import pytest
 from pyspark.sql import functions as F
 
-from pricetide.operators import skew
+from pricetide.models.outliers import trim_price_bands
+from pricetide.operators import sales_index, skew, summaries
 from pricetide.operators.cleaning import clean_quotes
 from pricetide.operators.components import connected_components
-from tests.support import assert_same_rows, frame, quotes_frame, rows, session_settings
+from pricetide.queries import inputs
+from pricetide.runtime.scratch import materialize
+from tests.support import assert_same_rows, day, frame, quotes_frame, rows, session_settings
 
 KEEP_ALL_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
@@ -95,3 +98,33 @@ def test_components_of_long_chains_a_hub_and_random_edges(spark):
         members.update(dict.fromkeys(united, united))
     expected = [(node, min(group)) for node, group in sorted(members.items()) if node != min(group)]
     assert rows(connected_components(frame(spark, edges, "a int, b int"))) == expected
+
+
+def test_a_lookup_of_few_long_rows_is_not_broadcast(spark):
+    lookup = frame(spark, [("a" * 600,), ("b" * 600,)], "key string")
+    assert skew.fits_broadcast(lookup)
+    with session_settings(spark, {skew.BROADCAST_BYTES: 1000}):
+        assert not skew.fits_broadcast(lookup)
+
+
+@pytest.mark.parametrize("hot_size", [10**6, 100], ids=["few rows", "many rows"])
+def test_a_sku_under_hundreds_of_labels_is_indexed_in_many_tasks(spark, hot_size):
+    prices = {(n, f"name {shop:03d}"): float(100 + (shop * n) % 77) for n in (1, 2, 3) for shop in range(200)}
+    changes = [{"date": day(n), "product_name": name, "price": price} for (n, name), price in prices.items()]
+    sku_days = materialize(summaries.sku_daily(quotes_frame(spark, changes)))
+    bases = sorted(price for (n, _), price in prices.items() if n == 1)
+    paired = [(day(n), name, round(price / base * 100 * 100) / 100) for (n, name), price in prices.items() for base in bases]
+    expected = {(*row, earlier[2]) for earlier, row in zip([(None,) * 3, *paired], paired)}
+
+    with session_settings(spark, {skew.HOT_GROUP_ROWS: hot_size}):
+        index = sales_index.sku_index(sku_days, sales_index.base_prices(sku_days))
+        assert largest_partition_share(index) < 0.2
+        found = index.select("date", "product_name", "index", "prev").toArrow()
+    assert len(found) == len(paired) and set(zip(*found.to_pydict().values())) == expected
+
+
+def test_trimming_gives_the_same_bands_on_the_hot_route(spark, awkward_dir):
+    valid = inputs.valid(spark, awkward_dir)
+    ordinary = trim_price_bands(valid, passes=3).toArrow()
+    with session_settings(spark, {skew.HOT_GROUP_ROWS: 4}):
+        assert_same_rows(trim_price_bands(valid, passes=3), ordinary)

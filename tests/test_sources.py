@@ -5,16 +5,20 @@ import json
 
 import pyarrow.parquet as pq
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from pricetide import schemas
-from pricetide.operators.quote_lines import accepted_rows, scan_lines
+from pricetide.operators.quote_lines import scan_lines
+from pricetide.queries import inputs
+from pricetide.runtime import filesystem
+from pricetide.runtime.scratch import materialize
 from pricetide.sources import formats, quote_files
 from pricetide.sources.day_table import DayTable
 from pricetide.sources.ledger import Ledger
 from pricetide.sources.quotes import read_quotes
-from pricetide.sources.versioned_table import VersionedTable
+from pricetide.sources.versioned_table import PartitionedTable, VersionedTable
 from tests.awkward_data import AWKWARD_NAMES
 from tests.support import arrow_table, day, frame, lines_frame, rows, session_settings
 
@@ -63,10 +67,11 @@ def test_a_file_split_between_tasks_keeps_its_header_and_order(spark, tmp_path):
     # A made-up, corrupt archive.
     (tmp_path / "not gzip.csv.gz").write_text("would fail if it were opened")
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": 4000}):
-        read = quote_files.read_lines(quote_files.find_quote_files(spark, str(tmp_path)))
+        files = quote_files.find_quote_files(spark, str(tmp_path))
+        read, scanned = materialize(quote_files.read_lines(files)), quote_files.scan_files(files)
     assert read.select("line_seq.file_block_start").distinct().count() > 10
     assert [row.line_text for row in read.orderBy("line_seq").collect()] == lines
-    loaded = rows(accepted_rows(scan_lines(read)), "file_name", "sales")
+    loaded = rows(scanned, "file_name", "sales")
     assert loaded == [("a b+[c].csv", number) for number in range(3000)]
 
 
@@ -84,7 +89,7 @@ def test_a_large_file_is_restored_in_parts_and_read_as_one(spark, tmp_path):
 
 def test_csv_quotes_are_numbered_by_file_and_row(spark, tmp_path):
     header = ",".join(reversed(schemas.REQUIRED_QUOTE_COLUMNS))
-    for name, prices in {"a.csv": ["3"], "b.csv": ["2", "n/a", "1"]}.items():
+    for name, prices in {"a.csv": ["3"], "b.csv": ["2", "", "1"]}.items():
         records = [f"1,{price},web,b,sub,c1,name,A,2023-06-01" for price in prices]
         (tmp_path / name).write_text("\n".join([header, *records]))
     quotes = read_quotes(spark, str(tmp_path), "csv")
@@ -151,3 +156,44 @@ def test_a_failed_or_repeated_step_changes_nothing(spark, tmp_path):
     assert rows(table.read()) == [("a", 2)]
     with pytest.raises(ValueError, match="past step 0"):
         table.merge(frame(spark, [("a", 9)], PAIRS), version=0)
+
+
+def test_one_pass_over_files_gives_the_records_and_rejects_of_their_lines(spark, awkward_dir, tmp_path):
+    lines = inputs.lines(spark, awkward_dir)
+    quote_files.restore_files(lines, str(tmp_path))
+    scanned = quote_files.scan_files(quote_files.find_quote_files(spark, str(tmp_path)))
+    assert rows(scanned.drop("line_seq")) == rows(scan_lines(lines).drop("line_seq"))
+
+
+@pytest.mark.parametrize(("numbers", "refused"), [("5,abc", "price"), ("ten,5", "sales"), ("1.5,5", "sales")])
+def test_csv_quotes_with_words_for_numbers_are_refused(spark, tmp_path, numbers, refused):
+    header = ",".join(reversed(schemas.REQUIRED_QUOTE_COLUMNS))
+    records = [f"{both},web,b,sub,c1,name,A,2023-06-01" for both in ("10.0,1e2", ",", numbers)]
+    (tmp_path / "a.csv").write_text("\n".join([header, *records]))
+    with pytest.raises(ValueError, match=f"{refused} must be numeric, but 1 values"):
+        read_quotes(spark, str(tmp_path), "csv")
+
+
+def test_a_feed_that_fails_half_way_leaves_the_earlier_one(spark, tmp_path):
+    (tmp_path / "feed.json").write_text("[1]")
+    (tmp_path / "part").write_text(",2")
+    with pytest.raises(Py4JJavaError):
+        parts = [f"{tmp_path}/part", f"{tmp_path}/lost part"]
+        filesystem.concatenate(spark, parts, f"{tmp_path}/feed.json", b"[", b"]")
+    assert (tmp_path / "feed.json").read_text() == "[1]"
+    assert sorted(path.name for path in tmp_path.iterdir()) == ["feed.json", "part"]
+
+
+def test_a_partitioned_table_reads_and_compacts_only_what_a_step_touches(spark, tmp_path):
+    table = PartitionedTable(spark, str(tmp_path), PAIRS, ["key"], 2, partition="length(key)")
+    table.merge(frame(spark, [("a", 0), ("b", 0), ("cc", 0), ("ddd", 0)], PAIRS))
+    table.merge(frame(spark, [("a", 1), ("cc", 1)], PAIRS), frame(spark, [("ddd", 0)], PAIRS))
+    table.merge(frame(spark, [("a", 2)], PAIRS))
+    table.merge(frame(spark, [("a", 9)], PAIRS), version=2)
+
+    assert rows(table.read()) == [("a", 2), ("b", 0), ("cc", 1)]
+    assert rows(table.read(before=1)) == [("a", 0), ("b", 0), ("cc", 0), ("ddd", 0)]
+    assert [path.name for path in tmp_path.glob("*2/part=*")] == ["part=1"]
+    found = table.read(touched_by=frame(spark, [("b",)], "key string"))
+    assert rows(found) == [("b", 0)]
+    assert [file.split("/")[-3:-1] for file in found.inputFiles()] == [["0000000002", "part=1"]]

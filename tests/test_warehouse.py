@@ -1,5 +1,7 @@
 """Loading and querying the warehouse."""
 
+import shutil
+from collections import Counter
 from datetime import date
 from uuid import uuid4
 
@@ -7,12 +9,13 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import ParseException
 
-from pricetide.plans import warehouse_import, warehouse_serving
-from pricetide.plans.datasets import IndexDatasets
+from pricetide.plans import warehouse_compaction, warehouse_import, warehouse_serving
+from pricetide.plans.datasets import IndexDatasets, publishable_datasets
+from pricetide.queries.warehouse import warehouse_compaction_job
 from pricetide.settings import Period
-from pricetide.sources import formats
-from pricetide.sources.warehouse import CLEAN, INDICES, RAW, SKU_SUMMARY, TABLES, Warehouse
-from tests.support import assert_same_rows, day, lines_frame, physical_plan, quotes_frame, rows
+from pricetide.sources import compaction, formats
+from pricetide.sources.warehouse import CLEAN, INDICES, OVERALL_SUMMARY, RAW, SKU_SUMMARY, TABLES, Warehouse
+from tests.support import assert_same_rows, day, defined_result, lines_frame, physical_plan, quotes_frame, rows
 
 # Made-up files, one of them with a line that has no date.
 HEADER = "date,sku_id,product_name,price,sales"
@@ -43,7 +46,7 @@ def deliver(folder, files):
 def test_tables_are_commented_partitioned_by_month_and_sorted(spark, imported, tmp_path):
     assert imported.table_names() == sorted(TABLES)
     assert spark.catalog.getTable(f"{imported.database}.{CLEAN}").description
-    (june,) = tmp_path.glob(f"the warehouse/{CLEAN}/ym=202306/part-*")
+    (june,) = tmp_path.glob(f"the warehouse/{CLEAN}/ym=202306/*/part-*")
     assert pq.read_table(june)["date"].to_pylist() == [day(1), day(2)]
 
     july = imported.read(CLEAN, Period.of("2023-07-01", "2023-07-09"))
@@ -107,7 +110,7 @@ def test_a_rerun_finishes_the_tables_that_a_failed_import_left_behind(
 
     folder = deliver(tmp_path / "import", FILES)
     with monkeypatch.context() as patch, pytest.raises(RuntimeError):
-        patch.setattr(warehouse_import, "rebuild_months", fail)
+        patch.setattr(warehouse_import, "derive_loads", fail)
         warehouse_import.import_new_files(warehouse, folder)
     warehouse_import.import_new_files(warehouse, folder)
     assert warehouse.read(RAW).count() == warehouse.read(SKU_SUMMARY).count() == 3
@@ -152,3 +155,100 @@ def test_a_question_cannot_change_a_table(imported):
 def test_database_names_are_checked(spark):
     with pytest.raises(ValueError):
         Warehouse.create(spark, "two words")
+
+
+def test_a_killed_imports_leftovers_are_never_published(spark, imported, tmp_path):
+    table = tmp_path / "the warehouse" / RAW
+    (stored,) = table.glob("ym=202307/*/part-*")
+    for left_behind in ("_temporary/0/task_1", ".spark-staging-killed/_temporary/0/task_1"):
+        (table / left_behind / "ym=202307/load_id=-1").mkdir(parents=True)
+        shutil.copy(stored, table / left_behind / "ym=202307/load_id=-1")
+    warehouse_import.import_lines(imported, lines_frame(spark, {"more.csv": FILES["july.csv"]}))
+    assert imported.read(RAW).count() == imported.read(CLEAN).count() == 4
+
+
+def test_replacing_months_also_replaces_their_files_rejects(spark, imported):
+    other = lines_frame(spark, {"other.csv": [HEADER, "never,A,a,1,1"]})
+    for lines in (other, lines_frame(spark, FILES)):
+        warehouse_import.import_lines(imported, lines, replace_months=True)
+    assert rows(warehouse_import.rejects(imported).read(), "file_name") == [("june.csv",), ("other.csv",)]
+    assert imported.read(RAW).count() == imported.read(CLEAN).count() == 3
+
+
+def test_a_daily_load_leaves_the_months_clean_files_alone(spark, imported, tmp_path):
+    earlier = set(tmp_path.glob(f"the warehouse/{CLEAN}/*/*/part-*"))
+    warehouse_import.import_lines(imported, lines_frame(spark, {"a.csv": [HEADER, "2023-06-02,B,b,40,1"]}))
+    assert earlier < set(tmp_path.glob(f"the warehouse/{CLEAN}/*/*/part-*"))
+    assert rows(imported.read(SKU_SUMMARY), "avg_price") == [(10.0,), (11.0,), (30.0,)]
+
+
+def test_serving_a_history_in_pieces_equals_serving_it_at_once(spark, warehouse):
+    prices = {1: 10.0, 2: 20.0, 3: 30.0, 4: 15.0, 70: 45.0}
+    changes = [
+        {"date": day(number), "product_name": name, "price": price * factor}
+        for number, price in prices.items()
+        for name, factor in (("large", 2), ("small", 1))
+    ]
+    changes += [{"sku_id": "B", "date": day(n), "price": float(n)} for n in (1, 3, 70)]
+    quotes = quotes_frame(spark, changes)
+    for period in (Period(day(4), day(99)), Period(day(1), day(2)), Period.of(day(3))):
+        warehouse_serving.load_serving_tables(warehouse, publishable_datasets(quotes, period, day(1)), period)
+    assert rows(warehouse.read(INDICES).drop("ym")) == rows(IndexDatasets(quotes).all_indices)
+    assert warehouse.read(OVERALL_SUMMARY).count() == len(prices)
+
+
+def test_a_question_about_one_day_and_category_opens_only_that_month(spark, warehouse, tmp_path):
+    lines = ["date,sku_id,product_name,category_l1,price,sales"]
+    lines += [f"{day(n)},{sku},x,{sku},1,{n}" for n in (2, 40) for sku in ("c1", "c2")]
+    warehouse_import.import_lines(warehouse, lines_frame(spark, {"a.csv": lines}))
+    quotes = [
+        {"date": day(n), "sku_id": sku, "category_l1": sku, "price": rise**n}
+        for n in (1, 2, 40)
+        for sku, rise in (("c1", 1.1), ("c2", 1.2), ("c3", 1.0))
+    ]
+    warehouse_serving.load_serving_tables(warehouse, IndexDatasets(quotes_frame(spark, quotes)))
+    for file in tmp_path.glob("the warehouse/*/ym=202307/**/part-*"):
+        file.write_text("made-up damage, which fails any read")
+
+    def answer(question, category, *columns):
+        return rows(warehouse_serving.ask(warehouse, question, day=day(2), category=category), *columns)
+
+    assert answer("category_ranking", "c1", "dimension_value", "place") == [("c1", 2)]
+    assert answer("best_sellers", "c1", "sku_id", "total_sales") == [("c1", 2)]
+    assert answer("briefing", None, "category_place", "sku_place", "sku_id") == [(1, 1, "c2"), (2, 1, "c1"), (3, 0, None)]
+    assert answer("tables", None, "table_name") == [(table,) for table in sorted(TABLES)]
+    assert answer("SELECT :date AS day, :category AS category", "c1") == [(day(2), "c1")]
+    with pytest.raises(ValueError, match="no category"):
+        answer("trend", "c1")
+
+
+def test_compaction_survives_a_stop_and_then_leaves_the_files_alone(spark, imported, tmp_path, monkeypatch):
+    warehouse_import.import_lines(imported, lines_frame(spark, {"more.csv": FILES["june.csv"]}))
+    before = {table: rows(imported.read(table).drop("load_id")) for table in (RAW, CLEAN)}
+    july = set(tmp_path.glob("*/*/ym=202307/*/part-*"))
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="differ"):
+        patch.setattr(compaction, "control_totals", lambda rows: object())
+        warehouse_compaction.compact(imported)
+    assert warehouse_compaction.file_counts(imported, RAW) == {202306: 2, 202307: 1}
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(imported, "adopt", lambda *arguments: 1 / 0)
+        warehouse_compaction.compact(imported)
+
+    warehouse_compaction.compact(imported)
+    compacted = set(tmp_path.glob("*/*/ym=*/*/part-*"))
+    warehouse_compaction.compact(imported)
+    warehouse_import.derive_loads(imported)
+    assert set(tmp_path.glob("*/*/ym=*/*/part-*")) == compacted > july and len(compacted) == 4
+    assert {table: rows(imported.read(table).drop("load_id")) for table in before} == before
+
+
+def test_compacted_months_hold_what_a_single_load_would(spark, awkward_dir):
+    months = warehouse_compaction_job(spark, awkward_dir).toArrow()
+    expected = Counter(
+        (table, 100 * quoted.year + quoted.month)
+        for table, name in ((RAW, "load_raw_table"), (CLEAN, "clean_quotes_sql"))
+        for quoted in defined_result(name, awkward_dir)["date"].to_pylist()
+    )
+    found = rows(months, "table_name", "year_month", "row_count", "files_after")
+    assert found == sorted((*month, count, 1) for month, count in expected.items())
+    assert max(months["files_before"].to_pylist()) > 1
