@@ -78,7 +78,9 @@ def remove_benchmark_spans(
     scanned = _scan(bundled(docs), benchmark, window, broadcast_bytes)
     has_hits = F.col("n_hit") > 0
     cut = F.arrow_udf(_cut_spans, "string")(F.when(has_hits, F.col("text")), "hit_spans")
-    return unbundled(scanned.withColumn("text", F.when(has_hits, cut).otherwise(F.col("text"))), docs)
+    return unbundled(
+        scanned.withColumn("text", F.when(has_hits, cut).otherwise(F.col("text"))), docs
+    )
 
 
 def _is_contaminated(max_hit_share: float) -> Column:

@@ -60,7 +60,11 @@ class InvertedLists:
         long_weight = min(least - 1, least / (_PROBE_COST * math.log2(self._lengths[lists[0]]) + 1))
         cut = np.searchsorted(np.cumsum(weights), long_weight, "right")
         candidates, overlaps = self._merge_skip(
-            lists[cut:], weights[cut:], least - int(weights[:cut].sum()), first, first + len(required)
+            lists[cut:],
+            weights[cut:],
+            least - int(weights[:cut].sum()),
+            first,
+            first + len(required),
         )
         missing = required[candidates - first] - overlaps
         return self._probe(lists[:cut][::-1], weights[:cut][::-1], candidates, missing)

@@ -27,7 +27,9 @@ _BLOCK_TAGS = _LAYOUT_TAGS | PROSE_TAGS | frozenset(
 )
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _PAGE_TAGS = frozenset("html head body".split())
-_CONTROL_TAGS = frozenset("audio button canvas datalist label object select svg template video".split())
+_CONTROL_TAGS = frozenset(
+    "audio button canvas datalist label object select svg template video".split()
+)
 
 # The open elements that a start tag closes, besides a paragraph.
 _IMPLIED_ENDS = {
@@ -42,8 +44,8 @@ _IMPLIED_ENDS = {
 _FURNITURE_NAMES = frozenset(
     """ad ads adsbygoogle advert advertisement advertising alert aside banner breadcrumb breadcrumbs
     comment comments complementary consent contentinfo cookie cookies dialog disqus footer form menu
-    modal nav navbar navigation newsletter notice pagination popup promo related replies search share
-    sharing sidebar social sponsor sponsored subscribe toolbar widget""".split()
+    modal nav navbar navigation newsletter notice pagination popup promo related replies search
+    share sharing sidebar social sponsor sponsored subscribe toolbar widget""".split()
 )
 _HEADER_NAMES = frozenset(("header", "masthead"))
 _CONTENT_NAMES = frozenset("article content entry main post story".split())

@@ -220,7 +220,9 @@ def _blocks(prefixes: DataFrame, block_sets: int) -> DataFrame:
         .agg(F.min("leader").alias("home"), places.alias("places"))
     )
     sizes = homes.groupBy("home").agg(F.ceil(F.sum("places") / block_sets).alias("n_blocks"))
-    return homes.join(sizes, "home").selectExpr("tag", "xxhash64(home, pmod(tag, n_blocks)) AS block")
+    return homes.join(sizes, "home").selectExpr(
+        "tag", "xxhash64(home, pmod(tag, n_blocks)) AS block"
+    )
 
 
 def _search_meeting(sets: pa.Table, threshold: Fraction) -> pa.Table:
@@ -253,7 +255,11 @@ def _search_meeting(sets: pa.Table, threshold: Fraction) -> pa.Table:
     set_ids = sets["set_id"].to_pylist()
     least = {group: set_id for set_id, group in sorted(zip(set_ids, groups.tolist()), reverse=True)}
     joined_to = pa.array([least[group] for group in groups.tolist()], pa.binary())
-    return pa.table({"set_id": sets["set_id"], "joined_to": joined_to, "links": links}).filter(links > 0)
+    return (
+        pa.table(
+            {"set_id": sets["set_id"], "joined_to": joined_to, "links": links}
+        ).filter(links > 0)
+    )
 
 
 def _label(members: DataFrame, sets: DataFrame, found: DataFrame) -> DataFrame:

@@ -65,8 +65,10 @@ class OrderMinHash:
         return F.arrow_udf(sketch_rows, "array<string>")(*texts)
 
     def likeness(self, one: Column, other: Column) -> Column:
-        """The share of hashes on which two fingerprints agree: 1 for equal texts, near 0 for others."""
-        hashes = (F.regexp_extract_all(fingerprint, F.lit(".{8}"), 0) for fingerprint in (one, other))
+        """The share of hashes on which two fingerprints agree, which is 1 for equal texts."""
+        hashes = (
+            F.regexp_extract_all(fingerprint, F.lit(".{8}"), 0) for fingerprint in (one, other)
+        )
         agreeing = F.filter(F.zip_with(*hashes, lambda a, b: a == b), lambda same: same)
         return F.size(agreeing) / self.n_hashes
 

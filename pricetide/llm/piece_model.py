@@ -147,7 +147,9 @@ class PieceModel:
                 preceding[following[place]] = place
                 offer(preceding[place])
                 offer(place)
-        spelled = ([self._id_of[p]] if p in self._id_of else self.byte_ids[list(p)] for p in parts if p)
+        spelled = (
+            [self._id_of[p]] if p in self._id_of else self.byte_ids[list(p)] for p in parts if p
+        )
         return [number for numbers in spelled for number in numbers], last_merge
 
     def _recover_merges(self) -> None:

@@ -21,7 +21,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricetide.llm.arrays import SortedKeys, as_bytes, list_array, run_bounds, struct_array, text_function
+from pricetide.llm.arrays import (
+    SortedKeys,
+    as_bytes,
+    list_array,
+    run_bounds,
+    struct_array,
+    text_function,
+)
 from pricetide.llm.quality_signals import NO_TOKENS, Abuse, Junk
 from pricetide.llm.weak_labels import LabelModel, fit_logistic, sigmoid
 from pricetide.operators.skew import join_lookup
@@ -52,7 +59,9 @@ class Scorer:
     weights: np.ndarray
 
     def __call__(self, texts: list[bytes]) -> np.ndarray:
-        return sigmoid(_features(self.fault(texts), self.buckets) @ self.weights[:-1] + self.weights[-1])
+        return sigmoid(
+            _features(self.fault(texts), self.buckets) @ self.weights[:-1] + self.weights[-1]
+        )
 
 
 @dataclass(frozen=True)
@@ -66,7 +75,9 @@ class QualityClassifier:
     junk: Scorer
     abuse: Scorer
 
-    def score(self, docs: DataFrame, min_quality: float = 0.5, max_toxicity: float = 0.5) -> DataFrame:
+    def score(
+        self, docs: DataFrame, min_quality: float = 0.5, max_toxicity: float = 0.5
+    ) -> DataFrame:
         """Per row: ``doc_id``, ``quality`` and ``toxicity`` from 0 to 1, and whether to ``keep`` it."""
         verdict = self._verdict(min_quality, max_toxicity)
         return docs.select("doc_id", verdict.alias("verdict")).select("doc_id", "verdict.*")
@@ -120,10 +131,14 @@ def _reported_tokens(docs: DataFrame, reviews: DataFrame, max_reviews: int) -> n
         return pa.array([own[run_bounds(own)[:-1]] for own in in_order], pa.list_(pa.int64()))
 
     def tokens_of(texts: DataFrame) -> DataFrame:
-        tokens = texts.select(text_function(distinct_tokens, "array<bigint>")("text").alias("tokens"))
+        tokens = texts.select(
+            text_function(distinct_tokens, "array<bigint>")("text").alias("tokens")
+        )
         return tokens.select(F.explode_outer("tokens").alias("token")).dropna()
 
-    verdicts = reviews.groupBy("doc_id").agg(F.expr("max(CAST(toxic AS BOOLEAN)) AS toxic")).dropna()
+    verdicts = reviews.groupBy("doc_id").agg(
+        F.expr("max(CAST(toxic AS BOOLEAN)) AS toxic")
+    ).dropna()
     chosen = F.broadcast(verdicts.orderBy(F.xxhash64("doc_id")).limit(max_reviews))
     reviewed = docs.select("doc_id", "text").join(chosen, "doc_id")
     reviewed = materialize(reviewed.groupBy("text").agg(F.max("toxic").alias("toxic")))
@@ -153,7 +168,9 @@ def _fit_label_models(texts: DataFrame, faults: list[Fault]) -> list[LabelModel]
         return pa.array(list(zip(*votes)), pa.list_(pa.binary()))
 
     voted = texts.select(text_function(patterns, "array<binary>")("text").alias("patterns"))
-    tallies = voted.select(F.posexplode("patterns").alias("fault", "votes")).groupBy("fault", "votes")
+    tallies = voted.select(F.posexplode("patterns").alias("fault", "votes")).groupBy(
+        "fault", "votes"
+    )
     tallies = sorted(tallies.count().collect())
     models = []
     for number, fault in enumerate(faults):
@@ -168,7 +185,9 @@ def _sample(texts: DataFrame, size: int) -> DataFrame:
     """The distinct texts with the least hashes, which no order or partitioning changes."""
     hashed = texts.withColumn("hash", F.xxhash64("text"))
     least = hashed.select("hash").distinct().orderBy("hash").limit(size)
-    return hashed.where(F.col("hash") <= least.agg(F.max("hash")).first()[0]).dropDuplicates(["hash"])
+    return (
+        hashed.where(F.col("hash") <= least.agg(F.max("hash")).first()[0]).dropDuplicates(["hash"])
+    )
 
 
 def _fit_scorer(sample: DataFrame, fault: Fault, labels: LabelModel, max_features: int) -> Scorer:
@@ -179,7 +198,9 @@ def _fit_scorer(sample: DataFrame, fault: Fault, labels: LabelModel, max_feature
         rows = np.column_stack([_features(signals, buckets), labels.posterior(_votes(signals))])
         return list_array(np.arange(len(rows) + 1) * rows.shape[1], rows.astype(np.float32).ravel())
 
-    table = sample.select("hash", text_function(examples, "array<float>")("text").alias("row")).toArrow()
+    table = sample.select(
+        "hash", text_function(examples, "array<float>")("text").alias("row")
+    ).toArrow()
     rows = table.sort_by("hash")["row"].combine_chunks().flatten().to_numpy()
     rows = rows.reshape(-1, len(buckets) + 1)
     accuracies = dict(zip(fault([]).votes(), labels.accuracies.tolist()))
@@ -202,7 +223,9 @@ def _best_buckets(sample: DataFrame, fault: Fault, labels: LabelModel, count: in
         found = struct_array(bucket=buckets, agreement=values * surprise[rows], size=values**2)
         return list_array(np.searchsorted(rows, np.arange(len(block) + 1)), found)
 
-    cells = text_function(evidence, "array<struct<bucket: bigint, agreement: double, size: double>>")
+    cells = text_function(
+        evidence, "array<struct<bucket: bigint, agreement: double, size: double>>"
+    )
     best = (
         sample.select(cells("text").alias("cells"))
         .select(F.inline_outer("cells"))

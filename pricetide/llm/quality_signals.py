@@ -67,10 +67,11 @@ class Junk:
     def votes(self) -> dict[str, np.ndarray]:
         counts = self.words.counts
         enough = counts >= _ENOUGH_WORDS
-        lower, upper, digits, stops, pauses, symbols = map(self._bytes_of, range(_LOWER, _SYMBOL + 1))
-        marks = (stops + pauses + symbols) / np.maximum(lower + upper + digits + stops + pauses + symbols, 1)
+        lower, upper, digits, *punctuation = map(self._bytes_of, range(_LOWER, _SYMBOL + 1))
+        marks = sum(punctuation) / np.maximum(lower + upper + digits + sum(punctuation), 1)
         capitals = upper / np.maximum(lower + upper, 1)
-        ends_plainly = np.minimum(self._last, np.maximum(self._next_to_last, self._last - 2)) <= _DIGIT
+        ends_in_one_mark = (self._next_to_last <= _DIGIT) & (self._last != _SYMBOL)
+        ends_plainly = (self._last <= _DIGIT) | ends_in_one_mark
         plain = self._share((self._first != _SYMBOL) & ends_plainly)
         function_words = self._share(_among(self._hashes, STOP_WORDS))
         old_pairs = self._share(self._pair_is_old)
@@ -84,7 +85,9 @@ class Junk:
             "symbols": _vote(self._share(self._last == _SYMBOL) > 0.25),
             "plain_words": _vote(plain < 0.7, (plain > 0.85) & fresh),
             "capitals": _vote((capitals > 0.5) & (counts > 3)),
-            "function_words": _vote(enough & (function_words < 0.03) & (plain < 0.85), (function_words > 0.1) & fresh),
+            "function_words": _vote(
+                enough & (function_words < 0.03) & (plain < 0.85), (function_words > 0.1) & fresh
+            ),
             "stutter": _vote(enough & (stutters > 0.3)),
             "repeated_pairs": _vote(enough & (old_pairs > 0.5), (old_pairs < 0.3) & (plain > 0.7)),
             "overused_words": _vote(enough & (overused > 0.35)),

@@ -50,7 +50,9 @@ def encode_documents(docs: DataFrame, model: PieceModel) -> DataFrame:
     def encode_and_check(texts: pa.Array) -> pa.Array:
         ids = encode(texts, model)
         same = pc.equal(decode(ids, model), texts.fill_null(""))
-        return struct_array(token_ids=ids, n_tokens=ids.value_lengths().cast("int64"), round_trip=same)
+        return struct_array(
+            token_ids=ids, n_tokens=ids.value_lengths().cast("int64"), round_trip=same
+        )
 
     fields = "token_ids array<int>, n_tokens bigint, round_trip boolean"
     encoded = text_function(encode_and_check, fields, _BLOCK_BYTES)("text")
@@ -84,7 +86,9 @@ def encode(texts: pa.Array, model: PieceModel) -> pa.ListArray:
     buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
     words = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers).dictionary_encode()
     word_ids = _encode_words(words.dictionary, model).take(words.indices)
-    return list_array(word_ids.offsets.to_numpy()[np.searchsorted(cuts, text_starts)], word_ids.values)
+    return list_array(
+        word_ids.offsets.to_numpy()[np.searchsorted(cuts, text_starts)], word_ids.values
+    )
 
 
 def decode(id_lists: pa.ListArray, model: PieceModel) -> pa.Array:

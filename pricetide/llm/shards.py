@@ -49,7 +49,9 @@ class Shards:
             .agg(F.sum("size"), F.max(F.when(F.col("rows") > 1, F.col("size"))))
             .first()
         )
-        self.count = max(math.ceil((total or 0) / shard_bytes), shuffle_partitions(docs.sparkSession))
+        self.count = max(
+            math.ceil((total or 0) / shard_bytes), shuffle_partitions(docs.sparkSession)
+        )
         self._collapsed = (heaviest_repeat or 0) > shard_bytes // 4
         dealt = self._input.dropDuplicates(["key"]) if self._collapsed else self._input
         self.rows = dealt.withColumn(
@@ -153,7 +155,9 @@ def counts_elsewhere(hashes: np.ndarray, answers: pa.Table, shard_count: int) ->
 
 def corpus_counts(hashes: np.ndarray, answers: pa.Table, shard_count: int) -> np.ndarray:
     """For each of a shard's hashes, how often its slot is taken. All shards agree on this."""
-    _, slot_of, own = np.unique(_slots(hashes, shard_count), return_inverse=True, return_counts=True)
+    _, slot_of, own = np.unique(
+        _slots(hashes, shard_count), return_inverse=True, return_counts=True
+    )
     return own[slot_of] + counts_elsewhere(hashes, answers, shard_count)
 
 

@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
+from collections.abc import Callable
 from itertools import compress
 
 import pyarrow as pa
@@ -26,7 +27,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from pricetide.llm import urls
-from pricetide.llm.dom import CONTENT, FURNITURE, PROSE_TAGS, Page
+from pricetide.llm.arrays import BLOCK_BYTES, as_bytes, blocks
+from pricetide.llm.dom import CONTENT, FURNITURE, PROSE_TAGS, UNMARKED, Page
 from pricetide.llm.frames import stored_result
 from pricetide.runtime.scratch import materialize
 
@@ -57,7 +59,10 @@ _SURVEY = pa.struct(
     }
 )
 _BLOCKS = pa.struct(
-    {"layout": pa.int64(), "blocks": pa.list_(pa.struct({"branch": pa.int32(), "text": pa.string()}))}
+    {
+        "layout": pa.int64(),
+        "blocks": pa.list_(pa.struct({"branch": pa.int32(), "text": pa.string()})),
+    }
 )
 
 
@@ -79,10 +84,10 @@ def extract_main_text(pages: DataFrame, min_importance: float = MIN_IMPORTANCE)
         surveyed = materialize(pages.select(survey.alias("page")).select("page.*"))
         return _prune_layouts(surveyed, _style_tree(surveyed), min_importance)
 
-    blocks = F.arrow_udf(_blocks, from_arrow_type(_BLOCKS))(site, "html")
+    parsed = F.arrow_udf(_blocks, from_arrow_type(_BLOCKS))(site, "html")
     kept_text = "array_join(filter(blocks, block -> kept[block.branch]).text, '\n')"
     return (
-        pages.select("page_id", "url", blocks.alias("page"))
+        pages.select("page_id", "url", parsed.alias("page"))
         .select("page_id", "url", "page.*")
         .join(stored_result(pages.sparkSession, pruned_layouts), "layout", "left")
         .selectExpr("page_id", "url", f"{kept_text} AS text")
@@ -91,8 +96,10 @@ def extract_main_text(pages: DataFrame, min_importance: float = MIN_IMPORTANCE)
 
 
 def _style_tree(surveyed: DataFrame) -> DataFrame:
-    """Per node: ``n_styles``, both importances, and its own ``chars`` and ``information`` a page."""
-    distinct = materialize(surveyed.select("content", "styles", "texts").dropDuplicates(["content"]))
+    """Per node: ``n_styles``, both importances, and own ``chars`` and ``information`` a page."""
+    distinct = materialize(
+        surveyed.select("content", "styles", "texts").dropDuplicates(["content"])
+    )
     styles = (
         distinct.select(F.inline("styles"))
         .groupBy("node", "style")
@@ -126,7 +133,7 @@ def _style_tree(surveyed: DataFrame) -> DataFrame:
 
 
 def _prune_layouts(surveyed: DataFrame, style_tree: DataFrame, min_importance: float) -> DataFrame:
-    """Per ``layout``, whether each of its branches is ``kept``. A layout is no larger than a page."""
+    """Per ``layout``, whether each of its branches is ``kept``. It is no larger than a page."""
 
     def prune(layouts: pa.Array) -> pa.Array:
         kept = [_prune(nodes.as_py(), min_importance) for nodes in layouts]
@@ -172,22 +179,23 @@ def _weigh(nodes: list[dict], children: list[list[int]]) -> None:
     ``titled`` says whether it has an informative title, and ``mass`` is its other information.
     """
     marks_content = any(node["mark"] == CONTENT and node["chars"] for node in nodes)
-    weights = {CONTENT: 1, FURNITURE: 0}
+    weights = {CONTENT: 1, FURNITURE: 0, UNMARKED: _UNMARKED_WEIGHT if marks_content else 1}
     for node, numbers in zip(reversed(nodes), reversed(children)):
         below = [nodes[number] for number in numbers]
         node["size"] = node["chars"] + sum(child["size"] for child in below)
         inner = node["content"] * node["chars"] + sum(c["importance"] * c["size"] for c in below)
         share = _ATTENUATION ** node["n_styles"] if below else 1
-        node["importance"] = (1 - share) * node["presentation"] + share * inner / (node["size"] or 1)
+        mean_inner = inner / (node["size"] or 1)
+        node["importance"] = (1 - share) * node["presentation"] + share * mean_inner
         node["peak"] = max([node["importance"], node["content"], *(c["peak"] for c in below)])
-        own = node["information"] * weights.get(node["mark"], _UNMARKED_WEIGHT if marks_content else 1)
+        own = node["information"] * weights[node["mark"]]
         is_title = node["tag"] == "h1" and own > 0
         node["mass"] = (0 if is_title else own) + sum(child["mass"] for child in below)
         node["titled"] = is_title or any(child["titled"] for child in below)
 
 
 def _main_branch(nodes: list[dict], children: list[list[int]]) -> int:
-    """Descend from the root for as long as one child holds the article and nothing of it is lost."""
+    """Descend from the root for as long as one child holds all of the article."""
     main = 0
     while children[main] and nodes[main]["tag"] != "article":
         best = max(children[main], key=lambda number: nodes[number]["mass"])
@@ -200,7 +208,11 @@ def _main_branch(nodes: list[dict], children: list[list[int]]) -> int:
         continues_beside = nodes[best]["tag"] in beside - {"div", "td", "table"}
         enters_content = nodes[best]["mark"] == CONTENT != nodes[main]["mark"]
         has_own_prose = beside & PROSE_TAGS or nodes[main]["information"]
-        if nodes[best]["tag"] in PROSE_TAGS or continues_beside or has_own_prose and not enters_content:
+        if (
+            nodes[best]["tag"] in PROSE_TAGS
+            or continues_beside
+            or (has_own_prose and not enters_content)
+        ):
             break
         main = best
     return main
@@ -232,22 +244,21 @@ def _survey(sites: pa.Array, pages: pa.Array) -> pa.Array:
 
 
 def _blocks(sites: pa.Array, pages: pa.Array) -> pa.Array:
-    def blocks(site: str, page: Page) -> tuple:
+    def text_blocks(site: str, page: Page) -> tuple:
         return _tree(site, page)[1], [(block.branch, block.text) for block in page.blocks]
 
-    return _per_page(blocks, sites, pages, _BLOCKS)
+    return _per_page(text_blocks, sites, pages, _BLOCKS)
 
 
-def _per_page(describe, sites: pa.Array, pages: pa.Array, result: pa.DataType) -> pa.Array:
-    """Parse and describe the pages a few at a time, since Python objects are far larger than Arrow's."""
-    step = 256
-    chunks = (zip(sites[at : at + step], pages[at : at + step]) for at in range(0, len(pages), step))
-    return pa.concat_arrays(
-        [
-            pa.array([describe(site.as_py(), Page(html.as_py() or "")) for site, html in chunk], result)
-            for chunk in chunks
-        ]
-    )
+def _per_page(
+    describe: Callable[[str, Page], tuple], sites: pa.Array, pages: pa.Array, result: pa.DataType
+) -> pa.Array:
+    """Describe the pages block by block, since Python objects are far larger than Arrow's."""
+    next_sites, described = iter(sites.to_pylist()), []
+    for block in blocks(pages, BLOCK_BYTES):
+        parsed = (Page(html.decode(errors="replace")) for html in as_bytes(block))
+        described.append(pa.array([describe(next(next_sites), page) for page in parsed], result))
+    return pa.concat_arrays(described)
 
 
 def _tree(site: str, page: Page) -> tuple[list[tuple], int]:

@@ -213,7 +213,8 @@ class _Shard:
         matches = [np.empty((0, 2), np.int64)]
         for low, high in spans_of(sizes, _AUTOMATON_BYTES):
             automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
-            for number, phrase in enumerate(spaced.phrases(firsts[low:high], lengths[low:high]), low):
+            phrases = spaced.phrases(firsts[low:high], lengths[low:high])
+            for number, phrase in enumerate(phrases, low):
                 automaton.add_word(phrase.decode("latin-1"), number)
             automaton.make_automaton()
             for start, end in zip(edges, edges[1:]):

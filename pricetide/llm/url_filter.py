@@ -63,7 +63,9 @@ def judge_urls(
         addresses = judged.select("address").union(ends).dropna().distinct()
         nodes = materialize(
             _with_best_rule(materialize(addresses), rules)
-            .join(connected_components(edges).withColumnRenamed("node", "address"), "address", "left")
+            .join(
+                connected_components(edges).withColumnRenamed("node", "address"), "address", "left"
+            )
             .selectExpr("address", "best", "coalesce(component, address) AS alias_class")
         )
         classes = (
@@ -71,7 +73,8 @@ def judge_urls(
             .groupBy("alias_class")
             .agg(F.expr("max(struct(best.allows, best.length, best.rule)) AS inherited"))
         )
-        return judged.join(nodes.join(classes, "alias_class", "left"), "address", "left").selectExpr(
+        decided = nodes.join(classes, "alias_class", "left")
+        return judged.join(decided, "address", "left").selectExpr(
             "page_id",
             "host",
             "path",
@@ -118,7 +121,7 @@ def _with_best_rule(addresses: DataFrame, rules: DataFrame) -> DataFrame:
     prefixes = join_lookup(suffixes, lengths, ["host"]).selectExpr(
         "address", "host", "explode(transform(lengths, size -> left(whole_path, size))) AS path"
     )
-    fitting = join_lookup(prefixes, rules, ["host", "path"]).withColumn("rule", F.concat("host", "path"))
+    fitting = join_lookup(prefixes, rules, ["host", "path"]).selectExpr("*", "host || path AS rule")
     best = F.expr("max(struct(length(rule) AS length, allows, rule)) AS best")
     return addresses.join(fitting.groupBy("address").agg(best), "address", "left")
 

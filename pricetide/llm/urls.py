@@ -19,7 +19,7 @@ def host(url: Column | str) -> Column:
 
 
 def path(url: Column | str) -> Column:
-    """From the end of the host up to ``?`` or ``#``; empty for a null URL or one without ``://``."""
+    """From the end of the host up to ``?`` or ``#``; empty if the URL is null or has no ``://``."""
     return _part(url, 2)
 
 
@@ -28,13 +28,17 @@ def address(url: Column | str) -> Column:
 
     It starts with ``://``, so ``host`` and ``path`` apply to it. Null if there is no host.
     """
-    parameters = F.filter(F.split(_part(url, 3), "&"), lambda one: (one != "") & ~one.rlike(_TRACKING))
+    parameters = F.filter(
+        F.split(_part(url, 3), "&"), lambda one: (one != "") & ~one.rlike(_TRACKING)
+    )
     query = F.nullif(F.array_join(F.sort_array(parameters), "&"), F.lit(""))
-    return F.when(host(url) != "", F.concat_ws("?", F.concat(F.lit("://"), host(url), path(url)), query))
+    return F.when(
+        host(url) != "", F.concat_ws("?", F.concat(F.lit("://"), host(url), path(url)), query)
+    )
 
 
 def customary_target(an_address: Column | str) -> Column:
-    """Where servers customarily redirect an address: no mirror prefix, index file or final slash."""
+    """Where servers tend to redirect an address: no mirror prefix, index file or final slash."""
     on_main_host = F.regexp_replace(an_address, r"^://(?:www|m)\.(?=[^/?.]+\.)", "://")
     return F.regexp_replace(on_main_host, r"^(://[^?]*?)/(?:index\.(?:html?|php))?(?=\?|\z)", "$1")
 

@@ -21,7 +21,9 @@ from pricetide.runtime.scratch import materialize
 RECORDS_PER_ARCHIVE = 20_000
 
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-_HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+_HTTP_HEAD = (
+    b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+)
 
 # The columns that are taken from a record's header, and the fields they are taken from.
 _HEADER_COLUMNS = {
@@ -66,7 +68,10 @@ def write_warc(
     originals = materialize(
         captures.where(F.length("payload") >= min_revisit_bytes)
         .groupBy("content")
-        .agg(F.expr("min(struct(page_id IS NULL AS no_id, page_id, url)) AS original"), F.count("*").alias("copies"))
+        .agg(
+            F.expr("min(struct(page_id IS NULL AS no_id, page_id, url)) AS original"),
+            F.count("*").alias("copies"),
+        )
         .where("copies > 1")
     )
 
@@ -94,7 +99,9 @@ def read_warc(
     Spark fetches each archive, so any Hadoop URI will do, but a task has to hold one. With
     ``direct``, tasks stream archives of any size from a file system that PyArrow can open.
     """
-    files = spark.read.load(path, "binaryFile", pathGlobFilter="*.warc.gz", recursiveFileLookup=True)
+    files = spark.read.load(
+        path, "binaryFile", pathGlobFilter="*.warc.gz", recursiveFileLookup=True
+    )
 
     def read_archives(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for file in (file for batch in batches for file in batch.to_struct_array()):
@@ -126,11 +133,22 @@ def capture_index(records: DataFrame) -> DataFrame:
         captures.where("record_type = 'revisit'")
         .join(responses, ["refers_to_record", "payload_digest"], "left")
         .withColumn("payload_bytes", F.col("original_bytes"))
-        .withColumn("problem", F.expr("coalesce(problem, if(original_bytes IS NULL, 'no such response', NULL))"))
+        .withColumn(
+            "problem",
+            F.expr("coalesce(problem, if(original_bytes IS NULL, 'no such response', NULL))"),
+        )
     )
     others = captures.where("record_type IS DISTINCT FROM 'revisit'")
     return others.unionByName(revisits, allowMissingColumns=True).select(
-        "page_id", "url", "record_type", "archive", "offset", "payload_bytes", "payload_digest", "refers_to", "problem"
+        "page_id",
+        "url",
+        "record_type",
+        "archive",
+        "offset",
+        "payload_bytes",
+        "payload_digest",
+        "refers_to",
+        "problem",
     )
 
 
@@ -159,7 +177,8 @@ def _record(capture: dict, date: str) -> bytes:
 
 def _record_id(page: dict, content: bytes, date: str) -> str:
     """Derived from the capture, so that retries and revisits in other tasks arrive at the same."""
-    return f"<{uuid.uuid5(uuid.NAMESPACE_URL, repr((page['url'], page['page_id'], content, date))).urn}>"
+    capture = repr((page["url"], page["page_id"], content, date))
+    return f"<{uuid.uuid5(uuid.NAMESPACE_URL, capture).urn}>"
 
 
 def _as_line(record: bytes) -> bytes:
@@ -174,11 +193,15 @@ def _as_line(record: bytes) -> bytes:
 
 def _open(uri: str) -> pa.NativeFile:
     """Open a file by the name Hadoop gives it, in which nothing is percent-encoded."""
-    system, path = pyarrow.fs.FileSystem.from_uri(quote(uri.replace("s3a://", "s3://", 1), safe="/:@"))
+    system, path = pyarrow.fs.FileSystem.from_uri(
+        quote(uri.replace("s3a://", "s3://", 1), safe="/:@")
+    )
     return system.open_input_file(path)
 
 
-def _in_batches(archive: str, records: Iterator[Record], with_payload: bool) -> Iterator[pa.RecordBatch]:
+def _in_batches(
+    archive: str, records: Iterator[Record], with_payload: bool
+) -> Iterator[pa.RecordBatch]:
     rows, size = [], 0
     for offset, headers, payload, problem in records:
         size += len(payload) + sum(map(len, headers.values()))

@@ -116,13 +116,15 @@ def _frame(member: bytes, offset: int) -> Iterator[Record]:
 
 def _digest_problem(headers: Mapping[str, str], block: bytes, payload: bytes) -> str | None:
     """A revisit's payload digest is that of the record it refers to, and is checked there."""
-    parts = {"block": block} | ({} if headers.get("warc-type") == "revisit" else {"payload": payload})
+    is_revisit = headers.get("warc-type") == "revisit"
+    parts = {"block": block} if is_revisit else {"block": block, "payload": payload}
     for part, content in parts.items():
         if stated := headers.get(f"warc-{part}-digest"):
             algorithm, _, value = stated.lower().replace("sha-", "sha").partition(":")
             if algorithm not in _ALGORITHMS:
                 return f"unknown algorithm of {part} digest"
             found = hashlib.new(algorithm, content).digest()
-            if value.rstrip("=") not in (found.hex(), base64.b32encode(found).decode().lower().rstrip("=")):
+            spellings = found.hex(), base64.b32encode(found).decode().lower().rstrip("=")
+            if value.rstrip("=") not in spellings:
                 return f"wrong {part} digest"
     return None

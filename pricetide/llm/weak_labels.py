@@ -54,7 +54,9 @@ def fit_logistic(features: np.ndarray, targets: np.ndarray, ridge: float) -> np.
     for _ in range(_MAX_NEWTON_STEPS):
         predicted = sigmoid(design @ weights)
         gradient = (predicted - targets) @ design + ridge * weights
-        curvature = (design.T * (predicted * (1 - predicted))) @ design + ridge * np.eye(len(weights))
+        curvature = (
+            (design.T * (predicted * (1 - predicted))) @ design + ridge * np.eye(len(weights))
+        )
         step = np.linalg.solve(curvature, gradient)
         if gradient @ step < _TOLERANCE:
             break

@@ -70,7 +70,8 @@ class Words:
 
     def stem_hashes(self, size: int) -> np.ndarray:
         """A hash of the first ``size`` bytes, at most 8, of each word. It is no word's own hash."""
-        return mix(self._hash_chunks(self.starts, np.minimum(self.ends - self.starts, size)) + np.uint64(size))
+        stems = self._hash_chunks(self.starts, np.minimum(self.ends - self.starts, size))
+        return mix(stems + np.uint64(size))
 
     def spaced(self) -> SpacedWords:
         """The words alone, with one space before, between and after them."""

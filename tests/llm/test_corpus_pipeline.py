@@ -51,11 +51,15 @@ def test_every_stage_takes_effect_and_clean_documents_pass_untouched(spark, smal
 def test_each_stage_accepts_awkward_rows_and_keeps_the_columns(spark, small_dir, tmp_path):
     folder = write_corpus(tmp_path, small_dir, awkward_rows(), with_sample=False)
     docs = spark.read.parquet(f"{folder}/documents.parquet")
-    results = {name: materialize(stage(spark, docs, folder)) for name, stage in corpus_pipeline.STAGES}
+    results = {
+        name: materialize(stage(spark, docs, folder)) for name, stage in corpus_pipeline.STAGES
+    }
     assert results.pop("tokens").count() == len(awkward_rows())
     assert all(result.dtypes == docs.dtypes for result in results.values())
     assert results["repeated_passages"].where("n_chars IS DISTINCT FROM length(text)").isEmpty()
 
 
 def test_an_empty_corpus_gives_no_rows(spark, small_dir, tmp_path):
-    assert corpus_pipeline.run(spark, write_corpus(tmp_path, small_dir, [], with_sample=False)).isEmpty()
+    assert corpus_pipeline.run(
+        spark, write_corpus(tmp_path, small_dir, [], with_sample=False)
+    ).isEmpty()

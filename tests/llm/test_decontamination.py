@@ -59,7 +59,9 @@ def brute_force(rows, items):
                     hit.update(range(start, start + length))
                     ids |= holders
         listed = tuple(sorted(str(item_id) for item_id in ids - {None}))
-        expected[doc_id, len(words), len(hit), listed, bool(hit) and 20 * len(hit) >= len(words)] += 1
+        expected[
+            doc_id, len(words), len(hit), listed, bool(hit) and 20 * len(hit) >= len(words)
+        ] += 1
     return expected
 
 
@@ -70,7 +72,9 @@ def benchmark(spark, items=ITEMS):
 def found(spark, rows, items=ITEMS, **settings):
     return Counter(
         (row.doc_id, row.n_words, row.n_hit, tuple(row.item_ids), row.contaminated)
-        for row in find_contamination(documents(spark, rows), benchmark(spark, items), **settings).collect()
+        for row in find_contamination(
+            documents(spark, rows), benchmark(spark, items), **settings
+        ).collect()
     )
 
 
@@ -103,7 +107,12 @@ def test_dropping_keeps_the_other_documents_with_all_their_columns(spark):
 def test_span_removal_cuts_only_the_hit_words(spark):
     rows = [(1, "Keep É,\nshort  Item; and this."), (2, "价格"), (3, None), (4, " As it is ")]
     cut = remove_benchmark_spans(documents(spark, rows), benchmark(spark))
-    assert sorted(rows_of(cut)) == [(1, "Keep É,\nand this."), (2, ""), (3, None), (4, " As it is ")]
+    assert sorted(rows_of(cut)) == [
+        (1, "Keep É,\nand this."),
+        (2, ""),
+        (3, None),
+        (4, " As it is "),
+    ]
 
 
 def test_empty_tables_give_no_rows_or_no_hits(spark):

@@ -45,7 +45,9 @@ def brute_force(rows, similarity=Fraction(4, 5), width=5):
         while frontier:
             group |= frontier
             frontier = set().union(*(links[member] for member in frontier)) - group
-        least = min((rows[member][0] for member in group if rows[member][0] is not None), default=None)
+        least = min(
+            (rows[member][0] for member in group if rows[member][0] is not None), default=None
+        )
         expected[doc_id, len(sets[row]), least, len(links[row])] += 1
     return expected
 
@@ -58,7 +60,9 @@ def test_the_search_finds_exactly_the_records_with_enough_overlap(records, query
     index = InvertedLists([np.array(sorted(record)) for record in records])
     found = index.search(np.array(sorted(query)), first, np.array(required, np.int64))
     assert found.tolist() == [
-        number for number, least in enumerate(required, first) if len(records[number] & query) >= least
+        number
+        for number, least in enumerate(required, first)
+        if len(records[number] & query) >= least
     ]
 
 
@@ -76,7 +80,9 @@ def test_chains_ties_copies_and_awkward_rows_match_brute_force(spark):
 
 def test_a_group_larger_than_a_block_loses_no_link_and_counts_none_twice(spark):
     rows = [(n, edited(prose(1, 120), n, n % 8)) for n in range(240)]
-    rows += [(7, prose(1, 120))] * 60 + [(300 + n, f"{prose(1, 100)} {prose(n, 14)}") for n in range(40)]
+    rows += [(7, prose(1, 120))] * 60 + [
+        (300 + n, f"{prose(1, 100)} {prose(n, 14)}") for n in range(40)
+    ]
     groups = similar_groups(documents(spark, rows), shard_bytes=40_000, block_sets=25)
     assert rows_of(groups) == brute_force(rows)
 

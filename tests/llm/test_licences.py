@@ -20,7 +20,9 @@ from tests.llm.corpus import (
 )
 
 expressions = st.recursive(
-    st.sampled_from([("MIT", "permissive"), ("GPL-3.0+", "copyleft"), ("CC-BY-NC-4.0", "restricted")]),
+    st.sampled_from(
+        [("MIT", "permissive"), ("GPL-3.0+", "copyleft"), ("CC-BY-NC-4.0", "restricted")]
+    ),
     lambda parts: st.builds(
         lambda a, how, b: (f"({a[0]} {how[0]} {b[0]})", how[1](a[1], b[1], key=FREEDOM.get)),
         parts,
@@ -35,7 +37,11 @@ expressions = st.recursive(
     [
         ("MIT OR GPL-2.0 AND SSPL-1.0", "mit gpl-2.0 sspl-1.0 and or", "permissive"),
         ("(MIT OR GPL-2.0) AND SSPL-1.0", "mit gpl-2.0 or sspl-1.0 and", "restricted"),
-        ("Zlib AND GPL-2.0+ WITH Font-exception", "zlib gpl-2.0+ font-exception with and", "weak-copyleft"),
+        (
+            "Zlib AND GPL-2.0+ WITH Font-exception",
+            "zlib gpl-2.0+ font-exception with and",
+            "weak-copyleft",
+        ),
         ("CC0-1.0. The story goes on and on", "cc0-1.0", "public-domain"),
         ("LicenseRef-own--> OR MIT", "licenseref-own", "unknown"),
         ("AGPL-3.0\nOR MIT", "agpl-3.0", "copyleft"),
@@ -65,7 +71,14 @@ def test_any_bracketed_expression_evaluates_like_its_tree(expression):
 
 def test_an_identifier_belongs_to_its_longest_family():
     names = ["cc-by-nc-sa-4.0", "cc-by-4.0", "gplv3", "lgpl-2.1", "mitre", "bsd-3-clause"]
-    assert [family(name) for name in names] == ["cc-by-nc-sa", "cc-by", "gpl", "lgpl", "unknown", "bsd"]
+    assert [family(name) for name in names] == [
+        "cc-by-nc-sa",
+        "cc-by",
+        "gpl",
+        "lgpl",
+        "unknown",
+        "bsd",
+    ]
 
 
 def test_every_place_of_every_phrase_matches_brute_force(spark):
@@ -88,7 +101,9 @@ def test_every_place_of_every_phrase_matches_brute_force(spark):
         expected[doc_id, len(words), places] += 1
     docs = with_clashing_columns(documents(spark, rows), "found", "labels", "score")
     found = scan_licences(docs).collect()
-    assert Counter((r.doc_id, r.n_words, frozenset(map(tuple, r.notices))) for r in found) == expected
+    assert (
+        Counter((r.doc_id, r.n_words, frozenset(map(tuple, r.notices))) for r in found) == expected
+    )
 
 
 def test_tags_outrank_notices_and_the_strictest_terms_hold(spark):
@@ -97,14 +112,24 @@ def test_tags_outrank_notices_and_the_strictest_terms_hold(spark):
         "All rights reserved.": (["all-rights-reserved"], "reserved"),
         "All rights reserved. BSD License": (["all-rights-reserved", "bsd"], "permissive"),
         "MIT License. Photos: CC BY-NC 4.0": (["cc-by", "cc-by-nc", "mit"], "restricted"),
-        "é /* SPDX-License-Identifier: CC-BY-ND-4.0 OR ISC */": (["cc-by", "cc-by-nd", "isc"], "permissive"),
-        "SPDX-License-Identifier: MIT\nspdx-license-identifier: MPL-2.0": (["mit", "mpl"], "weak-copyleft"),
+        "é /* SPDX-License-Identifier: CC-BY-ND-4.0 OR ISC */": (
+            ["cc-by", "cc-by-nd", "isc"],
+            "permissive",
+        ),
+        "SPDX-License-Identifier: MIT\nspdx-license-identifier: MPL-2.0": (
+            ["mit", "mpl"],
+            "weak-copyleft",
+        ),
         "SPDX-License-Identifier: (MIT": (["unknown"], "unknown"),
     }
     found = scan_licences(documents(spark, enumerate(cases))).orderBy("doc_id").collect()
     assert [(row.labels, row.terms) for row in found] == list(cases.values())
     assert [row.score for row in found] == [FREEDOM[terms] for _, terms in cases.values()]
-    assert [row.expressions for row in found[4:]] == [["cc-by-nd-4.0 isc or"], ["mit", "mpl-2.0"], [None]]
+    assert [row.expressions for row in found[4:]] == [
+        ["cc-by-nd-4.0 isc or"],
+        ["mit", "mpl-2.0"],
+        [None],
+    ]
 
 
 def test_an_empty_table_gives_no_rows(spark):

@@ -10,7 +10,15 @@ from math import comb
 import pytest
 
 from pricetide.llm.order_minhash import OrderMinHash
-from tests.llm.corpus import awkward_rows, documents, edited, prose, rows_of, table, with_clashing_columns
+from tests.llm.corpus import (
+    awkward_rows,
+    documents,
+    edited,
+    prose,
+    rows_of,
+    table,
+    with_clashing_columns,
+)
 
 
 def agreement(sketcher, one, other):
@@ -56,7 +64,9 @@ def test_agreement_estimates_the_exact_probability(one, other):
 
 def test_the_end_of_a_long_text_counts_as_much_as_its_start():
     start = prose(1, 50_000)
-    assert 0.03 < agreement(OrderMinHash(n_hashes=256), f"{start} {prose(2, 50_000)}", f"{start} {prose(3, 50_000)}") < 0.4
+    assert 0.03 < agreement(
+        OrderMinHash(n_hashes=256), f"{start} {prose(2, 50_000)}", f"{start} {prose(3, 50_000)}"
+    ) < 0.4
 
 
 def test_every_row_gets_the_fingerprint_of_its_own_text(spark):

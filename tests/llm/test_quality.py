@@ -15,12 +15,16 @@ from tests.llm.corpus import awkward_rows, documents, rows_of, with_clashing_col
 @pytest.fixture(scope="module")
 def classifier(spark, large_dir):
     docs, labels = (read_table(spark, large_dir, name) for name in ("documents", "labels"))
-    return train_classifier(docs.where("doc_id % 2 = 0"), labels.drop("quality"), training_texts=4000)
+    return train_classifier(
+        docs.where("doc_id % 2 = 0"), labels.drop("quality"), training_texts=4000
+    )
 
 
 def test_accuracies_are_recovered_from_agreement_alone():
     draw = np.random.default_rng(1)
-    accuracies, truth = np.array([0.95, 0.85, 0.7, 0.55, 0.3]), np.where(draw.random(50_000) < 0.3, 1, -1)
+    accuracies, truth = np.array([0.95, 0.85, 0.7, 0.55, 0.3]), np.where(
+        draw.random(50_000) < 0.3, 1, -1
+    )
     votes = np.where(draw.random((len(truth), 5)) < accuracies, 1, -1) * truth[:, None]
     votes *= draw.random(votes.shape) < 0.7
     model = LabelModel.fit(*np.unique(votes, axis=0, return_counts=True))

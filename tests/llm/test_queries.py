@@ -47,7 +47,9 @@ def test_main_texts_are_the_articles_of_the_sample_pages(spark, medium_dir):
         article = re.search("<article>(.*)</article>", page["html"], re.DOTALL)[1]
         blocks = (html.unescape(re.sub("<.*?>", "", part)).split() for part in article.split("<p>"))
         expected[page["page_id"]] = "\n".join(" ".join(words) for words in blocks if words)
-    assert {row.page_id: row.text for row in queries.main_texts(spark, medium_dir).collect()} == expected
+    assert {
+        row.page_id: row.text for row in queries.main_texts(spark, medium_dir).collect()
+    } == expected
 
 
 def test_every_sample_page_comes_back_from_its_archive(spark, medium_dir):
@@ -69,4 +71,6 @@ for query in (queries.repeated_passages, queries.token_ids, queries.licence_noti
     assert query(spark, {small_dir!r}).collect()
 """
     environment = {name: value for name, value in os.environ.items() if name != "PYTHONPATH"}
-    subprocess.run([sys.executable, "-c", script], cwd=tmp_path, env=environment, check=True, timeout=300)
+    subprocess.run(
+        [sys.executable, "-c", script], cwd=tmp_path, env=environment, check=True, timeout=300
+    )

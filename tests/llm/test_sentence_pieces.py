@@ -41,7 +41,10 @@ def glued_pieces(library, count):
     pieces = [library.id_to_piece(n).replace("\u2581", " ") for n in range(259, len(library))]
     odd = [" ", "  ", "\r", "\n", "a", "=", "-", "é", "😀", "\U0010ffff", "\0", "<s>", "<0x41>"]
     return [
-        "".join(draw.choice(draw.choice([pieces, odd])) * draw.choice([1, 1, 2, 19]) for _ in range(n % 12))
+        "".join(
+            draw.choice(draw.choice([pieces, odd])) * draw.choice([1, 1, 2, 19])
+            for _ in range(n % 12)
+        )
         for n in range(count)
     ]
 
@@ -77,7 +80,9 @@ def test_a_unigram_model_gets_the_most_probable_pieces(model_path, library, tmp_
     expected = SentencePieceProcessor(model_proto=proto.SerializeToString()).encode(texts)
     found = encode(pa.array(texts), unigram)
     assert decode(found, unigram).to_pylist() == texts
-    assert [unigram.scores[ids].sum() for ids in found.to_pylist()] == [unigram.scores[ids].sum() for ids in expected]
+    assert [unigram.scores[ids].sum() for ids in found.to_pylist()] == [
+        unigram.scores[ids].sum() for ids in expected
+    ]
 
 
 def test_a_model_that_rewrites_text_is_refused(model_path, tmp_path):
@@ -100,7 +105,9 @@ def test_awkward_rows_survive_the_round_trip_through_spark(spark, model, library
     rows = [*awkward_rows(), (1, "a\u2581b")]
     docs = with_clashing_columns(documents(spark, rows), "encoded", "token_ids")
     encoded = encode_documents(docs, model)
-    found = Counter((r.doc_id, tuple(r.token_ids), r.n_tokens, r.round_trip) for r in encoded.collect())
+    found = Counter(
+        (r.doc_id, tuple(r.token_ids), r.n_tokens, r.round_trip) for r in encoded.collect()
+    )
     ids = [tuple(library.encode(text or "")) for _, text in rows]
     assert found == Counter((row[0], own, len(own), row[0] != 1) for row, own in zip(rows, ids))
     texts = Counter((doc_id, (text or "").replace("\u2581", " ")) for doc_id, text in rows)

@@ -44,7 +44,8 @@ TEMPLATES = {
     "readers": (
         5,
         """<div class="q"><h1>{title}</h1><section>{body}</section></div>
-        <div class="r"><h3>Your turn</h3><div class="s">{noise}</div><div class="s">{noise}</div></div>""",
+        <div class="r"><h3>Your turn</h3>
+        <div class="s">{noise}</div><div class="s">{noise}</div></div>""",
     ),
 }
 
@@ -61,7 +62,9 @@ def site_pages(host):
         html = template.format(
             title=blocks[0],
             body="".join(f"<p>{block}</p>" for block in blocks[1:]),
-            links="".join(f'<li><a href="/{n}">{letters(seed + 20 + n, 5)}</a></li>' for n in range(6)),
+            links="".join(
+                f'<li><a href="/{n}">{letters(seed + 20 + n, 5)}</a></li>' for n in range(6)
+            ),
             noise=letters(seed + 40, 12),
             chatter=f"<p>{letters(seed + 41, 200)}</p>",
             fixed=FIXED,
@@ -98,7 +101,9 @@ def test_awkward_pages_and_copies_keep_their_text(spark):
         (5, "http://d.test/", "<nav>only a menu</nav>", ""),
         *[(6, f"http://e.test/{n % 3}", copy, "Same\nSame on every page.") for n in range(9)],
     ]
-    crawl = with_clashing_columns(pages(spark, [case[:3] for case in cases]), "text", "page", "layout")
+    crawl = with_clashing_columns(
+        pages(spark, [case[:3] for case in cases]), "text", "page", "layout"
+    )
     expected = Counter((page_id, url, text, len(text)) for page_id, url, _, text in cases)
     assert rows_of(extract_main_text(crawl)) == expected
 
@@ -124,7 +129,13 @@ def test_broken_and_tricky_markup(html, texts):
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(st.sampled_from("< > </ <!-- --> = \" p div li td h1 a script svg hidden x &".split() + [" "])))
+@given(
+    st.lists(
+        st.sampled_from(
+            "< > </ <!-- --> = \" p div li td h1 a script svg hidden x &".split() + [" "]
+        )
+    )
+)
 def test_any_markup_parses_into_a_tree(parts):
     page = Page("".join(parts))
     assert len(page.marks()) == len(page.branches)

@@ -62,7 +62,9 @@ def test_copies_near_copies_and_awkward_rows_match_brute_force(spark):
     passage = prose(1, 1500)
     rows = [(n, edited(passage, n, n % 7)) for n in range(40)]
     rows += [(100 + n, f"{prose(n, 30)} {passage[n * 90 : n * 90 + 400]} z") for n in range(40)]
-    rows += [(200 + n, " ".join(["y" * 5000 + str(k % 3) for k in range(30 + n)])) for n in range(2)]
+    rows += [
+        (200 + n, " ".join(["y" * 5000 + str(k % 3) for k in range(30 + n)])) for n in range(2)
+    ]
     rows += awkward_rows()
     assert found(spark, rows) == brute_force(rows, 20)
 

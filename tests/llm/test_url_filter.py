@@ -22,7 +22,9 @@ RULES = [
 
 
 def strings(spark, rows, *names):
-    return spark.createDataFrame(pa.table({n: pa.array([r[i] for r in rows], "string") for i, n in enumerate(names)}))
+    return spark.createDataFrame(
+        pa.table({n: pa.array([r[i] for r in rows], "string") for i, n in enumerate(names)})
+    )
 
 
 def rules(spark, rows=RULES):
@@ -37,7 +39,11 @@ def test_the_longest_rule_wins_and_odd_urls_are_allowed(spark):
     cases = [
         (1, "https://A.BAD.test/X?to=http://z/#y", ("a.bad.test", "/X", "bad.test/", "block")),
         (2, "http://bad.test/good/1", ("bad.test", "/good/1", "bad.test/good/", "allow")),
-        (3, "http://a.deep.bad.test/good/", ("a.deep.bad.test", "/good/", "deep.bad.test/good/", "block")),
+        (
+            3,
+            "http://a.deep.bad.test/good/",
+            ("a.deep.bad.test", "/good/", "deep.bad.test/good/", "block"),
+        ),
         (4, "http://notbad.test/", ("notbad.test", "/", None, "allow")),
         (5, "http://c.bad.test?q=/", ("c.bad.test", "", None, "allow")),
         (6, "x://tie.test#/", ("tie.test", "", "tie.test", "allow")),
@@ -46,7 +52,9 @@ def test_the_longest_rule_wins_and_odd_urls_are_allowed(spark):
         (None, None, ("", "", None, "allow")),
     ] * 2
     crawl = pages(spark, [(page_id, url, None) for page_id, url, _ in cases])
-    judged = judge_urls(with_clashing_columns(crawl, "host", "rule", "verdict", "address"), rules(spark))
+    judged = judge_urls(
+        with_clashing_columns(crawl, "host", "rule", "verdict", "address"), rules(spark)
+    )
     found = rows_of(judged, "page_id", "host", "path", "rule", "verdict")
     assert found == Counter((page_id, *expected) for page_id, _, expected in cases)
 
@@ -58,13 +66,21 @@ def test_blocks_spread_along_links_and_redirects_unless_an_alias_is_allowed(spar
         ("https://a.test/1?utm_medium=x#top", "", "block", "bad.test/"),
         ("http://a.test/1?page=2", "", "allow", None),
         ("http://a.test/2", refresh, "block", "bad.test/"),
-        ("http://a.test/3", f"<!-- {canonical('//bad.test/1')} -->{canonical('http://[')}", "allow", None),
+        (
+            "http://a.test/3",
+            f"<!-- {canonical('//bad.test/1')} -->{canonical('http://[')}",
+            "allow",
+            None,
+        ),
         ("http://bad.test/4", canonical("good/4"), "block", None),
         ("http://bad.test/good/4", "", "allow", None),
         ("http://a.test/4", canonical("http://bad.test/4"), "allow", "bad.test/good/"),
         ("http://www.mirror.test/5/index.html", "", "block", None),
         ("http://m.mirror.test/5/", "", "block", "www.mirror.test/"),
-        *((f"http://hub.test/{n}", canonical("http://a.test/2"), "block", "bad.test/") for n in range(50)),
+        *(
+            (f"http://hub.test/{n}", canonical("http://a.test/2"), "block", "bad.test/")
+            for n in range(50)
+        ),
     ]
     hops = [f"http://a.test/hop{n}?a=1&b=2" for n in range(12)] + ["http://bad.test/end", None]
     redirects = strings(spark, list(zip(hops, hops[1:])), "source", "target")

@@ -49,7 +49,14 @@ def test_copies_revisit_the_smallest_id_and_keep_its_size_and_digest(spark, arch
     refers_to = [2, None, None, 2, None, 3, None, None, None]
     payloads = [(html or "").encode() for _, _, html in PAGES]
     expected = Counter(
-        (page[0], "revisit" if original else "response", len(payload), digest(payload), original, None)
+        (
+            page[0],
+            "revisit" if original else "response",
+            len(payload),
+            digest(payload),
+            original,
+            None,
+        )
         for page, payload, original in zip(PAGES, payloads, refers_to)
     )
     index = capture_index(read_warc(spark, str(archives), with_payload=False))
@@ -78,7 +85,12 @@ def test_small_payloads_can_be_exempt_from_revisits(spark, tmp_path):
     crawl = pages(spark, [(1, "u", "ab"), (2, "u", "ab"), (3, "u", "abc"), (4, "u", "abc")])
     write_warc(crawl, str(tmp_path / "out"), min_revisit_bytes=3)
     index = capture_index(read_warc(spark, str(tmp_path / "out")))
-    assert sorted(rows_of(index, "page_id", "refers_to")) == [(1, None), (2, None), (3, None), (4, 3)]
+    assert sorted(rows_of(index, "page_id", "refers_to")) == [
+        (1, None),
+        (2, None),
+        (3, None),
+        (4, 3),
+    ]
 
 
 def test_an_empty_table_gives_no_records(spark, tmp_path):
@@ -97,7 +109,10 @@ def test_a_revisit_without_its_response_is_a_problem(spark, tmp_path):
     [
         (record(b"text").replace(b"text", b"tExt"), "wrong block digest"),
         (record(b"text", **{"WARC-Payload-Digest": digest(b"other")}), "wrong payload digest"),
-        (record(b"text", **{"WARC-Payload-Digest": "crc:1"}), "unknown algorithm of payload digest"),
+        (
+            record(b"text", **{"WARC-Payload-Digest": "crc:1"}),
+            "unknown algorithm of payload digest",
+        ),
         (record(b"text").replace(b"Length: 4", b"Length: 3"), "wrong content length"),
         (record(b"text").replace(b"Length: 4", b"Length: -4"), "wrong content length"),
         (b"something else\r\n\r\n", "not a WARC record"),
