@@ -222,7 +222,9 @@ def _parser() -> ArgumentParser:
     rerun.add_argument("--new-files-only", action="store_true", help="load each file exactly once")
     add("fill-serving", _serve, quotes, warehouse, index)
     options = add("compact", _compact, warehouse)
-    options.add_argument("--file-mb", type=int, default=warehouse_compaction.TARGET_FILE_BYTES >> 20)
+    options.add_argument(
+        "--file-mb", type=int, default=warehouse_compaction.TARGET_FILE_BYTES >> 20
+    )
     options = add("ask", _ask, warehouse)
     canned = ", ".join([*warehouse_serving.CANNED_QUERIES, "briefing", "tables", "inventory"])
     options.add_argument("question", nargs="?", default="overview", help=f"SQL, or one of {canned}")

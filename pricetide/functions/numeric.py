@@ -96,7 +96,8 @@ def _round2(value: str) -> str:
 def _whole_units(value: str, places: int) -> str:
     """Casting by way of a bigint is much faster, and gives the same wherever doubles are whole."""
     units = f"rint({value} * 1e{places})"
-    small, large = f"CAST(bigint({units}) AS decimal(28, 0))", f"try_cast({units} AS decimal(28, 0))"
+    small = f"CAST(bigint({units}) AS decimal(28, 0))"
+    large = f"try_cast({units} AS decimal(28, 0))"
     return f"if(abs({units}) < {2**53}, {small}, {large})"
 
 

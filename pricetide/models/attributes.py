@@ -53,7 +53,11 @@ def hedonic_prices(clean: DataFrame) -> DataFrame:
 
     vectorizer = _vectorizer(training)
     regression = LinearRegression(
-        regParam=RIDGE_PENALTY / count, standardization=False, solver="l-bfgs", maxIter=500, tol=1e-14
+        regParam=RIDGE_PENALTY / count,
+        standardization=False,
+        solver="l-bfgs",
+        maxIter=500,
+        tol=1e-14,
     )
     model = regression.fit(vectorizer.transform(training))
     within_known_range = F.least(F.greatest("prediction", F.lit(lowest)), F.lit(highest))

@@ -39,7 +39,9 @@ def conform_quotes(quotes: DataFrame) -> DataFrame:
     if "load_date" not in quotes.columns:
         quotes = quotes.select("*", assumed(F.col("date").try_cast("date"), "load_date"))
     if "ingest_seq" not in quotes.columns:
-        quotes = materialize(quotes.select("*", assumed(F.monotonically_increasing_id(), "ingest_seq")))
+        quotes = materialize(
+            quotes.select("*", assumed(F.monotonically_increasing_id(), "ingest_seq"))
+        )
     retyped = {
         field.name: F.col(field.name).try_cast(field.dataType)
         for field in DELIVERED_QUOTES

@@ -37,7 +37,9 @@ def scan_lines_once(lines: DataFrame, first_lines: DataFrame) -> DataFrame:
 
     A header never passes for a record, so it is the first of its file's rejected lines.
     """
-    headers = _layouts(first_lines.withColumn("header_seq", F.lit(None).cast(lines.schema["line_seq"].dataType)))
+    headers = _layouts(
+        first_lines.withColumn("header_seq", F.lit(None).cast(lines.schema["line_seq"].dataType))
+    )
     scanned = materialize(_typed_records(lines, headers))
     header_lines = (
         scanned.where("reject_reason IS NOT NULL")
@@ -45,7 +47,9 @@ def scan_lines_once(lines: DataFrame, first_lines: DataFrame) -> DataFrame:
         .agg(F.min("line_seq").alias("line_seq"))
         .join(first_lines.where("header NOT IN ('', '\ufeff')"), "file_name", "left_semi")
     )
-    rejected = scanned.where("reject_reason IS NOT NULL").join(header_lines, ["file_name", "line_seq"], "left_anti")
+    rejected = scanned.where("reject_reason IS NOT NULL").join(
+        header_lines, ["file_name", "line_seq"], "left_anti"
+    )
     return scanned.where("reject_reason IS NULL").unionByName(rejected)
 
 

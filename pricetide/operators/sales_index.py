@@ -142,7 +142,9 @@ def continue_series(indices: DataFrame, earlier: DataFrame) -> DataFrame:
     """Add to stacked indices the ``linked_change`` that they have when they follow ``earlier``."""
     series, order = ["index_type", "dimension_value"], ["date", "labels", "base_value"]
     last_rows = keep_first(earlier, series, *map(F.desc, order)).select(indices.columns)
-    both = indices.withColumn("is_own", F.lit(True)).union(last_rows.withColumn("is_own", F.lit(False)))
+    both = indices.withColumn("is_own", F.lit(True)).union(
+        last_rows.withColumn("is_own", F.lit(False))
+    )
 
     def look_back(rows: DataFrame, groups: Groups) -> DataFrame:
         return groups.with_previous(rows, order, "index_value", "prev")
@@ -214,8 +216,12 @@ def _paired(sku_days: DataFrame, base: DataFrame) -> DataFrame:
     has_many = hot_key_test(base, ["sku_id"], _MANY_BASE_ROWS)
     if has_many is None:
         return sku_days.join(rank(base, whole_skus), "sku_id", "left")
-    ordinary = sku_days.where(~has_many).join(rank(base.where(~has_many), whole_skus), "sku_id", "left")
+    ordinary = sku_days.where(~has_many).join(
+        rank(base.where(~has_many), whole_skus), "sku_id", "left"
+    )
     many = materialize(per_group(base.where(has_many), ["sku_id"], rank))
     tasks = int(base.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     dealt = sku_days.where(has_many).repartition(tasks)
-    return ordinary.unionByName(dealt.join(F.broadcast(many) if fits_broadcast(many) else many, "sku_id"))
+    return ordinary.unionByName(
+        dealt.join(F.broadcast(many) if fits_broadcast(many) else many, "sku_id")
+    )

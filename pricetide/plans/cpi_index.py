@@ -41,7 +41,7 @@ def run_cpi_index(
 ) -> CpiRun:
     """Build the basket, index every dated price file against it, and publish the series.
 
-    Raises ``MissingBaseDay``, before any write, if there are price files but none for the base date.
+    Raises ``MissingBaseDay``, before any write, if the price files lack the base date's.
     """
     categories, products, files = open_delivery(spark, input_folder)
     if files.names:
@@ -72,7 +72,9 @@ def open_delivery(
 
 def require_base_day(files: cpi_files.PriceFiles, rules: BasketRules) -> None:
     if price_file_name(rules.base_date) not in files.names:
-        raise MissingBaseDay(f"{price_file_name(rules.base_date)}, the base date's file, is missing")
+        raise MissingBaseDay(
+            f"{price_file_name(rules.base_date)}, the base date's file, is missing"
+        )
 
 
 def publish_series(

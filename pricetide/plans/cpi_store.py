@@ -26,8 +26,12 @@ class CpiStore:
 
     def __init__(self, spark: SparkSession, root: str, rules: BasketRules = BASKET_RULES):
         self.spark, self.root, self.rules = spark, root, rules
-        self.categories = VersionedTable(spark, f"{root}/categories", _stored(BASKET_CATEGORIES), ["row_seq"])
-        self.products = VersionedTable(spark, f"{root}/products", _stored(BASKET_PRODUCTS), ["row_seq"])
+        self.categories = VersionedTable(
+            spark, f"{root}/categories", _stored(BASKET_CATEGORIES), ["row_seq"]
+        )
+        self.products = VersionedTable(
+            spark, f"{root}/products", _stored(BASKET_PRODUCTS), ["row_seq"]
+        )
         self.prices = DayTable(spark, f"{root}/prices", schema_of(_stored(DAILY_PRICES), date=DATE))
 
     def import_delivery(self, folder: str) -> CpiRun:
@@ -43,7 +47,9 @@ class CpiStore:
             self.spark,
             lambda: self.categories.replace(_typed(categories, self.categories.schema)),
             lambda: self.products.replace(_typed(products, self.products.schema)),
-            lambda: self.prices.replace(_typed(dated_prices(files.read()), self.prices.schema), days),
+            lambda: self.prices.replace(
+                _typed(dated_prices(files.read()), self.prices.schema), days
+            ),
         )
         with scratch_scope(self.spark):
             return publish_series(self.prices.read(), self.basket(), self.root, files.skipped)
@@ -53,7 +59,7 @@ class CpiStore:
         return build_basket(self.categories.read(), self.products.read(), base_day, self.rules)
 
     def control_totals(self) -> DataFrame:
-        """Per stored day: its rows, and the number, leaves and price sums of those in the basket."""
+        """Per stored day: its rows, and the count, leaves and price sums of the basket's."""
         return (
             join_lookup(self.prices.read(), self.basket(), ["product_id"], "left")
             .withColumn("price", F.when(F.isnotnull("category_id"), finite("price")))

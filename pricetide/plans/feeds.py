@@ -51,7 +51,7 @@ def publish_feeds(feeds: Mapping[str, DataFrame], root: str) -> dict[str, DataFr
 def publish_dashboard_feeds(
     datasets: IndexDatasets, root: str, period: Period | None = None
 ) -> dict[str, DataFrame]:
-    """Replace the four narrow camelCase feeds that the dashboard reads, for all days or a period."""
+    """Replace the four narrow camelCase feeds of the dashboard, for all days or a period."""
     full, shown = index_feeds(datasets), period.covers() if period else F.lit(True)
     narrow = {name: dashboard_records(name, full[name].where(shown)) for name in DASHBOARD_FEEDS}
     return publish_feeds(narrow, root)

@@ -37,7 +37,9 @@ def catch_up(store: PriceStore, quotes: DataFrame, through: date | None = None)
     runs, loaded_through = ledger.read().selectExpr("count(*)", "max(loaded_through)").first()
     with scratch_scope(store.spark):
         arrivals = conform_quotes(quotes)
-        load_date = F.lit(None).cast("date") if is_assumed(arrivals, "load_date") else F.col("load_date")
+        load_date = (
+            F.lit(None).cast("date") if is_assumed(arrivals, "load_date") else F.col("load_date")
+        )
         if loaded_through is not None:
             arrivals = arrivals.where(load_date.isNull() | (load_date >= loaded_through))
         if through is not None:

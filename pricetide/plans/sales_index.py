@@ -88,7 +88,7 @@ def publish_summary(summary: DataFrame, path: str) -> DataFrame:
 
 
 def _publish_and_count(quotes: DataFrame, path: str, period: Period) -> int:
-    """The rows are counted as they are written. A write that Spark knows to be empty counts none."""
+    """Rows are counted as they are written. A write that Spark knows to be empty counts none."""
     written = Observation()
     publish_quotes(quotes.observe(written, F.count("*").alias("rows")), path, period)
     return written.get.get("rows", 0)

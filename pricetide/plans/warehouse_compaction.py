@@ -27,14 +27,19 @@ def compact(warehouse: Warehouse, target_file_bytes: int = TARGET_FILE_BYTES) ->
     compaction.finish_swaps(warehouse)
     settled = warehouse_import.derived_loads(warehouse)
     new_load = warehouse_import.next_plain_load(warehouse)
-    work = {table: _fragmented(warehouse, table, settled, target_file_bytes) for table in COMPACTED_TABLES}
+    work = {
+        table: _fragmented(warehouse, table, settled, target_file_bytes)
+        for table in COMPACTED_TABLES
+    }
     if not any(work.values()):
         return
 
     def stage(table: str) -> None:
         for month, (loads, file_count) in work[table].items():
             compaction.stage_swap(warehouse, table, month, loads, new_load, file_count)
-            log.info("%s: merged %d loads of %d into %d files", table, len(loads), month, file_count)
+            log.info(
+                "%s: merged %d loads of %d into %d files", table, len(loads), month, file_count
+            )
 
     warehouse_import.record_derived(warehouse, [new_load])
     run_together(warehouse.spark, lambda: stage(RAW), lambda: stage(CLEAN))

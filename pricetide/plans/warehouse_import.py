@@ -176,7 +176,8 @@ def _load(warehouse: Warehouse, scanned: DataFrame, replace_months: bool) -> set
 
 def _set_aside(log_of_rejects: BatchLog, scanned: DataFrame, replace_files: bool) -> None:
     if replace_files:
-        earlier, files = log_of_rejects.read_batch(_PLAIN_IMPORTS), scanned.select("file_name").distinct()
+        earlier = log_of_rejects.read_batch(_PLAIN_IMPORTS)
+        files = scanned.select("file_name").distinct()
         of_other_files = materialize(earlier.join(files, "file_name", "left_anti"))
         log_of_rejects.put(of_other_files.unionByName(rejected_lines(scanned)), _PLAIN_IMPORTS)
     else:

@@ -77,7 +77,9 @@ def load_serving_tables(
         )
 
 
-def _splice_indices(warehouse: Warehouse, indices: DataFrame, months: set[int], period: Period) -> None:
+def _splice_indices(
+    warehouse: Warehouse, indices: DataFrame, months: set[int], period: Period
+) -> None:
     """A later month is rewritten only if one of its changes has to be corrected."""
     staying = warehouse.read(INDICES).where(~(in_months(months) & period.covers()))
     if not staying.isEmpty():
@@ -85,7 +87,9 @@ def _splice_indices(warehouse: Warehouse, indices: DataFrame, months: set[int],
         onwards = indices.unionByName(staying.where(~is_earlier).drop("ym"))
         linked = materialize(sales_index.continue_series(onwards, staying.where(is_earlier)))
         months = months | months_in(linked.where("linked_change != change_pct"))
-        indices = linked.withColumns({"change_pct": F.col("linked_change"), "ym": year_month("date")})
+        indices = linked.withColumns(
+            {"change_pct": F.col("linked_change"), "ym": year_month("date")}
+        )
         indices = indices.where(in_months(months))
     warehouse.replace(INDICES, indices, lambda partition: partition["ym"] in months)
 
@@ -102,10 +106,14 @@ def canned_query(
         raise ValueError(f"{name} is about the whole market and takes no category")
     selected = F.col(category_column) == category
     # A category's place among the others must not depend on which one is asked for.
-    return answer(rows).where(selected) if answer is _category_ranking else answer(rows.where(selected))
+    if name == "category_ranking":
+        return answer(rows).where(selected)
+    return answer(rows.where(selected))
 
 
-def briefing(warehouse: Warehouse, day: date | None = None, category: str | None = None) -> DataFrame:
+def briefing(
+    warehouse: Warehouse, day: date | None = None, category: str | None = None
+) -> DataFrame:
     """The categories that rose most on a day, or on every day, each with its best sellers.
 
     A category without sellers has one row, with the ``sku_place`` 0.

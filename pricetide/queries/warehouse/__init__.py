@@ -93,11 +93,14 @@ def warehouse_compaction_job(spark: SparkSession, data_dir: str) -> DataFrame:
     listed = lines.select("file_name").distinct().collect()
     names = sorted(name for (name,) in listed if name.endswith(quote_lines.QUOTE_FILE_SUFFIX))
     for turn in range(3):
-        warehouse_import.import_lines(warehouse, lines.where(F.col("file_name").isin(names[turn::3])))
+        warehouse_import.import_lines(
+            warehouse, lines.where(F.col("file_name").isin(names[turn::3]))
+        )
 
     def files_in_month(table: str) -> Column:
         counts = warehouse_compaction.file_counts(warehouse, table) or {0: 0}
-        return F.map_from_arrays(F.lit(list(counts)), F.lit(list(counts.values())))[F.col("ym")].cast("long")
+        by_month = F.map_from_arrays(F.lit(list(counts)), F.lit(list(counts.values())))
+        return by_month[F.col("ym")].cast("long")
 
     files_before = {table: files_in_month(table) for table in warehouse_compaction.COMPACTED_TABLES}
     warehouse_compaction.compact(warehouse)

@@ -147,7 +147,9 @@ def _replacing(spark: SparkSession, target: str) -> Iterator[JavaObject]:
             options = spark.sparkContext._gateway.new_array(rename_option, 1)
             options[0] = rename_option.OVERWRITE
             context = _hadoop_class(spark, "fs.FileContext")
-            context.getFileContext(system.getUri(), system.getConf()).rename(draft, location, options)
+            context.getFileContext(system.getUri(), system.getConf()).rename(
+                draft, location, options
+            )
     finally:
         system.delete(draft, False)
 

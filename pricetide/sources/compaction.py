@@ -20,7 +20,12 @@ _PLAN = "_swap.json"
 
 
 def stage_swap(
-    warehouse: Warehouse, table: str, month: int, loads: Sequence[int], new_load: int, file_count: int
+    warehouse: Warehouse,
+    table: str,
+    month: int,
+    loads: Sequence[int],
+    new_load: int,
+    file_count: int,
 ) -> None:
     """Rewrite some loads of a month into sorted files, and plan for these to replace them."""
     spark, layout = warehouse.spark, TABLES[table]
@@ -30,13 +35,15 @@ def stage_swap(
     in_files = rows.repartitionByRange(file_count, *layout.columns)
     replace_output(in_files.sortWithinPartitions(*layout.sorted_by), folder, "parquet")
     if control_totals(spark.read.schema(rows.schema).parquet(folder)) != control_totals(rows):
-        raise RuntimeError(f"the compacted files of {table} for {month} differ from the stored ones")
+        raise RuntimeError(
+            f"the compacted files of {table} for {month} differ from the stored ones"
+        )
     plan = {"table": table, "month": month, "loads": list(loads), "new_load": new_load}
     filesystem.write_json(spark, f"{folder}/{_PLAN}", plan)
 
 
 def finish_swaps(warehouse: Warehouse) -> None:
-    """Carry out the planned swaps. Every job that changes the raw or clean table starts with this."""
+    """Carry out the planned swaps. Any job that changes the raw or clean table does this first."""
     spark = warehouse.spark
     for name in filesystem.list_names(spark, f"{warehouse.location}/{_STAGING}"):
         folder = f"{warehouse.location}/{_STAGING}/{name}"
@@ -50,4 +57,5 @@ def finish_swaps(warehouse: Warehouse) -> None:
 
 def control_totals(rows: DataFrame) -> Row:
     """The number of rows and the sum of their hashes, which no order or file layout changes."""
-    return rows.select(F.count("*"), F.sum(F.xxhash64(*rows.columns).cast("decimal(20, 0)"))).first()
+    row_hash = F.xxhash64(*rows.columns).cast("decimal(20, 0)")
+    return rows.select(F.count("*"), F.sum(row_hash)).first()

@@ -55,9 +55,13 @@ def write_master(master: DataFrame, path: str) -> None:
     master.orderBy("row_seq").drop("row_seq").write.options(**_OPTIONS).csv(path)
 
 
-def write_price_files(prices: DataFrame, folder: str, header: Sequence[str] = _PRICE_COLUMNS) -> None:
+def write_price_files(
+    prices: DataFrame, folder: str, header: Sequence[str] = _PRICE_COLUMNS
+) -> None:
     _allow_encoding(prices.sparkSession)
-    write_delivery(prices.select("file_name", "row_seq", *header), "row_seq", folder, "csv", **_OPTIONS)
+    write_delivery(
+        prices.select("file_name", "row_seq", *header), "row_seq", folder, "csv", **_OPTIONS
+    )
 
 
 def read_master(spark: SparkSession, path: str) -> DataFrame:
@@ -66,7 +70,8 @@ def read_master(spark: SparkSession, path: str) -> DataFrame:
     Only a master with line breaks inside quoted fields has to be parsed one whole file per task.
     """
     _allow_encoding(spark)
-    spans_lines = not spark.read.text(path).where(F.col("value").rlike(_ENDS_INSIDE_QUOTES)).isEmpty()
+    open_ended = spark.read.text(path).where(F.col("value").rlike(_ENDS_INSIDE_QUOTES))
+    spans_lines = not open_ended.isEmpty()
     master = spark.read.options(**_OPTIONS).csv(path, enforceSchema=False, multiLine=spans_lines)
     typed = {
         **{name: _plain_id(name) for name in ("product_id", "category_id", "parent_id")},

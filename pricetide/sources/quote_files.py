@@ -33,7 +33,9 @@ def scan_files(files: Delivery) -> DataFrame:
     headers = files.at(first_parts.values()).first_lines()
     columns = {
         "file_name": pa.array(list(first_parts), pa.string()),
-        "header": pa.array([line.decode(errors="replace") for line in headers.values()], pa.string()),
+        "header": pa.array(
+            [line.decode(errors="replace") for line in headers.values()], pa.string()
+        ),
     }
     return scan_lines_once(read_lines(files), files.spark.createDataFrame(pa.table(columns)))
 

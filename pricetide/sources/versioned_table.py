@@ -76,7 +76,7 @@ class _SteppedTable(ABC):
 
 
 class VersionedTable(_SteppedTable):
-    """A table that is read whole. Every ``snapshot_every`` steps its changes are folded together."""
+    """A table that is read whole. Every ``snapshot_every`` steps it gets a new snapshot."""
 
     def next_version(self) -> int:
         folders = self._folders()
@@ -187,9 +187,13 @@ class PartitionedTable(_SteppedTable):
 
     def _manifest(self, before: int | None = None) -> dict[int, list[int]]:
         latest = self._latest(before)
-        return dict(filesystem.read_json(self.spark, f"{self.path}/{latest}/{_MANIFEST}")) if latest else {}
+        if latest is None:
+            return {}
+        return dict(filesystem.read_json(self.spark, f"{self.path}/{latest}/{_MANIFEST}"))
 
-    def _entries_in(self, manifest: Mapping[int, list[int]], partitions: Iterable[int]) -> DataFrame:
+    def _entries_in(
+        self, manifest: Mapping[int, list[int]], partitions: Iterable[int]
+    ) -> DataFrame:
         steps = ((number, step) for number in partitions for step in manifest.get(number, []))
         return self._entries([f"{step:010d}/part={number}" for number, step in steps])
 

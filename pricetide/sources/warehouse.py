@@ -49,7 +49,10 @@ COLUMNS = {
     "index_value": ("double", "Price index"),
     "change_pct": ("double", "Percentage change from the previous row of the series"),
     "base_value": ("double", "Base price for a SKU, otherwise 100"),
-    "labels": ("array<string>", "Name, categories and brand of a SKU, which order its rows in a day"),
+    "labels": (
+        "array<string>",
+        "Name, categories and brand of a SKU, which order its rows in a day",
+    ),
     "file_name": ("string", "File that the row was imported from"),
     "load_id": ("int", "Number of the load: from 1 up in the import ledger, otherwise from 0 down"),
     "ym": ("int", "Month of the date, as year * 100 + month"),
@@ -94,7 +97,15 @@ TABLES = {
     ),
     INDICES: TableLayout(
         "Daily price indices at all levels",
-        ("date", "index_type", "dimension_value", "index_value", "change_pct", "base_value", "labels"),
+        (
+            "date",
+            "index_type",
+            "dimension_value",
+            "index_value",
+            "change_pct",
+            "base_value",
+            "labels",
+        ),
         ("date", "index_type", "dimension_value"),
     ),
 }
@@ -166,7 +177,9 @@ class Warehouse:
             if files and self._files(table, partition) == files:
                 self.clear(table, partition)
 
-    def replace_rows(self, table: str, rows: DataFrame, months: Collection[int], where: Column) -> None:
+    def replace_rows(
+        self, table: str, rows: DataFrame, months: Collection[int], where: Column
+    ) -> None:
         """Put ``rows`` in the place of those that ``where`` selects in some months. Others stay."""
         if any(partition["ym"] in months for partition in self.partitions(table)):
             others = self.read(table).where(in_months(months) & ~where)
@@ -184,14 +197,18 @@ class Warehouse:
     def adopt(self, table: str, partition: Partition, folder: str) -> None:
         """Move the data files of a folder, given relative to the warehouse, into a partition."""
         name, home = f"{self.database}.{table}", f"{table}/{_spell(partition, '/')}"
-        self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS PARTITION ({_spell(partition, ', ')})")
+        self.spark.sql(
+            f"ALTER TABLE {name} ADD IF NOT EXISTS PARTITION ({_spell(partition, ', ')})"
+        )
         files = filesystem.list_names(self.spark, f"{self.location}/{folder}")
         moves = {f"{folder}/{file}": f"{home}/{file}" for file in files}
         filesystem.move_within(self.spark, self.location, moves)
         self.spark.catalog.refreshTable(name)
 
     def file_sizes(self, table: str, partition: Partition) -> list[int]:
-        return filesystem.file_sizes(self.spark, f"{self.location}/{table}/{_spell(partition, '/')}")
+        return filesystem.file_sizes(
+            self.spark, f"{self.location}/{table}/{_spell(partition, '/')}"
+        )
 
     def query(self, text: str, parameters: Mapping[str, Any] | None = None) -> DataFrame:
         """Run a SQL query that names the tables without their database.
@@ -209,7 +226,9 @@ class Warehouse:
 
     def listing(self) -> DataFrame:
         """Name and comment of each table, from the catalog alone."""
-        listed = [table for table in self.spark.catalog.listTables(self.database) if not table.isTemporary]
+        listed = [
+            table for table in self.spark.catalog.listTables(self.database) if not table.isTemporary
+        ]
         rows = sorted((table.name, table.description) for table in listed)
         return self.spark.createDataFrame(rows, "table_name string, comment string")
 

@@ -31,7 +31,11 @@ class _ListingJob(StreamingJob):
     """Keeps a row per listing in ``buckets`` partitions, whose number must stay as it first was."""
 
     def __init__(
-        self, spark: SparkSession, root: str, period: Period = INDEX_PERIOD, buckets: int = LISTING_BUCKETS
+        self,
+        spark: SparkSession,
+        root: str,
+        period: Period = INDEX_PERIOD,
+        buckets: int = LISTING_BUCKETS,
     ):
         super().__init__(spark, root, period)
         self._bucket = f"pmod(xxhash64({', '.join(LISTING_KEY)}), {buckets})"

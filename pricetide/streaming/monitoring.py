@@ -82,7 +82,9 @@ class CrawlSessions(StreamingJob):
 
     @property
     def _sessions(self) -> PartitionedTable:
-        return self._large_table("sessions", _SESSION, [*_SHOP_DAY, "session_start"], "unix_date(day)")
+        return self._large_table(
+            "sessions", _SESSION, [*_SHOP_DAY, "session_start"], "unix_date(day)"
+        )
 
 
 def session_pieces(quotes: DataFrame, gap: str = SESSION_GAP) -> DataFrame:

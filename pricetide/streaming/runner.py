@@ -86,4 +86,6 @@ class StreamingJob(ABC):
     def _large_table(
         self, name: str, schema: StructType, keys: Sequence[str], partition: str
     ) -> PartitionedTable:
-        return PartitionedTable(self.spark, f"{self.root}/{name}", schema, keys, partition=partition)
+        return PartitionedTable(
+            self.spark, f"{self.root}/{name}", schema, keys, partition=partition
+        )

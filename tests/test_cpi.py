@@ -103,9 +103,13 @@ def test_the_job_refuses_a_price_file_without_its_columns(spark, tmp_path):
 
 RESPELLED_FILES = {
     "categories.csv": "category_id,hierarchy,weight\n10,3.0,1\n",
-    "products.csv": "product_id,category_id,weight\n1.0,10.0,1\n9007199254740993.0,1e1,1\nx7,10,2\n,10,1\n",
+    "products.csv": (
+        "product_id,category_id,weight\n1.0,10.0,1\n9007199254740993.0,1e1,1\nx7,10,2\n,10,1\n"
+    ),
     "daily_price/daily_prices_20250517.csv": "product_id,price\n1,10\n9007199254740993,10\nx7,10\n",
-    "daily_price/daily_prices_20250518.csv": "price,product_id\n20,01\n40,9007199254740993\n10,x7\n99,1.5\n",
+    "daily_price/daily_prices_20250518.csv": (
+        "price,product_id\n20,01\n40,9007199254740993\n10,x7\n99,1.5\n"
+    ),
 }
 
 
@@ -136,12 +140,16 @@ def test_a_later_delivery_replaces_the_masters_and_its_own_days_only(spark, tmp_
     }
     run = store.import_delivery(write_gbk(tmp_path / "second", corrected))
     assert rows(run.series) == [(cpi_day(1), 100.0), (cpi_day(2), 400.0)]
-    assert rows(store.control_totals()) == [(cpi_day(1), 1, 1, 1, 5, 5), (cpi_day(2), 4, 1, 1, 20, 5)]
+    assert rows(store.control_totals()) == [
+        (cpi_day(1), 1, 1, 1, 5, 5), (cpi_day(2), 4, 1, 1, 20, 5)
+    ]
 
 
 def test_a_large_master_is_split_between_tasks_and_keeps_its_order(spark, tmp_path):
     lines = [f'{number},"淺 ""{number}"", 米",10,1' for number in range(1, 2001)]
-    folder = write_gbk(tmp_path, {"products.csv": "\n".join(["product_id,名称,category_id,weight", *lines])})
+    folder = write_gbk(
+        tmp_path, {"products.csv": "\n".join(["product_id,名称,category_id,weight", *lines])}
+    )
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": 4000}):
         master = sorted(read_master(spark, f"{folder}/products.csv").collect())
     assert len({row.row_seq.file_block_start for row in master}) > 10

@@ -139,21 +139,29 @@ def test_a_late_quote_turns_an_earlier_one_into_a_spike(spark, store):
 
 
 @pytest.mark.parametrize("file_format", ["parquet", "csv"])
-def test_deliveries_without_numbers_or_load_dates_are_each_stored_once(spark, store, tmp_path, file_format):
+def test_deliveries_without_numbers_or_load_dates_are_each_stored_once(
+    spark, store, tmp_path, file_format
+):
     first = [{"shop_id": "A"}, {"shop_id": "B"}, {"shop_id": "A", "date": day(2)}]
     late = [{"shop_id": "A", "price": 12.0}, {"shop_id": "C"}, {"shop_id": "D"}]
     touched = []
     for number, delivery in enumerate([first, late, late + first]):
         bare = quotes_frame(spark, delivery).drop("ingest_seq", "load_date").coalesce(1)
         bare.write.save(f"{tmp_path}/delivery{number}", file_format, header=True)
-        touched.append(late_quotes.catch_up(store, read_quotes(spark, f"{tmp_path}/delivery{number}", file_format)))
+        touched.append(
+            late_quotes.catch_up(
+                store, read_quotes(spark, f"{tmp_path}/delivery{number}", file_format)
+            )
+        )
 
     assert touched == [[day(1), day(2)], [day(1)], []]
     assert store.raw.read().count() == 6
     assert rows(store.clean.read([day(1)]), "shop_id", "price") == [(shop, 10.0) for shop in "ABCD"]
 
 
-def test_a_second_arrival_on_one_load_date_is_loaded_even_after_a_failure(spark, store, monkeypatch):
+def test_a_second_arrival_on_one_load_date_is_loaded_even_after_a_failure(
+    spark, store, monkeypatch
+):
     late_quotes.catch_up(store, quotes_frame(spark, [{"date": day(2)}]))
     later = quotes_frame(spark, [{"date": day(2)}, {"date": day(1), "load_date": day(2)}])
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
@@ -161,7 +169,11 @@ def test_a_second_arrival_on_one_load_date_is_loaded_even_after_a_failure(spark,
         late_quotes.catch_up(store, later)
 
     assert late_quotes.catch_up(store, later) == [day(1)]
-    assert rows(store.raw.read(), "ingest_seq") == rows(store.clean.read(), "ingest_seq") == [(1,), (2,)]
+    assert (
+        rows(store.raw.read(), "ingest_seq") == rows(
+            store.clean.read(), "ingest_seq"
+        ) == [(1,), (2,)]
+    )
     assert rows(late_quotes.runs_touching(store)) == [(day(1), 1), (day(2), 1)]
 
 

@@ -163,7 +163,11 @@ def test_thousands_of_brands_all_reach_the_price_model(spark):
     draw = random.Random(6)
     levels = [math.exp(draw.gauss(4, 1)) for _ in range(3000)]
     quotes = [
-        {"sku_id": f"K{brand}-{item}", "brand": f"B{brand}", "price": level * draw.uniform(0.9, 1.1)}
+        {
+            "sku_id": f"K{brand}-{item}",
+            "brand": f"B{brand}",
+            "price": level * draw.uniform(0.9, 1.1),
+        }
         for brand, level in enumerate(levels)
         for item in range(5)
     ]

@@ -94,7 +94,11 @@ def splice_rolling_geks(sales, window_weeks):
     for now in weeks:
         window = [week for week in weeks if 0 <= (now - week).days < 7 * window_weeks]
         routes = {a: [tornqvist[a, k] * tornqvist[k, now] for k in window] for a in window[:-1]}
-        implied = [index[a] * geometric_mean(filter(None, by)) for a, by in routes.items() if index[a] and any(by)]
+        implied = [
+            index[a] * geometric_mean(filter(None, by))
+            for a, by in routes.items()
+            if index[a] and any(by)
+        ]
         index[now] = 100 if now == weeks[0] else geometric_mean(implied) if implied else None
         yield now, len(window), len(implied), pytest.approx(index[now])
 

@@ -61,9 +61,13 @@ def test_no_python_and_no_join_of_everything_with_everything(spark, small_dir, q
 
 
 def test_each_side_of_the_cpi_chain_reads_only_its_own_files(spark, small_dir):
-    pushed = re.findall("PushedFilters: .*", physical_plan(cpi.cpi_reweighted_chain(spark, small_dir)))
+    pushed = re.findall(
+        "PushedFilters: .*", physical_plan(cpi.cpi_reweighted_chain(spark, small_dir))
+    )
     for side in ("Less", "Greater"):
-        assert any(f"{side}ThanOrEqual(file_name,daily_prices_20260101.csv)" in line for line in pushed)
+        assert any(
+            f"{side}ThanOrEqual(file_name,daily_prices_20260101.csv)" in line for line in pushed
+        )
 
 
 def test_a_summary_of_quotes_that_were_cleaned_once_needs_no_further_shuffle(spark, small_dir):

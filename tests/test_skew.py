@@ -109,11 +109,22 @@ def test_a_lookup_of_few_long_rows_is_not_broadcast(spark):
 
 @pytest.mark.parametrize("hot_size", [10**6, 100], ids=["few rows", "many rows"])
 def test_a_sku_under_hundreds_of_labels_is_indexed_in_many_tasks(spark, hot_size):
-    prices = {(n, f"name {shop:03d}"): float(100 + (shop * n) % 77) for n in (1, 2, 3) for shop in range(200)}
-    changes = [{"date": day(n), "product_name": name, "price": price} for (n, name), price in prices.items()]
+    prices = {
+        (n, f"name {shop:03d}"): float(100 + (shop * n) % 77)
+        for n in (1, 2, 3)
+        for shop in range(200)
+    }
+    changes = [
+        {"date": day(n), "product_name": name, "price": price}
+        for (n, name), price in prices.items()
+    ]
     sku_days = materialize(summaries.sku_daily(quotes_frame(spark, changes)))
     bases = sorted(price for (n, _), price in prices.items() if n == 1)
-    paired = [(day(n), name, round(price / base * 100 * 100) / 100) for (n, name), price in prices.items() for base in bases]
+    paired = [
+        (day(n), name, round(price / base * 100 * 100) / 100)
+        for (n, name), price in prices.items()
+        for base in bases
+    ]
     expected = {(*row, earlier[2]) for earlier, row in zip([(None,) * 3, *paired], paired)}
 
     with session_settings(spark, {skew.HOT_GROUP_ROWS: hot_size}):

@@ -158,14 +158,18 @@ def test_a_failed_or_repeated_step_changes_nothing(spark, tmp_path):
         table.merge(frame(spark, [("a", 9)], PAIRS), version=0)
 
 
-def test_one_pass_over_files_gives_the_records_and_rejects_of_their_lines(spark, awkward_dir, tmp_path):
+def test_one_pass_over_files_gives_the_records_and_rejects_of_their_lines(
+    spark, awkward_dir, tmp_path
+):
     lines = inputs.lines(spark, awkward_dir)
     quote_files.restore_files(lines, str(tmp_path))
     scanned = quote_files.scan_files(quote_files.find_quote_files(spark, str(tmp_path)))
     assert rows(scanned.drop("line_seq")) == rows(scan_lines(lines).drop("line_seq"))
 
 
-@pytest.mark.parametrize(("numbers", "refused"), [("5,abc", "price"), ("ten,5", "sales"), ("1.5,5", "sales")])
+@pytest.mark.parametrize(
+    ("numbers", "refused"), [("5,abc", "price"), ("ten,5", "sales"), ("1.5,5", "sales")]
+)
 def test_csv_quotes_with_words_for_numbers_are_refused(spark, tmp_path, numbers, refused):
     header = ",".join(reversed(schemas.REQUIRED_QUOTE_COLUMNS))
     records = [f"{both},web,b,sub,c1,name,A,2023-06-01" for both in ("10.0,1e2", ",", numbers)]

@@ -14,8 +14,24 @@ from pricetide.plans.datasets import IndexDatasets, publishable_datasets
 from pricetide.queries.warehouse import warehouse_compaction_job
 from pricetide.settings import Period
 from pricetide.sources import compaction, formats
-from pricetide.sources.warehouse import CLEAN, INDICES, OVERALL_SUMMARY, RAW, SKU_SUMMARY, TABLES, Warehouse
-from tests.support import assert_same_rows, day, defined_result, lines_frame, physical_plan, quotes_frame, rows
+from pricetide.sources.warehouse import (
+    CLEAN,
+    INDICES,
+    OVERALL_SUMMARY,
+    RAW,
+    SKU_SUMMARY,
+    TABLES,
+    Warehouse,
+)
+from tests.support import (
+    assert_same_rows,
+    day,
+    defined_result,
+    lines_frame,
+    physical_plan,
+    quotes_frame,
+    rows,
+)
 
 # Made-up files, one of them with a line that has no date.
 HEADER = "date,sku_id,product_name,price,sales"
@@ -171,13 +187,17 @@ def test_replacing_months_also_replaces_their_files_rejects(spark, imported):
     other = lines_frame(spark, {"other.csv": [HEADER, "never,A,a,1,1"]})
     for lines in (other, lines_frame(spark, FILES)):
         warehouse_import.import_lines(imported, lines, replace_months=True)
-    assert rows(warehouse_import.rejects(imported).read(), "file_name") == [("june.csv",), ("other.csv",)]
+    assert rows(warehouse_import.rejects(imported).read(), "file_name") == [
+        ("june.csv",), ("other.csv",)
+    ]
     assert imported.read(RAW).count() == imported.read(CLEAN).count() == 3
 
 
 def test_a_daily_load_leaves_the_months_clean_files_alone(spark, imported, tmp_path):
     earlier = set(tmp_path.glob(f"the warehouse/{CLEAN}/*/*/part-*"))
-    warehouse_import.import_lines(imported, lines_frame(spark, {"a.csv": [HEADER, "2023-06-02,B,b,40,1"]}))
+    warehouse_import.import_lines(
+        imported, lines_frame(spark, {"a.csv": [HEADER, "2023-06-02,B,b,40,1"]})
+    )
     assert earlier < set(tmp_path.glob(f"the warehouse/{CLEAN}/*/*/part-*"))
     assert rows(imported.read(SKU_SUMMARY), "avg_price") == [(10.0,), (11.0,), (30.0,)]
 
@@ -192,7 +212,9 @@ def test_serving_a_history_in_pieces_equals_serving_it_at_once(spark, warehouse)
     changes += [{"sku_id": "B", "date": day(n), "price": float(n)} for n in (1, 3, 70)]
     quotes = quotes_frame(spark, changes)
     for period in (Period(day(4), day(99)), Period(day(1), day(2)), Period.of(day(3))):
-        warehouse_serving.load_serving_tables(warehouse, publishable_datasets(quotes, period, day(1)), period)
+        warehouse_serving.load_serving_tables(
+            warehouse, publishable_datasets(quotes, period, day(1)), period
+        )
     assert rows(warehouse.read(INDICES).drop("ym")) == rows(IndexDatasets(quotes).all_indices)
     assert warehouse.read(OVERALL_SUMMARY).count() == len(prices)
 
@@ -211,18 +233,26 @@ def test_a_question_about_one_day_and_category_opens_only_that_month(spark, ware
         file.write_text("made-up damage, which fails any read")
 
     def answer(question, category, *columns):
-        return rows(warehouse_serving.ask(warehouse, question, day=day(2), category=category), *columns)
+        return rows(
+            warehouse_serving.ask(warehouse, question, day=day(2), category=category), *columns
+        )
 
     assert answer("category_ranking", "c1", "dimension_value", "place") == [("c1", 2)]
     assert answer("best_sellers", "c1", "sku_id", "total_sales") == [("c1", 2)]
-    assert answer("briefing", None, "category_place", "sku_place", "sku_id") == [(1, 1, "c2"), (2, 1, "c1"), (3, 0, None)]
+    assert answer("briefing", None, "category_place", "sku_place", "sku_id") == [
+        (1, 1, "c2"),
+        (2, 1, "c1"),
+        (3, 0, None),
+    ]
     assert answer("tables", None, "table_name") == [(table,) for table in sorted(TABLES)]
     assert answer("SELECT :date AS day, :category AS category", "c1") == [(day(2), "c1")]
     with pytest.raises(ValueError, match="no category"):
         answer("trend", "c1")
 
 
-def test_compaction_survives_a_stop_and_then_leaves_the_files_alone(spark, imported, tmp_path, monkeypatch):
+def test_compaction_survives_a_stop_and_then_leaves_the_files_alone(
+    spark, imported, tmp_path, monkeypatch
+):
     warehouse_import.import_lines(imported, lines_frame(spark, {"more.csv": FILES["june.csv"]}))
     before = {table: rows(imported.read(table).drop("load_id")) for table in (RAW, CLEAN)}
     july = set(tmp_path.glob("*/*/ym=202307/*/part-*"))

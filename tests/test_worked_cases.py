@@ -30,7 +30,9 @@ def quotes(*changes):
 
 def prices(*listed):
     """Price rows from (day or its number, product, price), in that order."""
-    names = [price_file_name(cpi_day(when) if isinstance(when, int) else when) for when, *_ in listed]
+    names = [
+        price_file_name(cpi_day(when) if isinstance(when, int) else when) for when, *_ in listed
+    ]
     return {"daily_prices": [(n, names[n], *row[1:]) for n, row in enumerate(listed)]}
 
 
@@ -46,7 +48,8 @@ MASTERS = {
     "basket_products": [(1, 1, "", 10, 3.0), (2, 2, "", 10, 1.0), (3, 3, "", 20, 1.0)],
 }
 BASE_DAY = [(1, 1, 10.0), (1, 2, 10.0), (1, 3, 10.0)]
-# Leaf 10 is at (3 * 120 + 80) / 4 = 110, leaf 20 at 150, and the index at (3 * 110 + 150) / 4 = 120.
+# Leaf 10 is at (3 * 120 + 80) / 4 = 110, leaf 20 at 150, and the index at (3 * 110 + 150) / 4 =
+# 120.
 SECOND_DAY = [(2, 1, 12.0), (2, 2, 8.0), (2, 3, 15.0)]
 
 # A doubles and B stays. A's share of value goes from 30/40 to 20/40; N has no base price.
@@ -56,12 +59,30 @@ case(
         (day(1), "c1", 2, 100, 100, 100, 100),
         (day(2), "c1", 2, 175, 400 / 3, math.sqrt(175 * 400 / 3), 100 * 2**0.625),
     ],
-    **quotes(quote(1, "A", 10, 3), quote(1, "B", 10, 1), quote(2, "A", 20, 1), quote(2, "B", 10, 2), quote(2, "N", 5)),
+    **quotes(
+        quote(1, "A", 10, 3),
+        quote(1, "B", 10, 1),
+        quote(2, "A", 20, 1),
+        quote(2, "B", 10, 2),
+        quote(2, "N", 5),
+    ),
 )
 case(
     "chained_daily_index",
-    [("c1", day(1), 0, 1, 100), ("c1", day(2), 1, 2, 200), ("c1", day(5), 2, 3, 600), ("c1", day(6), 0, 1, 600)],
-    **quotes(quote(1, "A", 10), quote(2, "A", 20), quote(2, "B", 1), quote(5, "A", 20), quote(5, "B", 9), quote(6, "C", 7)),
+    [
+        ("c1", day(1), 0, 1, 100),
+        ("c1", day(2), 1, 2, 200),
+        ("c1", day(5), 2, 3, 600),
+        ("c1", day(6), 0, 1, 600),
+    ],
+    **quotes(
+        quote(1, "A", 10),
+        quote(2, "A", 20),
+        quote(2, "B", 1),
+        quote(5, "A", 20),
+        quote(5, "B", 9),
+        quote(6, "C", 7),
+    ),
 )
 case(
     "drilldown_price_index",
@@ -114,11 +135,19 @@ case(
 case(
     "relaunch_linked_index",
     [(day(1), 100, None, 0), (day(2), 120, 100, 20), (day(3), 60, 120, -50)],
-    **quotes(quote(1, "A", 10), quote(2, "B", 12), quote(3, "B", 12), quote(3, "N", 12, product_id="Q")),
+    **quotes(
+        quote(1, "A", 10), quote(2, "B", 12), quote(3, "B", 12), quote(3, "N", 12, product_id="Q")
+    ),
 )
 case(
     "category_contributions",
-    [(day(1), "c1", 100, 0.5, 0), (day(1), "c2", 100, 0.5, 0), (day(2), "c1", 120, 0.75, 15), (day(2), "c2", 60, 0.25, -10), (day(3), "c1", 0, None, None)],
+    [
+        (day(1), "c1", 100, 0.5, 0),
+        (day(1), "c2", 100, 0.5, 0),
+        (day(2), "c1", 120, 0.75, 15),
+        (day(2), "c2", 60, 0.25, -10),
+        (day(3), "c1", 0, None, None),
+    ],
     **quotes(
         quote(1, "A", 10),
         quote(1, "B", 10, category_l1="c2"),
@@ -135,7 +164,13 @@ case(
         ("A", day(8), 60, 40, 30, 10, 60, 3, 6),
         ("A", day(29), 40, 40, 40, 20, 60, 3, None),
     ],
-    **quotes(quote(1, "A", 5), quote(1, "A", 15), quote(7, "A", 20), quote(8, "A", 60), quote(29, "A", 40)),
+    **quotes(
+        quote(1, "A", 5),
+        quote(1, "A", 15),
+        quote(7, "A", 20),
+        quote(8, "A", 60),
+        quote(29, "A", 40),
+    ),
 )
 case(
     "price_dispersion",
@@ -178,7 +213,9 @@ case(
 case(
     "sku_churn",
     [("c1", day(-2), 2, 2, 0, 0, 1), ("c1", day(5), 2, 1, 0, 1, 0), ("c1", day(12), 1, 0, 1, 2, 1)],
-    **quotes(quote(1, "A", 1), quote(2, "B", 1), quote(5, "B", 1), quote(11, "C", 1), quote(12, "A", 1)),
+    **quotes(
+        quote(1, "A", 1), quote(2, "B", 1), quote(5, "B", 1), quote(11, "C", 1), quote(12, "A", 1)
+    ),
 )
 case(
     "sku_label_history",
@@ -198,7 +235,13 @@ case(
 case(
     "approx_heavy_sellers",
     [("c1", "A", 986, 1000), ("c1", "B", 10, 1000)],
-    **quotes(quote(1, "A", 1, 900), quote(2, "A", 1, 86), quote(1, "B", 1, 10), quote(1, "C", 1, 4), quote(1, "D", 1, 0, category_l1="c2")),
+    **quotes(
+        quote(1, "A", 1, 900),
+        quote(2, "A", 1, 86),
+        quote(1, "B", 1, 10),
+        quote(1, "C", 1, 4),
+        quote(1, "D", 1, 0, category_l1="c2"),
+    ),
 )
 case(
     "table_reload_check",
@@ -208,7 +251,12 @@ case(
 
 case(
     "cpi_contributions",
-    [(cpi_day(1), 10, 100, 0.75, 0), (cpi_day(1), 20, 100, 0.25, 0), (cpi_day(2), 10, 110, 0.75, 7.5), (cpi_day(2), 20, 150, 0.25, 12.5)],
+    [
+        (cpi_day(1), 10, 100, 0.75, 0),
+        (cpi_day(1), 20, 100, 0.25, 0),
+        (cpi_day(2), 10, 110, 0.75, 7.5),
+        (cpi_day(2), 20, 150, 0.25, 12.5),
+    ],
     **MASTERS,
     **prices(*BASE_DAY, *SECOND_DAY),
 )
@@ -223,7 +271,11 @@ case(
 )
 case(
     "cpi_monthly_inflation",
-    [(20, date(2025, 5, 1), 2, 125, None, None), (20, date(2025, 6, 1), 1, 250, 200, None), (20, date(2026, 5, 1), 1, 500, None, 400)],
+    [
+        (20, date(2025, 5, 1), 2, 125, None, None),
+        (20, date(2025, 6, 1), 1, 250, 200, None),
+        (20, date(2026, 5, 1), 1, 500, None, 400),
+    ],
     **MASTERS,
     **prices((1, 3, 10.0), (2, 3, 15.0), (date(2025, 6, 30), 3, 25.0), (date(2026, 5, 1), 3, 50.0)),
 )
@@ -232,12 +284,23 @@ case(
     "cpi_reweighted_chain",
     [(cpi_day(1), "old", 100), (date(2026, 1, 1), "old", 200), (date(2026, 1, 2), "new", 300)],
     **MASTERS,
-    **prices((1, 3, 10.0), (date(2026, 1, 1), 3, 20.0), (date(2026, 1, 1), 9, 4.0), (date(2026, 1, 2), 3, 99.0), (date(2026, 1, 2), 9, 6.0)),
+    **prices(
+        (1, 3, 10.0),
+        (date(2026, 1, 1), 3, 20.0),
+        (date(2026, 1, 1), 9, 4.0),
+        (date(2026, 1, 2), 3, 99.0),
+        (date(2026, 1, 2), 9, 6.0),
+    ),
     basket_revisions=[(1, 3, "delete", None, None), (2, 9, "upsert", 20, 1.0)],
 )
 case(
     "cpi_basket_coverage",
-    [(cpi_day(1), 10, 2, 2, 1), (cpi_day(1), 20, 1, 1, 1), (cpi_day(2), 10, 2, 1, 0.25), (cpi_day(2), 20, 1, 0, 0)],
+    [
+        (cpi_day(1), 10, 2, 2, 1),
+        (cpi_day(1), 20, 1, 1, 1),
+        (cpi_day(2), 10, 2, 1, 0.25),
+        (cpi_day(2), 20, 1, 0, 0),
+    ],
     **MASTERS,
     **prices(*BASE_DAY, (2, 1, None), (2, 2, 5.0), (2, 2, 6.0)),
 )
@@ -258,20 +321,33 @@ case(
 )
 case(
     "price_spells",
-    [(1, cpi_day(1), cpi_day(4), 5, 2, None, False), (1, cpi_day(5), cpi_day(5), 6, 1, 5, False), (1, cpi_day(6), cpi_day(6), 5, 1, 6, True)],
+    [
+        (1, cpi_day(1), cpi_day(4), 5, 2, None, False),
+        (1, cpi_day(5), cpi_day(5), 6, 1, 5, False),
+        (1, cpi_day(6), cpi_day(6), 5, 1, 6, True),
+    ],
     **prices((1, 1, 5.0), (2, 1, -1.0), (4, 1, 9.0), (4, 1, 5.0), (5, 1, 6.0), (6, 1, 5.0)),
 )
 case(
     "price_change_frequency",
-    [(20, date(2025, 5, 1), 3, 1, 1, 2 / 3, 2 * math.log(2)), (20, date(2025, 6, 1), 1, 0, 0, 0, None)],
+    [
+        (20, date(2025, 5, 1), 3, 1, 1, 2 / 3, 2 * math.log(2)),
+        (20, date(2025, 6, 1), 1, 0, 0, 0, None),
+    ],
     **MASTERS,
     **prices((1, 3, 8.0), (2, 3, 8.0), (3, 3, 16.0), (9, 3, 2.0), (20, 3, 2.0)),
 )
 case(
     "price_file_inventory",
-    [("daily_prices_20250517.csv", cpi_day(1), 4, 2, 1, 2, None), ("daily_prices_20250520.csv", cpi_day(4), 1, 1, 0, 0, 2), ("latest.csv", None, 1, 1, 0, 0, None)],
+    [
+        ("daily_prices_20250517.csv", cpi_day(1), 4, 2, 1, 2, None),
+        ("daily_prices_20250520.csv", cpi_day(4), 1, 1, 0, 0, 2),
+        ("latest.csv", None, 1, 1, 0, 0, None),
+    ],
     daily_prices=[
-        *prices((1, 1, 5.0), (1, 1, 0.0), (1, 2, 5.0), (1, None, None), (4, 1, 5.0))["daily_prices"],
+        *prices(
+            (1, 1, 5.0), (1, 1, 0.0), (1, 2, 5.0), (1, None, None), (4, 1, 5.0)
+        )["daily_prices"],
         (9, "latest.csv", 1, 5.0),
     ],
 )
@@ -279,9 +355,24 @@ case(
 FULL_HEADER = "sales,price,platform,brand,category_l2,category_l1,product_name,sku_id,date,extra"
 case(
     "check_file_schemas",
-    [("a.csv", "", 0, 0, 0, 0, True), ("b.csv", "date,sku_id,product_name,category_l1,category_l2,brand,platform", 4, 1, 1, 2, False)],
+    [
+        ("a.csv", "", 0, 0, 0, 0, True),
+        (
+            "b.csv",
+            "date,sku_id,product_name,category_l1,category_l2,brand,platform",
+            4,
+            1,
+            1,
+            2,
+            False,
+        ),
+    ],
     quote_csv_lines=line_records(
-        {"a.csv": [FULL_HEADER], "b.csv": ["price,sales", "1,", "", "x,y", "1,1.5", "1,2,3"], "c.csv.tmp": ["price"]}
+        {
+            "a.csv": [FULL_HEADER],
+            "b.csv": ["price,sales", "1,", "", "x,y", "1,1.5", "1,2,3"],
+            "c.csv.tmp": ["price"],
+        }
     ),
 )
 case(
@@ -294,7 +385,18 @@ case(
         ("2023-6-1", "2023-06-01", "rewritten", 1),
     ],
     quote_csv_lines=line_records(
-        {"a.csv": ["date,x", ",", "2023-05-31,", "2023-06-01,", "2023-06-01,", "2023-06-31,", "2023-6-1,", "short"]}
+        {
+            "a.csv": [
+                "date,x",
+                ",",
+                "2023-05-31,",
+                "2023-06-01,",
+                "2023-06-01,",
+                "2023-06-31,",
+                "2023-6-1,",
+                "short",
+            ]
+        }
     ),
 )
 
@@ -303,10 +405,16 @@ case(
 def results(request, spark, tmp_path_factory):
     """The selected cases' results. They are started together, as each uses few cores."""
     queries = ready_made_queries()
-    names = [item.callspec.params["name"] for item in request.session.items if item.module is request.module]
+    names = [
+        item.callspec.params["name"]
+        for item in request.session.items
+        if item.module is request.module
+    ]
     folders = {name: write_tables(tmp_path_factory.mktemp(name), CASES[name][0]) for name in names}
     with ThreadPoolExecutor(max_workers=5) as pool:
-        yield {name: pool.submit(lambda n: rows(queries[n](spark, folders[n])), name) for name in names}
+        yield {
+            name: pool.submit(lambda n: rows(queries[n](spark, folders[n])), name) for name in names
+        }
 
 
 @pytest.mark.parametrize("name", CASES)
