@@ -10,6 +10,8 @@ but the last return the columns they were given.
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +20,7 @@ from pricetide.llm.frames import stored_result
 from pricetide.llm.piece_model import load_model
 from pricetide.llm.queries import read_reviews, read_table
 from pricetide.runtime.scratch import materialize
+from pricetide.runtime.session import build_session
 
 
 def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -71,3 +74,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         return last(spark, docs, sf_dir)
 
     return stored_result(spark, stages)
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description="Turn raw documents into token ids for training.")
+    parser.add_argument("input", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new folder for the token ids, as Parquet")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.input).write.parquet(arguments.output)
