@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 PROMOTION_WEEKDAYS = (2, 4)
 WEEKEND_DAYS = (5, 6)
 
+_GREGORIAN_START = date(1582, 10, 15)
 _DATE_TEXT = r"\A(?!0000)\d{4}-\d{1,2}-\d{1,2}\z"
 _PRICE_FILE_NAME = r"\Adaily_prices_(?!0000)\d{8}\.csv\z"
 
@@ -49,6 +50,9 @@ def is_promotion_day(day: str) -> Column:
 
 
 def is_one_of(day: str, days: Collection[date]) -> Column:
+    if any(value < _GREGORIAN_START for value in days):
+        # Pushed down to Parquet as dates, the days that the calendar reform skipped match nothing.
+        return F.unix_date(day).isin([(value - date(1970, 1, 1)).days for value in days])
     listed = ", ".join(f"DATE '{value}'" for value in sorted(days))
     return F.expr(f"{day} IN ({listed})" if days else "false")
 
