@@ -25,7 +25,7 @@ class InvertedLists:
     """For each token, the numbers of the records that hold it."""
 
     def __init__(self, records: list[np.ndarray]):
-        tokens = np.concatenate(records)
+        tokens = np.concatenate([np.empty(0, np.int64), *records])
         order = np.argsort(tokens, kind="stable")
         holders = np.repeat(np.arange(len(records)), [len(record) for record in records])[order]
         bounds = run_bounds(tokens[order])
@@ -48,9 +48,11 @@ class InvertedLists:
 
     def search(self, query: np.ndarray, first: int, required: np.ndarray) -> np.ndarray:
         """The records ``first + i`` that hold at least ``required[i]`` of the query's tokens."""
+        if not len(required):
+            return np.empty(0, np.int64)
         places = np.minimum(np.searchsorted(self._tokens, query), len(self._tokens) - 1)
         lists = self._list_of[places[self._tokens[places] == query]]
-        least = int(required.min(initial=len(lists) + 1))
+        least = int(required.min())
         if len(lists) < least:
             return np.empty(0, np.int64)
         lists, weights = np.unique(lists, return_counts=True)

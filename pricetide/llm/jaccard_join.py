@@ -6,11 +6,15 @@ its distinct runs of ``width`` words, each known by a 64-bit hash; a shorter tex
 1. Shingles are counted over the corpus, and each set is put in order from rare to common. Two sets
    can only link if they share one of their first few shingles, so most documents drop out here.
 2. Equal sets become one, whatever the number of copies.
-3. Sets that share an early shingle are gathered in blocks of bounded size. A set meets its own
-   block and every other block that has one of its early shingles.
+3. Sets that share such a shingle are gathered in blocks of bounded size, and a set meets every
+   block in which a possible partner has one of them.
 4. Each meeting is a T-occurrence search by DivideSkip, which counts the whole overlap. It returns
-   one row per set, with a count of links and one edge, and never the pairs themselves.
+   one row per set, with one edge and a count of links, and never the pairs themselves.
 5. Connected components of those edges give the groups.
+
+A crowd of near copies would make every one of its blocks meet every other. So its blocks first meet
+just one of them, and the sets that this connects are *settled*: they need not meet each other
+again.
 """
 
 from __future__ import annotations
@@ -20,7 +24,7 @@ from fractions import Fraction
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricetide.llm.arrays import as_bytes, offsets_of, run_bounds
@@ -33,30 +37,33 @@ from pricetide.runtime.scratch import materialize
 
 SHINGLE_WORDS = 5
 MIN_SIMILARITY = 0.8
-BLOCK_SETS = 1024
+BLOCK_SETS = 256
 
 # A longer set takes the room of several in its block.
-_SHINGLES_PER_PLACE = 1024
+_SHINGLES_PER_PLACE = 4096
 
 
 def similar_groups(
     docs: DataFrame,
     min_similarity: float = MIN_SIMILARITY,
     width: int = SHINGLE_WORDS,
+    count_links: bool = False,
     shard_bytes: int = SHARD_BYTES,
     block_sets: int = BLOCK_SETS,
 ) -> DataFrame:
-    """Per row: ``doc_id``, ``n_shingles``, ``component_id`` and ``n_links``.
+    """Per row: ``doc_id``, ``n_shingles``, ``component_id`` and ``component_size``.
 
     Two rows link if their similarity is at least ``min_similarity``, compared in whole numbers, so
     a tie with the threshold links. ``component_id`` is the smallest id reachable by links.
+    ``count_links`` adds each row's ``n_links``, at the price of comparing all near copies with
+    each other. The groups are the same either way.
 
     A null or wordless text has an empty set and links with nothing. Long texts are used whole.
     Every row is a document of its own, so repeated rows link with each other and rows that only
     share an id don't. A row without an id links like any other, but never names a group.
     """
-    groups = _groups(docs, min_similarity, width, shard_bytes, block_sets)
-    return groups.select("doc_id", "n_shingles", "component_id", "n_links")
+    groups = _groups(docs, min_similarity, width, count_links, shard_bytes, block_sets)
+    return groups.drop("key", "is_first", *([] if count_links else ["n_links"]))
 
 
 def drop_near_duplicates(
@@ -70,13 +77,18 @@ def drop_near_duplicates(
 
     Wordless texts are in no group and stay, but once only where id and text are repeated.
     """
-    groups = _groups(docs, min_similarity, width, shard_bytes, block_sets)
+    groups = _groups(docs, min_similarity, width, False, shard_bytes, block_sets)
     rows = bundled(docs).withColumn("key", row_key()).dropDuplicates(["key"])
     return unbundled(rows.join(groups.where("NOT is_first"), "key", "left_anti"), like=docs)
 
 
 def _groups(
-    docs: DataFrame, min_similarity: float, width: int, shard_bytes: int, block_sets: int
+    docs: DataFrame,
+    min_similarity: float,
+    width: int,
+    count_links: bool,
+    shard_bytes: int,
+    block_sets: int,
 ) -> DataFrame:
     if not 0 < min_similarity <= 1 or width < 1:
         raise ValueError("min_similarity must be in (0, 1] and width at least 1")
@@ -88,7 +100,7 @@ def _groups(
         members = shards.for_every_row(rows.drop("shared"))
         sets = materialize(_distinct_sets(rows, members))
         candidates = sets.where("shared IS NOT NULL").drop("first_id", "first_key")
-        found = materialize(_search(candidates, threshold, block_sets))
+        found = _search(candidates, threshold, block_sets, count_links)
         return _label(members, sets, found)
 
     return stored_result(docs.sparkSession, steps)
@@ -157,74 +169,130 @@ def _distinct_sets(rows: DataFrame, members: DataFrame) -> DataFrame:
     return copies.join(shingles.dropDuplicates(["set_id"]), "set_id", "left")
 
 
-def _search(sets: DataFrame, threshold: Fraction, block_sets: int) -> DataFrame:
-    """Per meeting and linked set: its ``links`` to rows there, and a set that it is ``joined_to``."""
-    sets = sets.withColumn("tag", F.xxhash64("set_id"))
+def _search(sets: DataFrame, threshold: Fraction, block_sets: int, count_links: bool) -> DataFrame:
+    """Per meeting and linked set: a set that it is ``joined_to``, and its ``links`` there."""
     prefixes = _prefixes(sets, threshold)
-    own = prefixes.join(materialize(_blocks(prefixes, block_sets)), "tag")
-    held = own.groupBy("shingle", F.col("block").alias("other")).agg(
-        F.max("early").alias("early_there")
-    )
-    meetings = (
-        own.join(held, "shingle")
-        .where("early OR early_there")
-        .select("tag", "block", "other")
-        .distinct()
-        .selectExpr("tag", "block", "least(block, other) AS low", "greatest(block, other) AS high")
-    )
-    return (
-        sets.join(meetings, "tag")
-        .repartition(shuffle_partitions(sets.sparkSession), "low", "high")
-        .groupBy("low", "high")
-        .applyInArrow(
-            lambda meeting: _search_meeting(meeting, threshold),
-            "set_id binary, joined_to binary, links bigint",
-        )
-    )
+    blocks = _cut_into_blocks(_homes(prefixes), block_sets)
+    crowds = blocks.where("n_blocks > 1")
+    if count_links or crowds.isEmpty():
+        return _meet(sets, _possible_meetings(prefixes, blocks), threshold)
+    first_links = _meet(sets, _meetings_with_first_block(crowds), threshold)
+    blocks = _cut_into_blocks(_settle(blocks, first_links, block_sets), block_sets)
+    return first_links.union(_meet(sets, _possible_meetings(prefixes, blocks), threshold))
 
 
 def _prefixes(sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """The shingles of a set among which its rarest one in common with any partner must be.
+    """The shingles of each set that can be the rarest one it has in common with a partner.
 
-    A partner needs the share ``t`` of a set, and ``2t / (1 + t)`` if it isn't smaller. So in the
-    smaller of two linked sets that shingle lies in a still shorter prefix, flagged ``early``.
+    The later that shingle, the fewer are left to overlap. ``reach`` is the size of the largest
+    partner for which they would still do.
     """
-
-    def prefix_size(share: Fraction) -> Column:
-        needed = f"(n_shingles * {share.numerator} - 1) DIV {share.denominator} + 1"
-        return F.expr(f"CAST(size(shared) - ({needed}) + 1 AS INT)")
-
+    part, whole = threshold.numerator, threshold.denominator
+    prefix_size = F.expr(f"CAST(size(shared) - (n_shingles * {part} - 1) DIV {whole} AS INT)")
     return sets.select(
-        "tag",
+        "set_id",
         "n_shingles",
-        prefix_size(2 * threshold / (1 + threshold)).alias("early_size"),
-        F.posexplode(F.slice("shared", 1, prefix_size(threshold))).alias("place", "shingle"),
-    ).selectExpr("tag", "n_shingles", "shingle", "place < early_size AS early")
+        F.size("shared").cast("long").alias("n_shared"),
+        F.posexplode(F.slice("shared", 1, prefix_size)).alias("place", "shingle"),
+    ).selectExpr(
+        "set_id",
+        "n_shingles",
+        "shingle",
+        f"(n_shared - place) * {part + whole} DIV {part} - n_shingles AS reach",
+    )
 
 
-def _blocks(prefixes: DataFrame, block_sets: int) -> DataFrame:
-    """A ``block`` for every set that has a possible partner.
+def _homes(prefixes: DataFrame) -> DataFrame:
+    """A ``home`` for every set that has a possible partner, and the ``places`` it takes there.
 
-    Any assignment finds all links. This one keeps most meetings inside a block: a set goes where
-    the least of its neighbours is, and a crowded neighbourhood is salted into several blocks.
+    Any homes would find all links. These keep most partners together: a set goes where the least
+    of its neighbours is. The smaller of two partners always reaches sets of its own size.
     """
+    leader = F.expr("min(xxhash64(set_id)) FILTER (WHERE reach >= n_shingles) AS leader")
     leaders = (
         prefixes.groupBy("shingle")
-        .agg(F.expr("min(tag) FILTER (WHERE early) AS leader"), F.count("*").alias("holders"))
+        .agg(leader, F.count("*").alias("holders"))
         .where("holders > 1 AND leader IS NOT NULL")
     )
     places = F.ceil(F.max("n_shingles") / _SHINGLES_PER_PLACE)
-    homes = materialize(
+    return (
         prefixes.join(leaders, "shingle")
-        .groupBy("tag")
-        .agg(F.min("leader").alias("home"), places.alias("places"))
+        .groupBy("set_id")
+        .agg(F.min("leader").alias("home"), places.alias("places"), F.lit(False).alias("settled"))
     )
+
+
+def _cut_into_blocks(homes: DataFrame, block_sets: int) -> DataFrame:
+    """Salt each home into the ``n_blocks`` that it needs, and add each set's ``block``."""
+    homes = materialize(homes)
     sizes = homes.groupBy("home").agg(F.ceil(F.sum("places") / block_sets).alias("n_blocks"))
-    return homes.join(sizes, "home").selectExpr(
-        "tag", "xxhash64(home, pmod(tag, n_blocks)) AS block"
+    block = F.expr("xxhash64(home, pmod(xxhash64(set_id), n_blocks))")
+    return materialize(homes.join(sizes, "home").withColumn("block", block))
+
+
+def _meetings_with_first_block(crowds: DataFrame) -> DataFrame:
+    others = "if(block = xxhash64(home, 0L), sequence(0L, n_blocks - 1), array(0L))"
+    visits = crowds.selectExpr("set_id", "home", "block", f"explode({others}) AS salt")
+    return visits.selectExpr("set_id", "block", "xxhash64(home, salt) AS other")
+
+
+def _settle(blocks: DataFrame, links: DataFrame, block_sets: int) -> DataFrame:
+    """The homes again, with a settled one for each connected group that fills a block."""
+    members = _components(links).selectExpr("stack(2, set_id, component) AS set_id", "component")
+    groups = members.distinct().selectExpr("set_id", "xxhash64(component, 'settled') AS new_home")
+    large = (
+        blocks.join(groups, "set_id")
+        .groupBy("new_home")
+        .agg((F.sum("places") >= block_sets).alias("is_large"))
+    )
+    return blocks.join(groups.join(large, "new_home"), "set_id", "left").selectExpr(
+        "set_id", "if(is_large, new_home, home) AS home", "places", "is_large IS TRUE AS settled"
+    )
+
+
+def _possible_meetings(prefixes: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Each set with its ``block`` and every ``other`` block that may hold a partner of it.
+
+    Homes are matched before their blocks, so a settled home is passed over in one step.
+    """
+    own = prefixes.join(blocks, "set_id")
+    others = own.withColumnsRenamed({"home": "other_home", "block": "other"})
+    in_blocks = others.groupBy("shingle", "other_home", "other").agg(
+        F.min("n_shingles").alias("least_size"), F.max("reach").alias("most_reach")
+    )
+    in_homes = in_blocks.groupBy("shingle", "other_home").agg(
+        F.min("least_size").alias("least_size"), F.max("most_reach").alias("most_reach")
+    )
+    within_reach = "reach >= least_size AND n_shingles <= most_reach"
+    return (
+        own.join(in_homes, "shingle")
+        .where(f"{within_reach} AND NOT (settled AND home = other_home)")
+        .drop("least_size", "most_reach")
+        .join(in_blocks, ["shingle", "other_home"])
+        .where(within_reach)
+        .select("set_id", "block", "other")
+        .distinct()
     )
 
 
+def _meet(sets: DataFrame, meetings: DataFrame, threshold: Fraction) -> DataFrame:
+    pair = {"low": F.least("block", "other"), "high": F.greatest("block", "other")}
+    return materialize(
+        sets.join(meetings.withColumns(pair).drop("other"), "set_id")
+        .repartition(shuffle_partitions(sets.sparkSession), *pair)
+        .groupBy(*pair)
+        .applyInArrow(
+            lambda meeting: _search_meeting(meeting, threshold),
+            "set_id binary, joined_to binary, links bigint",
+        )
+    )
+
+
+def _components(links: DataFrame) -> DataFrame:
+    edges = links.selectExpr("set_id AS a", "joined_to AS b")
+    return connected_components(edges).withColumnRenamed("node", "set_id")
+
+
 def _search_meeting(sets: pa.Table, threshold: Fraction) -> pa.Table:
     """Index the sets of the lower block and search them for each set of the higher one.
 
@@ -255,36 +323,36 @@ def _search_meeting(sets: pa.Table, threshold: Fraction) -> pa.Table:
     set_ids = sets["set_id"].to_pylist()
     least = {group: set_id for set_id, group in sorted(zip(set_ids, groups.tolist()), reverse=True)}
     joined_to = pa.array([least[group] for group in groups.tolist()], pa.binary())
-    return (
-        pa.table(
-            {"set_id": sets["set_id"], "joined_to": joined_to, "links": links}
-        ).filter(links > 0)
-    )
+    found = pa.table({"set_id": sets["set_id"], "joined_to": joined_to, "links": links})
+    return found.filter(links > 0)
 
 
 def _label(members: DataFrame, sets: DataFrame, found: DataFrame) -> DataFrame:
-    """Give every row its group's smallest id and its own number of links."""
-    components = connected_components(found.selectExpr("set_id AS a", "joined_to AS b"))
+    """Give every row its group's smallest id and size, and the links that were found for it."""
     labelled = materialize(
-        sets.join(components.withColumnRenamed("node", "set_id"), "set_id", "left")
+        sets.join(_components(found), "set_id", "left")
         .join(found.groupBy("set_id").agg(F.sum("links").alias("links")), "set_id", "left")
         .selectExpr(
             "set_id",
             "first_id",
             "first_key",
+            "copies",
             "coalesce(component, set_id) AS component",
             "coalesce(links, 0) + copies - 1 AS n_links",
         )
         .where("n_links > 0")
     )
     firsts = labelled.groupBy("component").agg(
-        F.min("first_id").alias("group_id"), F.min("first_key").alias("group_key")
+        F.min("first_id").alias("group_id"),
+        F.min("first_key").alias("group_key"),
+        F.sum("copies").alias("group_size"),
     )
     return members.join(labelled.join(firsts, "component"), "set_id", "left").selectExpr(
         "key",
         "doc_id",
         "n_shingles",
         "coalesce(group_id, doc_id) AS component_id",
+        "coalesce(group_size, 1) AS component_size",
         "coalesce(n_links, 0) AS n_links",
         "coalesce(group_key, key) = key AS is_first",
     )

@@ -4,6 +4,9 @@ Documents are dealt into shards of a few megabytes by a hash of id and text, so
 nor a group of copies gathers in one. A shard reports each of its distinct keys once, however
 often it holds it, to the bucket that owns the key, and the bucket answers the shard. Keys travel
 as parcels: one row of parallel arrays per sender and receiver instead of one row per window.
+
+A task needs about 40 times a shard's size in memory. Larger shards make fewer and fuller parcels,
+so raise ``shard_bytes`` as far as the executors allow for corpora of terabytes.
 """
 
 from __future__ import annotations
@@ -25,6 +28,8 @@ SHARD_BYTES = 6 << 20
 # What a row costs a task beyond its text.
 _ROW_BYTES = 64
 
+_SHARDS_PER_TASK = 64
+
 
 def row_key() -> Column:
     """Identifies and orders rows: by id with null ids last, then by a hash of id and text."""
@@ -33,7 +38,7 @@ def row_key() -> Column:
 
 
 class Shards:
-    """Documents dealt into ``count`` shards, one per task.
+    """Documents dealt into ``count`` shards, which tasks work through one at a time.
 
     Tasks see the columns ``shard``, ``key``, ``doc_id``, ``text`` and ``others``. The passes of
     one query share a single shuffle of the text. If copies of one row could swell a shard, each
@@ -52,11 +57,14 @@ class Shards:
         self.count = max(
             math.ceil((total or 0) / shard_bytes), shuffle_partitions(docs.sparkSession)
         )
+        self._tasks = max(
+            math.ceil(self.count / _SHARDS_PER_TASK), shuffle_partitions(docs.sparkSession)
+        )
         self._collapsed = (heaviest_repeat or 0) > shard_bytes // 4
         dealt = self._input.dropDuplicates(["key"]) if self._collapsed else self._input
         self.rows = dealt.withColumn(
             "shard", F.pmod("key.tie", F.lit(self.count)).cast("int")
-        ).repartitionById(self.count, "shard")
+        ).repartitionById(self._tasks, "shard")
 
     def apply(self, task: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
         return self.rows.groupBy("shard").applyInArrow(task, schema)
@@ -69,7 +77,7 @@ class Shards:
         return both.applyInArrow(task, schema)
 
     def by_receiver(self, parcels: DataFrame) -> GroupedData:
-        return parcels.repartitionById(self.count, "receiver").groupBy("receiver")
+        return parcels.repartitionById(self._tasks, "receiver").groupBy("receiver")
 
     def carried(self, *names: str) -> str:
         """The schema of input columns that a task hands on."""

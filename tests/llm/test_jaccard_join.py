@@ -10,6 +10,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from pricetide.llm import jaccard_join
 from pricetide.llm.divide_skip import InvertedLists
 from pricetide.llm.jaccard_join import drop_near_duplicates, similar_groups
 from tests.llm.corpus import (
@@ -26,7 +27,7 @@ from tests.llm.corpus import (
 token_sets = st.sets(st.integers(-12, 12), min_size=1)
 
 
-def brute_force(rows, similarity=Fraction(4, 5), width=5):
+def brute_force(rows, similarity=Fraction(4, 5), width=5, count_links=True):
     texts = [words_of(text, NON_SPACE_WORD) for _, text in rows]
     sets = [
         {tuple(words[at : at + width]) for at in range(max(len(words) - width, 0) + 1)} - {()}
@@ -48,7 +49,9 @@ def brute_force(rows, similarity=Fraction(4, 5), width=5):
         least = min(
             (rows[member][0] for member in group if rows[member][0] is not None), default=None
         )
-        expected[doc_id, len(sets[row]), least, len(links[row])] += 1
+        expected[
+            (doc_id, len(sets[row]), least, len(group), len(links[row]))[: 4 + count_links]
+        ] += 1
     return expected
 
 
@@ -73,24 +76,50 @@ def test_chains_ties_copies_and_awkward_rows_match_brute_force(spark):
     rows += [(70, "One two"), (71, "one\nTWO "), (72, "one two three"), (73, "Ä"), (74, "ä")]
     rows += [(100 + n, edited(prose(n % 3 + 4, 150), n, n % 9)) for n in range(90)]
     rows += awkward_rows()
-    result = rows_of(similar_groups(documents(spark, rows)))
+    result = rows_of(similar_groups(documents(spark, rows), count_links=True))
     assert result == brute_force(rows)
-    assert {(61, 16, 60, 1), (63, 15, 63, 0), (50, 96, 39, 1), (71, 1, 70, 1)} <= set(result)
-
-
-def test_a_group_larger_than_a_block_loses_no_link_and_counts_none_twice(spark):
+    assert (
+        {
+            (61, 16, 60, 2, 1),
+            (63, 15, 63, 1, 0),
+            (50, 96, 39, 12, 1),
+            (71, 1, 70, 2, 1),
+        } <= set(result)
+    )
+
+
+@pytest.mark.parametrize("count_links", [False, True])
+def test_a_group_larger_than_a_block_loses_no_link_and_counts_none_twice(spark, count_links):
     rows = [(n, edited(prose(1, 120), n, n % 8)) for n in range(240)]
     rows += [(7, prose(1, 120))] * 60 + [
         (300 + n, f"{prose(1, 100)} {prose(n, 14)}") for n in range(40)
     ]
-    groups = similar_groups(documents(spark, rows), shard_bytes=40_000, block_sets=25)
-    assert rows_of(groups) == brute_force(rows)
+    groups = similar_groups(
+        documents(spark, rows), count_links=count_links, shard_bytes=40_000, block_sets=25
+    )
+    assert rows_of(groups) == brute_force(rows, count_links=count_links)
+
+
+def test_a_crowd_of_near_copies_meets_a_bounded_number_of_times(spark, monkeypatch):
+    meet, visits = jaccard_join._meet, []
+
+    def counting_meet(sets, meetings, threshold):
+        visits.append(meetings.count())
+        return meet(sets, meetings, threshold)
+
+    monkeypatch.setattr(jaccard_join, "_meet", counting_meet)
+    rows = [(n, f"{edited(prose(1, 150), n, 1)} own{n}") for n in range(1500)]
+    rows += [(2000 + n, f"{prose(1, 150)} {prose(n + 2, 45)}") for n in range(500)]
+    groups = similar_groups(documents(spark, rows), block_sets=30)
+    assert rows_of(groups, "component_size") == {(1500,): 1500, (1,): 500}
+    assert sum(visits) < 5 * len(rows)
 
 
-def test_other_thresholds_and_widths_match_brute_force(spark):
+@pytest.mark.parametrize("count_links", [False, True])
+def test_other_thresholds_and_widths_match_brute_force(spark, count_links):
     rows = [(n, prose(n, 2 + n % 12, vocabulary=5)) for n in range(150)]
-    groups = similar_groups(documents(spark, rows), min_similarity=0.55, width=2, block_sets=30)
-    assert rows_of(groups) == brute_force(rows, Fraction(11, 20), 2)
+    groups = similar_groups(documents(spark, rows), 0.55, 2, count_links, block_sets=12)
+    assert rows_of(groups) == brute_force(rows, Fraction(11, 20), 2, count_links)
 
 
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
