@@ -7,7 +7,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
@@ -30,6 +30,17 @@ def text_function(
     return F.arrow_udf(over_blocks, returns)
 
 
+def summarise_blocks(docs: DataFrame, kernel: Callable[[pa.Array], dict], schema: str) -> DataFrame:
+    """The rows, given as columns, that ``kernel`` makes of each block of the documents' texts."""
+
+    def over_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block in blocks(batch["text"], BLOCK_BYTES):
+                yield pa.record_batch(kernel(block))
+
+    return docs.select("text").mapInArrow(over_blocks, schema)
+
+
 def blocks(texts: pa.Array, block_bytes: int) -> Iterator[pa.Array]:
     """Consecutive slices of the texts, each under ``block_bytes`` apart from its last text."""
     for start, end in spans_of(pc.binary_length(texts).fill_null(0).to_numpy(), block_bytes):

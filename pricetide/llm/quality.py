@@ -24,9 +24,12 @@ from pyspark.sql import functions as F
 from pricetide.llm.arrays import (
     SortedKeys,
     as_bytes,
+    first_occurrences,
     list_array,
+    mix,
     run_bounds,
     struct_array,
+    summarise_blocks,
     text_function,
 )
 from pricetide.llm.quality_signals import NO_TOKENS, Abuse, Junk
@@ -78,7 +81,7 @@ class QualityClassifier:
     def score(
         self, docs: DataFrame, min_quality: float = 0.5, max_toxicity: float = 0.5
     ) -> DataFrame:
-        """Per row: ``doc_id``, ``quality`` and ``toxicity`` from 0 to 1, and whether to ``keep`` it."""
+        """Per row: ``doc_id``, ``quality`` and ``toxicity`` from 0 to 1, and ``keep``."""
         verdict = self._verdict(min_quality, max_toxicity)
         return docs.select("doc_id", verdict.alias("verdict")).select("doc_id", "verdict.*")
 
@@ -124,21 +127,15 @@ def train_classifier(
 def _reported_tokens(docs: DataFrame, reviews: DataFrame, max_reviews: int) -> np.ndarray:
     """The sorted tokens that are typical of the documents found toxic."""
 
-    def distinct_tokens(block: pa.Array) -> pa.Array:
-        signals = Abuse(as_bytes(block))
-        per_text = np.split(signals.tokens(), signals.words.bounds[1:-1], axis=1)
-        in_order = (np.sort(tokens, axis=None).view(np.int64) for tokens in per_text)
-        return pa.array([own[run_bounds(own)[:-1]] for own in in_order], pa.list_(pa.int64()))
+    def count_holders(block: pa.Array) -> dict:
+        tokens, _, _ = _uses(Abuse(as_bytes(block)))
+        bounds = run_bounds(tokens)
+        return {"token": tokens[bounds[:-1]].view(np.int64), "texts": np.diff(bounds)}
 
     def tokens_of(texts: DataFrame) -> DataFrame:
-        tokens = texts.select(
-            text_function(distinct_tokens, "array<bigint>")("text").alias("tokens")
-        )
-        return tokens.select(F.explode_outer("tokens").alias("token")).dropna()
+        return summarise_blocks(texts, count_holders, "token bigint, texts bigint")
 
-    verdicts = reviews.groupBy("doc_id").agg(
-        F.expr("max(CAST(toxic AS BOOLEAN)) AS toxic")
-    ).dropna()
+    verdicts = reviews.groupBy("doc_id").agg(F.expr("max(boolean(toxic)) AS toxic")).dropna()
     chosen = F.broadcast(verdicts.orderBy(F.xxhash64("doc_id")).limit(max_reviews))
     reviewed = docs.select("doc_id", "text").join(chosen, "doc_id")
     reviewed = materialize(reviewed.groupBy("text").agg(F.max("toxic").alias("toxic")))
@@ -146,13 +143,14 @@ def _reported_tokens(docs: DataFrame, reviews: DataFrame, max_reviews: int) -> n
     frequent = materialize(
         tokens_of(toxic)
         .groupBy("token")
-        .agg(F.count("*").alias("reports"))
+        .agg(F.sum("texts").alias("reports"))
         .where(F.col("reports") >= max(_MIN_REPORTS, _MIN_REPORT_SHARE * toxic.count()))
     )
-    harmless_uses = join_lookup(tokens_of(harmless), frequent, ["token"]).groupBy("token").count()
+    harmless_uses = join_lookup(tokens_of(harmless), frequent, ["token"], "left_semi")
+    harmless_uses = harmless_uses.groupBy("token").agg(F.sum("texts").alias("harmless"))
     typical = (
         frequent.join(harmless_uses, "token", "left")
-        .where(f"reports >= {_MIN_PRECISION} * (reports + coalesce(count, 0))")
+        .where(f"reports >= {_MIN_PRECISION} * (reports + coalesce(harmless, 0))")
         .orderBy(F.desc("reports"), "token")
         .take(_MAX_REPORTED)
     )
@@ -168,10 +166,8 @@ def _fit_label_models(texts: DataFrame, faults: list[Fault]) -> list[LabelModel]
         return pa.array(list(zip(*votes)), pa.list_(pa.binary()))
 
     voted = texts.select(text_function(patterns, "array<binary>")("text").alias("patterns"))
-    tallies = voted.select(F.posexplode("patterns").alias("fault", "votes")).groupBy(
-        "fault", "votes"
-    )
-    tallies = sorted(tallies.count().collect())
+    per_fault = voted.select(F.posexplode_outer("patterns").alias("fault", "votes"))
+    tallies = sorted(per_fault.groupBy("fault", "votes").count().collect())
     models = []
     for number, fault in enumerate(faults):
         own = [tally for tally in tallies if tally.fault == number]
@@ -185,9 +181,8 @@ def _sample(texts: DataFrame, size: int) -> DataFrame:
     """The distinct texts with the least hashes, which no order or partitioning changes."""
     hashed = texts.withColumn("hash", F.xxhash64("text"))
     least = hashed.select("hash").distinct().orderBy("hash").limit(size)
-    return (
-        hashed.where(F.col("hash") <= least.agg(F.max("hash")).first()[0]).dropDuplicates(["hash"])
-    )
+    last_hash = least.agg(F.max("hash")).first()[0]
+    return hashed.where(F.col("hash") <= last_hash).dropDuplicates(["hash"])
 
 
 def _fit_scorer(sample: DataFrame, fault: Fault, labels: LabelModel, max_features: int) -> Scorer:
@@ -198,9 +193,8 @@ def _fit_scorer(sample: DataFrame, fault: Fault, labels: LabelModel, max_feature
         rows = np.column_stack([_features(signals, buckets), labels.posterior(_votes(signals))])
         return list_array(np.arange(len(rows) + 1) * rows.shape[1], rows.astype(np.float32).ravel())
 
-    table = sample.select(
-        "hash", text_function(examples, "array<float>")("text").alias("row")
-    ).toArrow()
+    example = text_function(examples, "array<float>")("text")
+    table = sample.select("hash", example.alias("row")).toArrow()
     rows = table.sort_by("hash")["row"].combine_chunks().flatten().to_numpy()
     rows = rows.reshape(-1, len(buckets) + 1)
     accuracies = dict(zip(fault([]).votes(), labels.accuracies.tolist()))
@@ -210,26 +204,20 @@ def _fit_scorer(sample: DataFrame, fault: Fault, labels: LabelModel, max_feature
 def _best_buckets(sample: DataFrame, fault: Fault, labels: LabelModel, count: int) -> np.ndarray:
     """The buckets whose values go most closely with the posterior labels, sorted."""
 
-    def evidence(block: pa.Array) -> pa.Array:
+    def evidence(block: pa.Array) -> dict:
         signals = fault(as_bytes(block))
-        owners = signals.words.owners().view(np.uint64)
-        cells, uses = np.unique(signals.tokens() & _BUCKET_MASK | owners, return_counts=True)
-        order = np.argsort(cells & ~_BUCKET_MASK)
-        cells, uses = cells[order], uses[order]
-        rows = (cells & ~_BUCKET_MASK).view(np.int64)
-        values = signals.value(uses, signals.words.counts[rows]).astype(float)
+        tokens, texts, uses = _uses(signals)
+        values = signals.value(uses, signals.words.counts[texts]).astype(float)
         surprise = labels.posterior(_votes(signals)) - labels.prevalence
-        buckets = (cells & _BUCKET_MASK).view(np.int64)
-        found = struct_array(bucket=buckets, agreement=values * surprise[rows], size=values**2)
-        return list_array(np.searchsorted(rows, np.arange(len(block) + 1)), found)
+        starts = run_bounds(tokens & _BUCKET_MASK)[:-1]
+        return {
+            "bucket": (tokens[starts] & _BUCKET_MASK).view(np.int64),
+            "agreement": np.add.reduceat(values * surprise[texts], starts),
+            "size": np.add.reduceat(values**2, starts),
+        }
 
-    cells = text_function(
-        evidence, "array<struct<bucket: bigint, agreement: double, size: double>>"
-    )
     best = (
-        sample.select(cells("text").alias("cells"))
-        .select(F.inline_outer("cells"))
-        .dropna()
+        summarise_blocks(sample, evidence, "bucket bigint, agreement double, size double")
         .groupBy("bucket")
         .agg(F.expr("round(abs(sum(agreement)) / sqrt(sum(size) + 1), 6) AS strength"))
         .orderBy(F.desc("strength"), "bucket")
@@ -238,6 +226,16 @@ def _best_buckets(sample: DataFrame, fault: Fault, labels: LabelModel, count: in
     return np.sort(np.array([row.bucket for row in best], np.int64).view(np.uint64))
 
 
+def _uses(signals: Junk | Abuse) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """In the order of tokens: each token, a text that has it, and how often that text uses it."""
+    tokens = signals.tokens()
+    owners = np.tile(signals.words.owners(), len(tokens))
+    uses = np.bincount(first_occurrences(mix(tokens.ravel()) + owners.view(np.uint64)))
+    firsts = np.flatnonzero(uses)
+    firsts = firsts[np.argsort(tokens.ravel()[firsts])]
+    return tokens.ravel()[firsts], owners[firsts], uses[firsts]
+
+
 def _votes(signals: Junk | Abuse) -> np.ndarray:
     return np.column_stack(list(signals.votes().values()))
 
