@@ -37,6 +37,11 @@ def base_prices(sku_days: DataFrame, base_date: date = BASE_DATE) -> DataFrame:
     return on_base_date.selectExpr("sku_id", "avg_price AS base_price")
 
 
+def stored_base_prices(sku_days: DataFrame, base_date: date = BASE_DATE) -> DataFrame:
+    """``base_prices`` of a summary that isn't stored itself, from a scan of just the base date."""
+    return materialize(base_prices(sku_days, base_date))
+
+
 def inherit_base_prices(base: DataFrame, identities: DataFrame) -> DataFrame:
     """Base prices that also cover relaunched SKUs, which would otherwise pull the index down.
 
@@ -206,13 +211,14 @@ def _paired(sku_days: DataFrame, base: DataFrame) -> DataFrame:
     """Join each ``base_price`` of a SKU, with the next ``lower_base`` and the ``highest_base``.
 
     The rows of a SKU with many base prices are dealt out over all tasks before they multiply.
+    Finding such SKUs reads ``base`` once more, so it should come from a stored table.
     """
 
     def rank(prices: DataFrame, skus: Groups) -> DataFrame:
         prices = skus.with_previous(prices, ["base_price"], "base_price", "lower_base")
         return skus.with_totals(prices, highest_base=F.max("base_price"))
 
-    base, whole_skus = materialize(base), WholeGroups(["sku_id"])
+    whole_skus = WholeGroups(["sku_id"])
     has_many = hot_key_test(base, ["sku_id"], _MANY_BASE_ROWS)
     if has_many is None:
         return sku_days.join(rank(base, whole_skus), "sku_id", "left")

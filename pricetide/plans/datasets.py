@@ -22,7 +22,8 @@ def category_levels_of(
     Only the base prices are stored. They come from a second scan that reads just the base date.
     """
     sku_days = summaries.sku_daily(clean_quotes(quotes, period))
-    return sales_index.category_levels(sku_days, sales_index.base_prices(sku_days, base_date))
+    base = sales_index.stored_base_prices(sku_days, base_date)
+    return sales_index.category_levels(sku_days, base)
 
 
 def base_prices_outside(quotes: DataFrame, period: Period, base_date: date) -> DataFrame | None:
@@ -30,7 +31,7 @@ def base_prices_outside(quotes: DataFrame, period: Period, base_date: date) -> D
     if base_date in period:
         return None
     base_day = summaries.sku_daily(clean_quotes(quotes, Period.of(base_date)))
-    return materialize(sales_index.base_prices(base_day, base_date))
+    return sales_index.stored_base_prices(base_day, base_date)
 
 
 def publishable_datasets(quotes: DataFrame, period: Period, base_date: date) -> IndexDatasets:

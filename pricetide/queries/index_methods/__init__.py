@@ -17,15 +17,15 @@ REBASING_PERIOD = Period.of("2023-07-01", "2023-07-31")
 def matched_sales_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Category and overall indices that new SKUs don't pull down, with the sales they cover."""
     sku_days = inputs.sku_days(spark, data_dir)
-    return sales_index.matched_index(sku_days, sales_index.base_prices(sku_days))
+    return sales_index.matched_index(sku_days, sales_index.stored_base_prices(sku_days))
 
 
 def relaunch_linked_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """The overall index with relaunched SKUs measured against their predecessors' base prices."""
     sku_days = inputs.sku_days(spark, data_dir)
     identities = assortment.identity_groups(inputs.quotes(spark, data_dir))
-    own_base = materialize(sales_index.base_prices(sku_days))
-    base = sales_index.inherit_base_prices(own_base, identities)
+    own_base = sales_index.stored_base_prices(sku_days)
+    base = materialize(sales_index.inherit_base_prices(own_base, identities))
     return sales_index.overall_index(sales_index.category_levels(sku_days, base))
 
 

@@ -32,7 +32,7 @@ def base_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 def join_base_price(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each SKU-day with its base price, which is null for SKUs launched later."""
     sku_days = inputs.sku_days(spark, data_dir)
-    return sales_index.with_base_price(sku_days, sales_index.base_prices(sku_days))
+    return sales_index.with_base_price(sku_days, sales_index.stored_base_prices(sku_days))
 
 
 def sku_sales_share(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,7 +43,7 @@ def sku_sales_share(spark: SparkSession, data_dir: str) -> DataFrame:
 def sku_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each SKU's daily mean price against its base price, with the change from its last row."""
     sku_days = inputs.sku_days(spark, data_dir)
-    base = sales_index.base_prices(sku_days)
+    base = sales_index.stored_base_prices(sku_days)
     return sales_index.sku_index(sku_days, base, sized_by=inputs.quotes(spark, data_dir))
 
 
