@@ -62,6 +62,7 @@ class Branch(NamedTuple):
     tag: str
     label: str
     mark: int
+    position: int = 0
 
 
 class Block(NamedTuple):
@@ -115,7 +116,7 @@ class Page:
             holds[self.branches[number].parent] |= holds[number]
 
         marks = [UNMARKED]
-        for number, (parent, tag, _, mark) in enumerate(self.branches[1:], 1):
+        for number, (parent, tag, _, mark, _) in enumerate(self.branches[1:], 1):
             around_article = "h1" in holds[number] and 3 * chars[number] > 2 * chars[0]
             if mark >= HEADER and (around_article or "main" in holds[number]):
                 mark = UNMARKED
@@ -125,6 +126,18 @@ class Page:
             marks.append(CONTENT if mark == HEADER and tag in HEADINGS else mark)
         return [FURNITURE if mark == HEADER else mark for mark in marks]
 
+    def twins(self) -> list[bool]:
+        """Whether each branch stands for, or stands beside, another element that is built alike."""
+        parts = [set() for _ in self.branches]
+        for branch in self.branches[1:]:
+            parts[branch.parent].add(branch.label)
+        builds = [(one.parent, one.label, frozenset(own)) for one, own in zip(self.branches, parts)]
+        alike = Counter(builds)
+        return [
+            (alike[build] if branch.position else self._siblings[build[:2]]) > 1
+            for branch, build in zip(self.branches, builds)
+        ]
+
     def _end_block(self) -> None:
         if self._runs:
             text = " ".join("".join(self._runs).split())
@@ -138,10 +151,9 @@ class Page:
             self._pop()
         parent = self._open[-1]
         label, names, hidden = _describe(tag, written)
-        if tag in _LAYOUT_TAGS:
-            self._siblings[parent, label] += 1
-            label = f"{label} {self._siblings[parent, label]}"
-        branch = Branch(parent, tag, label, FURNITURE if hidden else _mark(names))
+        self._siblings[parent, label] += 1
+        position = self._siblings[parent, label] if tag in _LAYOUT_TAGS else 0
+        branch = Branch(parent, tag, label, FURNITURE if hidden else _mark(names), position)
         number = self._numbers.setdefault(branch, len(self.branches))
         if number == len(self.branches):
             self.branches.append(branch)

@@ -44,17 +44,24 @@ _ATTENUATION = 0.9
 # and the second share. Unmarked text counts with the third on a page that marks its content.
 _MAIN_SHARE, _TITLED_SHARE, _UNMARKED_WEIGHT = 0.7, 0.3, 0.25
 
+# An entry of a listing has one of these tags and a twin on this share of its pages. Blocks shorter
+# on average than a byline are trimmings. Listings with the last share of a site are its content.
+_ENTRY_TAGS = ("article", "div", "li", "section")
+_SECTION_TITLES = ("h1", "h2", "h3")
+_TWIN_SHARE, _BYLINE_CHARS, _LISTING_SHARE = 0.2, 50, 0.9
+
 _DIGITS = re.compile(r"[0-9]+")
 _SHORT_LINE_CHARS = 200
 
 _NODE = {"node": pa.int64(), "parent": pa.int32(), "tag": pa.string(), "mark": pa.int32()}
+_STYLE = {"node": pa.int64(), "style": pa.int64(), "has_twin": pa.bool_()}
 _TEXT = {"node": pa.int64(), "text": pa.int64(), "chars": pa.int64(), "plain_chars": pa.int64()}
 _SURVEY = pa.struct(
     {
         "layout": pa.int64(),
         "content": pa.int64(),
         "tree": pa.list_(pa.struct(_NODE)),
-        "styles": pa.list_(pa.struct({"node": pa.int64(), "style": pa.int64()})),
+        "styles": pa.list_(pa.struct(_STYLE)),
         "texts": pa.list_(pa.struct(_TEXT)),
     }
 )
@@ -103,11 +110,12 @@ def _style_tree(surveyed: DataFrame) -> DataFrame:
     styles = (
         distinct.select(F.inline("styles"))
         .groupBy("node", "style")
-        .count()
+        .agg(F.count("*").alias("count"), F.count_if("has_twin").alias("with_twin"))
         .groupBy("node")
         .agg(
             F.sum("count").alias("pages"),
             F.count("*").alias("n_styles"),
+            F.sum("with_twin").alias("with_twin"),
             F.expr("sum(count * ln(count)) AS sameness"),
         )
     )
@@ -118,6 +126,7 @@ def _style_tree(surveyed: DataFrame) -> DataFrame:
         .groupBy("node")
         .agg(
             *(F.sum(name).alias(name) for name in ("chars", "plain_chars")),
+            F.sum("count").alias("blocks"),
             F.expr(f"sum(if(count < {_TEMPLATE_PAGES}, 0, plain_chars * ln(count))) AS spread"),
         )
     )
@@ -129,6 +138,8 @@ def _style_tree(surveyed: DataFrame) -> DataFrame:
         f"round(coalesce({novel_chars} / chars, 0), 9) AS content",
         f"round({novel_chars} / pages, 6) AS information",
         "coalesce(chars / pages, 0) AS chars",
+        f"chars < {_BYLINE_CHARS} * blocks AS is_terse",
+        f"with_twin >= {_TWIN_SHARE} * pages AS is_listed",
     )
 
 
@@ -156,6 +167,7 @@ def _prune(nodes: list[dict], min_importance: float) -> list[bool]:
     children = [[] for _ in nodes]
     for number, node in enumerate(nodes[1:], 1):
         children[node["parent"]].append(number)
+    _mark_listings(nodes, children)
     _weigh(nodes, children)
 
     main = _main_branch(nodes, children)
@@ -172,6 +184,27 @@ def _prune(nodes: list[dict], min_importance: float) -> list[bool]:
     return [in_main and matters(node) for node, in_main in zip(nodes, inside)]
 
 
+def _mark_listings(nodes: list[dict], children: list[list[int]]) -> None:
+    """Mark lists of comments or teasers as furniture, unless the site has little else.
+
+    Their text varies like an article's. But their entries are built alike, and besides the text
+    each has a byline, a link or some template words.
+    """
+    in_listing = [False] * len(nodes)
+    for number, node in enumerate(nodes[1:], 1):
+        parts = [part for part in (node, *(nodes[n] for n in children[number])) if part["chars"]]
+        trimmings = sum(
+            part["content"] < 0.5 or (part["is_terse"] and part["tag"] not in _SECTION_TITLES)
+            for part in parts
+        )
+        is_entry = node["is_listed"] and node["tag"] in _ENTRY_TAGS and 0 < trimmings < len(parts)
+        in_listing[number] = is_entry or in_listing[node["parent"]]
+    listed = sum(node["information"] for node in compress(nodes, in_listing))
+    if listed < _LISTING_SHARE * sum(node["information"] for node in nodes):
+        for node in compress(nodes, in_listing):
+            node.update(mark=FURNITURE, information=0.0)
+
+
 def _weigh(nodes: list[dict], children: list[list[int]]) -> None:
     """From the leaves up, give each node the figures of the branch that starts at it.
 
@@ -180,6 +213,8 @@ def _weigh(nodes: list[dict], children: list[list[int]]) -> None:
     """
     marks_content = any(node["mark"] == CONTENT and node["chars"] for node in nodes)
     weights = {CONTENT: 1, FURNITURE: 0, UNMARKED: _UNMARKED_WEIGHT if marks_content else 1}
+    headings = [node["tag"] for node in nodes if node["information"]]
+    title_tag = "h2" if "h1" not in headings and headings.count("h2") == 1 else "h1"
     for node, numbers in zip(reversed(nodes), reversed(children)):
         below = [nodes[number] for number in numbers]
         node["size"] = node["chars"] + sum(child["size"] for child in below)
@@ -189,7 +224,7 @@ def _weigh(nodes: list[dict], children: list[list[int]]) -> None:
         node["importance"] = (1 - share) * node["presentation"] + share * mean_inner
         node["peak"] = max([node["importance"], node["content"], *(c["peak"] for c in below)])
         own = node["information"] * weights[node["mark"]]
-        is_title = node["tag"] == "h1" and own > 0
+        is_title = node["tag"] == title_tag and own > 0
         node["mass"] = (0 if is_title else own) + sum(child["mass"] for child in below)
         node["titled"] = is_title or any(child["titled"] for child in below)
 
@@ -236,7 +271,10 @@ def _survey(sites: pa.Array, pages: pa.Array) -> pa.Array:
             layout,
             _hash(repr([layout, *(key for key, sizes in texts.items() if sizes[1])])),
             tree,
-            [(node[0], _hash("\n".join(style))) for node, style in zip(tree, styles)],
+            [
+                (node[0], _hash("\n".join(style)), has_twin)
+                for node, style, has_twin in zip(tree, styles, page.twins())
+            ],
             [(*key, *sizes) for key, sizes in texts.items()],
         )
 
@@ -264,9 +302,9 @@ def _per_page(
 def _tree(site: str, page: Page) -> tuple[list[tuple], int]:
     """Each branch as (node in the site's tree, parent, tag, mark), and a hash of that layout."""
     tree = []
-    for (parent, tag, label, _), mark in zip(page.branches, page.marks()):
+    for (parent, tag, label, _, position), mark in zip(page.branches, page.marks()):
         above = tree[parent][0] if tree else site
-        tree.append((_hash(f"{above} {mark} {label}"), parent, tag, mark))
+        tree.append((_hash(f"{above} {mark} {label} {position}"), parent, tag, mark))
     return tree, _hash(repr([node[0] for node in tree]))
 
 

@@ -41,6 +41,13 @@ TEMPLATES = {
         """<table><tr><td>{links}<td><h1>{title}</h1>{body}<p class="x7">{fixed}
         <td>{noise}<tr><td>{fixed}</table>""",
     ),
+    "talkative": (
+        4,
+        """<h1>Site</h1><div><div><h2>{title}</h2></div><div>{body}</div>
+        <div><div><b>Reader {number}</b>{chatter}</div><div><b>Guest</b><p>{noise}</p></div></div>
+        <ol><li><h3><a href="/1">{noise}</a></h3>{chatter}<li><h3><a href="/2">More</a></h3></ol>
+        </div>""",
+    ),
     "readers": (
         5,
         """<div class="q"><h1>{title}</h1><section>{body}</section></div>
@@ -89,6 +96,20 @@ def test_exactly_the_article_is_extracted(extracted, host):
         assert extracted[url] == article
 
 
+def test_sections_lists_tables_and_quotations_belong_to_the_article(spark):
+    crawl, articles = [], []
+    for number in range(4):
+        sizes = [5, 40, 3, 60, 3, 300, 4, 4, 2, 30, 2, 30, 20, 8]
+        blocks = [letters(100 * number + n, size) for n, size in enumerate(sizes)]
+        html = """<div><a href="/">Home</a></div><div><h1>{}</h1><p>{}</p>
+            <section><h2>{}</h2><p>{}</p></section><section><h2>{}</h2><p>{}</p></section>
+            <ul><li>{}<li>{}</ul><table><tr><td>{}<td>{}<tr><td>{}<td>{}</table>
+            <blockquote><p>{}</p></blockquote><figure><figcaption>{}</figcaption></figure></div>"""
+        crawl.append((number, "http://long.test/", html.format(*blocks)))
+        articles.append((number, "\n".join(blocks)))
+    assert sorted(rows_of(extract_main_text(pages(spark, crawl)), "page_id", "text")) == articles
+
+
 def test_awkward_pages_and_copies_keep_their_text(spark):
     long_text = letters(1, 80_000)
     copy = "<div>Menu</div><article><h1>Same</h1><p>Same on every page.</p></article>"
