@@ -65,7 +65,7 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document, the size of its shingle set, and the id and size of its group of near copies."""
+    """Per document, its number of shingles, and the id and size of its group of near copies."""
     return jaccard_join.similar_groups(read_table(spark, data_dir, "documents"))
 
 

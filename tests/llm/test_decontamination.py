@@ -13,6 +13,7 @@ from pricetide.llm.decontamination import (
     find_contamination,
     remove_benchmark_spans,
 )
+from pricetide.llm.frames import stored_result
 from tests.llm.corpus import (
     ALPHANUMERIC_WORD,
     awkward_rows,
@@ -87,6 +88,12 @@ def test_hits_match_brute_force_whether_or_not_the_benchmark_is_split(spark, bro
     assert {(3, 40, 2, ("4",), True), (4, 41, 2, ("4",), False)} <= set(result)
 
 
+def test_a_split_benchmark_works_inside_a_job_that_frees_its_shuffles(spark):
+    docs, items = documents(spark, ROWS), benchmark(spark)
+    kept = stored_result(spark, lambda: drop_contaminated(docs, items, broadcast_bytes=500))
+    assert sorted(rows_of(kept)) == [ROWS[1], *ROWS[3:]]
+
+
 def test_equal_hashes_alone_make_no_hit(spark, monkeypatch):
     def colliding_hasher(words):
         return lambda firsts, lengths: np.zeros(len(firsts), np.uint64)
