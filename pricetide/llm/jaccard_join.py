@@ -122,7 +122,8 @@ def _ordered_sets(shards: Shards, width: int, threshold: Fraction) -> DataFrame:
     """Each row's set: its size, its digest as ``set_id``, and its ``shared`` shingles by rarity.
 
     Shingles that no other row has are left out. ``shared`` is null if too few are left for any
-    link, or if another row of the shard has already given the same set.
+    link, or if another row of the shard has already given the same set. Otherwise a partner needs
+    a shingle that at most ``prefix_holders`` rows have.
     """
     shard_count = shards.count
 
@@ -131,14 +132,16 @@ def _ordered_sets(shards: Shards, width: int, threshold: Fraction) -> DataFrame:
         holders = corpus_counts(hashes, answers, shard_count)
         bounds = offsets_of(sizes)
         n_shared = np.diff(offsets_of(holders > 1)[bounds])
-        may_link = n_shared * threshold.denominator >= sizes * threshold.numerator
-        set_ids, shared, seen = [], [None] * len(docs), {None}
+        needed = -(-sizes * threshold.numerator // threshold.denominator)
+        set_ids, seen = [], {None}
+        shared, prefix_holders = [None] * len(docs), np.zeros(len(docs), np.int64)
         for row, (start, end) in enumerate(zip(bounds, bounds[1:])):
             set_ids.append(xxhash.xxh3_128_digest(hashes[start:end]) if end > start else None)
-            if may_link[row] and set_ids[row] not in seen:
+            if n_shared[row] >= needed[row] and set_ids[row] not in seen:
                 seen.add(set_ids[row])
-                by_rarity = np.argsort(holders[start:end], kind="stable")
-                shared[row] = hashes[start:end][by_rarity[-n_shared[row] :]].view(np.int64)
+                by_rarity = start + np.argsort(holders[start:end], kind="stable")
+                shared[row] = hashes[by_rarity[-n_shared[row] :]].view(np.int64)
+                prefix_holders[row] = holders[by_rarity[-needed[row]]]
         return pa.table(
             {
                 "key": docs["key"],
@@ -146,11 +149,12 @@ def _ordered_sets(shards: Shards, width: int, threshold: Fraction) -> DataFrame:
                 "n_shingles": sizes,
                 "set_id": pa.array(set_ids, pa.binary()),
                 "shared": pa.array(shared, pa.list_(pa.int64())),
+                "prefix_holders": prefix_holders,
             }
         )
 
     counts = count_across_shards(shards, lambda docs: _shingle_sets(docs["text"], width)[0])
-    fields = "n_shingles bigint, set_id binary, shared array<bigint>"
+    fields = "n_shingles bigint, set_id binary, shared array<bigint>, prefix_holders bigint"
     return shards.receive(counts, order_sets, f"{shards.carried('key', 'doc_id')}, {fields}")
 
 
@@ -165,8 +169,16 @@ def _distinct_sets(rows: DataFrame, members: DataFrame) -> DataFrame:
             F.min("key").alias("first_key"),
         )
     )
-    shingles = rows.where("shared IS NOT NULL").select("set_id", "shared")
-    return copies.join(shingles.dropDuplicates(["set_id"]), "set_id", "left")
+    # A set whose rarest shingles are held by none but its own copies has no other partner.
+    shingles = (
+        rows.groupBy("set_id")
+        .agg(
+            F.expr("any_value(shared, true) AS shared"),
+            F.expr("max(prefix_holders) > count(*) AS may_link"),
+        )
+        .where("may_link")
+    )
+    return copies.join(shingles.drop("may_link"), "set_id", "left")
 
 
 def _search(sets: DataFrame, threshold: Fraction, block_sets: int, count_links: bool) -> DataFrame:
