@@ -71,12 +71,12 @@ def with_change(series: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     return series.withColumn("prev", previous).withColumn("change_pct", change_pct("index", "prev"))
 
 
-def sku_index(sku_days: DataFrame, base: DataFrame, sized_by: DataFrame | None = None) -> DataFrame:
+def sku_index(sku_days: DataFrame, base: DataFrame) -> DataFrame:
     """Each summary row with its base price, its index and the change from its previous row.
 
     Rows follow each other by date, label and base price. So the previous index is that of the same
     price against the next lower base price, or else of the previous price against the highest,
-    and no window has to hold the paired rows. ``sized_by`` is as in ``per_group``.
+    and no window has to hold the paired rows. ``sku_days`` should be a stored table.
     """
 
     def look_back(rows: DataFrame, skus: Groups) -> DataFrame:
@@ -86,7 +86,7 @@ def sku_index(sku_days: DataFrame, base: DataFrame, sized_by: DataFrame | None =
         _index("avg_price", "lower_base")
     )
     return (
-        _indexed(per_group(sku_days, ["sku_id"], look_back, sized_by), base)
+        _indexed(per_group(sku_days, ["sku_id"], look_back), base)
         .select(*sku_days.columns, "base_price", "index", previous.alias("prev"))
         .withColumn("change_pct", change_pct("index", "prev"))
     )

@@ -47,9 +47,12 @@ def run_cpi_index(
     if files.names:
         require_base_day(files, rules)
     with scratch_scope(spark):
-        base_file = files.read(only_file=price_file_name(rules.base_date))
-        basket = build_basket(categories, products, base_file, rules)
-        prices = files.read().drop("row_seq")
+        base_name = price_file_name(rules.base_date)
+        basket, prices = run_together(
+            spark,
+            lambda: build_basket(categories, products, files.read(only_file=base_name), rules),
+            lambda: files.read().drop("row_seq"),
+        )
         # A join by shuffle looks at the prices more than once, and the files are parsed only once.
         prices = prices if fits_broadcast(basket) else materialize(prices)
         return publish_series(prices, basket, root, files.skipped)

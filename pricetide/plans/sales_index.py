@@ -15,8 +15,7 @@ from dataclasses import dataclass
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, Observation
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from pricetide.operators.cleaning import clean_quotes
 from pricetide.operators.quality import conform_quotes
@@ -24,7 +23,7 @@ from pricetide.operators.relational import row_counts
 from pricetide.plans.datasets import IndexDatasets, base_prices_outside
 from pricetide.plans.feeds import index_feeds, publish_feeds
 from pricetide.runtime.scratch import computed_once, scratch_scope
-from pricetide.runtime.session import run_together
+from pricetide.runtime.session import RowCounter, run_together
 from pricetide.schemas import QUOTES
 from pricetide.settings import BASE_DATE, INDEX_PERIOD, Period
 from pricetide.sources import formats
@@ -63,8 +62,8 @@ def run_sales_index(
         base = base_prices_outside(quotes, period, base_date)
         raw_count, clean_count, (report, counts) = run_together(
             spark,
-            lambda: _publish_and_count(raw, f"{root}/{RAW}", period),
-            lambda: _publish_and_count(clean, f"{root}/{CLEAN}", period),
+            lambda: publish_quotes(raw, f"{root}/{RAW}", period),
+            lambda: publish_quotes(clean, f"{root}/{CLEAN}", period),
             lambda: _publish_derived(IndexDatasets(clean, base_date, base), root),
         )
     run = SalesIndexRun(report, {RAW: raw_count, CLEAN: clean_count, **counts})
@@ -74,11 +73,14 @@ def run_sales_index(
     return run
 
 
-def publish_quotes(quotes: DataFrame, path: str, period: Period) -> DayTable:
-    """Replace the period's days of a CSV dataset of quotes."""
-    table = DayTable(quotes.sparkSession, path, QUOTES, "csv")
-    table.replace(quotes.where(period.covers()), period.days())
-    return table
+def published_quotes(spark: SparkSession, path: str) -> DayTable:
+    return DayTable(spark, path, QUOTES, "csv")
+
+
+def publish_quotes(quotes: DataFrame, path: str, period: Period) -> int:
+    """Replace the period's days of a CSV dataset of quotes, and return the number written."""
+    table = published_quotes(quotes.sparkSession, path)
+    return table.replace(quotes.where(period.covers()), period.days())
 
 
 def publish_summary(summary: DataFrame, path: str) -> DataFrame:
@@ -87,27 +89,21 @@ def publish_summary(summary: DataFrame, path: str) -> DataFrame:
     return formats.read_csv(summary.sparkSession, path, summary.schema)
 
 
-def _publish_and_count(quotes: DataFrame, path: str, period: Period) -> int:
-    """Rows are counted as they are written. A write that Spark knows to be empty counts none."""
-    written = Observation()
-    publish_quotes(quotes.observe(written, F.count("*").alias("rows")), path, period)
-    return written.get.get("rows", 0)
-
-
 def _publish_derived(datasets: IndexDatasets, root: str) -> tuple[DataFrame, dict[str, int]]:
     """Write summaries and feeds. Returns the published daily report and the rows per dataset."""
+    feeds = {name: RowCounter(records) for name, records in index_feeds(datasets).items()}
     summaries = {
-        "dws/sku_daily_summary": datasets.sku_daily_summary,
-        "dws/category_daily_summary": datasets.category_daily_summary,
-        "dws/overall_daily_summary": datasets.overall_daily_summary,
+        "dws/sku_daily_summary": RowCounter(datasets.sku_daily_summary),
+        "dws/category_daily_summary": RowCounter(datasets.category_daily_summary),
+        "dws/overall_daily_summary": RowCounter(datasets.overall_daily_summary),
     }
-    feeds, *stored = run_together(
+    published, *_ = run_together(
         datasets.sku_daily_summary.sparkSession,
-        lambda: publish_feeds(index_feeds(datasets), root),
-        *(partial(publish_summary, rows, f"{root}/{path}") for path, rows in summaries.items()),
+        lambda: publish_feeds({name: feed.rows for name, feed in feeds.items()}, root),
+        *(
+            partial(formats.write_csv, one.rows, f"{root}/{path}")
+            for path, one in summaries.items()
+        ),
     )
-    published = dict(zip(summaries, stored)) | {f"ads/{name}": feed for name, feed in feeds.items()}
-    # The two large outputs are counted from their Parquet sources' footers, not from their text.
-    published["dws/sku_daily_summary"] = datasets.sku_daily_summary
-    published["ads/sku_index"] = datasets.sku_index
-    return feeds["daily_report"], dict(row_counts(published).collect())
+    counters = summaries | {f"ads/{name}": feed for name, feed in feeds.items()}
+    return published["daily_report"], {path: counter.count() for path, counter in counters.items()}

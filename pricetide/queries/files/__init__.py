@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pricetide.operators import quote_lines
 from pricetide.operators.cpi import dated_prices
 from pricetide.plans.feeds import publish_feed
-from pricetide.plans.sales_index import publish_quotes, publish_summary
+from pricetide.plans.sales_index import publish_quotes, publish_summary, published_quotes
 from pricetide.queries import inputs
 from pricetide.runtime.scratch import new_path
 from pricetide.settings import INDEX_PERIOD
@@ -53,8 +53,9 @@ def scan_dated_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sink_csv_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the raw quotes of the index period as CSV by day, and read them back."""
-    quotes = inputs.quotes(spark, data_dir)
-    return publish_quotes(quotes, new_path(spark, "quotes"), INDEX_PERIOD).read()
+    path = new_path(spark, "quotes")
+    publish_quotes(inputs.quotes(spark, data_dir), path, INDEX_PERIOD)
+    return published_quotes(spark, path).read()
 
 
 def sink_csv_summary(spark: SparkSession, data_dir: str) -> DataFrame:

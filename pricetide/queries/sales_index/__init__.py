@@ -42,9 +42,8 @@ def sku_sales_share(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sku_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each SKU's daily mean price against its base price, with the change from its last row."""
-    sku_days = inputs.sku_days(spark, data_dir)
-    base = sales_index.stored_base_prices(sku_days)
-    return sales_index.sku_index(sku_days, base, sized_by=inputs.quotes(spark, data_dir))
+    sku_days = materialize(inputs.sku_days(spark, data_dir))
+    return sales_index.sku_index(sku_days, sales_index.base_prices(sku_days))
 
 
 def category_price_index(spark: SparkSession, data_dir: str) -> DataFrame:

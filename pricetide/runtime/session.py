@@ -8,7 +8,8 @@ from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 # These only affect speed and memory: jobs give the same results on a session without them.
@@ -18,6 +19,7 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -46,6 +48,21 @@ def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     return [action.result() for action in running]
 
 
+class RowCounter:
+    """Counts ``rows`` during the first action on them.
+
+    Put it after the last shuffle: only there are the rows of a repeated task not counted twice.
+    """
+
+    def __init__(self, rows: DataFrame):
+        self._observation = Observation()
+        self.rows = rows.observe(self._observation, F.count("*").alias("rows"))
+
+    def count(self) -> int:
+        """Spark reports nothing for a frame that it has found to be empty."""
+        return self._observation.get.get("rows", 0)
+
+
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     """A frame without rows, which the optimizer recognises as empty."""
     nulls = [f"CAST(NULL AS {field.dataType.simpleString()}) AS `{field.name}`" for field in schema]

@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from pricetide.operators.relational import join_null_safe
 from pricetide.runtime import filesystem
-from pricetide.runtime.session import empty_frame
+from pricetide.runtime.session import RowCounter, empty_frame
 from pricetide.sources.formats import CSV_OPTIONS, appending, replace_output
 
 _DAY_PREFIX = "dt="
@@ -48,24 +48,27 @@ class DayTable:
         return self.spark.read.load(folders, self.file_format, self.schema, **self._options)
 
     def append(self, rows: DataFrame) -> None:
-        appending(self._writer(rows)).save(self.path)
+        appending(self._writer(self._by_day(rows))).save(self.path)
 
     def append_new(self, rows: DataFrame, days: Collection[date], keys: Sequence[str]) -> None:
         """Append the rows of ``days`` whose key isn't stored yet, so a retry adds no copies."""
         self.append(join_null_safe(rows, self.read(days).select(*keys), keys, "left_anti"))
 
-    def replace(self, rows: DataFrame, days: Collection[date]) -> None:
-        """Make ``rows`` the whole content of ``days``, and leave other days untouched.
+    def replace(self, rows: DataFrame, days: Collection[date]) -> int:
+        """Make ``rows`` the whole content of ``days`` alone, and return their number.
 
         Spark's dynamic overwrite only replaces days that get rows. A stored day whose files it
         leaves in place has none any more, and is overwritten with an empty file.
         """
         before = {day: self._files(day) for day in self.days().intersection(days)}
-        self._writer(rows).save(self.path, mode="overwrite", partitionOverwriteMode="dynamic")
+        written = RowCounter(self._by_day(rows))
+        writer = self._writer(written.rows)
+        writer.save(self.path, mode="overwrite", partitionOverwriteMode="dynamic")
         for day, files in before.items():
             if self._files(day) == files:
                 no_rows = empty_frame(self.spark, self.schema)
                 replace_output(no_rows, self._folder(day), self.file_format, **self._options)
+        return written.count()
 
     @property
     def _options(self) -> dict[str, str]:
@@ -77,7 +80,10 @@ class DayTable:
     def _files(self, day: date) -> list[str]:
         return filesystem.list_names(self.spark, self._folder(day))
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+    def _writer(self, by_day: DataFrame) -> DataFrameWriter:
+        return by_day.write.format(self.file_format).options(**self._options).partitionBy("dt")
+
+    def _by_day(self, rows: DataFrame) -> DataFrame:
         """Rebalancing gives an ordinary day one file and spreads a large day over many tasks.
 
         It would leave all small days to one task, creating their files one after the other.
@@ -85,7 +91,5 @@ class DayTable:
         by_day = rows.to(self.schema).withColumn("dt", F.col("date"))
         if self.small_days:
             tasks = self.spark.sparkContext.defaultParallelism
-            by_day = by_day.repartition(tasks, F.unix_date("dt"))
-        else:
-            by_day = by_day.hint("rebalance", "dt")
-        return by_day.write.format(self.file_format).options(**self._options).partitionBy("dt")
+            return by_day.repartition(tasks, F.unix_date("dt"))
+        return by_day.hint("rebalance", "dt")

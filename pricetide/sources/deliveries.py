@@ -105,6 +105,8 @@ class Delivery:
         reader = self.spark.read.format(file_format).schema(schema).options(**options)
         rows = self._load(reader)
         located = rows.selectExpr("*", "_metadata.file_path AS path", f"{ROW_POSITION} AS position")
+        if all(path.rpartition("/")[2] == name for path, name in self.names_by_path.items()):
+            return located.withColumn("file_name", F.col("_metadata.file_name"))
         return join_lookup(located, self.catalogue(), ["path"])
 
     def _load(self, reader: DataFrameReader) -> DataFrame:
