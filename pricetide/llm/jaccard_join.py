@@ -13,8 +13,7 @@ its distinct runs of ``width`` words, each known by a 64-bit hash; a shorter tex
 5. Connected components of those edges give the groups.
 
 A crowd of near copies would make every one of its blocks meet every other. So its blocks first meet
-just one of them, and the sets that this connects are *settled*: they need not meet each other
-again.
+just one of them, and the sets that this connects are *settled*: they need not meet again.
 """
 
 from __future__ import annotations

@@ -56,7 +56,7 @@ _SHORT_LINE_CHARS = 200
 _NODE = {"node": pa.int64(), "parent": pa.int32(), "tag": pa.string(), "mark": pa.int32()}
 _STYLE = {"node": pa.int64(), "style": pa.int64(), "has_twin": pa.bool_()}
 _TEXT = {"node": pa.int64(), "text": pa.int64(), "chars": pa.int64(), "plain_chars": pa.int64()}
-_SURVEY = pa.struct(
+_PROFILE = pa.struct(
     {
         "layout": pa.int64(),
         "content": pa.int64(),
@@ -87,9 +87,9 @@ def extract_main_text(pages: DataFrame, min_importance: float = MIN_IMPORTANCE)
     site = urls.host("url")
 
     def pruned_layouts() -> DataFrame:
-        survey = F.arrow_udf(_survey, from_arrow_type(_SURVEY))(site, "html")
-        surveyed = materialize(pages.select(survey.alias("page")).select("page.*"))
-        return _prune_layouts(surveyed, _style_tree(surveyed), min_importance)
+        profile = F.arrow_udf(_profile, from_arrow_type(_PROFILE))(site, "html")
+        profiles = materialize(pages.select(profile.alias("page")).select("page.*"))
+        return _prune_layouts(profiles, _style_tree(profiles), min_importance)
 
     parsed = F.arrow_udf(_blocks, from_arrow_type(_BLOCKS))(site, "html")
     kept_text = "array_join(filter(blocks, block -> kept[block.branch]).text, '\n')"
@@ -102,10 +102,10 @@ def extract_main_text(pages: DataFrame, min_importance: float = MIN_IMPORTANCE)
     )
 
 
-def _style_tree(surveyed: DataFrame) -> DataFrame:
+def _style_tree(profiles: DataFrame) -> DataFrame:
     """Per node: ``n_styles``, both importances, and own ``chars`` and ``information`` a page."""
     distinct = materialize(
-        surveyed.select("content", "styles", "texts").dropDuplicates(["content"])
+        profiles.select("content", "styles", "texts").dropDuplicates(["content"])
     )
     styles = (
         distinct.select(F.inline("styles"))
@@ -143,7 +143,7 @@ def _style_tree(surveyed: DataFrame) -> DataFrame:
     )
 
 
-def _prune_layouts(surveyed: DataFrame, style_tree: DataFrame, min_importance: float) -> DataFrame:
+def _prune_layouts(profiles: DataFrame, style_tree: DataFrame, min_importance: float) -> DataFrame:
     """Per ``layout``, whether each of its branches is ``kept``. It is no larger than a page."""
 
     def prune(layouts: pa.Array) -> pa.Array:
@@ -151,7 +151,7 @@ def _prune_layouts(surveyed: DataFrame, style_tree: DataFrame, min_importance: f
         return pa.array(kept, pa.list_(pa.bool_()))
 
     nodes = (
-        surveyed.select("layout", "tree")
+        profiles.select("layout", "tree")
         .dropDuplicates(["layout"])
         .select("layout", F.posexplode("tree").alias("branch", "place"))
         .select("layout", "branch", "place.*")
@@ -253,10 +253,10 @@ def _main_branch(nodes: list[dict], children: list[list[int]]) -> int:
     return main
 
 
-def _survey(sites: pa.Array, pages: pa.Array) -> pa.Array:
+def _profile(sites: pa.Array, pages: pa.Array) -> pa.Array:
     """What each page adds to its site's style tree."""
 
-    def survey(site: str, page: Page) -> tuple:
+    def profile(site: str, page: Page) -> tuple:
         tree, layout = _tree(site, page)
         styles = [[] for _ in tree]
         for branch in page.branches[1:]:
@@ -278,7 +278,7 @@ def _survey(sites: pa.Array, pages: pa.Array) -> pa.Array:
             [(*key, *sizes) for key, sizes in texts.items()],
         )
 
-    return _per_page(survey, sites, pages, _SURVEY)
+    return _per_page(profile, sites, pages, _PROFILE)
 
 
 def _blocks(sites: pa.Array, pages: pa.Array) -> pa.Array:
