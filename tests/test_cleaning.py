@@ -93,5 +93,7 @@ def test_optional_columns_are_filled_in(spark):
     texts = ", ".join(f"{name} string" for name in schemas.REQUIRED_QUOTE_COLUMNS[:-2])
     records = [("2023-06-01", "A", "name", "c1", "sub", "b", "web", price, 1) for price in (4, 3)]
     quotes = quality.conform_quotes(frame(spark, records, f"{texts}, price int, sales int"))
-    assert quotes.schema.toNullable() == schemas.DELIVERED_QUOTES
+    assert quotes.schema.simpleString() == schemas.DELIVERED_QUOTES.simpleString()
+    assumed = [name for name in quotes.columns if quality.is_assumed(quotes, name)]
+    assert assumed == ["ingest_seq", "load_date"]
     assert rows(cleaning.clean_quotes(quotes), "price", "load_date") == [(4.0, day(1))]
