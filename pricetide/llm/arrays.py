@@ -54,7 +54,12 @@ def spans_of(sizes: np.ndarray, budget: int) -> Iterator[tuple[int, int]]:
 
 
 def as_bytes(texts: pa.Array | pa.ChunkedArray) -> list[bytes]:
-    """Each text in UTF-8. A null text is empty."""
+    """Each text in UTF-8. A null text is empty.
+
+    Kernels start here and go on in NumPy, which can't use what Arrow's pool has kept from the
+    worker's earlier batches and tasks. So that memory is handed back first.
+    """
+    pa.default_memory_pool().release_unused()
     return [text or b"" for text in texts.cast(pa.large_binary()).to_pylist()]
 
 

@@ -12,22 +12,15 @@ follow the one before. One path survives, and it has the very ids that the model
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricetide.llm.arrays import (
-    as_bytes,
-    list_array,
-    offsets_of,
-    ranges,
-    run_bounds,
-    spans_of,
-    struct_array,
-    text_function,
-)
+from pricetide.llm.arrays import as_bytes, list_array, offsets_of, ranges, run_bounds, spans_of
 from pricetide.llm.piece_model import NO_PIECE, SPACE_MARK, PieceModel, extend_keys
 
 # Larger blocks repeat more of their words, and so have less to search.
@@ -47,16 +40,25 @@ def encode_documents(docs: DataFrame, model: PieceModel) -> DataFrame:
     ids may be null or repeated.
     """
 
-    def encode_and_check(texts: pa.Array) -> pa.Array:
-        ids = encode(texts, model)
-        same = pc.equal(decode(ids, model), texts.fill_null(""))
-        return struct_array(
-            token_ids=ids, n_tokens=ids.value_lengths().cast("int64"), round_trip=same
-        )
-
+    def encode_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Ids are larger than their text, so each block's leave as soon as they are ready."""
+        for batch in batches:
+            sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy()
+            for start, end in spans_of(sizes, _BLOCK_BYTES):
+                doc_ids, texts = batch[start:end].columns
+                ids = encode(texts, model)
+                yield pa.record_batch(
+                    {
+                        "doc_id": doc_ids,
+                        "token_ids": ids,
+                        "n_tokens": ids.value_lengths().cast("int64"),
+                        "round_trip": pc.equal(decode(ids, model), texts.fill_null("")),
+                    }
+                )
+
+    rows = docs.select("doc_id", "text")
     fields = "token_ids array<int>, n_tokens bigint, round_trip boolean"
-    encoded = text_function(encode_and_check, fields, _BLOCK_BYTES)("text")
-    return docs.select("doc_id", encoded.alias("encoded")).select("doc_id", "encoded.*")
+    return rows.mapInArrow(encode_blocks, f"{rows.drop('text').schema.toDDL()}, {fields}")
 
 
 def decode_documents(encoded: DataFrame, model: PieceModel) -> DataFrame:
