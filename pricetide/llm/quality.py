@@ -6,8 +6,8 @@ For each fault in ``quality_signals``:
 2. Expectation-maximisation on those counts estimates how accurate each labeller is, and so the
    probability that a document with a given pattern has the fault.
 3. These probabilities train a logistic scorer on hashed features of at most ``training_texts``
-   distinct texts. Spark picks the ``max_features`` buckets that correlate best, so the matrix that
-   is fitted has a fixed largest size whatever the corpus and its texts.
+   distinct texts. Spark tests every bucket against the labels, and all that are telling enter the
+   sparse matrix that is fitted, however many they are.
 """
 
 from __future__ import annotations
@@ -27,24 +27,31 @@ from pricetide.llm.arrays import (
     first_occurrences,
     list_array,
     mix,
+    offsets_of,
     run_bounds,
     struct_array,
     summarise_blocks,
     text_function,
 )
 from pricetide.llm.quality_signals import NO_TOKENS, Abuse, Junk
-from pricetide.llm.weak_labels import LabelModel, fit_logistic, sigmoid
+from pricetide.llm.weak_labels import LabelModel, SparseMatrix, fit_logistic, sigmoid
 from pricetide.operators.skew import join_lookup
 from pricetide.runtime.scratch import materialize, scratch_scope
 
 TRAINING_TEXTS = 20_000
-MAX_FEATURES = 192
 
 _RIDGE = 0.1
 
+# A bucket is telling if it shifts the probability of the fault this far, and is as strong as one
+# that about four faulty texts have and no others.
+_MIN_SHIFT, _MIN_STRENGTH = 0.25, 1.5
+
+# So many of the strongest are used even if they aren't telling, since they may be so together.
+_MIN_BUCKETS = 192
+
 # A token is typical of abuse if at least so many toxic texts have it, and that share of them, and
-# if of all texts that have it this share is toxic. The commonest are taken, up to the last number.
-_MIN_REPORTS, _MIN_REPORT_SHARE, _MIN_PRECISION, _MAX_REPORTED = 4, 0.01, 0.8, 10_000
+# if of all texts that have it this share is toxic. So the list is at most as long as a hundred texts.
+_MIN_REPORTS, _MIN_REPORT_SHARE, _MIN_PRECISION = 4, 0.01, 0.8
 
 # A token's bucket is the top 26 bits of its hash.
 _BUCKET_MASK = np.uint64((1 << 64) - (1 << 38))
@@ -62,9 +69,8 @@ class Scorer:
     weights: np.ndarray
 
     def __call__(self, texts: list[bytes]) -> np.ndarray:
-        return sigmoid(
-            _features(self.fault(texts), self.buckets) @ self.weights[:-1] + self.weights[-1]
-        )
+        features = _features(self.fault(texts), self.buckets)
+        return sigmoid(features @ self.weights[:-1] + self.weights[-1])
 
 
 @dataclass(frozen=True)
@@ -104,10 +110,7 @@ class QualityClassifier:
 
 
 def train_classifier(
-    docs: DataFrame,
-    reviews: DataFrame | None = None,
-    training_texts: int = TRAINING_TEXTS,
-    max_features: int = MAX_FEATURES,
+    docs: DataFrame, reviews: DataFrame | None = None, training_texts: int = TRAINING_TEXTS
 ) -> QualityClassifier:
     """Learn from the documents' texts. Without any words in them, every score is one half.
 
@@ -120,7 +123,7 @@ def train_classifier(
         faults = [Junk, partial(Abuse, reported=reported)]
         sample = materialize(_sample(texts, training_texts))
         label_models = _fit_label_models(texts, faults)
-        scorers = [_fit_scorer(sample, *both, max_features) for both in zip(faults, label_models)]
+        scorers = [_fit_scorer(sample, *both) for both in zip(faults, label_models)]
     return QualityClassifier(*scorers)
 
 
@@ -151,8 +154,8 @@ def _reported_tokens(docs: DataFrame, reviews: DataFrame, max_reviews: int) -> n
     typical = (
         frequent.join(harmless_uses, "token", "left")
         .where(f"reports >= {_MIN_PRECISION} * (reports + coalesce(harmless, 0))")
-        .orderBy(F.desc("reports"), "token")
-        .take(_MAX_REPORTED)
+        .select("token")
+        .collect()
     )
     return np.sort(np.array([row.token for row in typical], np.int64).view(np.uint64))
 
@@ -185,24 +188,37 @@ def _sample(texts: DataFrame, size: int) -> DataFrame:
     return hashed.where(F.col("hash") <= last_hash).dropDuplicates(["hash"])
 
 
-def _fit_scorer(sample: DataFrame, fault: Fault, labels: LabelModel, max_features: int) -> Scorer:
-    buckets = _best_buckets(sample, fault, labels, max_features)
+def _fit_scorer(sample: DataFrame, fault: Fault, labels: LabelModel) -> Scorer:
+    buckets = _useful_buckets(sample, fault, labels)
+    weights = fit_logistic(*_examples(sample, fault, labels, buckets), _RIDGE)
+    return Scorer(fault, dict(zip(fault([]).votes(), labels.accuracies.tolist())), buckets, weights)
+
+
+def _examples(
+    sample: DataFrame, fault: Fault, labels: LabelModel, buckets: np.ndarray
+) -> tuple[SparseMatrix, np.ndarray]:
+    """The features and the posterior label of each text, in the order of the texts' hashes."""
 
     def examples(block: pa.Array) -> pa.Array:
         signals = fault(as_bytes(block))
-        rows = np.column_stack([_features(signals, buckets), labels.posterior(_votes(signals))])
-        return list_array(np.arange(len(rows) + 1) * rows.shape[1], rows.astype(np.float32).ravel())
+        features = _features(signals, buckets)
+        bounds = offsets_of(np.bincount(features.rows, minlength=len(block)))
+        return struct_array(
+            columns=list_array(bounds, features.columns.astype(np.int32)),
+            values=list_array(bounds, features.values.astype(np.float32)),
+            label=labels.posterior(_votes(signals)).astype(np.float32),
+        )
 
-    example = text_function(examples, "array<float>")("text")
-    table = sample.select("hash", example.alias("row")).toArrow()
-    rows = table.sort_by("hash")["row"].combine_chunks().flatten().to_numpy()
-    rows = rows.reshape(-1, len(buckets) + 1)
-    accuracies = dict(zip(fault([]).votes(), labels.accuracies.tolist()))
-    return Scorer(fault, accuracies, buckets, fit_logistic(rows[:, :-1], rows[:, -1], _RIDGE))
+    example = text_function(examples, "columns array<int>, values array<float>, label float")
+    table = sample.select("hash", example("text").alias("one")).select("hash", "one.*").toArrow()
+    _, columns, values, posteriors = (c.combine_chunks() for c in table.sort_by("hash").columns)
+    cells = columns.value_parent_indices(), columns.flatten(), values.flatten()
+    features = SparseMatrix(*(part.to_numpy() for part in cells), (len(table), len(buckets)))
+    return features, posteriors.to_numpy()
 
 
-def _best_buckets(sample: DataFrame, fault: Fault, labels: LabelModel, count: int) -> np.ndarray:
-    """The buckets whose values go most closely with the posterior labels, sorted."""
+def _useful_buckets(sample: DataFrame, fault: Fault, labels: LabelModel) -> np.ndarray:
+    """The buckets whose values go closely with the posterior labels, sorted."""
 
     def evidence(block: pa.Array) -> dict:
         signals = fault(as_bytes(block))
@@ -213,17 +229,23 @@ def _best_buckets(sample: DataFrame, fault: Fault, labels: LabelModel, count: in
         return {
             "bucket": (tokens[starts] & _BUCKET_MASK).view(np.int64),
             "agreement": np.add.reduceat(values * surprise[texts], starts),
+            "mass": np.add.reduceat(values, starts),
             "size": np.add.reduceat(values**2, starts),
         }
 
-    best = (
-        summarise_blocks(sample, evidence, "bucket bigint, agreement double, size double")
+    fields = "bucket bigint, agreement double, mass double, size double"
+    tested = materialize(
+        summarise_blocks(sample, evidence, fields)
         .groupBy("bucket")
-        .agg(F.expr("round(abs(sum(agreement)) / sqrt(sum(size) + 1), 6) AS strength"))
-        .orderBy(F.desc("strength"), "bucket")
-        .take(count)
+        .agg(
+            F.expr("round(abs(sum(agreement)) / sqrt(sum(size) + 1), 6) AS strength"),
+            F.expr(f"round(abs(sum(agreement)) / sum(mass), 6) >= {_MIN_SHIFT} AS shifts"),
+        )
     )
-    return np.sort(np.array([row.bucket for row in best], np.int64).view(np.uint64))
+    telling = tested.where(f"shifts AND strength >= {_MIN_STRENGTH}")
+    strongest = tested.orderBy(F.desc("strength"), "bucket").limit(_MIN_BUCKETS)
+    buckets = telling.union(strongest).select("bucket").toArrow()["bucket"]
+    return np.unique(buckets.to_numpy().view(np.uint64))
 
 
 def _uses(signals: Junk | Abuse) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -240,10 +262,12 @@ def _votes(signals: Junk | Abuse) -> np.ndarray:
     return np.column_stack(list(signals.votes().values()))
 
 
-def _features(signals: Junk | Abuse, buckets: np.ndarray) -> np.ndarray:
+def _features(signals: Junk | Abuse, buckets: np.ndarray) -> SparseMatrix:
     """One row per text and one column per bucket."""
     words = signals.words
     found, columns = SortedKeys(buckets).find(signals.tokens().ravel() & _BUCKET_MASK)
-    cells = words.owners()[found % max(len(words), 1)] * len(buckets) + columns
-    uses = np.bincount(cells, minlength=len(words.texts) * len(buckets))
-    return signals.value(uses.reshape(len(words.texts), len(buckets)), words.counts[:, None])
+    cells = np.sort(words.owners()[found % max(len(words), 1)] * len(buckets) + columns)
+    bounds = run_bounds(cells)
+    texts, columns = np.divmod(cells[bounds[:-1]], len(buckets))
+    values = signals.value(np.diff(bounds), words.counts[texts])
+    return SparseMatrix(texts, columns, values, (len(words.texts), len(buckets)))

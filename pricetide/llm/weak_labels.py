@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -10,6 +11,7 @@ import numpy as np
 _PRIOR_RIGHT, _PRIOR_WRONG = 8.0, 2.0
 
 _TOLERANCE = 1e-7
+_STEP_PRECISION = 0.05
 _MAX_EM_STEPS = 500
 _MAX_NEWTON_STEPS = 50
 
@@ -42,22 +44,48 @@ class LabelModel:
         return sigmoid(_logit(self.prevalence) + votes @ _logit(self.accuracies))
 
 
-def fit_logistic(features: np.ndarray, targets: np.ndarray, ridge: float) -> np.ndarray:
-    """Weights, and last a bias, that minimise the cross entropy with probabilities as targets."""
-    design = np.column_stack([features, np.ones(len(features))])
-    weights = np.zeros(design.shape[1])
+@dataclass(frozen=True)
+class SparseMatrix:
+    """The cells that aren't zero, row by row. It multiplies with a vector on either side."""
+
+    rows: np.ndarray
+    columns: np.ndarray
+    values: np.ndarray
+    shape: tuple[int, int]
+
+    # Makes NumPy leave ``vector @ matrix`` to this class.
+    __array_ufunc__ = None
+
+    def __matmul__(self, vector: np.ndarray) -> np.ndarray:
+        return np.bincount(self.rows, self.values * vector[self.columns], self.shape[0])
+
+    def __rmatmul__(self, vector: np.ndarray) -> np.ndarray:
+        return np.bincount(self.columns, self.values * vector[self.rows], self.shape[1])
+
+
+def fit_logistic(
+    features: np.ndarray | SparseMatrix, targets: np.ndarray, ridge: float
+) -> np.ndarray:
+    """Weights, and last a bias, that minimise the cross entropy with probabilities as targets.
+
+    Newton steps are found by conjugate gradients, so no matrix of features by features is formed.
+    """
+    weights = np.zeros(features.shape[1] + 1)
+
+    def margins(at: np.ndarray) -> np.ndarray:
+        return features @ at[:-1] + at[-1]
+
+    def per_weight(per_row: np.ndarray, at: np.ndarray) -> np.ndarray:
+        return np.append(per_row @ features, per_row.sum()) + ridge * at
 
     def loss(at: np.ndarray) -> float:
-        margins = design @ at
-        return np.sum(np.logaddexp(0, margins) - targets * margins) + ridge / 2 * at @ at
+        scores = margins(at)
+        return np.sum(np.logaddexp(0, scores) - targets * scores) + ridge / 2 * at @ at
 
     for _ in range(_MAX_NEWTON_STEPS):
-        predicted = sigmoid(design @ weights)
-        gradient = (predicted - targets) @ design + ridge * weights
-        curvature = (
-            (design.T * (predicted * (1 - predicted))) @ design + ridge * np.eye(len(weights))
-        )
-        step = np.linalg.solve(curvature, gradient)
+        predicted = sigmoid(margins(weights))
+        gradient, variances = per_weight(predicted - targets, weights), predicted * (1 - predicted)
+        step = _solve(lambda way: per_weight(variances * margins(way), way), gradient)
         if gradient @ step < _TOLERANCE:
             break
         current = loss(weights)
@@ -67,6 +95,20 @@ def fit_logistic(features: np.ndarray, targets: np.ndarray, ridge: float) -> np.
     return weights
 
 
+def _solve(multiply: Callable[[np.ndarray], np.ndarray], product: np.ndarray) -> np.ndarray:
+    """Roughly the vector that a positive definite map turns into ``product``."""
+    solution, residual, direction = np.zeros_like(product), product, product
+    error = product @ product
+    good_enough = _STEP_PRECISION**2 * error
+    while error > good_enough:
+        image = multiply(direction)
+        length = error / (direction @ image)
+        solution, residual = solution + length * direction, residual - length * image
+        earlier_error, error = error, residual @ residual
+        direction = residual + error / earlier_error * direction
+    return solution
+
+
 def sigmoid(margins: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -margins))
 

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import random
+import string
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from pricetide.llm.quality import train_classifier
 from pricetide.llm.queries import read_table
-from pricetide.llm.weak_labels import LabelModel, fit_logistic, sigmoid
-from tests.llm.corpus import awkward_rows, documents, rows_of, with_clashing_columns
+from pricetide.llm.weak_labels import LabelModel, SparseMatrix, fit_logistic, sigmoid
+from tests.llm.corpus import awkward_rows, documents, prose, rows_of, with_clashing_columns
 
 
 @pytest.fixture(scope="module")
@@ -40,6 +43,16 @@ def test_soft_targets_give_back_the_weights_that_made_them():
     assert fit_logistic(features, targets, ridge=1e-6) == pytest.approx([2, -1, 0, 0.5], abs=1e-3)
 
 
+def test_a_sparse_matrix_is_fitted_like_its_dense_form():
+    draw = np.random.default_rng(2)
+    dense = draw.normal(size=(300, 20)) * (draw.random((300, 20)) < 0.1)
+    dense[-1], dense[:, -1] = 0, 0
+    sparse = SparseMatrix(*np.nonzero(dense), dense[dense != 0], dense.shape)
+    targets = draw.random(300)
+    expected = fit_logistic(dense, targets, ridge=0.1)
+    assert fit_logistic(sparse, targets, ridge=0.1) == pytest.approx(expected, abs=1e-6)
+
+
 def test_held_out_documents_are_judged_as_their_labels_say(spark, large_dir, classifier):
     held_out = read_table(spark, large_dir, "documents").where("doc_id % 2 = 1")
     labels = read_table(spark, large_dir, "labels").withColumnRenamed("quality", "good")
@@ -51,6 +64,24 @@ def test_held_out_documents_are_judged_as_their_labels_say(spark, large_dir, cla
     assert rates.junk_caught > 0.95 and rates.abuse_caught > 0.95 and rates.clean_kept > 0.99, rates
 
 
+def test_a_wide_vocabulary_of_abuse_is_learnt_whole(spark):
+    # Random letters, made up for the test, stand for the insults of some language.
+    draw = random.Random(3)
+    insults = ["".join(draw.choices(string.ascii_lowercase, k=9)) for _ in range(400)]
+
+    def corpus(ids: range, insults_per_text: int):
+        added = {n: draw.sample(insults, insults_per_text * (n % 4 == 0)) for n in ids}
+        return documents(spark, [(n, " ".join([prose(n, 40, 300), *added[n]])) for n in ids])
+
+    docs = corpus(range(6000), 10)
+    trained = train_classifier(docs, docs.selectExpr("doc_id", "int(doc_id % 4 = 0) AS toxic"))
+    rates = trained.score(corpus(range(6000, 8000), 8)).selectExpr(
+        "avg(int(toxicity > 0.5)) FILTER (WHERE doc_id % 4 = 0) AS caught",
+        "avg(int(toxicity > 0.5)) FILTER (WHERE doc_id % 4 != 0) AS wronged",
+    ).first()
+    assert rates.caught > 0.99 and rates.wronged == 0, rates
+
+
 def test_awkward_rows_are_scored_and_filtered_with_their_columns(spark, classifier):
     docs = with_clashing_columns(documents(spark, awkward_rows()), "quality", "keep", "verdict")
     scores = classifier.score(docs).collect()
