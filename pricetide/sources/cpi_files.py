@@ -23,7 +23,7 @@ from pricetide.operators.relational import union_all
 from pricetide.runtime.session import empty_frame, run_together
 from pricetide.schemas import DOUBLE, LONG, TEXT, schema_of
 from pricetide.sources.deliveries import ROW_POSITION, Delivery, write_delivery
-from pricetide.sources.formats import CSV_OPTIONS
+from pricetide.sources.formats import CSV_OPTIONS, read_by_header
 
 ENCODING = "GBK"
 CATEGORIES_FILE = "categories.csv"
@@ -32,7 +32,6 @@ PRICES_FOLDER = "daily_price"
 
 # Records are single lines unless a file proves otherwise, so Spark can split it between tasks.
 _OPTIONS = {**CSV_OPTIONS, "encoding": ENCODING, "multiLine": "false"}
-_ENDS_INSIDE_QUOTES = r'''^(?:(?:"(?:[^"]++|"")*+"|(?!"))[^,]*+,)*+"(?:[^"]++|"")*+\z'''
 
 _PRICE_COLUMNS = ("product_id", "price")
 _NO_PRICES = schema_of(row_seq=LONG, file_name=TEXT, product_id=TEXT, price=DOUBLE)
@@ -70,9 +69,7 @@ def read_master(spark: SparkSession, path: str) -> DataFrame:
     Only a master with line breaks inside quoted fields has to be parsed one whole file per task.
     """
     _allow_encoding(spark)
-    open_ended = spark.read.text(path).where(F.col("value").rlike(_ENDS_INSIDE_QUOTES))
-    spans_lines = not open_ended.isEmpty()
-    master = spark.read.options(**_OPTIONS).csv(path, enforceSchema=False, multiLine=spans_lines)
+    master = read_by_header(spark, path, encoding=ENCODING)
     typed = {
         **{name: _plain_id(name) for name in ("product_id", "category_id", "parent_id")},
         "weight": F.expr("try_cast(weight AS double)"),

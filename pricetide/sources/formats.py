@@ -26,6 +26,19 @@ CSV_OPTIONS = {
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss[.SSSSSS]",
 }
 _JSON_OPTIONS = {"ignoreNullFields": "false"}
+_ENDS_INSIDE_QUOTES = r'''^(?:(?:"(?:[^"]++|"")*+"|(?!"))[^,]*+,)*+"(?:[^"]++|"")*+\z'''
+
+
+def read_by_header(spark: SparkSession, path: str, **options: str) -> DataFrame:
+    """CSV files that share a header, as text columns.
+
+    Spark splits the files between tasks, unless some quoted field has a line break: only then does
+    it take the start of a file to know where its records begin.
+    """
+    lines = spark.read.options(**options).text(path)
+    spans_lines = not lines.where(F.col("value").rlike(_ENDS_INSIDE_QUOTES)).isEmpty()
+    reader = spark.read.options(**{**CSV_OPTIONS, **options})
+    return reader.csv(path, enforceSchema=False, multiLine=spans_lines)
 
 
 def replace_output(rows: DataFrame, folder: str, file_format: str, **options: str) -> None:

@@ -12,7 +12,7 @@ from pricetide.operators.quality import assumed, conform_quotes
 from pricetide.operators.skew import join_lookup
 from pricetide.runtime.scratch import materialize
 from pricetide.schemas import DELIVERED_QUOTES
-from pricetide.sources.formats import CSV_OPTIONS
+from pricetide.sources.formats import read_by_header
 
 
 def read_quotes(spark: SparkSession, path: str, file_format: str = "parquet") -> DataFrame:
@@ -24,9 +24,7 @@ def read_quotes(spark: SparkSession, path: str, file_format: str = "parquet") ->
 
 def _read_csv(spark: SparkSession, path: str) -> DataFrame:
     """Columns are bound by header name. Apart from price and sales, unfit values become null."""
-    texts = spark.read.options(**CSV_OPTIONS).csv(
-        path, enforceSchema=False, recursiveFileLookup=True
-    )
+    texts = read_by_header(spark, path, recursiveFileLookup="true")
     if "ingest_seq" not in texts.columns:
         texts = _number_in_file_order(texts)
     present = (field for field in DELIVERED_QUOTES if field.name in texts.columns)
@@ -58,10 +56,16 @@ def _refuse_words(texts: DataFrame, numbers: Mapping[str, Column]) -> None:
 def _number_in_file_order(scan: DataFrame) -> DataFrame:
     """Add ``ingest_seq`` by file path and then by row, without sorting the rows themselves."""
     rows = materialize(
-        scan.selectExpr("*", "_metadata.file_path AS _path", "monotonically_increasing_id() AS _id")
+        scan.selectExpr(
+            "*",
+            "_metadata.file_path AS _path",
+            "_metadata.file_block_start AS _start",
+            "monotonically_increasing_id() AS _id",
+        )
     )
-    files = rows.groupBy("_path").agg(F.expr("count(*) AS size"), F.expr("max(_id) AS last_id"))
-    shift = F.sum("size").over(Window.orderBy("_path")) - F.col("last_id")
-    shifts = materialize(files.select("_path", shift.alias("_shift")))
+    split = ["_path", "_start"]
+    splits = rows.groupBy(split).agg(F.expr("count(*) AS size"), F.expr("max(_id) AS last_id"))
+    shift = F.sum("size").over(Window.orderBy(split)) - F.col("last_id")
+    shifts = materialize(splits.select(*split, shift.alias("_shift")))
     number = assumed(F.expr("_id + _shift"), "ingest_seq")
-    return join_lookup(rows, shifts, ["_path"]).select("*", number)
+    return join_lookup(rows, shifts, split).select("*", number)

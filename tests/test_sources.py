@@ -96,6 +96,20 @@ def test_csv_quotes_are_numbered_by_file_and_row(spark, tmp_path):
     assert rows(quotes, "ingest_seq", "price") == [(1, 3.0), (2, 2.0), (3, None), (4, 1.0)]
 
 
+@pytest.mark.parametrize(("name", "is_split"), [('a "b", c', True), ("two\nlines", False)])
+def test_a_large_quote_file_is_split_unless_a_field_spans_lines(spark, tmp_path, name, is_split):
+    (tmp_path / "june").mkdir()
+    with open(tmp_path / "june" / "a.csv", "w", encoding="utf-8-sig", newline="") as file:
+        records = [[n, 1, "web", "b", "sub", "c1", name, "A", "2023-06-01"] for n in range(1, 501)]
+        csv.writer(file).writerows([reversed(schemas.REQUIRED_QUOTE_COLUMNS), *records])
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": 4096}):
+        texts = formats.read_by_header(spark, f"{tmp_path}/june")
+        assert (texts.select(F.spark_partition_id()).distinct().count() > 1) == is_split
+        quotes = read_quotes(spark, str(tmp_path), "csv")
+    expected = [(number, number, name) for number in range(1, 501)]
+    assert sorted(rows(quotes, "ingest_seq", "sales", "product_name")) == expected
+
+
 @pytest.mark.parametrize("file_format", ["parquet", "csv"])
 def test_replacing_days_empties_those_without_rows_and_spares_others(spark, tmp_path, file_format):
     table = DayTable(spark, str(tmp_path), DATED, file_format)
