@@ -119,37 +119,52 @@ def capture_index(records: DataFrame) -> DataFrame:
 
     Damage, and a revisit whose response is missing or has another digest, give a ``problem``.
     """
+    return _captures(records.drop("payload"), "payload_bytes").select(
+        "page_id",
+        "url",
+        "record_type",
+        "archive",
+        "offset",
+        "payload_bytes",
+        "payload_digest",
+        "refers_to",
+        "problem",
+    )
+
+
+def restore_pages(records: DataFrame) -> DataFrame:
+    """Per response or revisit: ``page_id``, ``url``, the whole ``html`` and any ``problem``.
+
+    The records must have been read with their payloads. A revisit gets the html of its response.
+    Bytes that aren't UTF-8 are replaced, html written as null comes back empty, and it is null
+    where ``capture_index`` has a problem. Repeated records give repeated rows.
+    """
+    html = "if(problem IS NULL, make_valid_utf8(CAST(payload AS STRING)), NULL) AS html"
+    return _captures(records, "payload").selectExpr("page_id", "url", html, "problem")
+
+
+def _captures(records: DataFrame, inherited: str) -> DataFrame:
+    """Responses, damage, and revisits with the ``inherited`` column of their response."""
     captures = materialize(
         records.where("record_type IN ('response', 'revisit') OR problem IS NOT NULL")
         .withColumn("page_id", F.expr("try_cast(headers['page-id'] AS BIGINT)"))
-        .drop("headers", "payload")
+        .drop("headers")
     )
     responses = (
         captures.where("record_type = 'response' AND problem IS NULL")
         .groupBy(F.col("record_id").alias("refers_to_record"), "payload_digest")
-        .agg(F.min("page_id").alias("refers_to"), F.min("payload_bytes").alias("original_bytes"))
+        .agg(F.min("page_id").alias("refers_to"), F.min(inherited).alias("original"))
     )
     revisits = (
         captures.where("record_type = 'revisit'")
         .join(responses, ["refers_to_record", "payload_digest"], "left")
-        .withColumn("payload_bytes", F.col("original_bytes"))
+        .withColumn(inherited, F.col("original"))
         .withColumn(
-            "problem",
-            F.expr("coalesce(problem, if(original_bytes IS NULL, 'no such response', NULL))"),
+            "problem", F.expr("coalesce(problem, if(original IS NULL, 'no such response', NULL))")
         )
     )
     others = captures.where("record_type IS DISTINCT FROM 'revisit'")
-    return others.unionByName(revisits, allowMissingColumns=True).select(
-        "page_id",
-        "url",
-        "record_type",
-        "archive",
-        "offset",
-        "payload_bytes",
-        "payload_digest",
-        "refers_to",
-        "problem",
-    )
+    return others.unionByName(revisits, allowMissingColumns=True)
 
 
 def _record(capture: dict, date: str) -> bytes:

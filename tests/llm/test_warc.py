@@ -11,7 +11,7 @@ from datetime import datetime, timezone
 
 import pytest
 
-from pricetide.llm.warc import capture_index, read_warc, write_warc
+from pricetide.llm.warc import capture_index, read_warc, restore_pages, write_warc
 from pricetide.llm.warc_format import digest, format_record, gzip_member, read_records
 from tests.llm.corpus import pages, prose, rows_of, with_clashing_columns
 
@@ -65,6 +65,18 @@ def test_copies_revisit_the_smallest_id_and_keep_its_size_and_digest(spark, arch
     assert digest(b"") == "sha1:3I42H3S6NNFQ2MSVX7XZKYAYSCX5QBYJ"
 
 
+def test_pages_are_restored_from_responses_and_revisits(spark, archives):
+    records = read_warc(spark, str(archives))
+    restored = restore_pages(records).selectExpr("page_id", "md5(html)", "problem")
+    assert rows_of(restored) == Counter(
+        (page_id, hashlib.md5((html or "").encode()).hexdigest(), None)
+        for page_id, _, html in PAGES
+    )
+    orphans = restore_pages(records.where("record_type = 'revisit'"))
+    assert rows_of(orphans, "html", "problem") == {(None, "no such response"): 3}
+    assert restore_pages(records.where("false")).collect() == []
+
+
 @pytest.mark.parametrize("direct", [False, True])
 def test_payloads_come_back_byte_for_byte(spark, archives, direct):
     responses = read_warc(spark, str(archives), direct=direct).where("record_type = 'response'")
