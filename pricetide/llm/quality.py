@@ -42,17 +42,17 @@ TRAINING_TEXTS = 20_000
 
 _RIDGE = 0.1
 
-# A bucket is telling if it shifts the probability of the fault this far, and is as strong as one
-# that about four faulty texts have and no others.
-_MIN_SHIFT, _MIN_STRENGTH = 0.25, 1.5
-
-# So many of the strongest are used even if they aren't telling, since they may be so together.
-_MIN_BUCKETS = 192
-
 # A token is typical of abuse if at least so many toxic texts have it, and that share of them, and
 # if of all texts that have it this share is toxic. So the list is at most as long as a hundred texts.
 _MIN_REPORTS, _MIN_REPORT_SHARE, _MIN_PRECISION = 4, 0.01, 0.8
 
+# A bucket is telling if it is as precise as that, and as strong as one that about four faulty texts
+# have and no others. Less precise ones would add up by chance in long, harmless texts.
+_MIN_STRENGTH = 1.5
+
+# So many of the strongest are used even if they aren't telling, since they may be so together.
+_MIN_BUCKETS = 192
+
 # A token's bucket is the top 26 bits of its hash.
 _BUCKET_MASK = np.uint64((1 << 64) - (1 << 38))
 
@@ -234,15 +234,16 @@ def _useful_buckets(sample: DataFrame, fault: Fault, labels: LabelModel) -> np.n
         }
 
     fields = "bucket bigint, agreement double, mass double, size double"
+    precision = f"round({labels.prevalence} + sum(agreement) / sum(mass), 6)"
     tested = materialize(
         summarise_blocks(sample, evidence, fields)
         .groupBy("bucket")
         .agg(
             F.expr("round(abs(sum(agreement)) / sqrt(sum(size) + 1), 6) AS strength"),
-            F.expr(f"round(abs(sum(agreement)) / sum(mass), 6) >= {_MIN_SHIFT} AS shifts"),
+            F.expr(f"{precision} >= {_MIN_PRECISION} AS is_precise"),
         )
     )
-    telling = tested.where(f"shifts AND strength >= {_MIN_STRENGTH}")
+    telling = tested.where(f"is_precise AND strength >= {_MIN_STRENGTH}")
     strongest = tested.orderBy(F.desc("strength"), "bucket").limit(_MIN_BUCKETS)
     buckets = telling.union(strongest).select("bucket").toArrow()["bucket"]
     return np.unique(buckets.to_numpy().view(np.uint64))
