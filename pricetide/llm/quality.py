@@ -42,9 +42,9 @@ TRAINING_TEXTS = 20_000
 
 _RIDGE = 0.1
 
-# A token is typical of abuse if at least so many toxic texts have it, and that share of them, and
-# if of all texts that have it this share is toxic. So the list is at most as long as a hundred texts.
-_MIN_REPORTS, _MIN_REPORT_SHARE, _MIN_PRECISION = 4, 0.01, 0.8
+# A token is typical of abuse if at least so many toxic texts have it, and if of all texts that have
+# it this share is toxic. Texts without the token have no say, however many they are.
+_MIN_REPORTS, _MIN_PRECISION = 4, 0.8
 
 # A bucket is telling if it is as precise as that, and as strong as one that about four faulty texts
 # have and no others. Less precise ones would add up by chance in long, harmless texts.
@@ -115,11 +115,11 @@ def train_classifier(
     """Learn from the documents' texts. Without any words in them, every score is one half.
 
     The built-in word lists of abuse are English. ``reviews`` (``doc_id``, ``toxic`` 0 or 1) adds a
-    labeller for any language, whose list is mined from at most ``training_texts`` reviewed ids.
+    labeller for any language, whose list is mined from all the reviewed texts.
     """
     texts = docs.select("text").where(F.col("text").rlike(r"[^ \t-\r]"))
     with scratch_scope(docs.sparkSession):
-        reported = NO_TOKENS if reviews is None else _reported_tokens(docs, reviews, training_texts)
+        reported = NO_TOKENS if reviews is None else _reported_tokens(docs, reviews)
         faults = [Junk, partial(Abuse, reported=reported)]
         sample = materialize(_sample(texts, training_texts))
         label_models = _fit_label_models(texts, faults)
@@ -127,7 +127,7 @@ def train_classifier(
     return QualityClassifier(*scorers)
 
 
-def _reported_tokens(docs: DataFrame, reviews: DataFrame, max_reviews: int) -> np.ndarray:
+def _reported_tokens(docs: DataFrame, reviews: DataFrame) -> np.ndarray:
     """The sorted tokens that are typical of the documents found toxic."""
 
     def count_holders(block: pa.Array) -> dict:
@@ -138,16 +138,13 @@ def _reported_tokens(docs: DataFrame, reviews: DataFrame, max_reviews: int) -> n
     def tokens_of(texts: DataFrame) -> DataFrame:
         return summarise_blocks(texts, count_holders, "token bigint, texts bigint")
 
-    verdicts = reviews.groupBy("doc_id").agg(F.expr("max(boolean(toxic)) AS toxic")).dropna()
-    chosen = F.broadcast(verdicts.orderBy(F.xxhash64("doc_id")).limit(max_reviews))
-    reviewed = docs.select("doc_id", "text").join(chosen, "doc_id")
-    reviewed = materialize(reviewed.groupBy("text").agg(F.max("toxic").alias("toxic")))
+    reviewed = _reviewed_texts(docs, reviews)
     toxic, harmless = reviewed.where("toxic"), reviewed.where("NOT toxic")
     frequent = materialize(
         tokens_of(toxic)
         .groupBy("token")
         .agg(F.sum("texts").alias("reports"))
-        .where(F.col("reports") >= max(_MIN_REPORTS, _MIN_REPORT_SHARE * toxic.count()))
+        .where(F.col("reports") >= _MIN_REPORTS)
     )
     harmless_uses = join_lookup(tokens_of(harmless), frequent, ["token"], "left_semi")
     harmless_uses = harmless_uses.groupBy("token").agg(F.sum("texts").alias("harmless"))
@@ -155,9 +152,34 @@ def _reported_tokens(docs: DataFrame, reviews: DataFrame, max_reviews: int) -> n
         frequent.join(harmless_uses, "token", "left")
         .where(f"reports >= {_MIN_PRECISION} * (reports + coalesce(harmless, 0))")
         .select("token")
-        .collect()
+        .toArrow()
     )
-    return np.sort(np.array([row.token for row in typical], np.int64).view(np.uint64))
+    return np.sort(typical["token"].to_numpy().view(np.uint64))
+
+
+def _reviewed_texts(docs: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Each reviewed ``text`` once, ``toxic`` if any of its copies was found so.
+
+    Hashes pick one row per text, so that texts needn't be shuffled to meet their copies.
+    """
+    verdicts = reviews.groupBy("doc_id").agg(F.expr("max(boolean(toxic)) AS toxic")).dropna()
+    key = F.xxhash64("doc_id", "text").alias("key")
+    picked = materialize(
+        docs.select("doc_id", key, F.xxhash64("text").alias("hash"))
+        .join(verdicts, "doc_id")
+        .groupBy("hash", "key")
+        .agg(F.max("toxic").alias("toxic"), F.count("*").alias("rows"))
+        .groupBy("hash")
+        .agg(
+            F.min("key").alias("key"),
+            F.min_by("rows", "key").alias("rows"),
+            F.max("toxic").alias("toxic"),
+        )
+        .drop("hash")
+    )
+    reviewed = join_lookup(docs.select(key, "text"), picked, ["key"])
+    repeated = reviewed.where("rows > 1").distinct()
+    return reviewed.where("rows = 1").union(repeated).select("text", "toxic")
 
 
 def _fit_label_models(texts: DataFrame, faults: list[Fault]) -> list[LabelModel]:
@@ -218,7 +240,10 @@ def _examples(
 
 
 def _useful_buckets(sample: DataFrame, fault: Fault, labels: LabelModel) -> np.ndarray:
-    """The buckets whose values go closely with the posterior labels, sorted."""
+    """The buckets whose values go closely with the posterior labels, sorted.
+
+    Whether one is telling depends on its own texts alone, not on how common the fault is elsewhere.
+    """
 
     def evidence(block: pa.Array) -> dict:
         signals = fault(as_bytes(block))
@@ -234,16 +259,17 @@ def _useful_buckets(sample: DataFrame, fault: Fault, labels: LabelModel) -> np.n
         }
 
     fields = "bucket bigint, agreement double, mass double, size double"
-    precision = f"round({labels.prevalence} + sum(agreement) / sum(mass), 6)"
+    faulty_mass = f"(sum(agreement) + {labels.prevalence} * sum(mass))"
     tested = materialize(
         summarise_blocks(sample, evidence, fields)
         .groupBy("bucket")
         .agg(
             F.expr("round(abs(sum(agreement)) / sqrt(sum(size) + 1), 6) AS strength"),
-            F.expr(f"{precision} >= {_MIN_PRECISION} AS is_precise"),
+            F.expr(f"round({faulty_mass} / sqrt(sum(size) + 1), 6) AS own_strength"),
+            F.expr(f"round({faulty_mass} / sum(mass), 6) >= {_MIN_PRECISION} AS is_precise"),
         )
     )
-    telling = tested.where(f"is_precise AND strength >= {_MIN_STRENGTH}")
+    telling = tested.where(f"is_precise AND own_strength >= {_MIN_STRENGTH}")
     strongest = tested.orderBy(F.desc("strength"), "bucket").limit(_MIN_BUCKETS)
     buckets = telling.union(strongest).select("bucket").toArrow()["bucket"]
     return np.unique(buckets.to_numpy().view(np.uint64))

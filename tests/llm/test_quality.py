@@ -82,6 +82,37 @@ def test_a_wide_vocabulary_of_abuse_is_learnt_whole(spark):
     assert rates.caught > 0.99 and rates.wronged == 0, rates
 
 
+def test_a_minority_language_is_judged_beside_a_crowd_of_toxic_near_copies(spark):
+    # Random letters, made up for the test, stand for the words and insults of a small language.
+    draw = random.Random(4)
+    words = ["".join(draw.choices(string.ascii_lowercase, k=9)) for _ in range(160)]
+    insults, ordinary = words[:60], words[60:]
+
+    def minority(ids: range) -> list[tuple[int, str]]:
+        added = {n: draw.sample(insults, 8 * (n % 4 == 0)) for n in ids}
+        return [(n, " ".join(draw.choices(ordinary, k=30) + added[n])) for n in ids]
+
+    majority = [(n, prose(n, 40, 300)) for n in range(1000, 1300)]
+    crowd = [(n, f"{prose(0, 100, 300)} stupid idiot moron {n}") for n in range(2000, 6000)]
+    docs = documents(spark, minority(range(400)) + majority + crowd)
+    toxic = "int(doc_id >= 2000 OR doc_id < 400 AND doc_id % 4 = 0) AS toxic"
+    trained = train_classifier(docs, docs.selectExpr("doc_id", toxic))
+    scores = trained.score(documents(spark, minority(range(400, 800)))).collect()
+    assert {row.doc_id for row in scores if not row.keep} == set(range(400, 800, 4))
+
+
+def test_every_reviewed_text_counts_once_even_beyond_the_training_size(spark):
+    # The odd words are insults made up for the test.
+    rare = [(n, f"{prose(n, 20, 30)} zorblat quenvik") for n in (0, 1, 2, 3, 3)]
+    others = [(n, prose(n, 20, 30) + " stupid idiot" * (n % 2)) for n in range(4, 300)]
+    copies = [(n, "plimbor drazzek") for n in range(301, 311, 2)] * 4
+    docs = documents(spark, rare + others + copies)
+    reviews = docs.selectExpr("doc_id", "int(doc_id < 4 OR doc_id % 2 = 1) AS toxic")
+    abuse = train_classifier(docs, reviews, training_texts=30).abuse.fault
+    votes = abuse([b"zorblat quenvik", b"plimbor drazzek", b"w1 w2"]).votes()
+    assert votes["reported"].tolist() == [1, 0, 0]
+
+
 def test_awkward_rows_are_scored_and_filtered_with_their_columns(spark, classifier):
     docs = with_clashing_columns(documents(spark, awkward_rows()), "quality", "keep", "verdict")
     scores = classifier.score(docs).collect()
