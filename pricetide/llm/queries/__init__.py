@@ -65,8 +65,8 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document, its number of shingles, and the id and size of its group of near copies."""
-    return jaccard_join.similar_groups(read_table(spark, data_dir, "documents"))
+    """Per document, its numbers of shingles and links, and its near-copy group's id and size."""
+    return jaccard_join.similar_groups(read_table(spark, data_dir, "documents"), count_links=True)
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:

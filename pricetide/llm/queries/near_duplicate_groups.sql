@@ -25,6 +25,8 @@ WITH RECURSIVE docs AS (
     UNION
     SELECT doc_id, other FROM reachable JOIN links ON reached = one
 )
-SELECT doc_id, n_shingles, component_id, count(*) OVER (PARTITION BY component_id) AS component_size
+SELECT doc_id, n_shingles, component_id, count(*) OVER (PARTITION BY component_id) AS component_size,
+    coalesce(n_links, 0) AS n_links
 FROM sizes
 JOIN (SELECT doc_id, min(reached) AS component_id FROM reachable GROUP BY doc_id) USING (doc_id)
+LEFT JOIN (SELECT one AS doc_id, count(*) AS n_links FROM links GROUP BY one) USING (doc_id)

@@ -10,13 +10,15 @@ import sys
 from pathlib import Path
 
 import duckdb
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 import pricetide
 from pricetide.llm import queries
+from pricetide.llm.jaccard_join import BLOCK_SETS
 from pricetide.llm.warc_format import digest
-from tests.llm.corpus import rows_of
+from tests.llm.corpus import prose, rows_of
 
 DEFINED = [
     queries.benchmark_contamination,
@@ -41,6 +43,15 @@ def test_a_query_matches_its_sql(spark, medium_dir, query):
     assert sorted(rows_of(query(spark, medium_dir), *columns).elements()) == sorted(rows)
 
 
+def test_near_duplicate_groups_count_every_link_of_a_crowd(spark, tmp_path):
+    crowd = [f"{prose(1, 40)} ending{n}" for n in range(BLOCK_SETS + 44)]
+    texts = [*crowd, crowd[0], prose(2, 40), None]
+    docs = pa.table({"doc_id": range(len(texts)), "text": texts})
+    pq.write_table(docs, tmp_path / "documents.parquet")
+    groups = queries.near_duplicate_groups(spark, str(tmp_path)).orderBy("doc_id").collect()
+    assert [row.n_links for row in groups] == [len(crowd)] * (len(crowd) + 1) + [0, 0]
+
+
 def test_main_texts_are_the_articles_of_the_sample_pages(spark, medium_dir):
     expected = {}
     for page in sample_pages(medium_dir):
