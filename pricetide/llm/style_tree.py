@@ -210,6 +210,7 @@ def _weigh(nodes: list[dict], children: list[list[int]]) -> None:
 
     ``importance`` is the paper's composite importance and ``peak`` its maximum in the branch.
     ``titled`` says whether it has an informative title, and ``mass`` is its other information.
+    ``has_content`` says whether the markup calls any of its information content.
     """
     marks_content = any(node["mark"] == CONTENT and node["chars"] for node in nodes)
     weights = {CONTENT: 1, FURNITURE: 0, UNMARKED: _UNMARKED_WEIGHT if marks_content else 1}
@@ -227,10 +228,15 @@ def _weigh(nodes: list[dict], children: list[list[int]]) -> None:
         is_title = node["tag"] == title_tag and own > 0
         node["mass"] = (0 if is_title else own) + sum(child["mass"] for child in below)
         node["titled"] = is_title or any(child["titled"] for child in below)
+        is_content = node["mark"] == CONTENT and own > 0
+        node["has_content"] = is_content or any(child["has_content"] for child in below)
 
 
 def _main_branch(nodes: list[dict], children: list[list[int]]) -> int:
-    """Descend from the root for as long as one child holds all of the article."""
+    """Descend from the root for as long as one child holds all of the article.
+
+    Information that is marked as content is never left behind: its importance decides on it.
+    """
     main = 0
     while children[main] and nodes[main]["tag"] != "article":
         best = max(children[main], key=lambda number: nodes[number]["mass"])
@@ -241,11 +247,13 @@ def _main_branch(nodes: list[dict], children: list[list[int]]) -> int:
             break
         beside = {nodes[n]["tag"] for n in children[main] if n != best and nodes[n]["mass"]}
         continues_beside = nodes[best]["tag"] in beside - {"div", "td", "table"}
+        content_beside = any(nodes[n]["has_content"] for n in children[main] if n != best)
         enters_content = nodes[best]["mark"] == CONTENT != nodes[main]["mark"]
         has_own_prose = beside & PROSE_TAGS or nodes[main]["information"]
         if (
             nodes[best]["tag"] in PROSE_TAGS
             or continues_beside
+            or content_beside
             or (has_own_prose and not enters_content)
         ):
             break

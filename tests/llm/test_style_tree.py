@@ -110,6 +110,27 @@ def test_sections_lists_tables_and_quotations_belong_to_the_article(spark):
     assert sorted(rows_of(extract_main_text(pages(spark, crawl)), "page_id", "text")) == articles
 
 
+def test_an_article_spread_over_sibling_blocks_is_extracted_whole(spark):
+    layouts = {
+        "main": (60, "<main><div><h1>{}</h1><p>{}</p></div><div><p>{}</p></div>{extra}</main>"),
+        "tail": (8, '<div class="post"><div><h1>{}</h1><p>{}</p></div><div>{}</div>{extra}</div>'),
+        "untitled": (200, '<div id="story"><div><p>{}<p>{}</div><div><p>{}</div>{extra}</div>'),
+        "cells": (60, "<main><table><tr><td><h1>{}</h1><p>{}<td><p>{}</table>{extra}</main>"),
+        "parts": (60, '<div id="post"><h1>{}</h1><p>{}</div><div><p id="story">{}</div>{extra}'),
+    }
+    crawl, articles = [], {}
+    for host, (rest, layout) in layouts.items():
+        for number in range(4):
+            blocks = [letters(100 * number + n, size) for n, size in enumerate([5, 40, rest])]
+            noise = letters(100 * number + 9, 30)
+            extra = f'<div>{FIXED}</div><div><a href="/">{noise}</a></div><aside>{noise}</aside>'
+            url = f"http://{host}.test/{number}"
+            crawl.append((number, url, layout.format(*blocks, extra=extra)))
+            articles[url] = "\n".join(blocks)
+    found = extract_main_text(pages(spark, crawl)).collect()
+    assert {row.url: row.text for row in found} == articles
+
+
 def test_awkward_pages_and_copies_keep_their_text(spark):
     long_text = letters(1, 80_000)
     copy = "<div>Menu</div><article><h1>Same</h1><p>Same on every page.</p></article>"
