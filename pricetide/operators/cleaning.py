@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from pricetide.functions.numeric import is_positive
 from pricetide.operators.relational import keep_first
-from pricetide.operators.skew import Groups, Step, per_group
+from pricetide.operators.skew import Groups, Step, per_group, per_group_in_order
 from pricetide.schemas import QUOTE_KEY, SHOP_KEY, SKU_DAY_KEY
 from pricetide.settings import INDEX_PERIOD, SPIKE_FACTOR, Period
 
@@ -74,13 +74,16 @@ def clean_quotes(
     period: Period = INDEX_PERIOD,
     spike_factor: float = SPIKE_FACTOR,
     separately: Sequence[str] = (),
+    by_day: bool = False,
 ) -> DataFrame:
     """Clean quotes against their SKU's median for the day, keeping all their columns.
 
     Rows that differ in the ``separately`` columns, such as two deliveries of a day, don't affect
-    each other. Median, repeats and any later grouping by day and SKU share one shuffle.
+    each other. Median, repeats and any later grouping by day and SKU share one shuffle. With
+    ``by_day``, that shuffle gives each task a bounded number of quotes, of consecutive days.
     """
-    return _clean(quotes, period, SKU_DAY_KEY, spike_factor, separately).drop("median_price")
+    clean = _clean(quotes, period, SKU_DAY_KEY, spike_factor, separately, by_day)
+    return clean.drop("median_price")
 
 
 def clean_against_history(
@@ -152,17 +155,19 @@ def _clean(
     median_keys: Sequence[str],
     spike_factor: float,
     separately: Sequence[str] = (),
+    in_order: bool = False,
 ) -> DataFrame:
     def clean_groups(rows: DataFrame, groups: Groups) -> DataFrame:
         rows = groups.with_median(rows, "price", "median_price")
         return drop_repeats(rows.where(~is_spike(spike_factor)), separately)
 
-    return _per_valid_group(quotes, period, (*median_keys, *separately), clean_groups)
+    return _per_valid_group(quotes, period, (*median_keys, *separately), clean_groups, in_order)
 
 
 def _per_valid_group(
-    quotes: DataFrame, period: Period, keys: Sequence[str], step: Step
+    quotes: DataFrame, period: Period, keys: Sequence[str], step: Step, in_order: bool = False
 ) -> DataFrame:
     """Groups are sized with their invalid quotes, so that sizing reads only the key columns."""
     keyed = quotes.where(period.covers()).where("sku_id IS NOT NULL")
-    return per_group(valid_quotes(quotes, period), keys, step, sized_by=keyed)
+    grouped = per_group_in_order if in_order else per_group
+    return grouped(valid_quotes(quotes, period), keys, step, sized_by=keyed)

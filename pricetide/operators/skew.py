@@ -12,6 +12,7 @@ Both routes process every row and give the same exact result, so the choice only
 
 from __future__ import annotations
 
+import math
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
 
@@ -26,7 +27,17 @@ from pricetide.runtime.scratch import materialize
 HOT_GROUP_ROWS = "spark.pricetide.hotGroupRows"
 BROADCAST_ROWS = "spark.pricetide.broadcastRows"
 BROADCAST_BYTES = "spark.pricetide.broadcastBytes"
-_DEFAULTS = {HOT_GROUP_ROWS: 100_000, BROADCAST_ROWS: 1_000_000, BROADCAST_BYTES: 64 << 20}
+# Session setting: the rows that a task gets when groups are gathered in key order.
+TASK_ROWS = "spark.pricetide.taskRows"
+_DEFAULTS = {
+    HOT_GROUP_ROWS: 100_000,
+    BROADCAST_ROWS: 1_000_000,
+    BROADCAST_BYTES: 64 << 20,
+    TASK_ROWS: 400_000,
+}
+
+# Fewer rows than this aren't worth a task of their own, even on an idle core.
+_MIN_TASK_ROWS = 10_000
 
 # Bounds what the split route broadcasts. Any further group holds under 1/10,000 of the rows, a
 # fair share for one task, and takes the ordinary route.
@@ -53,6 +64,28 @@ def per_group(
     return ordinary.unionByName(step(rows.where(is_hot), SplitGroups(keys)))
 
 
+def per_group_in_order(
+    rows: DataFrame, keys: Sequence[str], step: Step, sized_by: DataFrame | None = None
+) -> DataFrame:
+    """``per_group`` that leaves each task a range of the keys, and has more tasks for more rows.
+
+    The result can be written by its first key as it lies. Choosing the ranges scans ``rows`` once
+    more, and only the rows of hot groups are shuffled a second time.
+    """
+    sized_by = rows if sized_by is None else sized_by
+    count, cores = sized_by.count(), rows.sparkSession.sparkContext.defaultParallelism
+    waves = math.ceil(count / _setting(rows, TASK_ROWS) / cores)
+    worthwhile = math.ceil(count / min(_MIN_TASK_ROWS, _setting(rows, TASK_ROWS)))
+    tasks = max(1, min(waves * cores, worthwhile))
+
+    def in_order(part: DataFrame, groups: Groups) -> DataFrame:
+        if isinstance(groups, SplitGroups):
+            return step(part, groups).hint("rebalance", keys[0])
+        return step(part.repartitionByRange(tasks, *keys), groups)
+
+    return per_group(rows, keys, in_order, sized_by)
+
+
 def with_median(rows: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
     """Put the exact median of each group's non-null values on its rows."""
     return per_group(rows, keys, lambda part, groups: groups.with_median(part, value, name))

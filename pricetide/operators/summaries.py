@@ -58,7 +58,11 @@ def categorised(quotes: DataFrame) -> DataFrame:
 
 
 def _roll_up(sku_days: DataFrame, *keys: str) -> DataFrame:
-    return sku_days.groupBy(*keys).agg(
+    """A distinct count shuffles a row per SKU. Parted from it, the figures are summed before."""
+    figures = ["avg_price", "total_sales", "record_count", "min_price", "max_price"]
+    halves = ["NULL", *figures, "sku_id", *["NULL"] * len(figures)]
+    parted = sku_days.selectExpr(*keys, f"stack(2, {', '.join(halves)})")
+    return parted.toDF(*keys, "sku_id", *figures).groupBy(*keys).agg(
         rounded_mean("avg_price", places=2).alias("avg_price"),
         F.expr("sum(total_sales) AS total_sales"),
         F.expr("count(DISTINCT sku_id) AS sku_count"),

@@ -31,20 +31,25 @@ def index_feeds(datasets: IndexDatasets) -> dict[str, DataFrame]:
     }
 
 
-def publish_feed(name: str, records: DataFrame, root: str) -> DataFrame:
-    """Replace one feed, and return it as a reader with the same schema finds it."""
+def publish_feed(name: str, records: DataFrame, root: str, **options: str) -> DataFrame:
+    """Replace one feed, and return it as a reader with the same schema finds it.
+
+    ``options`` go to the writer of JSON lines. An array is always one plain file.
+    """
     spark = records.sparkSession
     if name == _LINES_FEED:
-        formats.write_json_lines(records, f"{root}/ads/{name}")
+        formats.write_json_lines(records, f"{root}/ads/{name}", **options)
         return formats.read_json_lines(spark, f"{root}/ads/{name}", records.schema)
     formats.write_json_array(records, f"{root}/ads/{name}.json")
     return formats.read_json_array(spark, f"{root}/ads/{name}.json", records.schema)
 
 
-def publish_feeds(feeds: Mapping[str, DataFrame], root: str) -> dict[str, DataFrame]:
+def publish_feeds(
+    feeds: Mapping[str, DataFrame], root: str, **options: str
+) -> dict[str, DataFrame]:
     """Replace several feeds side by side, and return them as read back."""
     spark = next(iter(feeds.values())).sparkSession
-    writes = (partial(publish_feed, name, records, root) for name, records in feeds.items())
+    writes = (partial(publish_feed, name, rows, root, **options) for name, rows in feeds.items())
     return dict(zip(feeds, run_together(spark, *writes)))
 
 

@@ -6,6 +6,8 @@ It publishes ten datasets in four layers under its output root::
     dwd/product_price_clean/dt=DATE/    clean quotes (CSV)
     dws/*_daily_summary/                SKU, category and overall summaries (CSV)
     ads/                                three indices, movers and the daily report (JSON)
+
+A large run gzips its CSV and JSON-lines files: see ``formats.text_compression``.
 """
 
 from __future__ import annotations
@@ -58,13 +60,14 @@ def run_sales_index(
     spark = quotes.sparkSession
     quotes = conform_quotes(quotes).select(QUOTES.names)
     raw = quotes.where(period.covers())
-    with scratch_scope(spark), computed_once(clean_quotes(raw, period)) as clean:
+    options, clean_layer = formats.text_compression(raw), published_quotes(spark, f"{root}/{CLEAN}")
+    with scratch_scope(spark), computed_once(clean_quotes(raw, period, by_day=True)) as clean:
         base = base_prices_outside(quotes, period, base_date)
         raw_count, clean_count, (report, counts) = run_together(
             spark,
-            lambda: publish_quotes(raw, f"{root}/{RAW}", period),
-            lambda: publish_quotes(clean, f"{root}/{CLEAN}", period),
-            lambda: _publish_derived(IndexDatasets(clean, base_date, base), root),
+            lambda: publish_quotes(raw, f"{root}/{RAW}", period, **options),
+            lambda: clean_layer.replace(clean, period.days(), in_place=True, **options),
+            lambda: _publish_derived(IndexDatasets(clean, base_date, base), root, **options),
         )
     run = SalesIndexRun(report, {RAW: raw_count, CLEAN: clean_count, **counts})
     for dataset, count in run.row_counts.items():
@@ -74,13 +77,13 @@ def run_sales_index(
 
 
 def published_quotes(spark: SparkSession, path: str) -> DayTable:
-    return DayTable(spark, path, QUOTES, "csv")
+    return DayTable(spark, path, QUOTES, "csv", sorted_by=["sku_id"])
 
 
-def publish_quotes(quotes: DataFrame, path: str, period: Period) -> int:
+def publish_quotes(quotes: DataFrame, path: str, period: Period, **options: str) -> int:
     """Replace the period's days of a CSV dataset of quotes, and return the number written."""
     table = published_quotes(quotes.sparkSession, path)
-    return table.replace(quotes.where(period.covers()), period.days())
+    return table.replace_from_scan(quotes.where(period.covers()), period.days(), **options)
 
 
 def publish_summary(summary: DataFrame, path: str) -> DataFrame:
@@ -89,7 +92,9 @@ def publish_summary(summary: DataFrame, path: str) -> DataFrame:
     return formats.read_csv(summary.sparkSession, path, summary.schema)
 
 
-def _publish_derived(datasets: IndexDatasets, root: str) -> tuple[DataFrame, dict[str, int]]:
+def _publish_derived(
+    datasets: IndexDatasets, root: str, **options: str
+) -> tuple[DataFrame, dict[str, int]]:
     """Write summaries and feeds. Returns the published daily report and the rows per dataset."""
     feeds = {name: RowCounter(records) for name, records in index_feeds(datasets).items()}
     summaries = {
@@ -99,9 +104,9 @@ def _publish_derived(datasets: IndexDatasets, root: str) -> tuple[DataFrame, dic
     }
     published, *_ = run_together(
         datasets.sku_daily_summary.sparkSession,
-        lambda: publish_feeds({name: feed.rows for name, feed in feeds.items()}, root),
+        lambda: publish_feeds({name: feed.rows for name, feed in feeds.items()}, root, **options),
         *(
-            partial(formats.write_csv, one.rows, f"{root}/{path}")
+            partial(formats.write_csv, one.rows, f"{root}/{path}", **options)
             for path, one in summaries.items()
         ),
     )

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+import re
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import copy_context
+from threading import Lock
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -26,6 +29,11 @@ RECOMMENDED_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_SPLIT_SETTING = "spark.sql.files.maxPartitionBytes"
+_SMALL_SPLIT_BYTES = 32 << 20
+_split_lock = Lock()
+_split_users: dict[SparkSession, tuple[int, str]] = {}
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -48,6 +56,28 @@ def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     return [action.result() for action in running]
 
 
+@contextmanager
+def small_splits(spark: SparkSession) -> Iterator[None]:
+    """Within the block, a task reads no more of a file than it can sort in memory.
+
+    Quotes take about fifteen times their size in Parquet. Blocks may overlap in several threads:
+    the last one to end puts the session's own setting back.
+    """
+    with _split_lock:
+        users, usual = _split_users.get(spark, (0, spark.conf.get(_SPLIT_SETTING)))
+        spark.conf.set(_SPLIT_SETTING, min(_byte_count(usual), _SMALL_SPLIT_BYTES))
+        _split_users[spark] = users + 1, usual
+    try:
+        yield
+    finally:
+        with _split_lock:
+            users, usual = _split_users.pop(spark)
+            if users > 1:
+                _split_users[spark] = users - 1, usual
+            else:
+                spark.conf.set(_SPLIT_SETTING, usual)
+
+
 class RowCounter:
     """Counts ``rows`` during the first action on them.
 
@@ -67,3 +97,8 @@ def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     """A frame without rows, which the optimizer recognises as empty."""
     nulls = [f"CAST(NULL AS {field.dataType.simpleString()}) AS `{field.name}`" for field in schema]
     return spark.range(1).selectExpr(*nulls).where("false")
+
+
+def _byte_count(size: str) -> int:
+    number, unit = re.fullmatch(r"(\d+)([kmgtp]?)b?", size.strip().lower()).groups()
+    return int(number) * 1024 ** "bkmgtp".index(unit or "b")

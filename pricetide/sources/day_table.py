@@ -12,17 +12,23 @@ from pyspark.sql.types import StructType
 
 from pricetide.operators.relational import join_null_safe
 from pricetide.runtime import filesystem
-from pricetide.runtime.session import RowCounter, empty_frame
+from pricetide.runtime.session import RowCounter, empty_frame, small_splits
 from pricetide.sources.formats import CSV_OPTIONS, appending, replace_output
 
 _DAY_PREFIX = "dt="
 
+# Session setting: rows are shuffled by day if their files would otherwise average fewer rows.
+MIN_FILE_ROWS = "spark.pricetide.minFileRows"
+_MIN_FILE_ROWS = 5_000
+
 
 @dataclass(frozen=True)
 class DayTable:
     """Rows with a non-null ``date``, as Parquet or CSV.
 
-    Set ``small_days`` for summaries that have only a few rows per day.
+    Set ``small_days`` for summaries that have only a few rows per day. Writes take ``in_place``
+    for rows of which each task holds only a few days, and then don't shuffle them. ``sorted_by``
+    orders each file: like rows side by side take less room there and in any later shuffle.
     """
 
     spark: SparkSession
@@ -30,6 +36,7 @@ class DayTable:
     schema: StructType
     file_format: str = "parquet"
     small_days: bool = False
+    sorted_by: Sequence[str] = ()
 
     def days(self) -> set[date]:
         """The days that have a folder."""
@@ -47,22 +54,24 @@ class DayTable:
         folders = [self._folder(day) for day in sorted(stored)]
         return self.spark.read.load(folders, self.file_format, self.schema, **self._options)
 
-    def append(self, rows: DataFrame) -> None:
-        appending(self._writer(self._by_day(rows))).save(self.path)
+    def append(self, rows: DataFrame, in_place: bool = False) -> None:
+        appending(self._writer(self._by_day(rows, in_place))).save(self.path)
 
     def append_new(self, rows: DataFrame, days: Collection[date], keys: Sequence[str]) -> None:
         """Append the rows of ``days`` whose key isn't stored yet, so a retry adds no copies."""
         self.append(join_null_safe(rows, self.read(days).select(*keys), keys, "left_anti"))
 
-    def replace(self, rows: DataFrame, days: Collection[date]) -> int:
+    def replace(
+        self, rows: DataFrame, days: Collection[date], in_place: bool = False, **options: str
+    ) -> int:
         """Make ``rows`` the whole content of ``days`` alone, and return their number.
 
         Spark's dynamic overwrite only replaces days that get rows. A stored day whose files it
         leaves in place has none any more, and is overwritten with an empty file.
         """
         before = {day: self._files(day) for day in self.days().intersection(days)}
-        written = RowCounter(self._by_day(rows))
-        writer = self._writer(written.rows)
+        written = RowCounter(self._by_day(rows, in_place))
+        writer = self._writer(written.rows).options(**options)
         writer.save(self.path, mode="overwrite", partitionOverwriteMode="dynamic")
         for day, files in before.items():
             if self._files(day) == files:
@@ -70,6 +79,11 @@ class DayTable:
                 replace_output(no_rows, self._folder(day), self.file_format, **self._options)
         return written.count()
 
+    def replace_from_scan(self, rows: DataFrame, days: Collection[date], **options: str) -> int:
+        """``replace`` for rows that are cheap to read twice. Only scattered days are shuffled."""
+        with small_splits(rows.sparkSession):
+            return self.replace(rows, days, _fills_files(rows), **options)
+
     @property
     def _options(self) -> dict[str, str]:
         return CSV_OPTIONS if self.file_format == "csv" else {}
@@ -81,15 +95,26 @@ class DayTable:
         return filesystem.list_names(self.spark, self._folder(day))
 
     def _writer(self, by_day: DataFrame) -> DataFrameWriter:
+        if self.sorted_by:
+            by_day = by_day.sortWithinPartitions("dt", *self.sorted_by)
         return by_day.write.format(self.file_format).options(**self._options).partitionBy("dt")
 
-    def _by_day(self, rows: DataFrame) -> DataFrame:
+    def _by_day(self, rows: DataFrame, in_place: bool) -> DataFrame:
         """Rebalancing gives an ordinary day one file and spreads a large day over many tasks.
 
         It would leave all small days to one task, creating their files one after the other.
         """
         by_day = rows.to(self.schema).withColumn("dt", F.col("date"))
+        if in_place:
+            return by_day
         if self.small_days:
             tasks = self.spark.sparkContext.defaultParallelism
             return by_day.repartition(tasks, F.unix_date("dt"))
         return by_day.hint("rebalance", "dt")
+
+
+def _fills_files(rows: DataFrame) -> bool:
+    """Whether a file per task and day would be large enough. This reads little but the dates."""
+    least = int(rows.sparkSession.conf.get(MIN_FILE_ROWS, str(_MIN_FILE_ROWS)))
+    files = rows.select("date").groupBy(F.spark_partition_id(), "date").count()
+    return (files.agg(F.avg("count")).first()[0] or 0) >= least

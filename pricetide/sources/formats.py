@@ -7,6 +7,7 @@ as null, never as NaN and never left out.
 from __future__ import annotations
 
 import secrets
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +29,17 @@ CSV_OPTIONS = {
 _JSON_OPTIONS = {"ignoreNullFields": "false"}
 _ENDS_INSIDE_QUOTES = r'''^(?:(?:"(?:[^"]++|"")*+"|(?!"))[^,]*+,)*+"(?:[^"]++|"")*+\z'''
 
+# Session setting: the most quotes whose datasets are published as plain text.
+PLAIN_TEXT_ROWS = "spark.pricetide.plainTextRows"
+_PLAIN_TEXT_ROWS = 1_000_000
+_GZIP = {"compression": "gzip", "zlib.compress.level": "THREE"}
+
+
+def text_compression(rows: DataFrame) -> Mapping[str, str]:
+    """Writer options that gzip a large dataset, whose text is about ten times its Parquet."""
+    limit = int(rows.sparkSession.conf.get(PLAIN_TEXT_ROWS, str(_PLAIN_TEXT_ROWS)))
+    return _GZIP if rows.count() > limit else {}
+
 
 def read_by_header(spark: SparkSession, path: str, **options: str) -> DataFrame:
     """CSV files that share a header, as text columns.
@@ -62,9 +74,9 @@ def appending(writer: DataFrameWriter) -> DataFrameWriter:
     return writer.mode("append").option("mapreduce.job.application.attempt.id", attempt)
 
 
-def write_csv(rows: DataFrame, folder: str, separator: str = ",") -> None:
+def write_csv(rows: DataFrame, folder: str, separator: str = ",", **options: str) -> None:
     """Replace a folder with UTF-8 CSV files that have headers."""
-    replace_output(rows, folder, "csv", sep=separator, **CSV_OPTIONS)
+    replace_output(rows, folder, "csv", sep=separator, **CSV_OPTIONS, **options)
 
 
 def read_csv(
@@ -83,9 +95,9 @@ def read_tsv(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     return read_csv(spark, folder, schema, separator="\t")
 
 
-def write_json_lines(rows: DataFrame, folder: str) -> None:
+def write_json_lines(rows: DataFrame, folder: str, **options: str) -> None:
     """Replace a folder with files of one JSON object per line. This suits feeds of any size."""
-    replace_output(_without_nan(rows), folder, "json", **_JSON_OPTIONS)
+    replace_output(_without_nan(rows), folder, "json", **_JSON_OPTIONS, **options)
 
 
 def read_json_lines(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
