@@ -61,13 +61,19 @@ def run_sales_index(
     quotes = conform_quotes(quotes).select(QUOTES.names)
     raw = quotes.where(period.covers())
     options, clean_layer = formats.text_compression(raw), published_quotes(spark, f"{root}/{CLEAN}")
-    with scratch_scope(spark), computed_once(clean_quotes(raw, period, by_day=True)) as clean:
+    with scratch_scope(spark):
         base = base_prices_outside(quotes, period, base_date)
-        raw_count, clean_count, (report, counts) = run_together(
+        # The working copy of the clean quotes leaves the disks before the other layers fill them.
+        with computed_once(clean_quotes(raw, period, by_day=True)) as clean:
+            clean_count, datasets = run_together(
+                spark,
+                lambda: clean_layer.replace(clean, period.days(), in_place=True, **options),
+                lambda: IndexDatasets(clean, base_date, base),
+            )
+        raw_count, (report, counts) = run_together(
             spark,
             lambda: publish_quotes(raw, f"{root}/{RAW}", period, **options),
-            lambda: clean_layer.replace(clean, period.days(), in_place=True, **options),
-            lambda: _publish_derived(IndexDatasets(clean, base_date, base), root, **options),
+            lambda: _publish_derived(datasets, root, **options),
         )
     run = SalesIndexRun(report, {RAW: raw_count, CLEAN: clean_count, **counts})
     for dataset, count in run.row_counts.items():

@@ -65,3 +65,20 @@ def test_small_splits_last_until_the_outermost_block_ends(spark, own, used):
                 pass
             assert spark.conf.get(SPLIT_BYTES) == str(used)
         assert spark.conf.get(SPLIT_BYTES) == own
+
+
+def test_the_working_copy_is_freed_before_the_raw_layer_is_written(quotes, tmp_path, monkeypatch):
+    copies, on_disk = [], []
+
+    def note_copy(clean, computed_once=sales_index.computed_once):
+        copies.append(clean)
+        return computed_once(clean)
+
+    def note_disk(*arguments, publish=sales_index.publish_quotes, **options):
+        on_disk.append(copies[0].storageLevel.useDisk)
+        return publish(*arguments, **options)
+
+    monkeypatch.setattr(sales_index, "computed_once", note_copy)
+    monkeypatch.setattr(sales_index, "publish_quotes", note_disk)
+    assert sales_index.run_sales_index(quotes, str(tmp_path)).removed_by_cleaning == 0
+    assert on_disk == [False]
