@@ -37,7 +37,9 @@ class PriceStore:
         base_date: date = BASE_DATE,
     ):
         self.spark, self.root, self.period, self.base_date = spark, root, period, base_date
-        self.raw = DayTable(spark, f"{root}/ods/quotes", schemas.DELIVERED_QUOTES)
+        self.raw = DayTable(
+            spark, f"{root}/ods/quotes", schemas.DELIVERED_QUOTES, sorted_by=["sku_id"]
+        )
         self.clean = DayTable(spark, f"{root}/dwd/quotes", schemas.DELIVERED_QUOTES)
         self.sku_days = DayTable(spark, f"{root}/dws/sku_days", schemas.SKU_DAILY)
         self.category_days = DayTable(
@@ -94,7 +96,7 @@ class PriceStore:
         """
         days = days_present(quotes, self.period)
         if days:
-            self.raw.append(self.not_yet_stored(quotes, days))
+            self.raw.append_from_scan(self.not_yet_stored(quotes, days))
             self.rebuild_days(days)
         return days
 
@@ -105,13 +107,23 @@ class PriceStore:
         all its values instead, and is numbered after the stored quotes.
         """
         quotes, stored = quotes.where(is_one_of("date", days)), self.raw.read(days)
-        identity = ["ingest_seq", *schemas.QUOTE_KEY]
-        if is_assumed(quotes, "ingest_seq") or not quotes.where("ingest_seq IS NULL").isEmpty():
+        last_stored = stored.agg(F.max("ingest_seq")).first()[0] or 0
+        first, unnumbered = quotes.selectExpr(
+            "min(ingest_seq)", "count_if(ingest_seq IS NULL)"
+        ).first()
+        if is_assumed(quotes, "ingest_seq") or unnumbered:
             identity = [name for name in stored.columns if name != "ingest_seq"]
-            last_stored = stored.agg(F.max("ingest_seq")).first()[0] or 0
             position = F.coalesce("ingest_seq", F.monotonically_increasing_id())
             quotes = materialize(quotes.withColumn("ingest_seq", position + last_stored + 1))
-        return join_null_safe(quotes, stored.select(identity), identity, "left_anti")
+            return join_null_safe(quotes, stored.select(identity), identity, "left_anti")
+        if first is None or first > last_stored:
+            return quotes
+
+        # Only where the two ranges of arrival numbers overlap can a quote be stored already.
+        identity, number = ["ingest_seq", *schemas.QUOTE_KEY], F.col("ingest_seq")
+        known = stored.where(number >= first).select(identity)
+        missed = join_null_safe(quotes.where(number <= last_stored), known, identity, "left_anti")
+        return quotes.where(number > last_stored).unionByName(missed)
 
     def rebuild_days(self, days: Collection[date]) -> None:
         """Derive the other layers of some days again from their stored raw quotes."""
@@ -122,15 +134,18 @@ class PriceStore:
         self._publish(self._levels(self.sku_days.read()))
 
     def _derive(self, raw: DataFrame, days: Collection[date]) -> None:
-        with scratch_scope(self.spark), computed_once(clean_quotes(raw, self.period)) as clean:
+        with (
+            scratch_scope(self.spark),
+            computed_once(clean_quotes(raw, self.period, by_day=True)) as clean,
+        ):
             run_together(
                 self.spark,
-                lambda: self.clean.replace(clean, days),
+                lambda: self.clean.replace(clean, days, in_place=True),
                 lambda: self._summarise(clean, days),
             )
 
     def _summarise(self, clean: DataFrame, days: Collection[date]) -> None:
-        self.sku_days.replace(summaries.sku_daily(clean), days)
+        self.sku_days.replace(summaries.sku_daily(clean), days, in_place=True)
         sku_days = self.sku_days.read(days)
         run_together(
             self.spark,

@@ -57,6 +57,11 @@ class DayTable:
     def append(self, rows: DataFrame, in_place: bool = False) -> None:
         appending(self._writer(self._by_day(rows, in_place))).save(self.path)
 
+    def append_from_scan(self, rows: DataFrame) -> None:
+        """``append`` for rows that are cheap to read twice. Only scattered days are shuffled."""
+        with small_splits(rows.sparkSession):
+            self.append(rows, _fills_files(rows))
+
     def append_new(self, rows: DataFrame, days: Collection[date], keys: Sequence[str]) -> None:
         """Append the rows of ``days`` whose key isn't stored yet, so a retry adds no copies."""
         self.append(join_null_safe(rows, self.read(days).select(*keys), keys, "left_anti"))
@@ -86,7 +91,7 @@ class DayTable:
 
     @property
     def _options(self) -> dict[str, str]:
-        return CSV_OPTIONS if self.file_format == "csv" else {}
+        return CSV_OPTIONS if self.file_format == "csv" else {"compression": "zstd"}
 
     def _folder(self, day: date) -> str:
         return f"{self.path}/{_DAY_PREFIX}{day}"

@@ -15,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from pricetide.runtime.scratch import scratch_scope
+from pricetide.runtime.session import small_splits
 from pricetide.schemas import DELIVERED_QUOTES
 from pricetide.settings import INDEX_PERIOD, Period
 from pricetide.sources.versioned_table import PartitionedTable, VersionedTable
@@ -52,14 +53,16 @@ class StreamingJob(ABC):
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        return (
+        writer = (
             self.transform(reader.parquet(inbox))
             .writeStream.outputMode("update")
             .foreachBatch(self._handle)
             .option("checkpointLocation", f"{self.root}/checkpoint")
             .trigger(**trigger)
-            .start()
         )
+        # A stream keeps the settings that it was started with.
+        with small_splits(self.spark):
+            return writer.start()
 
     def replay(self, history: DataFrame, order: str, deliveries: int = 3) -> DataFrame:
         """Feed a stored table to a new job as successive deliveries, and return its result.

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pricetide.operators import cleaning
 from pricetide.operators.skew import HOT_GROUP_ROWS, TASK_ROWS
 from pricetide.plans import sales_index
+from pricetide.plans.store import PriceStore
 from pricetide.runtime.scratch import materialize
 from pricetide.runtime.session import small_splits
 from pricetide.sources.day_table import MIN_FILE_ROWS, DayTable
@@ -82,3 +83,17 @@ def test_the_working_copy_is_freed_before_the_raw_layer_is_written(quotes, tmp_p
     monkeypatch.setattr(sales_index, "publish_quotes", note_disk)
     assert sales_index.run_sales_index(quotes, str(tmp_path)).removed_by_cleaning == 0
     assert on_disk == [False]
+
+
+def assert_written_in_place(write_plans):
+    for layer in ("ods/quotes", "dwd/quotes", "dws/sku_days"):
+        assert "REBALANCE" not in write_plans[layer]
+
+
+def test_later_arrivals_are_stored_without_a_join_or_a_shuffle(quotes, write_plans, tmp_path):
+    store = PriceStore(quotes.sparkSession, str(tmp_path))
+    store.raw.append(quotes.where("ingest_seq <= 30 AND ingest_seq != 7"))
+    store.add_arrivals(quotes.where("ingest_seq BETWEEN 31 AND 59"))
+    assert "Join" not in write_plans["ods/quotes"]
+    assert_written_in_place(write_plans)
+    assert rows(store.not_yet_stored(quotes, store.raw.days()), "ingest_seq") == [(7,), (60,)]
