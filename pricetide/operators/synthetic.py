@@ -8,14 +8,19 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricetide.operators.skew import Groups, per_group
+from pricetide.operators.relational import join_null_safe
+from pricetide.operators.skew import Groups, fits_broadcast, per_group
+from pricetide.runtime.scratch import materialize
 
 DIRTY_RATE = 0.02
 FAULTS = ("negative_price", "negative_sales", "empty_name", "spike")
 
+# A day's lots are counted in bands, by this many of their leading bits.
+_BAND_BITS = 8
+
 
 class _Draws:
     """Repeatable random values for the rows that ``keys`` identify."""
@@ -39,24 +44,33 @@ class _Draws:
 def inject_faults(quotes: DataFrame, rate: float = DIRTY_RATE, seed: int = 0) -> DataFrame:
     """Corrupt exactly ``rate`` of each day's quotes, rounded down but at least one.
 
-    ``fault`` names what was done to a quote, and is null for those left alone.
+    ``fault`` names what was done to a quote, and is null for those left alone. The lowest lots of
+    a day lose. Only the band of lots in which its share runs out has to be shuffled and ranked.
     """
     draws = _Draws(seed, "ingest_seq")
 
+    def with_fault(rows: DataFrame, chosen: str) -> DataFrame:
+        fault = F.when(F.expr(chosen), draws.choice("fault", FAULTS))
+        return rows.select(*quotes.columns, fault.alias("fault"))
+
     def choose_victims(rows: DataFrame, days: Groups) -> DataFrame:
-        rows = days.with_totals(rows, day_size=F.count("*"))
         rows = days.with_running_total(rows, ["lot", "ingest_seq"], F.lit(1), "turn")
-        chosen = F.expr(f"turn <= greatest(1, bigint(day_size * {rate}D))")
-        fault = F.when(chosen, draws.choice("fault", FAULTS))
-        return rows.select(*quotes.columns, fault.alias("fault"))
+        return with_fault(rows, "turn <= victims_left")
 
     price = (
         F.when(F.expr("fault = 'negative_price'"), -F.abs("price"))
         .when(F.expr("fault = 'spike'"), F.col("price") * draws.uniform("spike", 10, 20))
         .otherwise(F.col("price"))
     )
-    with_lots = quotes.withColumn("lot", draws.bits("lot"))
-    return per_group(with_lots, ["date"], choose_victims).withColumns(
+    lot = draws.bits("lot")
+    with_lots = quotes.withColumns({"lot": lot, "band": F.shiftright(lot, 64 - _BAND_BITS)})
+    cuts = materialize(_last_bands(with_lots, rate))
+    placed = join_null_safe(
+        with_lots, F.broadcast(cuts) if fits_broadcast(cuts) else cuts, ["date"]
+    )
+    ranked = per_group(materialize(placed.where("band = last_band")), ["date"], choose_victims)
+    settled = with_fault(placed.where("band != last_band"), "band < last_band")
+    return settled.unionByName(ranked).withColumns(
         {
             "price": price,
             "sales": F.expr("if(fault = 'negative_sales', -abs(sales), sales)"),
@@ -73,3 +87,21 @@ def repeat_quotes(quotes: DataFrame, rate: float, seed: int = 0) -> DataFrame:
         .withColumn("ingest_seq", F.expr("2 * ingest_seq + copy"))
         .drop("copy")
     )
+
+
+def _last_bands(with_lots: DataFrame, rate: float) -> DataFrame:
+    """Per day, the ``last_band`` that has victims, and the ``victims_left`` to take from it."""
+    day = Window.partitionBy("date")
+    sizes = {
+        "day_size": F.sum("count").over(day),
+        "earlier": F.sum("count").over(day.orderBy("band")) - F.col("count"),
+    }
+    victims = f"least(day_size, greatest(1, bigint(day_size * {rate}D)))"
+    return (
+        with_lots.groupBy("date", "band")
+        .count()
+        .withColumns(sizes)
+        .withColumn("victims_left", F.expr(f"{victims} - earlier"))
+        .where("victims_left BETWEEN 1 AND count")
+        .selectExpr("date", "band AS last_band", "victims_left")
+    )

@@ -1,11 +1,12 @@
 """Large inputs are shuffled, sorted and stored no more than their job needs."""
 
 import gzip
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
-from pricetide.operators import cleaning
+from pricetide.operators import cleaning, synthetic
 from pricetide.operators.skew import HOT_GROUP_ROWS, TASK_ROWS
 from pricetide.plans import sales_index
 from pricetide.plans.store import PriceStore
@@ -97,3 +98,17 @@ def test_later_arrivals_are_stored_without_a_join_or_a_shuffle(quotes, write_pla
     assert "Join" not in write_plans["ods/quotes"]
     assert_written_in_place(write_plans)
     assert rows(store.not_yet_stored(quotes, store.raw.days()), "ingest_seq") == [(7,), (60,)]
+
+
+def test_the_lowest_lots_get_faults_without_ranking_whole_days(spark):
+    quotes = materialize(quotes_frame(spark, [{}] * 1000))
+    faulty = synthetic.inject_faults(quotes, rate=0.1)
+    lowest = quotes.orderBy(F.expr("xxhash64('lot', 0L, ingest_seq)")).limit(100)
+    assert re.search(r"Union \(\d+\)\s+:- Project", physical_plan(faulty))
+    assert rows(faulty.where("fault IS NOT NULL"), "ingest_seq") == rows(lowest, "ingest_seq")
+
+
+def test_copies_and_undated_quotes_get_exactly_their_share_of_faults(spark):
+    quotes = quotes_frame(spark, [{"ingest_seq": 1}] * 30 + [{"date": None}] * 20)
+    days = synthetic.inject_faults(quotes, rate=0.1).groupBy("date")
+    assert rows(days.agg(F.count("*"), F.count("fault"))) == [(None, 20, 2), (day(1), 30, 3)]
