@@ -13,7 +13,7 @@ from pricetide.operators.relational import days_present
 from pricetide.operators.sales_index import overall_index
 from pricetide.plans.datasets import category_levels_of
 from pricetide.plans.store import PriceStore
-from pricetide.runtime.scratch import materialize, scratch_scope
+from pricetide.runtime.scratch import scratch_scope
 from pricetide.schemas import DATE, INT, schema_of
 from pricetide.settings import BASE_DATE, INDEX_PERIOD, Period
 from pricetide.sources.ledger import Ledger
@@ -44,14 +44,14 @@ def catch_up(store: PriceStore, quotes: DataFrame, through: date | None = None)
             arrivals = arrivals.where(load_date.isNull() | (load_date >= loaded_through))
         if through is not None:
             arrivals = arrivals.where(F.isnull("load_date") | (F.col("load_date") <= through))
-        new = materialize(store.not_yet_stored(arrivals, days_present(arrivals, store.period)))
+        new = store.not_yet_stored(arrivals, days_present(arrivals, store.period))
 
         # The days are noted before their quotes are added: a retry would no longer find them new.
         attempts = Ledger(store.spark, f"{store.root}/ledger/catch_up_days", _REOPENED_DAY)
         attempts.record(new.select(F.lit(runs + 1).alias("run"), "date").distinct())
         touched = days_present(attempts.read().where(f"run = {runs + 1}"), store.period)
         if touched:
-            store.raw.append(new)
+            store.raw.append_from_scan(new)
             store.rebuild_days(touched)
             entry = arrivals.agg(F.lit(runs + 1), F.max(load_date), F.lit(touched))
             ledger.record(entry.toDF(*_RUN.names))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from pricetide.operators import cleaning, synthetic
 from pricetide.operators.skew import HOT_GROUP_ROWS, TASK_ROWS
-from pricetide.plans import sales_index
+from pricetide.plans import late_quotes, sales_index
 from pricetide.plans.store import PriceStore
 from pricetide.runtime.scratch import materialize
 from pricetide.runtime.session import small_splits
@@ -112,3 +112,11 @@ def test_copies_and_undated_quotes_get_exactly_their_share_of_faults(spark):
     quotes = quotes_frame(spark, [{"ingest_seq": 1}] * 30 + [{"date": None}] * 20)
     days = synthetic.inject_faults(quotes, rate=0.1).groupBy("date")
     assert rows(days.agg(F.count("*"), F.count("fault"))) == [(None, 20, 2), (day(1), 30, 3)]
+
+
+def test_catching_up_adds_each_quote_once_where_it_lies(quotes, write_plans, tmp_path):
+    store = PriceStore(quotes.sparkSession, str(tmp_path))
+    store.raw.append(quotes.where("ingest_seq <= 30"))
+    assert late_quotes.catch_up(store, quotes) == [day(2), day(3)]
+    assert_written_in_place(write_plans)
+    assert_same_rows(store.raw.read(), quotes)
