@@ -6,11 +6,12 @@ from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from pricetide.operators.relational import join_null_safe
+from pricetide.operators.relational import union_all
+from pricetide.operators.skew import Groups, per_group_in_order
 from pricetide.runtime import filesystem
 from pricetide.runtime.session import RowCounter, empty_frame, small_splits
 from pricetide.sources.formats import CSV_OPTIONS, appending, replace_output
@@ -62,9 +63,27 @@ class DayTable:
         with small_splits(rows.sparkSession):
             self.append(rows, _fills_files(rows))
 
-    def append_new(self, rows: DataFrame, days: Collection[date], keys: Sequence[str]) -> None:
-        """Append the rows of ``days`` whose key isn't stored yet, so a retry adds no copies."""
-        self.append(join_null_safe(rows, self.read(days).select(*keys), keys, "left_anti"))
+    def append_new(
+        self,
+        rows: DataFrame,
+        days: Collection[date],
+        keys: Sequence[str],
+        first_by: Sequence[str] = (),
+    ) -> None:
+        """Append the rows of ``days`` whose key isn't stored yet, so a retry adds no copies.
+
+        With ``first_by``, only each new key's first row in that order is added. If the keys begin
+        with ``date``, one shuffle finds stored keys, drops repeats and lays the rows out by day.
+        """
+
+        def keep_new(part: DataFrame, groups: Groups) -> DataFrame:
+            stored_first = Window.partitionBy(*groups.keys).orderBy("_is_new", *first_by)
+            place = (F.row_number() if first_by else F.rank()).over(stored_first)
+            return part.withColumn("_place", place).where("_place = 1 AND _is_new")
+
+        stored = self.read(days).select(*keys, F.lit(False).alias("_is_new"))
+        both = union_all([rows.withColumn("_is_new", F.lit(True)), stored])
+        self.append(per_group_in_order(both, keys, keep_new), in_place=keys[0] == "date")
 
     def replace(
         self, rows: DataFrame, days: Collection[date], in_place: bool = False, **options: str

@@ -41,4 +41,4 @@ class QuoteIngest(StreamingJob):
 
     def _accept(self, valid: DataFrame) -> None:
         days = days_present(valid, self.period)
-        self.accepted.append_new(cleaning.drop_repeats(valid), days, QUOTE_KEY)
+        self.accepted.append_new(valid, days, QUOTE_KEY, first_by=["ingest_seq"])

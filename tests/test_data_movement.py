@@ -14,6 +14,7 @@ from pricetide.runtime.scratch import materialize
 from pricetide.runtime.session import small_splits
 from pricetide.sources.day_table import MIN_FILE_ROWS, DayTable
 from pricetide.sources.formats import PLAIN_TEXT_ROWS
+from pricetide.streaming.ingest import QuoteIngest
 from tests.support import assert_same_rows, day, physical_plan, quotes_frame, rows, session_settings
 
 SPLIT_BYTES = "spark.sql.files.maxPartitionBytes"
@@ -120,3 +121,20 @@ def test_catching_up_adds_each_quote_once_where_it_lies(quotes, write_plans, tmp
     assert late_quotes.catch_up(store, quotes) == [day(2), day(3)]
     assert_written_in_place(write_plans)
     assert_same_rows(store.raw.read(), quotes)
+
+
+def test_a_batch_is_ingested_with_one_shuffle(quotes, write_plans, tmp_path):
+    job = QuoteIngest(quotes.sparkSession, str(tmp_path))
+    repeats = quotes.withColumn("ingest_seq", F.expr("ingest_seq + 100"))
+    job.store_batch(quotes.where("ingest_seq <= 30"), 0)
+    job.store_batch(repeats.union(quotes.where("ingest_seq > 30")), 1)
+    assert len(re.findall(r"\(\d+\) \w*Exchange", write_plans["quotes"])) == 1
+    assert_same_rows(job.result(), quotes)
+
+
+def test_a_quote_that_is_repeated_very_often_is_ingested_once(spark, tmp_path):
+    job = QuoteIngest(spark, str(tmp_path))
+    with session_settings(spark, {HOT_GROUP_ROWS: 4}):
+        for batch_id in range(2):
+            job.store_batch(quotes_frame(spark, [{"shop_id": None}] * 9 + [{}]), batch_id)
+    assert rows(job.result(), "ingest_seq") == [(1,), (10,)]
