@@ -53,7 +53,7 @@ def backfill(
     attempt = _start_attempt(store)
     for _, step in groupby(pending, lambda day: (day - store.period.start).days // days_per_step):
         days = list(step)
-        store.raw.replace(quotes.where(is_one_of("date", days)), days)
+        store.raw.replace_from_scan(quotes.where(is_one_of("date", days)), days)
         if should_stop(days):
             log.info("attempt %d stopped before finishing %s", attempt, days[0])
             return False

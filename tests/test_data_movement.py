@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from pricetide.operators import cleaning, synthetic
 from pricetide.operators.skew import HOT_GROUP_ROWS, TASK_ROWS
-from pricetide.plans import late_quotes, sales_index
+from pricetide.plans import backfill, late_quotes, sales_index
 from pricetide.plans.store import PriceStore
 from pricetide.runtime.scratch import materialize
 from pricetide.runtime.session import small_splits
@@ -138,3 +138,14 @@ def test_a_quote_that_is_repeated_very_often_is_ingested_once(spark, tmp_path):
         for batch_id in range(2):
             job.store_batch(quotes_frame(spark, [{"shop_id": None}] * 9 + [{}]), batch_id)
     assert rows(job.result(), "ingest_seq") == [(1,), (10,)]
+
+
+def test_a_backfill_shuffles_raw_quotes_only_to_avoid_tiny_files(quotes, write_plans, tmp_path):
+    store = PriceStore(quotes.sparkSession, str(tmp_path))
+    with session_settings(store.spark, {MIN_FILE_ROWS: 10}):
+        for source, shuffled in ((quotes, False), (materialize(quotes.repartition(6)), True)):
+            with session_settings(store.spark, {SPLIT_BYTES: "1m"}):
+                backfill.backfill(store, source, should_stop=lambda days: True)
+            assert ("Exchange" in write_plans["ods/quotes"]) == shuffled
+            assert len(store.raw.read().inputFiles()) == 3
+            assert_same_rows(store.raw.read(), quotes)
