@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from datetime import date
 from itertools import accumulate
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,6 +24,9 @@ BAND_STANDARD_ERRORS = 1.96
 
 FLASH_PRODUCTS_PER_LEAF = 20
 
+# SKUs in one matrix product, whose other side is as long as the calendar.
+_SKUS_PER_BLOCK = 1000
+
 
 def confidence_bands(
     clean: DataFrame, base_date: date = BASE_DATE, resamples: int = RESAMPLES, seed: int = 0
@@ -30,22 +36,28 @@ def confidence_bands(
     This is the Poisson bootstrap: a SKU's multiplicity in each resample is drawn from a hash, so
     all resamples are summed in one pass and no task ever needs a whole day.
     """
-    resampled = (
+    histories = (
         matched_to_base(clean, base_date)
         .where("units > 0")
         .selectExpr(
-            "date",
-            "double(units) AS units",
-            "100 * (price / base_price) AS relative",
-            f"xxhash64({seed}L, sku_id) AS sku_hash",
+            "sku_id",
+            "unix_date(date) AS day",
+            "double(units) AS weight",
+            "units * (100 * (price / base_price)) AS weighted",
         )
-        .selectExpr("*", f"explode(sequence(0, {resamples})) AS resample")
-        .withColumn("draw", _uniform("sku_hash, resample"))
-        .withColumn("weight", F.expr(f"units * if(resample = 0, 1, {_poisson('draw')})"))
-        .groupBy("date", "resample")
+        .groupBy("sku_id")
+        .agg(F.expr("collect_list(struct(day, weight, weighted)) AS days"))
+        .withColumn("sku_hash", F.expr(f"xxhash64({seed}L, sku_id)"))
+    )
+    draws = F.transform(
+        F.expr(f"sequence(0, {resamples})"), lambda resample: _uniform("sku_hash", resample)
+    )
+    resampled = (
+        _resampled_sums(histories.select("days", draws.alias("draws")))
+        .groupBy(F.date_from_unix_date("day").alias("date"), "resample")
         .agg(
-            F.expr("count(*) AS sku_count"),
-            F.expr("try_divide(sum(weight * relative), sum(weight)) AS index"),
+            F.expr("bigint(sum(skus)) AS sku_count"),
+            F.expr("try_divide(sum(weighted), sum(weight)) AS index"),
         )
     )
     spread = "stddev(index) FILTER (WHERE resample > 0)"
@@ -72,7 +84,7 @@ def sample_basket(
     This is priority sampling (Duffield, Lund and Thorup, 2007). Heavier products are likelier to
     be drawn, weighted sums stay unbiased, and a leaf that is small enough is taken as it is.
     """
-    priority = F.abs("product_weight") / _uniform(f"{seed}L, product_id")
+    priority = F.abs("product_weight") / _uniform(F.expr(f"{seed}L"), "product_id")
     drawn = top_per_group(
         basket.withColumn("priority", priority),
         ["category_id"],
@@ -102,12 +114,41 @@ def flash_index(
     )
 
 
-def _uniform(identity: str) -> Column:
+def _uniform(*identity: Column | str) -> Column:
     """A repeatable draw above 0 and at most 1."""
-    return F.expr(f"(shiftrightunsigned(xxhash64({identity}), 11) + 1) / {2**53}D")
+    return (F.shiftrightunsigned(F.xxhash64(*identity), 11) + 1) / float(2**53)
+
 
+def _resampled_sums(histories: DataFrame) -> DataFrame:
+    """Each task's sums per day and resample, where resample 0 takes every SKU once.
 
-def _poisson(uniform: str) -> str:
-    """Turn a uniform draw into a Poisson count of mean 1. A count above 12 has no real chance."""
-    shares = accumulate(math.exp(-1) / math.factorial(count) for count in range(12))
-    return " + ".join(f"int({uniform} > {share}D)" for share in shares)
+    A SKU's multiplicities hold on all its days, so the sums are a product of two matrices.
+    """
+    # These turn a uniform draw into a Poisson count of mean 1. One above 12 has no real chance.
+    shares = list(accumulate(math.exp(-1) / math.factorial(count) for count in range(12)))
+
+    def sum_block(block: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
+        draws = block["draws"].flatten().to_numpy().reshape(block.num_rows, -1)
+        copies = np.searchsorted(shares, draws).astype(float)
+        copies[:, 0] = 1
+        quoted, *figures = (field.to_numpy() for field in block["days"].flatten().flatten())
+        days, day_at, skus = np.unique(quoted, return_inverse=True, return_counts=True)
+        sku_at = np.repeat(np.arange(block.num_rows), block["days"].value_lengths().to_numpy())
+        matrices = np.zeros((2, len(days), block.num_rows))
+        matrices[:, day_at, sku_at] = figures
+        counts = np.outer(skus, np.ones(copies.shape[1]))
+        return zip(days, np.stack([counts, *(matrices @ copies)], axis=1))
+
+    def sum_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for start in range(0, batch.num_rows, _SKUS_PER_BLOCK):
+                for day, sums in sum_block(batch.slice(start, _SKUS_PER_BLOCK)):
+                    totals[day] = totals.get(day, 0) + sums
+        for day, sums in totals.items():
+            resample = np.arange(sums.shape[1], dtype=np.int32)
+            columns = [np.full_like(resample, day), resample, *sums]
+            yield pa.record_batch(columns, ["day", "resample", "skus", "weight", "weighted"])
+
+    schema = "day int, resample int, skus double, weight double, weighted double"
+    return histories.mapInArrow(sum_task, schema)

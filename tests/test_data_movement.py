@@ -1,11 +1,14 @@
 """Large inputs are shuffled, sorted and stored no more than their job needs."""
 
 import gzip
+import math
 import re
+import statistics
 
 import pytest
 from pyspark.sql import functions as F
 
+from pricetide.models import uncertainty
 from pricetide.operators import cleaning, synthetic
 from pricetide.operators.skew import HOT_GROUP_ROWS, TASK_ROWS
 from pricetide.plans import backfill, late_quotes, sales_index
@@ -149,3 +152,21 @@ def test_a_backfill_shuffles_raw_quotes_only_to_avoid_tiny_files(quotes, write_p
             assert ("Exchange" in write_plans["ods/quotes"]) == shuffled
             assert len(store.raw.read().inputFiles()) == 3
             assert_same_rows(store.raw.read(), quotes)
+
+
+def test_the_bootstrap_makes_no_row_per_sku_day_and_resample(spark):
+    skus = [{"sku_id": f"K{n}", "sales": 1 + n % 7} for n in range(60)]
+    later = [sku | {"date": day(2), "price": 10.0 + n % 9} for n, sku in enumerate(skus[:55])]
+    bands = uncertainty.confidence_bands(quotes_frame(spark, skus + later), seed=3)
+    assert "Generate" not in physical_plan(bands)
+
+    hashes = F.expr("transform(sequence(1, 200), n -> xxhash64(xxhash64(3L, sku_id), n))")
+    drawn = quotes_frame(spark, later).select("sales", "price", hashes).collect()
+    shares = [sum(math.exp(-1) / math.factorial(k) for k in range(n + 1)) for n in range(12)]
+    indices = []
+    for resample in range(200):
+        uniforms = [bits[resample] % 2**64 / 2**64 for _, _, bits in drawn]
+        weights = [sku.sales * sum(u > cut for cut in shares) for sku, u in zip(drawn, uniforms)]
+        indices.append(sum(10 * sku.price * w for sku, w in zip(drawn, weights)) / sum(weights))
+    expected = [(55, pytest.approx(statistics.stdev(indices))), (60, 0.0)]
+    assert rows(bands, "sku_count", "std_error") == expected
