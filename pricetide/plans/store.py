@@ -84,10 +84,8 @@ class PriceStore:
     def replace_days(self, quotes: DataFrame, days: Collection[date]) -> None:
         """Make the quotes of ``days`` those days' whole content in every layer."""
         if days:
-            raw = quotes.where(is_one_of("date", days))
-            run_together(
-                self.spark, lambda: self.raw.replace(raw, days), lambda: self._derive(raw, days)
-            )
+            self.raw.replace_from_scan(quotes.where(is_one_of("date", days)), days)
+            self.rebuild_days(days)
 
     def add_arrivals(self, quotes: DataFrame) -> list[date]:
         """Add quotes to those received so far, and rebuild and return the days they touch.

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pricetide.models import uncertainty
 from pricetide.operators import cleaning, synthetic
 from pricetide.operators.skew import HOT_GROUP_ROWS, TASK_ROWS
-from pricetide.plans import backfill, late_quotes, sales_index
+from pricetide.plans import backfill, late_quotes, redeliveries, sales_index
 from pricetide.plans.store import PriceStore
 from pricetide.runtime.scratch import materialize
 from pricetide.runtime.session import small_splits
@@ -170,3 +170,11 @@ def test_the_bootstrap_makes_no_row_per_sku_day_and_resample(spark):
         indices.append(sum(10 * sku.price * w for sku, w in zip(drawn, weights)) / sum(weights))
     expected = [(55, pytest.approx(statistics.stdev(indices))), (60, 0.0)]
     assert rows(bands, "sku_count", "std_error") == expected
+
+
+def test_redelivered_days_are_replaced_where_they_lie(quotes, write_plans, tmp_path):
+    store = PriceStore(quotes.sparkSession, str(tmp_path))
+    store.raw.append(quotes.withColumn("price", F.lit(1.0)))
+    assert rows(redeliveries.restate_days(store, quotes), "new_index") == [(100.0,)] * 3
+    assert_written_in_place(write_plans)
+    assert_same_rows(store.clean.read(), quotes)
