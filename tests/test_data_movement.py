@@ -178,3 +178,13 @@ def test_redelivered_days_are_replaced_where_they_lie(quotes, write_plans, tmp_p
     assert rows(redeliveries.restate_days(store, quotes), "new_index") == [(100.0,)] * 3
     assert_written_in_place(write_plans)
     assert_same_rows(store.clean.read(), quotes)
+
+
+def test_a_range_is_written_in_place_with_few_files_a_day(quotes, write_plans, tmp_path):
+    store = PriceStore(quotes.sparkSession, str(tmp_path))
+    store.process(quotes, day(1), day(3))
+    assert_written_in_place(write_plans)
+    days, cuts_between_tasks = 3, 2
+    for layer in (store.clean, store.sku_days):
+        assert len(layer.read().inputFiles()) <= days + cuts_between_tasks
+    assert rows(store.sku_days.read(), "record_count") == [(4,)] * 15
