@@ -72,7 +72,7 @@ def run_sales_index(
             )
         raw_count, (report, counts) = run_together(
             spark,
-            lambda: publish_quotes(raw, f"{root}/{RAW}", period, **options),
+            lambda: publish_quotes(raw, f"{root}/{RAW}", period),
             lambda: _publish_derived(datasets, root, **options),
         )
     run = SalesIndexRun(report, {RAW: raw_count, CLEAN: clean_count, **counts})
@@ -86,10 +86,10 @@ def published_quotes(spark: SparkSession, path: str) -> DayTable:
     return DayTable(spark, path, QUOTES, "csv", sorted_by=["sku_id"])
 
 
-def publish_quotes(quotes: DataFrame, path: str, period: Period, **options: str) -> int:
+def publish_quotes(quotes: DataFrame, path: str, period: Period) -> int:
     """Replace the period's days of a CSV dataset of quotes, and return the number written."""
-    table = published_quotes(quotes.sparkSession, path)
-    return table.replace_from_scan(quotes.where(period.covers()), period.days(), **options)
+    table, rows = published_quotes(quotes.sparkSession, path), quotes.where(period.covers())
+    return table.replace_from_scan(rows, period.days(), **formats.text_compression(rows))
 
 
 def publish_summary(summary: DataFrame, path: str) -> DataFrame:

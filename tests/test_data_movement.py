@@ -15,6 +15,7 @@ from pricetide.plans import backfill, late_quotes, redeliveries, sales_index
 from pricetide.plans.store import PriceStore
 from pricetide.runtime.scratch import materialize
 from pricetide.runtime.session import small_splits
+from pricetide.settings import INDEX_PERIOD
 from pricetide.sources.day_table import MIN_FILE_ROWS, DayTable
 from pricetide.sources.formats import PLAIN_TEXT_ROWS
 from pricetide.streaming.ingest import QuoteIngest
@@ -188,3 +189,11 @@ def test_a_range_is_written_in_place_with_few_files_a_day(quotes, write_plans, t
     for layer in (store.clean, store.sku_days):
         assert len(layer.read().inputFiles()) <= days + cuts_between_tasks
     assert rows(store.sku_days.read(), "record_count") == [(4,)] * 15
+
+
+def test_a_large_export_is_gzipped_csv_with_a_header(quotes, tmp_path):
+    named = quotes.drop("load_date").withColumn("product_name", F.lit(' 耳机, "新"\n款 '))
+    assert sales_index.publish_quotes(named, str(tmp_path), INDEX_PERIOD) == 60
+    (part,) = tmp_path.glob(f"dt={day(1)}/*.csv.gz")
+    assert gzip.decompress(part.read_bytes()).decode().splitlines()[0] == ",".join(named.columns)
+    assert_same_rows(sales_index.published_quotes(quotes.sparkSession, str(tmp_path)).read(), named)
