@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from pricetide.functions.numeric import is_positive
 from pricetide.operators.relational import keep_first
-from pricetide.operators.skew import Groups, Step, per_group, per_group_in_order
+from pricetide.operators.skew import Groups, Step, fits_one_task, per_group, per_group_in_order
 from pricetide.schemas import QUOTE_KEY, SHOP_KEY, SKU_DAY_KEY
 from pricetide.settings import INDEX_PERIOD, SPIKE_FACTOR, Period
 
@@ -65,8 +65,15 @@ def light_clean(rows: DataFrame) -> DataFrame:
 
 
 def drop_repeats(quotes: DataFrame, separately: Sequence[str] = ()) -> DataFrame:
-    """Keep the quote that arrived first for each day, SKU and shop."""
-    return keep_first(quotes, (*QUOTE_KEY, *separately), "ingest_seq")
+    """Keep the quote that arrived first for each day, SKU and shop.
+
+    To cut repeats before a shuffle, a task sorts all that it reads. In a large input that only
+    pays for hot keys, so the others are first dealt out to tasks of a bounded size.
+    """
+    if fits_one_task(quotes):
+        return _first_arrivals(quotes, separately)
+    keys = (*QUOTE_KEY, *separately)
+    return per_group_in_order(quotes, keys, lambda rows, _: _first_arrivals(rows, separately))
 
 
 def clean_quotes(
@@ -149,6 +156,10 @@ def _validity_rules(period: Period) -> dict[str, Column]:
     }
 
 
+def _first_arrivals(quotes: DataFrame, separately: Sequence[str]) -> DataFrame:
+    return keep_first(quotes, (*QUOTE_KEY, *separately), "ingest_seq")
+
+
 def _clean(
     quotes: DataFrame,
     period: Period,
@@ -159,7 +170,7 @@ def _clean(
 ) -> DataFrame:
     def clean_groups(rows: DataFrame, groups: Groups) -> DataFrame:
         rows = groups.with_median(rows, "price", "median_price")
-        return drop_repeats(rows.where(~is_spike(spike_factor)), separately)
+        return _first_arrivals(rows.where(~is_spike(spike_factor)), separately)
 
     return _per_valid_group(quotes, period, (*median_keys, *separately), clean_groups, in_order)
 

@@ -123,6 +123,11 @@ def fits_broadcast(lookup: DataFrame) -> bool:
     return count <= _setting(lookup, BROADCAST_ROWS) and size <= _setting(lookup, BROADCAST_BYTES)
 
 
+def fits_one_task(rows: DataFrame) -> bool:
+    """Whether all the rows together are within the session's limit for a task."""
+    return rows.count() <= _setting(rows, TASK_ROWS)
+
+
 def hot_key_test(
     rows: DataFrame, keys: Sequence[str], hot_size: int | None = None
 ) -> Column | None:

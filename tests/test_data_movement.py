@@ -197,3 +197,15 @@ def test_a_large_export_is_gzipped_csv_with_a_header(quotes, tmp_path):
     (part,) = tmp_path.glob(f"dt={day(1)}/*.csv.gz")
     assert gzip.decompress(part.read_bytes()).decode().splitlines()[0] == ",".join(named.columns)
     assert_same_rows(sales_index.published_quotes(quotes.sparkSession, str(tmp_path)).read(), named)
+
+
+@pytest.mark.parametrize(("hot_rows", "early_cuts"), [(1000, 0), (10, 1)])
+def test_in_a_large_input_only_hot_repeats_are_sorted_before_the_shuffle(
+    quotes, hot_rows, early_cuts
+):
+    spark = quotes.sparkSession
+    repeats = quotes_frame(spark, [{"ingest_seq": 99, "sku_id": "K0", "shop_id": "S1"}] * 30)
+    with session_settings(spark, {HOT_GROUP_ROWS: hot_rows}):
+        first = cleaning.drop_repeats(repeats.union(quotes))
+    assert physical_plan(first).count("row_number(), 1, Partial") == early_cuts
+    assert_same_rows(first, quotes)
