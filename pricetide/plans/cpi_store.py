@@ -13,9 +13,10 @@ from pricetide.operators.cpi import dated_prices
 from pricetide.operators.skew import join_lookup
 from pricetide.plans.cpi_index import CpiRun, open_delivery, publish_series, require_base_day
 from pricetide.runtime.scratch import scratch_scope
-from pricetide.runtime.session import run_together
+from pricetide.runtime.session import run_together, small_splits
 from pricetide.schemas import BASKET_CATEGORIES, BASKET_PRODUCTS, DAILY_PRICES, DATE, schema_of
 from pricetide.settings import BASKET_RULES, BasketRules
+from pricetide.sources.cpi_files import PriceFiles
 from pricetide.sources.day_table import DayTable
 from pricetide.sources.deliveries import POSITION
 from pricetide.sources.versioned_table import VersionedTable
@@ -42,14 +43,11 @@ class CpiStore:
         """
         categories, products, files = open_delivery(self.spark, folder)
         require_base_day(files, self.rules)
-        days = [price_file_day(name) for name in files.names]
         run_together(
             self.spark,
             lambda: self.categories.replace(_typed(categories, self.categories.schema)),
             lambda: self.products.replace(_typed(products, self.products.schema)),
-            lambda: self.prices.replace(
-                _typed(dated_prices(files.read()), self.prices.schema), days
-            ),
+            lambda: self._store_prices(files),
         )
         with scratch_scope(self.spark):
             return publish_series(self.prices.read(), self.basket(), self.root, files.skipped)
@@ -73,6 +71,13 @@ class CpiStore:
             )
         )
 
+    def _store_prices(self, files: PriceFiles) -> None:
+        """Each file holds one day, so the tasks that parse them can write the days themselves."""
+        days = [price_file_day(name) for name in files.names]
+        with small_splits(self.spark):
+            prices = _typed(dated_prices(files.read()), self.prices.schema)
+            self.prices.replace(prices, days, in_place=True)
+
 
 def _stored(schema: StructType) -> StructType:
     return schema_of(**({field.name: field.dataType for field in schema} | {"row_seq": POSITION}))

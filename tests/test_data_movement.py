@@ -12,6 +12,7 @@ from pricetide.models import uncertainty
 from pricetide.operators import cleaning, synthetic
 from pricetide.operators.skew import HOT_GROUP_ROWS, TASK_ROWS
 from pricetide.plans import backfill, late_quotes, redeliveries, sales_index
+from pricetide.plans.cpi_store import CpiStore
 from pricetide.plans.store import PriceStore
 from pricetide.runtime.scratch import materialize
 from pricetide.runtime.session import small_splits
@@ -209,3 +210,19 @@ def test_in_a_large_input_only_hot_repeats_are_sorted_before_the_shuffle(
         first = cleaning.drop_repeats(repeats.union(quotes))
     assert physical_plan(first).count("row_number(), 1, Partial") == early_cuts
     assert_same_rows(first, quotes)
+
+
+def test_daily_price_files_are_stored_without_a_shuffle(spark, write_plans, tmp_path):
+    files = {
+        "categories.csv": "category_id,hierarchy,weight\n10,3,1\n",
+        "products.csv": "product_id,category_id,weight\n1,10,1\n",
+        "daily_price/daily_prices_20250517.csv": "product_id,price\n1,5\n",
+        "daily_price/daily_prices_20250518.csv": "price,product_id\n6,1\n",
+    }
+    (tmp_path / "delivery/daily_price").mkdir(parents=True)
+    for name, text in files.items():
+        (tmp_path / "delivery" / name).write_text(text)
+    store = CpiStore(spark, str(tmp_path))
+    store.import_delivery(f"{tmp_path}/delivery")
+    assert "Exchange" not in write_plans["prices"]
+    assert rows(store.control_totals(), "price_total", "base_total") == [(5.0, 5.0), (6.0, 5.0)]
