@@ -31,7 +31,8 @@ def relaunch_linked_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drilldown_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily sales-weighted indices by platform, subcategory and brand."""
-    return index_formulas.drilldown_index(inputs.clean(spark, data_dir))
+    # The tasks that clean also group each quote once per dimension, so their size must be bounded.
+    return index_formulas.drilldown_index(inputs.clean(spark, data_dir, by_day=True))
 
 
 def bilateral_indices(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,8 +18,8 @@ def valid(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.valid_quotes(quotes(spark, data_dir))
 
 
-def clean(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cleaning.clean_quotes(quotes(spark, data_dir))
+def clean(spark: SparkSession, data_dir: str, by_day: bool = False) -> DataFrame:
+    return cleaning.clean_quotes(quotes(spark, data_dir), by_day=by_day)
 
 
 def sku_days(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ from pricetide.operators.skew import HOT_GROUP_ROWS, TASK_ROWS
 from pricetide.plans import backfill, late_quotes, redeliveries, sales_index
 from pricetide.plans.cpi_store import CpiStore
 from pricetide.plans.store import PriceStore
+from pricetide.queries import index_methods
 from pricetide.runtime.scratch import materialize
 from pricetide.runtime.session import small_splits
 from pricetide.settings import INDEX_PERIOD
@@ -226,3 +227,11 @@ def test_daily_price_files_are_stored_without_a_shuffle(spark, write_plans, tmp_
     store.import_delivery(f"{tmp_path}/delivery")
     assert "Exchange" not in write_plans["prices"]
     assert rows(store.control_totals(), "price_total", "base_total") == [(5.0, 5.0), (6.0, 5.0)]
+
+
+def test_the_drilldown_takes_more_tasks_for_more_quotes(quotes, tmp_path):
+    for tasks in (3, 6):
+        quotes.write.parquet(f"{tmp_path}/shop_quotes.parquet", mode="append")
+        index = index_methods.drilldown_price_index(quotes.sparkSession, str(tmp_path))
+        assert re.search(rf"rangepartitioning\(date.*, {tasks}\)", physical_plan(index))
+    assert rows(index, "matched_skus", "index") == [(5, 100.0)] * 9
