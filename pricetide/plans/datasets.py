@@ -88,8 +88,13 @@ class IndexDatasets:
 
     @cached_property
     def all_indices(self) -> DataFrame:
-        self.compute_indices()
-        return sales_index.stack_indices(self.overall_index, self.category_index, self.sku_index)
+        """The three levels for a reader that takes them once, so the SKU level isn't stored."""
+        overall, skus = run_together(
+            self.sku_daily_summary.sparkSession,
+            lambda: self.overall_index,
+            lambda: sales_index.sku_index(self.sku_daily_summary, self.base),
+        )
+        return sales_index.stack_indices(overall, self.category_index, skus)
 
     @cached_property
     def top_movers(self) -> DataFrame:

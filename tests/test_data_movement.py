@@ -13,6 +13,7 @@ from pricetide.operators import cleaning, synthetic
 from pricetide.operators.skew import HOT_GROUP_ROWS, TASK_ROWS
 from pricetide.plans import backfill, late_quotes, redeliveries, sales_index
 from pricetide.plans.cpi_store import CpiStore
+from pricetide.plans.datasets import IndexDatasets
 from pricetide.plans.store import PriceStore
 from pricetide.queries import index_methods
 from pricetide.runtime.scratch import materialize
@@ -235,3 +236,9 @@ def test_the_drilldown_takes_more_tasks_for_more_quotes(quotes, tmp_path):
         index = index_methods.drilldown_price_index(quotes.sparkSession, str(tmp_path))
         assert re.search(rf"rangepartitioning\(date.*, {tasks}\)", physical_plan(index))
     assert rows(index, "matched_skus", "index") == [(5, 100.0)] * 9
+
+
+def test_the_long_index_table_is_read_straight_from_the_summary(quotes):
+    datasets = IndexDatasets(quotes)
+    assert set(datasets.sku_daily_summary.inputFiles()) <= set(datasets.all_indices.inputFiles())
+    assert rows(datasets.all_indices.where("index_type = 'sku'"), "index_value") == [(100.0,)] * 15
