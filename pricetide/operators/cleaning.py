@@ -14,8 +14,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricetide.functions.numeric import is_positive
-from pricetide.operators.relational import keep_first
-from pricetide.operators.skew import Groups, Step, fits_one_task, per_group, per_group_in_order
+from pricetide.operators.relational import keep_first, union_all
+from pricetide.operators.skew import (
+    Groups,
+    Step,
+    fits_one_task,
+    per_group_in_order,
+    per_route,
+    per_route_in_order,
+    unite_in_order,
+)
 from pricetide.schemas import QUOTE_KEY, SHOP_KEY, SKU_DAY_KEY
 from pricetide.settings import INDEX_PERIOD, SPIKE_FACTOR, Period
 
@@ -86,11 +94,26 @@ def clean_quotes(
     """Clean quotes against their SKU's median for the day, keeping all their columns.
 
     Rows that differ in the ``separately`` columns, such as two deliveries of a day, don't affect
-    each other. Median, repeats and any later grouping by day and SKU share one shuffle. With
-    ``by_day``, that shuffle gives each task a bounded number of quotes, of consecutive days.
+    each other. Median and repeats share one shuffle. With ``by_day``, that shuffle gives each task
+    a bounded number of quotes, of consecutive days.
     """
-    clean = _clean(quotes, period, SKU_DAY_KEY, spike_factor, separately, by_day)
-    return clean.drop("median_price")
+    parts = clean_parts(quotes, period, spike_factor, separately, by_day)
+    return unite_in_order(parts, "date") if by_day else union_all(parts)
+
+
+def clean_parts(
+    quotes: DataFrame,
+    period: Period = INDEX_PERIOD,
+    spike_factor: float = SPIKE_FACTOR,
+    separately: Sequence[str] = (),
+    by_day: bool = False,
+) -> list[DataFrame]:
+    """The rows of ``clean_quotes``, with those of hot SKU-days, if any, in a part of their own.
+
+    Grouping the first part by day and SKU needs no further shuffle, whatever the other holds.
+    """
+    parts = _clean(quotes, period, SKU_DAY_KEY, spike_factor, separately, by_day)
+    return [part.drop("median_price") for part in parts]
 
 
 def clean_against_history(
@@ -100,7 +123,7 @@ def clean_against_history(
 
     A daily median can't expose a spike among one or two quotes; this one can.
     """
-    return _clean(quotes, period, ["sku_id"], spike_factor)
+    return union_all(_clean(quotes, period, ["sku_id"], spike_factor))
 
 
 def judge_valid_quotes(
@@ -118,7 +141,7 @@ def judge_valid_quotes(
         rows = sku_days.with_median(rows, "price", "median_price")
         return sku_days.per_subgroup(rows, SHOP_KEY, judge_shop)
 
-    return _per_valid_group(quotes, period, SKU_DAY_KEY, judge_sku_day)
+    return union_all(_per_valid_group(quotes, period, SKU_DAY_KEY, judge_sku_day))
 
 
 def rejected_quotes(
@@ -167,7 +190,7 @@ def _clean(
     spike_factor: float,
     separately: Sequence[str] = (),
     in_order: bool = False,
-) -> DataFrame:
+) -> list[DataFrame]:
     def clean_groups(rows: DataFrame, groups: Groups) -> DataFrame:
         rows = groups.with_median(rows, "price", "median_price")
         return _first_arrivals(rows.where(~is_spike(spike_factor)), separately)
@@ -177,8 +200,8 @@ def _clean(
 
 def _per_valid_group(
     quotes: DataFrame, period: Period, keys: Sequence[str], step: Step, in_order: bool = False
-) -> DataFrame:
+) -> list[DataFrame]:
     """Groups are sized with their invalid quotes, so that sizing reads only the key columns."""
     keyed = quotes.where(period.covers()).where("sku_id IS NOT NULL")
-    grouped = per_group_in_order if in_order else per_group
+    grouped = per_route_in_order if in_order else per_route
     return grouped(valid_quotes(quotes, period), keys, step, sized_by=keyed)

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, NumericType
 
-from pricetide.operators.relational import join_null_safe
+from pricetide.operators.relational import join_null_safe, union_all
 from pricetide.runtime.scratch import materialize
 
 # Session settings: the size from which a group is hot, and the largest lookup to broadcast.
@@ -57,11 +57,22 @@ def per_group(
     Sizing the groups reads the key columns once more, so ``rows`` should be cheap to scan.
     ``sized_by`` can name a superset of them that is cheaper still.
     """
+    return union_all(per_route(rows, keys, step, sized_by))
+
+
+def per_route(
+    rows: DataFrame, keys: Sequence[str], step: Step, sized_by: DataFrame | None = None
+) -> list[DataFrame]:
+    """The parts that ``per_group`` unites: the ordinary groups and, if there are any, the hot ones.
+
+    After a union Spark no longer knows that each ordinary group lies in one task, and shuffles all
+    rows to group them again. Grouping part by part shuffles only the hot ones.
+    """
     is_hot = hot_key_test(rows if sized_by is None else sized_by, keys)
     if is_hot is None:
-        return step(rows, WholeGroups(keys))
+        return [step(rows, WholeGroups(keys))]
     ordinary = step(rows.where(~is_hot), WholeGroups(keys))
-    return ordinary.unionByName(step(rows.where(is_hot), SplitGroups(keys)))
+    return [ordinary, step(rows.where(is_hot), SplitGroups(keys))]
 
 
 def per_group_in_order(
@@ -72,6 +83,13 @@ def per_group_in_order(
     The result can be written by its first key as it lies. Choosing the ranges scans ``rows`` once
     more, and only the rows of hot groups are shuffled a second time.
     """
+    return unite_in_order(per_route_in_order(rows, keys, step, sized_by), keys[0])
+
+
+def per_route_in_order(
+    rows: DataFrame, keys: Sequence[str], step: Step, sized_by: DataFrame | None = None
+) -> list[DataFrame]:
+    """``per_route`` that leaves each task a bounded range of the ordinary groups."""
     sized_by = rows if sized_by is None else sized_by
     count, cores = sized_by.count(), rows.sparkSession.sparkContext.defaultParallelism
     waves = math.ceil(count / _setting(rows, TASK_ROWS) / cores)
@@ -80,10 +98,16 @@ def per_group_in_order(
 
     def in_order(part: DataFrame, groups: Groups) -> DataFrame:
         if isinstance(groups, SplitGroups):
-            return step(part, groups).hint("rebalance", keys[0])
+            return step(part, groups)
         return step(part.repartitionByRange(tasks, *keys), groups)
 
-    return per_group(rows, keys, in_order, sized_by)
+    return per_route(rows, keys, in_order, sized_by)
+
+
+def unite_in_order(parts: Sequence[DataFrame], first_key: str) -> DataFrame:
+    """Unite the parts of ``per_route_in_order``, so that a task has few values of the first key."""
+    ordinary, *hot = parts
+    return union_all([ordinary, *(part.hint("rebalance", first_key) for part in hot)])
 
 
 def with_median(rows: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:

@@ -2,18 +2,24 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricetide.functions.numeric import round_price, rounded_mean
+from pricetide.operators.relational import union_all
 from pricetide.schemas import SKU_DAY_KEY, SKU_SUMMARY_KEY
 
 
-def sku_daily(clean: DataFrame) -> DataFrame:
+def sku_daily(clean: DataFrame | Sequence[DataFrame]) -> DataFrame:
     """Prices, sales, shops and quotes per day, SKU and label.
 
     Quotes with an incomplete label are left out, and a SKU quoted under two labels has two rows.
+    Parts that share no SKU-day, as from ``clean_parts``, are each summarised where they lie.
     """
+    if not isinstance(clean, DataFrame):
+        return union_all(sku_daily(part) for part in clean)
     return clean.dropna(subset=SKU_SUMMARY_KEY).groupBy(*SKU_SUMMARY_KEY).agg(
         rounded_mean("price").alias("avg_price"),
         F.expr("sum(sales) AS total_sales"),

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 from functools import cached_property
 
 from pyspark.sql import DataFrame
 
 from pricetide.operators import rankings, reports, sales_index, summaries
-from pricetide.operators.cleaning import clean_quotes
+from pricetide.operators.cleaning import clean_parts
 from pricetide.runtime.scratch import materialize
 from pricetide.runtime.session import run_together
 from pricetide.settings import BASE_DATE, INDEX_PERIOD, Period
@@ -21,7 +22,7 @@ def category_levels_of(
 
     Only the base prices are stored. They come from a second scan that reads just the base date.
     """
-    sku_days = summaries.sku_daily(clean_quotes(quotes, period))
+    sku_days = summaries.sku_daily(clean_parts(quotes, period))
     base = sales_index.stored_base_prices(sku_days, base_date)
     return sales_index.category_levels(sku_days, base)
 
@@ -30,7 +31,7 @@ def base_prices_outside(quotes: DataFrame, period: Period, base_date: date) -> D
     """The base prices from raw quotes, or None if a run over the period has them anyway."""
     if base_date in period:
         return None
-    base_day = summaries.sku_daily(clean_quotes(quotes, Period.of(base_date)))
+    base_day = summaries.sku_daily(clean_parts(quotes, Period.of(base_date)))
     return sales_index.stored_base_prices(base_day, base_date)
 
 
@@ -40,7 +41,7 @@ def publishable_datasets(quotes: DataFrame, period: Period, base_date: date) ->
     Raises ``ValueError`` if there are quotes but no base prices, as every index would then be 0.
     """
     base = base_prices_outside(quotes, period, base_date)
-    datasets = IndexDatasets(clean_quotes(quotes, period), base_date, base)
+    datasets = IndexDatasets(clean_parts(quotes, period), base_date, base)
     if datasets.base.isEmpty() and not datasets.sku_daily_summary.isEmpty():
         raise ValueError(f"the quotes have no usable price on the base date {base_date}")
     return datasets
@@ -54,7 +55,10 @@ class IndexDatasets:
     """
 
     def __init__(
-        self, clean: DataFrame, base_date: date = BASE_DATE, base: DataFrame | None = None
+        self,
+        clean: DataFrame | Sequence[DataFrame],
+        base_date: date = BASE_DATE,
+        base: DataFrame | None = None,
     ):
         self.sku_daily_summary = materialize(summaries.sku_daily(clean))
         if base is None:

@@ -13,15 +13,17 @@ A large run gzips its CSV and JSON-lines files: see ``formats.text_compression``
 from __future__ import annotations
 
 import logging
+from contextlib import ExitStack
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pricetide.operators.cleaning import clean_quotes
+from pricetide.operators.cleaning import clean_parts
 from pricetide.operators.quality import conform_quotes
 from pricetide.operators.relational import row_counts
+from pricetide.operators.skew import unite_in_order
 from pricetide.plans.datasets import IndexDatasets, base_prices_outside
 from pricetide.plans.feeds import index_feeds, publish_feeds
 from pricetide.runtime.scratch import computed_once, scratch_scope
@@ -64,10 +66,13 @@ def run_sales_index(
     with scratch_scope(spark):
         base = base_prices_outside(quotes, period, base_date)
         # The working copy of the clean quotes leaves the disks before the other layers fill them.
-        with computed_once(clean_quotes(raw, period, by_day=True)) as clean:
+        with ExitStack() as copies:
+            parts = clean_parts(raw, period, by_day=True)
+            clean = [copies.enter_context(computed_once(part)) for part in parts]
+            by_day = unite_in_order(clean, "date")
             clean_count, datasets = run_together(
                 spark,
-                lambda: clean_layer.replace(clean, period.days(), in_place=True, **options),
+                lambda: clean_layer.replace(by_day, period.days(), in_place=True, **options),
                 lambda: IndexDatasets(clean, base_date, base),
             )
         raw_count, (report, counts) = run_together(

@@ -7,7 +7,8 @@ Only the changes from day to day are worked out again, from a few rows per day.
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
+from contextlib import ExitStack
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,9 +17,10 @@ from pyspark.sql import functions as F
 from pricetide import schemas
 from pricetide.functions.dates import is_one_of
 from pricetide.operators import sales_index, summaries
-from pricetide.operators.cleaning import clean_quotes
+from pricetide.operators.cleaning import clean_parts
 from pricetide.operators.quality import conform_quotes, is_assumed
 from pricetide.operators.relational import days_present, join_null_safe
+from pricetide.operators.skew import unite_in_order
 from pricetide.runtime.scratch import computed_once, materialize, scratch_scope
 from pricetide.runtime.session import run_together
 from pricetide.settings import BASE_DATE, INDEX_PERIOD, Period
@@ -132,17 +134,16 @@ class PriceStore:
         self._publish(self._levels(self.sku_days.read()))
 
     def _derive(self, raw: DataFrame, days: Collection[date]) -> None:
-        with (
-            scratch_scope(self.spark),
-            computed_once(clean_quotes(raw, self.period, by_day=True)) as clean,
-        ):
+        with scratch_scope(self.spark), ExitStack() as copies:
+            parts = clean_parts(raw, self.period, by_day=True)
+            clean = [copies.enter_context(computed_once(part)) for part in parts]
             run_together(
                 self.spark,
-                lambda: self.clean.replace(clean, days, in_place=True),
+                lambda: self.clean.replace(unite_in_order(clean, "date"), days, in_place=True),
                 lambda: self._summarise(clean, days),
             )
 
-    def _summarise(self, clean: DataFrame, days: Collection[date]) -> None:
+    def _summarise(self, clean: Sequence[DataFrame], days: Collection[date]) -> None:
         self.sku_days.replace(summaries.sku_daily(clean), days, in_place=True)
         sku_days = self.sku_days.read(days)
         run_together(

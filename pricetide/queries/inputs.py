@@ -23,7 +23,7 @@ def clean(spark: SparkSession, data_dir: str, by_day: bool = False) -> DataFrame
 
 
 def sku_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    return summaries.sku_daily(clean(spark, data_dir))
+    return summaries.sku_daily(cleaning.clean_parts(quotes(spark, data_dir)))
 
 
 def category_levels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,7 +31,7 @@ def category_levels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def index_datasets(spark: SparkSession, data_dir: str) -> IndexDatasets:
-    return IndexDatasets(clean(spark, data_dir))
+    return IndexDatasets(cleaning.clean_parts(quotes(spark, data_dir)))
 
 
 def lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ from pricetide.plans import backfill, late_quotes, redeliveries, sales_index
 from pricetide.plans.cpi_store import CpiStore
 from pricetide.plans.datasets import IndexDatasets
 from pricetide.plans.store import PriceStore
-from pricetide.queries import index_methods
+from pricetide.queries import index_methods, jobs
 from pricetide.runtime.scratch import materialize
 from pricetide.runtime.session import small_splits
 from pricetide.settings import INDEX_PERIOD
@@ -25,6 +25,7 @@ from pricetide.streaming.ingest import QuoteIngest
 from tests.support import assert_same_rows, day, physical_plan, quotes_frame, rows, session_settings
 
 SPLIT_BYTES = "spark.sql.files.maxPartitionBytes"
+MERGE_SMALL_TASKS = "spark.sql.adaptive.coalescePartitions.enabled"
 
 
 @pytest.fixture
@@ -194,6 +195,45 @@ def test_a_range_is_written_in_place_with_few_files_a_day(quotes, write_plans, t
     assert rows(store.sku_days.read(), "record_count") == [(4,)] * 15
 
 
+@pytest.fixture
+def with_best_seller(quotes):
+    """The same quotes, and twelve more that make one SKU a hot group on the second day."""
+    spark = quotes.sparkSession
+    popular = [{"ingest_seq": 100 + n, "date": day(2), "sku_id": "HOT"} for n in range(12)]
+    with session_settings(spark, {HOT_GROUP_ROWS: 10}):
+        yield materialize(quotes.union(quotes_frame(spark, popular)))
+
+
+def test_a_hot_sku_does_not_scatter_the_summaries_of_the_others(with_best_seller, tmp_path):
+    store = PriceStore(with_best_seller.sparkSession, str(tmp_path))
+    with session_settings(store.spark, {MERGE_SMALL_TASKS: "false"}):
+        store.process(with_best_seller, day(1), day(3))
+
+    def writing_tasks(layer):
+        task = F.regexp_extract("_metadata.file_name", r"part-(\d+)", 1)
+        return set(rows(layer.read().where("sku_id != 'HOT'").select("date", "sku_id", task)))
+
+    assert writing_tasks(store.sku_days) == writing_tasks(store.clean)
+    assert rows(store.sku_days.read(), "shop_count", "record_count") == [(4, 4)] * 15 + [(12, 12)]
+    assert_same_rows(store.clean.read(), with_best_seller)
+
+
+@pytest.mark.parametrize("job", [jobs.sales_index_job, jobs.dashboard_feeds_job])
+def test_hot_and_other_skus_are_united_only_as_summaries(
+    with_best_seller, job, tmp_path, monkeypatch
+):
+    plans = []
+
+    def note_plan(table):
+        plans.append(physical_plan(table))
+        return materialize(table)
+
+    monkeypatch.setattr("pricetide.plans.datasets.materialize", note_plan)
+    with_best_seller.write.parquet(f"{tmp_path}/shop_quotes.parquet")
+    job(with_best_seller.sparkSession, str(tmp_path))
+    assert plans[0].index("Union") < plans[0].index("Aggregate")
+
+
 def test_a_large_export_is_gzipped_csv_with_a_header(quotes, tmp_path):
     named = quotes.drop("load_date").withColumn("product_name", F.lit(' 耳机, "新"\n款 '))
     assert sales_index.publish_quotes(named, str(tmp_path), INDEX_PERIOD) == 60
